@@ -1,0 +1,120 @@
+"""Flatten a web page into arrays of text nodes and elements.
+
+Pairing start tags with end tags takes a stack, and decoding entities takes the HTML5 table. Spark SQL
+has neither, so this one step runs in Python, on Arrow batches and in one pass over each page. It knows
+nothing about businesses: all selecting and extracting is done on its result with column expressions.
+
+Broken markup is read by these rules:
+
+* An end tag closes the nearest open element of its name and all opened inside it; without one it is
+  ignored. Only the end of the page closes anything else, so an unclosed ``p`` contains the next.
+* Void and self-closed elements are empty.
+* Comments, declarations, scripts and styles give neither text nor elements.
+* A '<' that starts no markup is text, and so is a tag that the page ends in the middle of.
+"""
+
+import re
+import sys
+from html import unescape
+from html.entities import html5
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+# Executors receive this module's code with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# HTML's void elements, the tags that do not start a new line, and the attributes that are kept.
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+INLINE_TAGS = frozenset("a b em i span strong".split())
+ATTRIBUTES = ("id", "class", "href", "rel")
+
+# A node's parent is an index into the elements, where element 0 is the page itself. Nodes with the same
+# line have only inline tags between them. An element holds the nodes from first_node to before end_node,
+# and the elements after its own index to before end_element.
+_NODE = pa.struct([("text", pa.string()), ("parent", pa.int32()), ("line", pa.int32())])
+_ELEMENT = pa.struct(
+    [(name, pa.int32()) for name in ("index", "first_node", "end_node", "end_element")]
+    + [(name, pa.string()) for name in ("tag", *ATTRIBUTES)]
+)
+_OUTLINE = pa.struct([("nodes", pa.list_(_NODE)), ("elements", pa.list_(_ELEMENT))])
+
+_TAG_BODY = r"""(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+_TOKEN = re.compile(
+    rf"""
+      (?P<text>(?:[^<]++|<(?![a-z!?]|/[a-z]))++)
+    | <(?P<raw>script|style)(?=[\s/>]){_TAG_BODY}>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_TAG_BODY})(?P<self_closed>/?)>
+    | <!--.*?(?:-->|\Z)
+    | <[!?][^>]*+>
+    | (?P<cut_off>.+)
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_QUERY_PARAMETER = re.compile(r"&(?=([A-Za-z0-9]+)([;=]?))")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+
+def outline(html: Column | str) -> Column:
+    """The page as ``struct<nodes, elements>``; a null page is an empty one."""
+    # Declared non-deterministic only so that the optimiser never copies the call into a filter.
+    flatten = F.arrow_udf(_outline_batch, from_arrow_type(_OUTLINE)).asNondeterministic()
+    return flatten(F.make_valid_utf8(html))
+
+
+def _outline_batch(pages: pa.Array) -> pa.Array:
+    return pa.array((_outline_page(page.as_py() or "") for page in pages), _OUTLINE, size=len(pages))
+
+
+def _outline_page(html: str) -> tuple[list, list]:
+    nodes, elements = [], [{"index": 0, "first_node": 0, "tag": "#page"}]
+    stack, open_count, line = elements[:], {"#page": 1}, 0
+
+    def close(tag: str) -> None:
+        closed = None
+        while closed != tag:
+            element = stack.pop()
+            element["end_node"], element["end_element"] = len(nodes), len(elements)
+            closed = element["tag"]
+            open_count[closed] -= 1
+
+    for text, raw, end, tag, attributes, self_closed, cut_off in _TOKEN.findall(html):
+        if tag:
+            tag = tag.lower()
+            line += tag not in INLINE_TAGS
+            if not end:
+                element = {"index": len(elements), "first_node": len(nodes), "tag": tag}
+                if attributes:
+                    _add_attributes(element, attributes)
+                elements.append(element)
+                stack.append(element)
+                open_count[tag] = open_count.get(tag, 0) + 1
+            if (end or self_closed or tag in VOID_TAGS) and open_count.get(tag):
+                close(tag)
+        elif text or cut_off:
+            nodes.append((_decode(text or cut_off), stack[-1]["index"], line))
+        elif raw:
+            line += 1
+    close("#page")
+    return nodes, elements
+
+
+def _add_attributes(element: dict, attributes: str) -> None:
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), double_quoted or single_quoted or bare
+        if name in ATTRIBUTES and name not in element:
+            element[name] = _decode(_QUERY_PARAMETER.sub(_protect_parameter, value)) if "&" in value else value
+
+
+def _protect_parameter(match: re.Match) -> str:
+    """Keep '&copy=1' or '&region' in a url from being read as an entity, as browsers do."""
+    return "&" if match[1] + match[2] in html5 else "&amp;"
+
+
+def _decode(text: str) -> str:
+    # Eight digits are out of Unicode's range already; thousands of them would make unescape raise.
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
