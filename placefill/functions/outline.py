@@ -32,12 +32,12 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 INLINE_TAGS = frozenset("a b em i span strong".split())
 ATTRIBUTES = ("id", "class", "href", "rel")
 
-# A node's parent is an index into the elements, where element 0 is the page itself. Nodes with the same
+# A parent is an index into the elements, where element 0 is the page itself. Nodes with the same
 # line have only inline tags between them. An element holds the nodes from first_node to before end_node,
 # and the elements after its own index to before end_element.
 _NODE = pa.struct([("text", pa.string()), ("parent", pa.int32()), ("line", pa.int32())])
 _ELEMENT = pa.struct(
-    [(name, pa.int32()) for name in ("index", "first_node", "end_node", "end_element")]
+    [(name, pa.int32()) for name in ("index", "parent", "first_node", "end_node", "end_element")]
     + [(name, pa.string()) for name in ("tag", *ATTRIBUTES)]
 )
 _OUTLINE = pa.struct([("nodes", pa.list_(_NODE)), ("elements", pa.list_(_ELEMENT))])
@@ -87,7 +87,7 @@ def _outline_page(html: str) -> tuple[list, list]:
             tag = tag.lower()
             line += tag not in INLINE_TAGS
             if not end:
-                element = {"index": len(elements), "first_node": len(nodes), "tag": tag}
+                element = {"index": len(elements), "parent": stack[-1]["index"], "first_node": len(nodes), "tag": tag}
                 if attributes:
                     _add_attributes(element, attributes)
                 elements.append(element)

@@ -1,7 +1,7 @@
 """Crawl the stored pages of the business directory and write the businesses as directory files."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,12 @@ from placefill.operators.lookup import Lookup
 from placefill.plans import crawl_audit, crawl_exports
 from placefill.plans.crawl import Crawl
 from placefill.plans.locations import known_postcodes
+from placefill.session import concurrently
 from placefill.settings import DIRECTORY_SITE, Site
 from placefill.sources import inputs, outputs
 from placefill.sources.scratch import materialize, materialize_measured
 
 _CRLF = "\r\n"
-_PARALLEL_WRITES = 6
 
 
 def crawl_roots(
@@ -116,8 +116,7 @@ def crawl_provinces(
         return outputs.write_directory_csv(own, f"{output}/{file_name}", line_end=_CRLF)
 
     file_names = sorted({crawl_exports.province_file_name(province) for province in chosen})
-    with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-        written = dict(zip(file_names, pool.map(publish, file_names)))
+    written = dict(zip(file_names, concurrently(spark, (partial(publish, name) for name in file_names)), strict=True))
     return finished("crawl_provinces", lines, postcodes_loaded=known.count, records_written=written)
 
 

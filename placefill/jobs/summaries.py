@@ -1,4 +1,4 @@
-"""Write small products for people and crawlers: a research list, postcode sketches and a postcode filter."""
+"""Write small products for people and crawlers: postcode lists, postcode sketches and a postcode filter."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -7,11 +7,18 @@ from placefill.jobs.result import JobResult, finished
 from placefill.operators.bloom import BloomFilter
 from placefill.plans import reports, sketches
 from placefill.plans.directory import on_valid_postcodes
+from placefill.plans.locations import per_postcode
 from placefill.sources import inputs, outputs
 from placefill.sources.filesystem import Location
 from placefill.sources.scratch import materialize
 
 
+def list_postcodes(spark: SparkSession, locations: str, output: str) -> JobResult:
+    """Write the valid Dutch postcodes of the locations, which are those a crawl keeps, with their numbers of rows."""
+    postcodes = materialize(per_postcode(inputs.read_loads(spark, locations)))
+    return finished("list_postcodes", postcodes, postcodes=outputs.write_csv(postcodes.orderBy("pc6"), output))
+
+
 def list_unmatched(spark: SparkSession, locations: str, directory: str, lookups: str, output: str) -> JobResult:
     """Write the location postcodes that neither directory knows, the busiest first, for research by hand."""
     unmatched = materialize(
@@ -45,8 +52,8 @@ def build_prefilter(spark: SparkSession, locations: str, output: str) -> JobResu
 
 def screen_directory(spark: SparkSession, directory: str, prefilter: str, output: str) -> JobResult:
     """Write the directory's postcodes with whether a stored prefilter allows that a location has them."""
-    per_postcode = on_valid_postcodes(inputs.read_directory(spark, directory)).groupBy("pc6")
+    listed = on_valid_postcodes(inputs.read_directory(spark, directory))
     known = BloomFilter.from_blocks(spark.read.parquet(prefilter))
-    screened = known.flag(per_postcode.agg(F.count("*").alias("entries")), "pc6", "maybe_known")
+    screened = known.flag(listed.groupBy("pc6").agg(F.count("*").alias("entries")), "pc6", "maybe_known")
     table, report = outputs.write_table(screened, output, postcodes=F.count("*"), maybe_known=F.count_if("maybe_known"))
     return finished("screen_directory", table, **report)

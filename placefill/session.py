@@ -1,7 +1,11 @@
 """The Spark session that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -11,7 +15,19 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_CONCURRENT_ACTIONS = 8
+
 
 def build_session(app_name: str = "placefill", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts are left to ``spark-submit`` or ``conf``."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(conf or {})}).getOrCreate()
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """The results of independent Spark actions, run side by side so that short ones do not leave executors idle.
+
+    The actions keep the caller's job group and scratch folder.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

@@ -4,7 +4,8 @@ import re
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placefill.errors import OutputError
@@ -13,6 +14,7 @@ from placefill.sources.filesystem import Location
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|_started|_committed|spark-staging)|\w+=")
+_SAVED_BY_MLLIB = re.compile(r"(metadata|stages)$")
 
 
 def write_csv(
@@ -63,9 +65,19 @@ def write_table(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFra
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
 
 
+def write_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a fitted MLlib pipeline."""
+    _refuse_foreign_files(spark, path, _SAVED_BY_MLLIB)
+    model.write().overwrite().save(path)
+
+
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """An overwriting writer, unless the path holds files that Spark did not write: a mistyped path costs no data."""
-    for entry in Location(rows.sparkSession, path).entries():
-        if not _WRITTEN_BY_SPARK.match(entry.name):
-            raise OutputError(f"Not replacing {path}: {entry.name} is not part of an earlier output")
+    _refuse_foreign_files(rows.sparkSession, path, _WRITTEN_BY_SPARK)
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def _refuse_foreign_files(spark: SparkSession, path: str, expected: re.Pattern) -> None:
+    """Overwriting is for earlier output only, so that a mistyped path costs nobody their files."""
+    for entry in Location(spark, path).entries():
+        if not expected.match(entry.name):
+            raise OutputError(f"Not replacing {path}: {entry.name} is not part of an earlier output")

@@ -6,16 +6,38 @@ the planner knows its true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from placefill.errors import OutputError
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_shared_root(spark)}/placefill-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    parent = _scope.get() or f"{_shared_root(spark)}/placefill-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Put the block's intermediate tables in a new folder, and remove that folder when the block ends.
+
+    DataFrames that rest on those tables cannot be used afterwards. Outside such a block nothing is removed.
+    """
+    folder = new_folder(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from placefill.sources.scratch import temporary_tables
+
 # No row may be dropped for being late, so state grows with the keys and is kept off the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,7 +54,12 @@ def run_batches(
     stream: DataFrame, mode: str, write: Callable[[DataFrame, int], None], store: str, pace: Pace
 ) -> dict[str, int]:
     """Like :func:`run`, handing each batch to ``write``, which must bear being given the last one again."""
-    return run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write), store, pace)
+
+    def write_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            write(batch, batch_id)
+
+    return run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write_and_tidy_up), store, pace)
 
 
 @contextmanager
