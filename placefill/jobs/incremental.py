@@ -70,12 +70,12 @@ class EnrichedStore:
         The winners are committed last, so after a stop in between the same rows are simply written again.
         Entries that were applied before beat nothing and leave the store as it is.
         """
-        reigning = self._winners.read().select("pc6", F.col("dir_rank").alias("old_rank"))
+        reigning = self._winners.read().select("pc6", "dir_rank", "dir_name").toDF("pc6", "old_rank", "old_name")
         beaten = F.col("old_rank").isNull() | (F.col("dir_rank") < F.col("old_rank"))
         new_winners = Lookup.build(_winners(entries).join(reigning, "pc6", "left").where(beaten), "pc6")
 
         stored = self.locations.read()
-        without_values = stored.withColumn("old_name", F.col("dir_name")).drop(*_VALUE_COLUMNS)
+        without_values = stored.drop(*_VALUE_COLUMNS)
         changed, measured = materialize_measured(new_winners.attach(without_values, "inner"), count=F.count("*"))
         if new_winners.count:
             self.locations.upsert(changed.select(*map(columns.named, stored.columns)))

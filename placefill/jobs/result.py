@@ -18,7 +18,7 @@ class JobResult:
     error: str | None = None
 
 
-def finished(job: str, rows: DataFrame, error: str | None = None, **report: Any) -> JobResult:
+def finished(job: str, rows: DataFrame, error: str | None = None, /, **report: Any) -> JobResult:
     """Log a job's figures and its error, and return its result."""
     _log.info("%s finished: %s", job, report)
     if error:

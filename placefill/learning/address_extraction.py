@@ -27,6 +27,7 @@ _ACCEPTED = {"street": 0.1, "postcode": 0.5, "town": 0.1}
 # Looser than the rules' pattern: any case and any spacing.
 _POSTCODE = r"(?U)\b[0-9]{4} ?[A-Za-z]{2}\b"
 _LINE_BREAK = "¶"
+_SEPARATORS = [_LINE_BREAK, *",:;|()."]
 # A full stop ends a sentence at the end of a line or after a word too long to be an abbreviation like "St.".
 _PUNCTUATION = rf"[,:;|()]|\.(?= {_LINE_BREAK})|(?<=\p{{L}}{{3}})\.(?!\S)"
 
@@ -79,6 +80,7 @@ def gazetteer(read: DataFrame) -> DataFrame:
 def candidates(read: DataFrame, known_names: DataFrame) -> DataFrame:
     """``url, mention, field, value, traits, label``; only the training pages have labels."""
     mentions = spread(read, "url").select("url", "truth", "held_out", F.posexplode("mentions").alias("mention", "found"))
+    mentions = mentions.withColumn("postcode", postcodes.compact_form("found.written"))
     trains = F.col("truth").isNotNull() & ~F.col("held_out")
     true_value = F.coalesce(*(F.when(F.col("field") == field, F.col("truth")[field]) for field in FIELDS))
 
@@ -92,13 +94,15 @@ def candidates(read: DataFrame, known_names: DataFrame) -> DataFrame:
     denied = trains & (F.pmod(F.hash("url"), F.lit(2)) == 0)
     familiar = F.when(denied, "unasked").when(F.col("pages") > own_votes, "known").otherwise("unknown")
     described = F.transform(F.array_append("traits", familiar), lambda item: F.concat_ws(":", "field", item))
+    # Beside another postcode stands another address, whose street and town are no examples of wrong ones.
+    is_comparable = (F.col("field") == "postcode") | (F.col("postcode") == F.col("truth.postcode"))
     return Lookup.build(known_names, "field", "name").attach(spans).select(
         "url",
         "mention",
         "field",
         "value",
         described.alias("traits"),
-        F.when(trains, F.lower("value") == F.lower(true_value)).alias("label"),
+        F.when(trains & is_comparable, F.lower("value") == F.lower(true_value)).alias("label"),
     )
 
 
@@ -163,7 +167,7 @@ def _postcode_spans(mentions: DataFrame) -> DataFrame:
         return F.transform(words, lambda word: F.concat(F.lit(f"{side}="), word))
 
     described = F.concat(nearby("before"), nearby("after"), _traits(shape=_shape(found["written"])))
-    spans = {"field": F.lit("postcode"), "value": postcodes.compact_form(found["written"]), "traits": described}
+    spans = {"field": F.lit("postcode"), "value": F.col("postcode"), "traits": described}
     return mentions.withColumns(spans).drop("found")
 
 
@@ -172,23 +176,32 @@ def _word_spans(mentions: DataFrame) -> DataFrame:
     is_street = F.col("field") == "street"
     side, gap, length, words = F.col("side"), F.col("gap"), F.col("length"), F.col("words")
     outwards = F.slice(side, gap + 1, length)
-    inner, outer = F.get(side, gap - 1), F.get(side, gap + length)
+    first, last = words[0], F.get(words, length - 1)
+
+    def neighbour(word: Column) -> Column:
+        # All separators, and the postcode itself, count alike, since it is in these that layouts differ most.
+        is_edge = word.isNull() | word.isin(_SEPARATORS)
+        return F.when(is_edge, "edge").when(word.rlike(r"\A\p{L}{1,3}\z"), F.lower(word)).otherwise(_shape(word))
+
     described = _traits(
         shape=_shape(F.col("value")),
-        first_ending=F.lower(F.right(words[0], F.lit(3))),
-        last_ending=F.lower(F.right(F.get(words, length - 1), F.lit(3))),
-        inner_shape=_shape(inner),
-        outer_shape=_shape(outer),
-        inner_word=F.when(inner.rlike(r"\A\p{L}{1,3}\z"), F.lower(inner)),
-        outer_word=F.when(outer.rlike(r"\A\p{L}{1,5}\z"), F.lower(outer)),
+        words=length,
+        lower_case_words=F.regexp_count("value", F.lit(r"(?<!\S)\p{Ll}{2}")),
+        has_number=F.col("value").rlike(" [0-9]"),
+        first_shape=_shape(first),
+        last_shape=_shape(last),
+        first_ending=F.lower(F.right(first, F.lit(3))),
+        last_ending=F.lower(F.right(last, F.lit(3))),
+        inner=neighbour(F.get(side, gap - 1)),
+        outer=neighbour(F.get(side, gap + length)),
     )
     sides = F.create_map(F.lit("street"), "found.before", F.lit("town"), "found.after")
     return (
         mentions.select("*", F.explode(sides).alias("field", "side"))
         .withColumn("gap", F.explode(F.lit(list(range(_MAX_GAP + 1)))))
         .withColumn("length", F.explode(F.lit(list(range(1, _MAX_WORDS + 1)))))
-        .where((gap + length <= F.size(side)) & ~F.arrays_overlap(outwards, F.lit([_LINE_BREAK, *",:;|()."])))
+        .where((gap + length <= F.size(side)) & ~F.arrays_overlap(outwards, F.lit(_SEPARATORS)))
         .withColumn("words", F.when(is_street, F.reverse(outwards)).otherwise(outwards))
         .withColumn("value", F.array_join(words, " "))
-        .select("url", "truth", "held_out", "mention", "field", "value", described.alias("traits"))
+        .select("url", "truth", "held_out", "mention", "postcode", "field", "value", described.alias("traits"))
     )

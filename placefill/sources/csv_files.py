@@ -15,6 +15,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from placefill.errors import InputError
 from placefill.functions import columns, csv_text
@@ -23,6 +24,7 @@ from placefill.sources.filesystem import Location
 from placefill.sources.scratch import materialize
 
 _ORIGIN = ("_file", "_split", "_serial")
+_OVERLONG = "A record has more cells than the header in "
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,14 @@ class _Layout:
 def read_csv(spark: SparkSession, path: str, separator: str, number_as: str | None = None) -> DataFrame:
     """A file, or a folder of part files with one header, under the header's own column names.
 
-    Empty cells are null and short records are padded with nulls. A record with a value right after the
+    Empty cells are null and short records are padded with nulls. A record with values beyond the
     header's last column stops the job, as its cells may have shifted. Repeated names get a suffix.
     ``number_as`` names a last column that counts the records from 1, through the files in name order.
     """
     layouts = _files_by_layout(spark, [path], separator)
     headers = {layout.header for layout in layouts}
+    if () in headers:
+        raise InputError(f"{path} has no header")
     if len(headers) > 1:
         raise InputError(f"The files in {path} have different headers: {sorted(headers)}")
     reserved = (*_ORIGIN, number_as) if number_as else _ORIGIN
@@ -68,6 +72,9 @@ def read_csv_columns(
 
 
 def _files_by_layout(spark: SparkSession, paths: Sequence[str], separator: str) -> dict[_Layout, list[str]]:
+    for path in paths:
+        if not Location(spark, path).exists():
+            raise InputError(f"{path} does not exist")
     line = F.col("value")
     first_line = F.min_by(line, F.struct("_split", "_serial"))
     one_row_per_file = (
@@ -78,12 +85,15 @@ def _files_by_layout(spark: SparkSession, paths: Sequence[str], separator: str)
             csv_text.cells(first_line, separator).alias("header"),
             csv_text.ends_inside_quotes(first_line, separator).alias("header_goes_on"),
             F.bool_or(csv_text.ends_inside_quotes(line, separator)).alias("has_line_breaks"),
+            F.max(F.size(csv_text.cells(F.rtrim(line, F.lit(separator)), separator))).alias("widest"),
         )
         .collect()
     )
     layouts, with_content = defaultdict(list), set()
-    for encoded_file, header, header_goes_on, has_line_breaks in sorted(one_row_per_file):
+    for encoded_file, header, header_goes_on, has_line_breaks, widest in sorted(one_row_per_file):
         file = unquote(encoded_file)
+        if widest > len(header) and not has_line_breaks:
+            raise InputError(_OVERLONG + file)
         if header_goes_on:
             header = spark.read.csv(_literal(file), sep=separator, escape='"', multiLine=True).fillna("").first()
         layouts[_Layout(tuple(header), separator, has_line_breaks)].append(file)
@@ -95,21 +105,22 @@ def _files_by_layout(spark: SparkSession, paths: Sequence[str], separator: str)
 
 
 def _scan(spark: SparkSession, files: Sequence[str], layout: _Layout, positions: Mapping[str, int]) -> DataFrame:
+    # Where records span lines, the line scan could not count their cells, so spare columns catch any extra ones.
     width = len(layout.header)
-    cells = spark.read.csv(
-        [_literal(file) for file in files],
-        schema=", ".join(f"cell{index} string" for index in range(width + 1)),
-        sep=layout.separator,
-        escape='"',
-        header=True,
-        multiLine=layout.has_line_breaks,
-    )
-    overlong = F.raise_error(F.concat(F.lit("A record has more cells than the header in "), "_file"))
-    return (
-        _with_origin(cells)
-        .where(F.when(F.col(f"cell{width}").isNull(), True).otherwise(overlong))
-        .select(*(F.col(f"cell{index}").alias(name) for name, index in positions.items()), *_ORIGIN)
+    names = [f"cell{index}" for index in range(2 * width if layout.has_line_breaks else width)]
+    cells = _with_origin(
+        spark.read.csv(
+            [_literal(file) for file in files],
+            schema=StructType([StructField(name, StringType()) for name in names]),
+            sep=layout.separator,
+            escape='"',
+            header=True,
+            multiLine=layout.has_line_breaks,
+        )
     )
+    if spare := names[width:]:
+        cells = cells.where(F.assert_true(F.coalesce(*spare).isNull(), F.concat(F.lit(_OVERLONG), "_file")).isNull())
+    return cells.select(*(F.col(names[index]).alias(name) for name, index in positions.items()), *_ORIGIN)
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:

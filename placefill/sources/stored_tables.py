@@ -64,7 +64,7 @@ class AppendTable(_CommittedTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless this or a later one is in already."""
-        if batch_id > self.note.get("batch_id", -1):
+        if self.version == 0 or batch_id > self.note["batch_id"]:
             self._write(rows, [], {"batch_id": batch_id})
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from placefill.sources.filesystem import Location
 from placefill.sources.scratch import temporary_tables
 
 # No row may be dropped for being late, so state grows with the keys and is kept off the executors' heap.
@@ -59,7 +60,12 @@ def run_batches(
         with temporary_tables(batch.sparkSession):
             write(batch, batch_id)
 
-    return run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write_and_tidy_up), store, pace)
+    spark = stream.sparkSession
+    report = run(spark, stream.writeStream.outputMode(mode).foreachBatch(write_and_tidy_up), store, pace)
+    if not Location(spark, f"{store}/checkpoint/commits").entries():
+        # Nothing has ever arrived. An empty batch creates the tables, so that readers find them.
+        write_and_tidy_up(spark.createDataFrame([], stream.schema), -1)
+    return report
 
 
 @contextmanager

@@ -6,11 +6,14 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from placefill.sources.filesystem import Location
+
 DIRECTORY_HEADER = ["Postcode", "Naam manege", "Straat en huisnummer", "Plaats", "Telefoonnummer (indien beschikbaar)"]
 
 
@@ -29,6 +32,20 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at_commit(table: str, version: int) -> Iterator[None]:
+    """Fail when a stored table is about to commit a version, after that version's data has been written."""
+    publish = Location.publish_text
+
+    def publish_or_stop(location: Location, content: str) -> None:
+        if location.path.endswith(f"/{table}/commits/{version:010d}.json"):
+            raise OSError("stopped for the test")
+        publish(location, content)
+
+    with patch.object(Location, "publish_text", publish_or_stop):
+        yield
+
+
 def table_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
@@ -49,6 +66,12 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     )
 
 
+def write_file(path: Path, body: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(body.encode())
+    return str(path)
+
+
 def part_files(folder: Path | str) -> list[Path]:
     return sorted(Path(folder).glob("part-*"))
 
