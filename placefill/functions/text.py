@@ -1,5 +1,7 @@
 """Text cleaning that treats every Unicode space, not only U+0020, as white space."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def or_empty(text: Column | str) -> Column:
 
 def non_empty(text: Column | str) -> Column:
     """The text, or null for ''."""
-    return F.nullif(text, F.lit(""))
+    return _unless(text, "")
 
 
 def is_blank(text: Column | str) -> Column:
@@ -55,7 +57,7 @@ def non_blank(text: Column) -> Column:
 
 def informative(text: Column | str) -> Column:
     """The text, or null if it is empty or the placeholder."""
-    return F.nullif(non_empty(text), F.lit(PLACEHOLDER))
+    return _unless(text, "", PLACEHOLDER)
 
 
 def or_placeholder(text: Column | str) -> Column:
@@ -71,3 +73,8 @@ def drop_float_suffix(number: Column | str) -> Column:
 def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
     """A group of the pattern's first match, or null if there is no match or the group is empty."""
     return non_empty(F.regexp_extract(text, pattern, group))
+
+
+def _unless(text: Column | str, *values: str) -> Column:
+    # Unlike nullif, this names the text only once, so a filter on the result does not compute it over and over.
+    return F.get(reduce(F.array_remove, values, F.array(text)), 0)

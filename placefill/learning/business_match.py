@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placefill.functions import contacts, postcodes, similarity, streets, text
 from placefill.learning.classifier import graded, trait
 from placefill.operators.lookup import Lookup
+from placefill.operators.ordered import fills_cluster, spread
 
 PENALTY = 0.002
 
@@ -37,7 +38,8 @@ def examples(pairs: DataFrame, entries: DataFrame, lookups: DataFrame) -> DataFr
         *(trait(f"same_{name}", equal) for name, equal in same.items()),
         trait("name_inside", ours["name"].contains(theirs["name"]) | theirs["name"].contains(ours["name"])),
     )
-    compared = found.attach(listed.attach(pairs)).withColumns(measures)
+    balanced = pairs if fills_cluster(pairs) else spread(pairs, *pairs.columns)
+    compared = found.attach(listed.attach(balanced)).withColumns(measures)
     return compared.select(*pairs.columns, described.alias("traits"), F.xxhash64(ours, theirs).alias("cells"))
 
 

@@ -26,7 +26,7 @@ _ITERATIONS = 30
 
 def trait(name: str, value: Column) -> Column:
     """The one-item list 'name=value', or an empty list for null."""
-    return F.array_compact(F.array(F.concat(F.lit(f"{name}="), value.cast("string"))))
+    return F.when(value.isNotNull(), F.array(F.concat(F.lit(f"{name}="), value.cast("string")))).otherwise(F.array())
 
 
 def traits(name: str, values: Column) -> Column:
@@ -36,7 +36,8 @@ def traits(name: str, values: Column) -> Column:
 
 def graded(name: str, value: Column, steps: Sequence[float]) -> Column:
     """One trait per step that a number reaches, which lets a linear model follow a curve."""
-    return traits(f"{name}>", F.filter(F.lit(list(steps)), lambda step: value >= step))
+    reached = sum((value >= step).cast("int") for step in steps)
+    return F.slice(F.lit([f"{name}>={step}" for step in sorted(steps)]), 1, F.zeroifnull(reached))
 
 
 def fit(examples: DataFrame, penalty: float) -> PipelineModel:

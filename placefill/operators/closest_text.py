@@ -3,114 +3,106 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import arrays, similarity
+from placefill.functions import similarity
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import first_per_key, spread
+from placefill.operators.text_tiles import search_tiles
 from placefill.sources.scratch import materialize
 
-# Length of the substrings by which a crowded key's texts are indexed.
-_GRAM = 4
+# Longer texts are left out of the one-edit index, whose cost grows with the square of their length.
+_INDEXED_LENGTH = 100
 
+# A block holds as many characters as its number of texts would at this length, so long texts make small blocks.
+_USUAL_LENGTH = 32
 
-def closest_text(typed: DataFrame, known: DataFrame, block_size: int = 128) -> DataFrame:
+
+def closest_text(typed: DataFrame, known: DataFrame, crowded_above: int = 128, block_size: int = 1024) -> DataFrame:
     """``key, typed, known, similarity`` for the distinct ``key, typed`` rows, from ``key, known`` rows.
 
-    Keys must not be null and texts not empty. Similarity is one minus the edit distance over the longer
-    length, and ties go to the smallest known text. Both are null for a key without known texts.
+    Keys and texts are non-empty strings. Similarity is one minus the edit distance over the longer length,
+    and ties go to the smallest known text. Both are null for a key without known texts.
 
-    Pairs of texts never become rows. A key's known texts are packed in blocks of about ``block_size``,
-    and a typed text runs through a block keeping only the best. Most keys have one block. For a crowded
-    key, an index proves the best match of most typed texts, and the rest run through just those blocks
-    whose text length leaves a better match possible.
+    The pairs of a key never become rows. An ordinary key has its few known texts in one array, which each
+    typed text runs through. For a key with more than ``crowded_above``, an index settles the texts that
+    are right or one edit off. As there is no threshold to stop at, the others must be held against all
+    known texts of a length that could still win; that is done in blocks, spread over all tasks, in which
+    a cheap bound rules out nearly every pair.
     """
     typed, known = (materialize(rows.distinct()) for rows in (typed, known))
-    crowded = Lookup.build(known.groupBy("key").count().where(F.col("count") > block_size), "key")
+    crowded = Lookup.build(known.groupBy("key").count().where(F.col("count") > crowded_above), "key")
     if crowded.count == 0:
-        return _search_single_blocks(typed, known)
-    sparse = (crowded.attach(side, "left_anti") for side in (typed, known))
+        return _search_ordinary(typed, known)
+    ordinary = (crowded.attach(side, "left_anti") for side in (typed, known))
     dense = (crowded.attach(side, "left_semi") for side in (typed, known))
-    return _search_single_blocks(*sparse).unionByName(_search_crowded(*dense, block_size))
+    return _search_ordinary(*ordinary).unionByName(_search_crowded(*dense, block_size))
+
 
+def _search_ordinary(typed: DataFrame, known: DataFrame) -> DataFrame:
+    def rated(text: Column) -> Column:
+        score = similarity.edit_similarity("typed", text)
+        return F.struct((-score).alias("worse"), text.alias("known"))
 
-def _search_single_blocks(typed: DataFrame, known: DataFrame) -> DataFrame:
-    blocks = Lookup.build(known.groupBy("key").agg(F.collect_list("known").alias("block")), "key")
-    return _best_in_block(blocks.attach(spread(typed, "key", "typed")), F.lit(0.0))
+    options = Lookup.build(known.groupBy("key").agg(F.collect_list("known").alias("options")), "key")
+    best = options.attach(spread(typed, "key", "typed")).withColumn("best", F.array_min(F.transform("options", rated)))
+    return best.select("key", "typed", "best.known", F.abs("best.worse").alias("similarity"))
 
 
 def _search_crowded(typed: DataFrame, known: DataFrame, block_size: int) -> DataFrame:
     itself = known.select("key", F.col("known").alias("typed"), "known", F.lit(1.0).alias("similarity"))
     equal = itself.join(typed, ["key", "typed"], "left_semi")
-    probed = materialize(_probe_index(typed.join(itself, ["key", "typed"], "left_anti"), known, block_size))
-    scanned = _scan_lengths(probed.where(~F.col("proven")), known, block_size)
-    return equal.unionByName(probed.where("proven").drop("proven")).unionByName(scanned)
+    near = materialize(_best_within_one_edit(typed.join(itself, ["key", "typed"], "left_anti"), known))
 
+    length = F.length("typed")
+    beats_two_edits = (length < _INDEXED_LENGTH) & (F.zeroifnull("similarity") > 1 - 2 / (length + 2))
+    blocks = _packed(known, "known", block_size, known=F.sort_array(F.collect_list("known")))
+    blocks = Lookup.build(blocks, "key", "known_length", "known_block")
+    # Texts of the same length go first: what they yield narrows down which other lengths can still win.
+    same_length = F.col("typed_length") == F.col("known_length")
+    first_guesses = materialize(_improved(near.where(~beats_two_edits), blocks, block_size, same_length))
+    searched = _improved(first_guesses, blocks, block_size, ~same_length)
+    return equal.unionByName(near.where(beats_two_edits)).unionByName(searched)
 
-def _probe_index(typed: DataFrame, known: DataFrame, block_size: int) -> DataFrame:
-    """The best of the known texts that share a rare substring with each typed text, and whether it is ``proven``.
 
-    Any other known text lacks all the typed text's rare substrings. An edit spoils only one of those that
-    do not overlap, so their number is a least distance, and a find that beats it cannot be bettered.
-    """
-    postings = materialize(
-        spread(known, "key", "known").withColumn("gram", F.explode(F.array_distinct(similarity.grams("known", _GRAM))))
-    )
-    common = Lookup.build(postings.groupBy("key", "gram").count().where(F.col("count") > block_size), "key", "gram")
-    rare = common.attach(postings, "left_anti").groupBy("key", "gram").agg(F.collect_list("known").alias("block"))
-    probes = spread(typed, "key", "typed").select(
-        "key", "typed", F.posexplode_outer(similarity.grams("typed", _GRAM)).alias("at", "gram")
+def _best_within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Texts that are one edit apart become equal when at most one character is deleted from each."""
+
+    def variants(rows: DataFrame, name: str) -> DataFrame:
+        text = F.col(name)
+        positions = F.sequence(F.lit(0), F.when(F.length(text) <= _INDEXED_LENGTH, F.length(text)).otherwise(0))
+        shortened = F.concat(F.left(text, F.col("at") - 1), F.substr(text, F.col("at") + 1))
+        deletions = spread(rows, "key", name).withColumn("at", F.explode(positions))
+        return deletions.select("key", name, F.xxhash64(shortened).alias("variant"))
+
+    met = variants(typed, "typed").join(variants(known, "known").hint("merge"), ["key", "variant"], "left")
+    return _best(met.select("key", "typed", "known", similarity.edit_similarity("typed", "known").alias("similarity")))
+
+
+def _improved(guesses: DataFrame, blocks: Lookup, block_size: int, lengths: Column) -> DataFrame:
+    """The guesses, bettered where possible by the known texts whose length meets a condition."""
+    seekers = _packed(
+        guesses, "typed", block_size, seekers=F.collect_list(F.struct("typed", F.zeroifnull("similarity").alias("floor")))
     )
-    found = (
-        Lookup.build(rare, "key", "gram")
-        .attach(common.flag(probes, "is_common"))
-        .groupBy("key", "typed")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_list("block"))).alias("block"),
-            F.sort_array(F.collect_list(F.when(~F.col("is_common"), F.col("at")))).alias("rare_at"),
-        )
+    shelves = blocks.rows.groupBy("key", "known_length").agg(F.max("known_block").alias("last_block"))
+    ceiling = 1 - F.abs(F.col("typed_length") - F.col("known_length")) / F.greatest("typed_length", "known_length")
+    wanted = (
+        Lookup.build(shelves, "key")
+        .attach(spread(seekers, "key", "typed_length", "typed_block"), "inner")
+        .where(lengths & (ceiling >= F.array_min("seekers.floor")))
+        .withColumn("known_block", F.explode(F.sequence(F.lit(0), "last_block")))
     )
-    apart = F.aggregate(
-        "rare_at",
-        F.struct(F.lit(0).alias("free_from"), F.lit(0).alias("count")),
-        lambda taken, at: F.when(at < taken["free_from"], taken).otherwise(
-            F.struct((at + _GRAM).alias("free_from"), (taken["count"] + 1).alias("count"))
-        ),
-    )["count"]
-    ceiling = arrays.bind(apart, lambda distance: 1 - distance / (F.length("typed") + distance))
-    best = _best_in_block(found.withColumn("ceiling", ceiling), F.lit(0.0), "ceiling")
-    return best.withColumn("proven", F.coalesce(F.col("similarity") > F.col("ceiling"), F.lit(False))).drop("ceiling")
-
-
-def _scan_lengths(unproven: DataFrame, known: DataFrame, block_size: int) -> DataFrame:
-    """The best match among all known texts whose length allows at least the similarity found so far."""
-    by_length = known.withColumn("length", F.length("known"))
-    counted = Lookup.build(by_length.groupBy("key", "length").count(), "key", "length").attach(by_length)
-    block_no = F.pmod(F.xxhash64("known"), F.ceil(F.col("count") / block_size))
-    blocks = counted.groupBy("key", "length", block_no).agg(F.collect_list("known").alias("block"))
-
-    seekers = spread(unproven.select("key", "typed", F.coalesce("similarity", F.lit(0.0)).alias("floor")), "key", "typed")
-    ceiling = 1 - F.abs(F.length("typed") - F.col("length")) / F.greatest(F.length("typed"), "length")
-    offers = Lookup.build(blocks.select("key", "length", "block"), "key").attach(seekers, "inner")
-    bests = _best_in_block(offers.where(ceiling >= F.col("floor")), F.col("floor"))
-    return first_per_key(bests, ["key", "typed"], [F.col("known").isNull(), -F.col("similarity"), "known"])
-
-
-def _best_in_block(rows: DataFrame, floor: Column, *kept: str) -> DataFrame:
-    """Per row, the text of ``block`` that is most like ``typed``, if any reaches the floor."""
-    typed = F.col("typed")
-
-    def better(best: Column, known: Column) -> Column:
-        longer = F.greatest(F.length(typed), F.length(known))
-        # The distance is given up on, as -1, once it is too large to equal the best so far.
-        limit = F.ceil((1 - best["similarity"]) * longer).cast("int")
-
-        def weighed(distance: Column) -> Column:
-            score = 1 - distance / longer
-            wins_tie = (score == best["similarity"]) & (best["known"].isNull() | (known < best["known"]))
-            wins = (distance >= 0) & ((score > best["similarity"]) | wins_tie)
-            return F.when(wins, F.struct(known.alias("known"), score.alias("similarity"))).otherwise(best)
-
-        return arrays.bind(F.call_function("levenshtein", typed, known, limit), weighed)
-
-    nothing = F.struct(F.lit(None).cast("string").alias("known"), floor.alias("similarity"))
-    best = F.aggregate("block", nothing, better, lambda found: F.when(found["known"].isNotNull(), found))
-    return rows.withColumn("best", best).select("key", "typed", "best.*", *kept)
+    tiles = blocks.attach(wanted, "inner").withColumns({"typed": F.col("seekers.typed"), "floors": F.col("seekers.floor")})
+    return _best(guesses.unionByName(search_tiles(tiles)))
+
+
+def _packed(rows: DataFrame, text: str, block_size: int, **content: Column) -> DataFrame:
+    """The rows gathered by key, ``<text>_length`` and ``<text>_block``, at most about ``block_size`` to a block."""
+    length, block = f"{text}_length", f"{text}_block"
+    rows = rows.withColumn(length, F.length(text))
+    counted = Lookup.build(rows.groupBy("key", length).count(), "key", length).attach(rows)
+    block_count = F.ceil(F.col("count") * F.greatest(F.col(length) / _USUAL_LENGTH, F.lit(1)) / block_size)
+    grouped = counted.groupBy("key", length, F.pmod(F.xxhash64(text), block_count).alias(block))
+    return grouped.agg(*(value.alias(name) for name, value in content.items()))
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    return first_per_key(matches, ["key", "typed"], [F.col("known").isNull(), -F.col("similarity"), "known"])

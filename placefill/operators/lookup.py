@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from placefill import settings
 from placefill.functions import columns
-from placefill.sources.scratch import materialize_measured
+from placefill.sources.scratch import materialize, materialize_measured
 
 # A hot key is cut into pieces of at most this fraction of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
@@ -52,8 +52,7 @@ class Lookup:
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """``facts`` with this lookup's other columns after their own; null keys match nothing.
 
-        ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Salts are hashes of whole fact rows, so
-        that a retried task sends each row the same way; rows that are exact copies stay together.
+        ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
         """
         if self.is_small:
             joined = facts.join(F.broadcast(self.rows), list(self.key), how)
@@ -67,6 +66,10 @@ class Lookup:
         marks = replace(self, rows=self.rows.select(*self.key, F.lit(True).alias(name)))
         return marks.attach(facts).withColumn(name, F.col(name).isNotNull())
 
+    def read_once(self, facts: DataFrame) -> DataFrame:
+        """Costly facts made ready for a join: stored if it will be salted, as that reads them twice."""
+        return facts if self.is_small else materialize(facts)
+
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
         key_hash = F.xxhash64(*(F.col(name).cast(self.rows.schema[name].dataType) for name in self.key))
         counts, measured = materialize_measured(facts.groupBy(key_hash.alias("_hash")).count(), total=F.sum("count"))
@@ -81,7 +84,8 @@ class Lookup:
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             return side.join(hot, key_hash == F.col("_hash"), "left").withColumn("_salt", salt).drop("_hash", "_ways")
 
-        spread = salted(facts, F.pmod(F.xxhash64(*map(columns.named, facts.columns)), ways))
+        # No random numbers: a retried task must send each row the same way. The partition tells copies apart.
+        spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *map(columns.named, facts.columns)), ways))
         copies = salted(self.rows, F.explode(F.sequence(F.lit(0), ways - 1)))
         return spread.join(copies.hint("merge"), [*self.key, "_salt"], how)
 

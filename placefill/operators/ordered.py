@@ -26,9 +26,12 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return _pick(F.max_by, rows, key, order, aggregates)
 
 
-def majority(rows: DataFrame, key: Sequence[str], choice: str) -> DataFrame:
-    """Each key's most frequent ``choice``, the smallest on a tie, with ``votes``, ``choices`` and ``all_votes``."""
-    tally = rows.groupBy(*key, choice).agg(F.count("*").alias("votes"))
+def majority(ballots: DataFrame, key: Sequence[str], choice: str) -> DataFrame:
+    """Each key's ``choice`` with the highest sum of ``count``, the smallest on a tie.
+
+    The result also has its ``votes``, the number of ``choices`` and ``all_votes``.
+    """
+    tally = ballots.groupBy(*key, choice).agg(F.sum("count").alias("votes"))
     return first_per_key(tally, key, [-F.col("votes"), choice], choices=F.count("*"), all_votes=F.sum("votes"))
 
 
@@ -90,6 +93,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(settings.shuffle_partitions(rows.sparkSession), *by)
 
 
+def fills_cluster(scan: DataFrame) -> bool:
+    """Whether a scan has a split for every core. If not, it is small enough that spreading it costs little."""
+    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def _pick(
     choose: Callable[[Column, Column], Column],
     rows: DataFrame,

@@ -1,0 +1,90 @@
+"""Search one block of known texts for one block of typed texts, with numpy, inside a task."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Executors receive this module's code with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CHARACTER_CLASSES = 64
+_CELLS_AT_ONCE = 250_000
+
+
+def search_tiles(tiles: DataFrame) -> DataFrame:
+    """``key, typed, known, similarity``: each typed text's best match in its tile, if that reaches its floor.
+
+    A tile has a text ``key`` and the arrays ``typed``, ``floors`` and ``known``. The texts of each array
+    have one length, and ``known`` is sorted.
+    """
+    return tiles.select("key", "typed", "floors", "known").mapInArrow(
+        _search_batches, "key string, typed string, known string, similarity double"
+    )
+
+
+def _search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for index in range(batch.num_rows):
+            key, typed, floors, known = (column[index].as_py() for column in batch.columns)
+            longer = max(len(typed[0]), len(known[0]))
+            limits = np.floor((1 - np.array(floors)) * longer + 1e-6).astype(np.int64)
+            distances, winners = _nearest(_code_points(typed), _code_points(known), limits)
+            if len(found := np.flatnonzero(distances <= limits)):
+                yield pa.record_batch(
+                    {
+                        "key": [key] * len(found),
+                        "typed": [typed[row] for row in found],
+                        "known": [known[column] for column in winners[found]],
+                        "similarity": 1 - distances[found] / longer,
+                    }
+                )
+
+
+def _nearest(typed: np.ndarray, known: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per typed text the least distance, or more than its limit, and the first known text at that distance.
+
+    Each character that two texts do not share costs an edit. One matrix product gives that lower bound,
+    and distances are computed from the lowest bound upwards, only while they can still win or tie.
+    """
+    bounds = max(typed.shape[1], known.shape[1]) - _shared_characters(typed, known)
+    best = (limits + 1) * len(known)
+    bound = bounds.min()
+    while len(open_rows := np.flatnonzero(np.minimum(best // len(known), limits) >= bound)):
+        rows, columns = np.divmod(np.flatnonzero(bounds[open_rows] == bound), len(known))
+        step = 1 + _CELLS_AT_ONCE // known.shape[1]
+        for start in range(0, len(rows), step):
+            ours, theirs = open_rows[rows[start : start + step]], columns[start : start + step]
+            np.minimum.at(best, ours, _edit_distances(typed[ours], known[theirs]) * len(known) + theirs)
+        bound += 1
+    return np.divmod(best, len(known))
+
+
+def _code_points(texts: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<i4").reshape(len(texts), -1)
+
+
+def _shared_characters(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    counts = [np.zeros((len(side), _CHARACTER_CLASSES), np.int32) for side in (left, right)]
+    for side, count in zip((left, right), counts, strict=True):
+        np.add.at(count, (np.arange(len(side))[:, None], side % _CHARACTER_CLASSES), 1)
+    # One column for "has an n-th character of this class", so that a dot product sums the smaller counts.
+    most = np.minimum(*(count.max(axis=0) for count in counts))
+    classes, occurrences = np.nonzero(np.arange(most.max()) < most[:, None])
+    ours, theirs = ((count[:, classes] > occurrences).astype(np.float32) for count in counts)
+    return (ours @ theirs.T).astype(np.int32)
+
+
+def _edit_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The distance between each row of ``left`` and the same row of ``right``."""
+    right = np.ascontiguousarray(right.T)
+    steps = np.arange(len(right) + 1, dtype=np.int32)[:, None]
+    row = np.repeat(steps, len(left), axis=1)
+    for character in left.T:
+        row[1:] = np.minimum(row[1:] + 1, row[:-1] + (right != character))
+        row[0] += 1
+        row = np.minimum.accumulate(row - steps) + steps
+    return row[-1].astype(np.int64)

@@ -100,7 +100,7 @@ class Crawl:
     def businesses(self, known_postcodes: Lookup) -> Lookup:
         """``company_url`` and the record of each company page, with ``in_dataset``: is its postcode a known one."""
         records = companies.records(self.company_pages).select(F.col("url").alias("company_url"), *companies.FIELDS)
-        tagged = known_postcodes.renamed(pc6="postcode").flag(materialize(records), "in_dataset")
+        tagged = known_postcodes.renamed(pc6="postcode").flag(known_postcodes.read_once(records), "in_dataset")
         return Lookup.build(tagged, "company_url")
 
     def fetched_places(self, place_links: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Matches that an equal postcode alone cannot make: by house number, by name, by street and by nearness."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import last_per_key, majority
 from placefill.operators.similarity_join import trigram_join
 from placefill.plans import directory, locations
+from placefill.sources.scratch import materialize
 
 ACCEPTED_NAME_SIMILARITY = 0.75
 SIMILAR_NAME_THRESHOLD = 0.7
@@ -31,7 +35,7 @@ def by_name(loads: DataFrame, entries: DataFrame, accept_from: float = ACCEPTED_
     """For each distinct typed name of a postcode, the most similar directory name there, both folded."""
 
     def names(rows: DataFrame, column: str) -> DataFrame:
-        return rows.where(F.col("name").isNotNull()).select(F.col("pc6").alias("key"), _folded("name").alias(column)).dropna()
+        return _spellings([rows], "name").select("pc6", _folded("name")).toDF("key", column).dropna()
 
     closest = closest_text(names(loads, "typed"), names(entries, "known"))
     accepted = F.coalesce(F.col("similarity") >= accept_from, F.lit(False))
@@ -49,11 +53,11 @@ def repaired_postcodes(loads: DataFrame, entries: DataFrame) -> DataFrame:
     """For each location whose postcode is of no country, the one that most rows on its street and town have."""
     key = ["town", "street"]
 
-    def with_address(rows: DataFrame, column: str) -> DataFrame:
-        return rows.select(column, _folded("town").alias("town"), streets.street_name("street").alias("street"))
+    def with_address(rows: DataFrame, *kept: str) -> DataFrame:
+        return rows.select(*kept, _folded("town").alias("town"), streets.street_name("street").alias("street"))
 
-    voters = loads.select("pc6", *key).union(entries.select("pc6", *key)).dropna(subset=key)
-    proposals = Lookup.build(majority(with_address(voters, "pc6").dropna(), key, "pc6").drop("all_votes"), *key)
+    ballots = with_address(_spellings([loads, entries], *key), "pc6", "count").dropna()
+    proposals = Lookup.build(majority(ballots, key, "pc6").drop("all_votes"), *key)
     broken = loads.where(F.col("pc6").isNull() & postcodes.country(postcodes.compact_form("postcode")).isNull())
     return proposals.attach(with_address(broken, "row_id")).select(
         "row_id",
@@ -88,12 +92,22 @@ def nearest_listed(loads: DataFrame, entries: DataFrame) -> DataFrame:
 
 def town_consensus(loads: DataFrame, entries: DataFrame, lookups: DataFrame) -> DataFrame:
     """The town of each postcode by a vote in which every row of the three tables counts once."""
-    rows = loads.select("pc6", "town").union(entries.select("pc6", "town")).union(lookups.select("pc6", "town"))
-    votes = rows.where(F.col("town").isNotNull()).withColumn("town", _folded("town")).dropna()
-    return majority(votes, ["pc6"], "town").select(
+    ballots = _spellings([loads, entries, lookups], "town").withColumn("town", _folded("town")).dropna()
+    return majority(ballots, ["pc6"], "town").select(
         "pc6", "town", "votes", F.col("choices").alias("towns"), (F.col("votes") / F.col("all_votes")).alias("share")
     )
 
 
+def _spellings(tables: Sequence[DataFrame], *cells: str) -> DataFrame:
+    """``pc6``, the cells and their ``count`` for each distinct way in which all of them were typed.
+
+    Loads repeat the same few spellings, so these are counted first and cleaned afterwards. They are stored
+    because the optimiser would otherwise push filters on the cleaned values, and so the cleaning, back down.
+    """
+    typed = reduce(DataFrame.union, (table.select("postcode", *cells).dropna() for table in tables))
+    counted = typed.groupBy("postcode", *cells).count()
+    return materialize(counted.select(postcodes.pc6(F.col("postcode")).alias("pc6"), *cells, "count"))
+
+
 def _folded(column: str) -> Column:
     return text.informative(text.fold(column))

@@ -8,7 +8,7 @@ from placefill.functions.markup import Page
 from placefill.functions.outline import outline
 from placefill.functions.provinces import Provinces
 from placefill.operators.lookup import Lookup
-from placefill.operators.ordered import last_per_key
+from placefill.operators.ordered import fills_cluster, last_per_key, spread
 from placefill.settings import DIRECTORY_SITE, Site
 
 GONE_STATUSES = (404, 410)
@@ -17,6 +17,8 @@ THROTTLED_STATUS = 429
 # Headings, paragraphs and bold elements.
 TEXT_TAGS = ("h1", "h2", "h3", "h4", "p", "strong", "b")
 
+_PAGES_WORTH_SPREADING = 2_000
+
 
 def is_good() -> Column:
     """Whether a fetch brought a page; an empty page is one too. Never null."""
@@ -39,12 +41,16 @@ def current(fetches: DataFrame, only: Lookup | None = None) -> DataFrame:
     ``only`` restricts the urls. Either way the html is shuffled once: a small list thins the log out
     beforehand, and a large one is joined afterwards, when the pages are partitioned by url already.
     """
-    pages = good_fetches(fetches)
+    good = good_fetches(fetches)
     if only is None:
-        return newest_per_url(pages)
-    if only.is_small:
-        return newest_per_url(only.attach(pages, "left_semi"))
-    return newest_per_url(pages).join(only.rows, "url", "left_semi")
+        pages = newest_per_url(good)
+    elif only.is_small:
+        pages = newest_per_url(only.attach(good, "left_semi"))
+    else:
+        pages = newest_per_url(good).join(only.rows, "url", "left_semi")
+    # Parsing costs far more than the pages' size suggests, so those of a small log get every core too.
+    too_few = only is not None and only.count < _PAGES_WORTH_SPREADING
+    return pages if too_few or fills_cluster(fetches) else spread(pages, "url")
 
 
 def attempts(fetches: DataFrame) -> DataFrame:

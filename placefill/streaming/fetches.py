@@ -9,7 +9,6 @@ from placefill.operators.lookup import Lookup
 from placefill.plans import companies, pages
 from placefill.plans.locations import known_postcodes
 from placefill.sources import inputs
-from placefill.sources.scratch import materialize
 from placefill.sources.stored_tables import KeyedTable
 from placefill.streaming.runner import Pace, read_arriving, run_batches
 
@@ -27,7 +26,7 @@ def track_company_records(spark: SparkSession, arriving: str, locations: str, st
     table = KeyedTable(spark, f"{store}/records", "url")
 
     def upsert(records: DataFrame, _batch_id: int) -> None:
-        table.upsert(known.flag(records if known.is_small else materialize(records), "in_dataset"))
+        table.upsert(known.flag(known.read_once(records), "in_dataset"))
 
     report = run_batches(newest, "update", upsert, store, pace)
     return finished("track_company_records", table.read(), **report)

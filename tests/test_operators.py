@@ -67,6 +67,10 @@ class TestLookup:
         assert largest_partition_share(facts.join(values.hint("merge"), "key", "left")) > 0.33
         assert largest_partition_share(Lookup.build(values, "key").attach(facts)) < 0.25
 
+    def test_exact_copies_are_spread_too(self, spark, values, as_if_large):
+        copies = spark.range(30_000, numPartitions=60).selectExpr("7L AS key")
+        assert largest_partition_share(Lookup.build(values, "key").attach(copies)) < 0.4
+
     def test_the_measured_size_decides_on_a_broadcast(self, spark, facts, values):
         wide = values.withColumn("value", F.array(F.struct(F.repeat("value", 1000))))
         with configured(spark, {settings.BROADCAST_LIMIT: "100000"}):
@@ -177,10 +181,10 @@ class TestGraph:
         assert len(passes) < 25
 
 
-@pytest.mark.parametrize("block_size", [1000, 8, 1])
-def test_closest_text_is_exact_whether_or_not_a_key_is_crowded(spark, block_size):
+@pytest.mark.parametrize(("crowded_above", "block_size"), [(1000, 1000), (8, 1000), (8, 8), (1, 1)])
+def test_closest_text_is_exact_whether_or_not_a_key_is_crowded(spark, crowded_above, block_size):
     rng = random.Random(5)
-    known = {"hot": made_up_names(rng, 120) + ["rok " * 60], "quiet": made_up_names(rng, 3), "none": []}
+    known = {"hot": made_up_names(rng, 120) + ["rok " * 60, "rok " * 25, "rok " * 25 + "a"], "quiet": made_up_names(rng, 3), "none": []}
     typed = {
         (key, misspelt(rng, name, rng.choice([0, 1, 1, 2, 5])))
         for key, names in known.items()
@@ -189,6 +193,7 @@ def test_closest_text_is_exact_whether_or_not_a_key_is_crowded(spark, block_size
     found = closest_text(
         spark.createDataFrame([*typed, *typed], "key string, typed string"),
         spark.createDataFrame([(key, name) for key in known for name in known[key]], "key string, known string"),
+        crowded_above,
         block_size,
     )
     assert_rows(found, [(key, name, *closest(name, known[key])) for key, name in typed])
