@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -85,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
     if "files_per_batch" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every_seconds"))
+        options["pace"] = Pace(*(options.pop(field.name) for field in fields(Pace)))
     spark = build_session(f"placefill {job.__name__}")
     try:
         with temporary_tables(spark):
@@ -115,6 +116,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is Pace:
         command.add_argument("--files-per-batch", type=int, default=0, help="0 takes all waiting files at once")
         command.add_argument("--every-seconds", type=int, default=0, help="0 stops once the stream has caught up")
+        command.add_argument("--state-partitions", type=int, default=0, help="0 takes the session's shuffle partitions")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from placefill.errors import InputError
 
 
+def quoted(name: str) -> str:
+    """The name as an SQL identifier; it may hold dots and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, which may hold dots and backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def find(names: Sequence[str], fragment: str) -> str | None:

@@ -1,13 +1,11 @@
-"""Rules that read a business from a page of the business directory. Unfound values are null."""
+"""Rules that read a business from a tidy page of the business directory. Unfound values are null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placefill.functions import arrays, contacts, text, urls
-from placefill.functions.markup import Page
+from placefill.functions import addresses, arrays, contacts, markup, text, urls
 
-# A postcode in running text, and the characters of a street or town name.
-POSTCODE = r"\b([0-9]{4}\s?[A-Z]{2})\b"
+# The characters of a street or town name.
 NAME_CHARACTER = "[A-Za-zÀ-ÖØ-öø-ÿ' .-]"
 
 # Wording of the directory's pages: a heading that is no name, the title above the address, the label of
@@ -25,34 +23,14 @@ SECTION_TITLES = (
     "Telefoon",
 )
 
-# An address block lies within this many text nodes of its title and has at most this many lines.
+# An address block lies within this many text nodes of its title and has at most this many lines. An
+# opening paragraph has more than this many characters.
 BLOCK_NODES = 12
 BLOCK_LINES = 6
+INTRO_LENGTH = 30
 
 
-def find_postcode(running_text: Column, pattern: str = POSTCODE) -> Column:
-    """The postcode in the first group of the pattern's first match, without white space."""
-    return text.non_empty(F.regexp_replace(F.regexp_extract(running_text, f"(?U){pattern}", 1), r"(?U)\s", ""))
-
-
-def around_postcode(running_text: Column, pattern: str = POSTCODE) -> Column:
-    """``struct<postcode, before, after>`` for the first postcode in the text, or null without one."""
-
-    def cut(whole: Column) -> Column:
-        return arrays.bind(
-            F.split(whole, f"(?U){pattern}", 2),
-            lambda sides: F.when(
-                F.size(sides) == 2,
-                F.struct(
-                    find_postcode(whole, pattern).alias("postcode"), sides[0].alias("before"), sides[1].alias("after")
-                ),
-            ),
-        )
-
-    return arrays.bind(running_text, cut)
-
-
-def name(page: Page, url: Column) -> Column:
+def name(page: Column, url: Column) -> Column:
     """``struct<name, name_source>``: the main heading, else the first bold text, else the url's slug.
 
     An empty ``h1`` still keeps an ``h2`` from being tried. The generic heading stands only if the url
@@ -64,8 +42,8 @@ def name(page: Page, url: Column) -> Column:
             value, lambda bound: F.when(bound != "", F.struct(bound.alias("name"), F.lit(source).alias("name_source")))
         )
 
-    heading = sourced(page.glued_text(F.coalesce(page.first("h1"), page.first("h2"))), "heading")
-    bold = sourced(page.glued_text(page.first("strong", "b")), "bold")
+    heading = sourced(markup.glued_text(F.coalesce(markup.first(page, "h1"), markup.first(page, "h2"))), "heading")
+    bold = sourced(markup.glued_text(markup.first(page, "strong", "b")), "bold")
     from_url = sourced(urls.name_from_url(url), "slug")
     return arrays.bind(
         F.coalesce(heading, bold),
@@ -73,82 +51,66 @@ def name(page: Page, url: Column) -> Column:
     )
 
 
-def block_lines(page: Page) -> Column:
-    """The lines from the head office title up to the next section; empty without such a title."""
-    title = F.coalesce(
-        page.parent_of_text(rf"(?iU)\A\s*{HEAD_OFFICE}\s"), page.parent_of_text(rf"(?iU)\A\s*{HEAD_OFFICE}\b")
-    )
-    nearby = F.slice(page.nodes, title["first_node"] + 1, BLOCK_NODES)["text"]
-
-    def before_next_section(lines: Column) -> Column:
-        section = arrays.index_where(lines, lambda line: line.rlike(rf"(?iU)\A(?:{'|'.join(SECTION_TITLES)})"))
-        return F.slice(lines, 1, F.least(F.nullif(section, F.lit(-1)), F.lit(BLOCK_LINES)))
-
-    lines = arrays.bind(F.array_remove(F.transform(nearby, text.collapse), ""), before_next_section)
-    return F.coalesce(lines, F.array())
+def block(page: Column) -> Column:
+    """The lines from the head office title up to the next section, each followed by a line feed."""
+    title, bare_title = (markup.from_parent(page, rf"(?iU:\s*{HEAD_OFFICE}{end})") for end in (r"\s", r"\b"))
+    nearby = markup.node_lines(F.coalesce(title, bare_title), BLOCK_NODES)
+    return F.regexp_extract(nearby, rf"(?iUd)\A(?:(?!{'|'.join(SECTION_TITLES)}).+\n){{0,{BLOCK_LINES}}}", 0)
 
 
 def block_address(lines: Column) -> Column:
-    """``struct<street, postcode, town>`` from block lines: a "postcode town" line and the one above it."""
-    postcode_and_town = rf"{POSTCODE}\s+(.+)"
-
-    def read(at: Column) -> Column:
-        line = F.get(lines, at)
-        return F.struct(
-            F.get(lines, at - 1).alias("street"),
-            find_postcode(line, postcode_and_town).alias("postcode"),
-            text.first_match(line, f"(?U){postcode_and_town}", 2).alias("town"),
-        )
-
-    return arrays.bind(arrays.index_where(lines, lambda line: line.rlike(f"(?U){POSTCODE}")), read)
-
-
-def intro_address(page: Page) -> Column:
-    """``struct<street, postcode, town>`` from a sentence like "... Rokweg 1 1234 AB te Rokdam".
-
-    The sentence is sought in the first paragraph of over 30 characters or, without one, the whole page.
-    """
-    paragraph = F.aggregate(
-        page.all("p"),
-        F.lit(""),
-        lambda found, element: F.when(F.length(found) > 30, found).otherwise(page.collapsed_text(element)),
-        lambda found: F.when(F.length(found) > 30, found),
+    """``struct<street, postcode, town>`` from a :func:`block`: a "postcode town" line and the one above it."""
+    line = addresses.postcode_line(lines)
+    return F.struct(
+        addresses.street_line(lines).alias("street"),
+        addresses.first_postcode(line, followed_by=" ").alias("postcode"),
+        text.non_empty(addresses.after_postcode(line, followed_by=" ")).alias("town"),
     )
 
-    def read(sentence: Column) -> Column:
-        # The street ends where the text does. Matching it backwards takes one attempt, not one per character.
-        backwards = F.reverse(text.collapse(sentence["before"]))
-        street = F.reverse(F.regexp_extract(backwards, rf"\A[A-Za-z0-9 -]*[0-9]{NAME_CHARACTER}+", 0))
-        town = F.regexp_extract(text.collapse(sentence["after"]), rf"(?iU)\bte\s+({NAME_CHARACTER}+)", 1)
-        return F.struct(
-            text.non_empty(F.trim(street)).alias("street"),
-            sentence["postcode"].alias("postcode"),
-            text.non_empty(F.substring_index(town, " ", 1)).alias("town"),
-        )
 
-    return arrays.bind(around_postcode(F.coalesce(paragraph, page.spaced_text())), read)
+def intro(page: Column) -> Column:
+    """The text of the first paragraph that is long enough or, without one, of the whole page."""
+    # A paragraph inside one that is too short is too short as well.
+    paragraphs = F.transform(markup.outermost(page, "p"), markup.collapsed_text)
+    opening = arrays.first_where(paragraphs, lambda paragraph: F.length(paragraph) > INTRO_LENGTH)
+    return F.coalesce(opening, markup.spaced_text(page))
+
+
+def intro_address(sentence: Column) -> Column:
+    """``struct<street, postcode, town>`` from an :func:`intro` like "... Rokweg 1 1234 AB te Rokdam"."""
+    # The street ends where the text does. Matching it backwards takes one attempt, not one per character.
+    backwards = F.reverse(text.collapse(addresses.before_postcode(sentence)))
+    street = F.reverse(F.regexp_extract(backwards, rf"\A[A-Za-z0-9 -]*[0-9]{NAME_CHARACTER}+", 0))
+    town = F.regexp_extract(text.collapse(addresses.after_postcode(sentence)), rf"(?iU)\bte\s+({NAME_CHARACTER}+)", 1)
+    return F.struct(
+        text.non_empty(F.trim(street)).alias("street"),
+        addresses.first_postcode(sentence).alias("postcode"),
+        text.non_empty(F.substring_index(town, " ", 1)).alias("town"),
+    )
 
 
-def address(page: Page) -> Column:
+def address(page: Column) -> Column:
     """``struct<street, postcode, town, postcode_source>``: each value from the block, else from the intro."""
 
-    def merged(block: Column, intro: Column) -> Column:
-        source = F.when(block["postcode"].isNotNull(), "block").when(intro["postcode"].isNotNull(), "intro")
-        values = [F.coalesce(block[field], intro[field]).alias(field) for field in ("street", "postcode", "town")]
+    def merged(first: Column, second: Column) -> Column:
+        source = F.when(first["postcode"].isNotNull(), "block").when(second["postcode"].isNotNull(), "intro")
+        values = [F.coalesce(first[field], second[field]).alias(field) for field in ("street", "postcode", "town")]
         return F.struct(*values, source.alias("postcode_source"))
 
-    def completed(block: Column) -> Column:
-        has_gaps = block["street"].isNull() | block["postcode"].isNull()
-        return arrays.bind(F.when(has_gaps, intro_address(page)), lambda intro: merged(block, intro))
+    def completed(first: Column) -> Column:
+        has_gaps = first["street"].isNull() | first["postcode"].isNull()
+        fallback = F.when(has_gaps, arrays.bind(intro(page), intro_address))
+        return arrays.bind(fallback, lambda second: merged(first, second))
 
-    return arrays.bind(arrays.bind(block_lines(page), block_address), completed)
+    return arrays.bind(arrays.bind(block(page), block_address), completed)
 
 
-def phone(page: Page) -> Column:
+def phone(page: Column) -> Column:
     """The first phone number in the element that holds the phone label; numbers elsewhere do not count."""
-    return arrays.bind(page.spaced_text(page.parent_of_text(f"(?iU){PHONE_LABEL}")), contacts.find_phone)
+    return contacts.find_phone(markup.spaced_text(markup.parent(page, f"[^<]*(?i:{PHONE_LABEL})")))
 
 
-def kvk_number(page: Page) -> Column:
-    """The first labelled company number on the page."""
-    return arrays.bind(F.array_join(page.nodes["text"], " "), contacts.find_kvk)
+def kvk_number(page: Column) -> Column:
+    """The first number labelled "KVK nummer" on the page, with its leading zeros; tags count as white space."""
+    labelled = rf"(?i)kvk(?U)(?:\s|{markup.TAG})*+nummer(?:[:\s]|{markup.TAG})*+([0-9]{{6,10}})(?![^<]*>)"
+    return text.first_match(page, labelled, 1)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from placefill.functions import text
 
-# The two kinds of number as they stand in running text, and as a whole cell without separators.
+# A phone number as it stands in running text, and both kinds of number as a whole cell without separators.
 PHONE_IN_TEXT = r"(?U)(?:\+31|0031|0)[1-9][0-9](?:[\s-]?[0-9]){7,8}\b"
-KVK_IN_TEXT = r"(?iU)kvk\s*nummer[:\s]*([0-9]{6,10})"
 WHOLE_PHONE = r"\A(?:\+31|0031|0)[1-9][0-9]{8}\z"
 WHOLE_KVK = r"\A(?!0+\z)[0-9]{6,8}\z"
 
@@ -17,11 +16,6 @@ def find_phone(running_text: Column) -> Column:
     return text.first_match(running_text, PHONE_IN_TEXT)
 
 
-def find_kvk(running_text: Column) -> Column:
-    """The first number labelled "KVK nummer" in the text, with its leading zeros, or null."""
-    return text.first_match(running_text, KVK_IN_TEXT, 1)
-
-
 def kind(cell: Column | str) -> Column:
     """What a contact cell holds: 'phone', 'kvk', 'missing' or 'other'."""
     number = _bare(cell)

@@ -1,74 +1,56 @@
-"""Rules that cut a listing page into business cards and read them. Unfound values are null."""
+"""Rules that cut a tidy listing page into business cards and read them. Unfound values are null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placefill.functions import arrays, contacts, markup, text
-from placefill.functions.company_fields import around_postcode
-from placefill.functions.markup import Page
+from placefill.functions import addresses, arrays, contacts, markup, text
 
-# The class of a business card, and the tags that may hold its name, best first.
-CARD_CLASS = "bedrijf"
+# Listings use several layouts. These selectors find their cards, the most specific first.
+CARD_SELECTORS = {"div.bedrijf": markup.with_class("bedrijf", "div"), "article": "article", "li": "li", "div": "div"}
+
+# The tags that may hold a card's name, best first.
 NAME_TAGS = ("a", "h1", "h2", "h3", "strong", "b")
 
 # Cards without an id are the same card if this many characters of their text are.
 IDENTITY_LENGTH = 160
 
 
-def cards(page: Page) -> Column:
-    """``array<struct<selector, identity, element>>``: the page's distinct cards that have text.
-
-    Listings use several layouts, so four selectors are tried from the most to the least specific, and a
-    card belongs to the first that finds it.
-    """
-    selected = {
-        f"div.{CARD_CLASS}": F.filter(page.all("div"), lambda element: markup.has_class(element, CARD_CLASS)),
-        "article": page.all("article"),
-        "li": page.all("li"),
-        "div": page.all("div"),
-    }
-
-    def found_by(selector: str) -> Column:
-        return F.transform(
-            selected[selector], lambda element: F.struct(F.lit(selector).alias("selector"), element.alias("element"))
-        )
+def cards(page: Column) -> Column:
+    """``array<struct<selector, identity, card>>``: the distinct cards that have text, by selector and page order."""
 
-    def with_identity(card: Column) -> Column:
-        own_id = text.non_empty(card["element"]["id"])
+    def described(card: Column, index: Column) -> Column:
+        rank = F.array_position(F.array(*(markup.fits(card, selector) for selector in CARD_SELECTORS.values())), True)
+        own_id = text.non_empty(markup.attribute(card, "id"))
         identity = arrays.bind(
-            page.glued_text(card["element"]),
+            markup.glued_text(card),
             lambda glued: F.when(glued != "", F.coalesce(own_id, F.substring(glued, 1, IDENTITY_LENGTH))),
         )
-        return card.withField("identity", identity)
-
-    candidates = F.transform(F.concat(*map(found_by, selected)), with_identity)
-    return arrays.first_of_each(F.filter(candidates, lambda card: card["identity"].isNotNull()), "identity")
+        return F.struct(rank.cast("int").alias("rank"), index, identity.alias("identity"), card.alias("card"))
 
+    def named(found: Column) -> Column:
+        selector = F.element_at(F.lit(list(CARD_SELECTORS)), found["rank"])
+        return F.struct(selector.alias("selector"), found["identity"].alias("identity"), found["card"].alias("card"))
 
-def card_name(page: Page, card: Column) -> Column:
-    """The text of the card's first link or, if that has none, of its first heading or bold element."""
+    candidates = F.transform(markup.every(page, "article", "li", "div"), described)
+    with_text = F.filter(candidates, lambda found: found["identity"].isNotNull())
+    return F.transform(arrays.first_of_each(F.sort_array(with_text), "identity"), named)
 
-    def names(inside: Column) -> Column:
-        return F.transform(
-            F.lit(list(NAME_TAGS)),
-            lambda tag: page.glued_text(arrays.first_where(inside, lambda element: element["tag"] == tag)),
-        )
 
-    return arrays.first_where(arrays.bind(page.descendants(card), names), lambda name: name != "")
+def card_name(card: Column) -> Column:
+    """The text of the card's first link or, if that has none, of its first heading or bold element."""
+    return F.coalesce(*(text.non_empty(markup.glued_text(markup.first(card, tag))) for tag in NAME_TAGS))
 
 
-def card_details(card_text: Column) -> Column:
-    """``struct<street, postcode, town, phone>``: all before the postcode is street, the next word town."""
+def card_details(card_text: Column) -> dict[str, Column]:
+    """``street, postcode, town, phone``: all before the postcode is street, the next word town."""
 
     def stripped(part: Column, characters: str = " ,;-") -> Column:
         return F.btrim(part, F.lit(characters))
 
-    def read(parts: Column) -> Column:
-        return F.struct(
-            text.non_empty(stripped(parts["before"])).alias("street"),
-            parts["postcode"].alias("postcode"),
-            text.non_empty(stripped(F.substring_index(stripped(parts["after"]), " ", 1), ",")).alias("town"),
-            contacts.find_phone(card_text).alias("phone"),
-        )
-
-    return arrays.bind(around_postcode(card_text), read)
+    next_word = F.substring_index(stripped(addresses.after_postcode(card_text)), " ", 1)
+    return {
+        "street": text.non_empty(stripped(addresses.before_postcode(card_text))),
+        "postcode": addresses.first_postcode(card_text),
+        "town": text.non_empty(stripped(next_word, ",")),
+        "phone": contacts.find_phone(card_text),
+    }

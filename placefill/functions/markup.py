@@ -1,98 +1,147 @@
-"""Select elements and read their text from a page outline, with column expressions only."""
+"""Select elements and read their text from pages in the form of :mod:`placefill.functions.tidy`.
 
-from dataclasses import dataclass
+An element is the stretch of its page from its start tag up to its end tag, so whatever reads a page also
+reads an element. A missing element is null and has null text; one without text has ''.
+"""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placefill.functions import arrays, text
 
+# The tags that do not start a new line.
+INLINE_TAGS = ("a", "b", "em", "i", "span", "strong")
+
+# Selectors are patterns for the beginning of a start tag: a tag name, or one of these.
+ANY_TAG = "[a-z][^ ]*"
+LINK = 'a href="[^"]*"'
+
+# Groups repeat possessively throughout, which takes no stack however long a page is.
+TAG = "<[^>]*>"
+_INLINE_TAG = rf"<(?:/[0-9]* )?+(?:(?:{'|'.join(INLINE_TAGS)}) [^>]*|[0-9]+)>"
+_TAGS_AND_THEIR_MARGINS = rf"(?U)[<\s](?:(?<=<)|(?<!\s\s)\s*<)[^>]*>\s*(?:{TAG}\s*)*+"
+
+
+def with_class(word: str, tag: str = ANY_TAG) -> str:
+    """A selector for the elements that have the word among their classes; case matters."""
+    return rf'{tag} (?:[a-z]+="[^"]*" )*?class="(?U:(?:[^"]*\s)?{re.escape(word)}(?:\s[^"]*)?)"'
+
+
+def link_to(href: str) -> str:
+    """A selector for the links whose href starts with a match of the pattern."""
+    return f'a href="{href}[^"]*"'
+
+
+def first(page: Column, *selectors: str) -> Column:
+    """The first element that one of the selectors fits."""
+    return text.first_match(page, _element(selectors))
+
+
+def outermost(page: Column, *selectors: str) -> Column:
+    """The elements that the selectors fit, without those that lie inside another one of them."""
+    return F.regexp_extract_all(page, F.lit(_element(selectors)), 0)
+
+
+def every(page: Column, *selectors: str) -> Column:
+    """All elements that the selectors fit, nested ones too, in the order of their start tags."""
+    return F.regexp_extract_all(page, F.lit(f"<(?<=(?=({_element(selectors)})).)"), 1)
+
+
+def sections(page: Column, *selectors: str) -> Column:
+    """The page cut before each of :func:`every`, so with one stretch more than that has elements."""
+    return F.split(page, f"(?=<(?:{'|'.join(selectors)}) )")
+
+
+def start_tags(page: Column) -> Column:
+    """The start tags of all elements, in order."""
+    return F.regexp_extract_all(page, F.lit("<[a-z][^>]*>"), 0)
+
+
+def count(page: Column, selector: str) -> Column:
+    """The number of elements that the selector fits."""
+    return F.regexp_count(page, F.lit(f"<{selector} "))
+
+
+def fits(element: Column, selector: str) -> Column:
+    """Whether the selector fits the element itself."""
+    return element.rlike(rf"\A<{selector} ")
+
+
+def tag(element: Column) -> Column:
+    """The element's lower-case tag name."""
+    return F.regexp_extract(element, rf"\A<({ANY_TAG})", 1)
+
+
+def depth(element: Column) -> Column:
+    """One more than the number of elements around the element."""
+    return F.regexp_extract(element, "([0-9]+)>", 1).cast("int")
+
+
+def attribute(element: Column, name: str) -> Column:
+    """The value of one of the element's own attributes; '' if it has none."""
+    return F.url_decode(F.regexp_extract(element, rf'\A<{ANY_TAG} (?:[a-z]+="[^"]*" )*?{name}="([^"]*)"', 1))
+
+
+def hrefs(page: Column) -> Column:
+    """The href of every link, in page order."""
+    return F.transform(F.regexp_extract_all(page, F.lit('<a href="([^"]*)"'), 1), F.url_decode)
+
 
-@dataclass(frozen=True)
-class Page:
-    """A view on a column made by :func:`placefill.functions.outline.outline`.
+def from_parent(page: Column, node: str) -> Column:
+    """The rest of the page from the element that directly holds the first text node starting with a match.
 
-    The text methods take an element, or none for the whole page. They return null for a null element
-    and '' for an element without text.
+    The page itself counts as an element here. Without such a node the result is null.
     """
 
-    outline: Column
+    def cut(sides: Column) -> Column:
+        start_tag_end = F.concat(F.lit(" # "), F.substring_index(sides[0], " ", -1), F.lit(">"))
+        earlier = F.call_function("substring_index", F.concat(sides[0], F.lit(">")), start_tag_end, F.lit(-1))
+        return F.when(F.size(sides) == 2, F.concat(F.lit("<parent"), start_tag_end, earlier, sides[1]))
 
-    @property
-    def nodes(self) -> Column:
-        """All text nodes in page order, untrimmed, blank ones included."""
-        return self.outline["nodes"]
+    return arrays.bind(F.split(page, f">(?={node})", 2), cut)
 
-    @property
-    def elements(self) -> Column:
-        """All elements in the order of their start tags."""
-        return self.outline["elements"]
 
-    def all(self, *tags: str) -> Column:
-        """The elements with one of the tags."""
-        return F.filter(self.elements, lambda element: element["tag"].isin(*tags))
+def parent(page: Column, node: str) -> Column:
+    """Like :func:`from_parent`, up to the end of that element."""
+    return F.regexp_extract(from_parent(page, node), r"\A[^>]*# ([0-9]+)>(?:[^<]+|<(?!/\1 ))*+", 0)
 
-    def first(self, *tags: str) -> Column:
-        """The first element with one of the tags, or null."""
-        return F.get(self.all(*tags), 0)
 
-    def anchors(self) -> Column:
-        """The ``a`` elements that have an href."""
-        return F.filter(self.elements, is_anchor)
+def node_lines(page: Column, nodes: int) -> Column:
+    """So many text nodes from the start, collapsed, each followed by a line feed; blank ones count but give no line."""
+    return _cut_at_tags(F.regexp_extract(page, rf"\A(?:(?:{TAG})*+[^<]+){{0,{nodes}}}", 0))
 
-    def descendants(self, element: Column) -> Column:
-        """The elements inside an element."""
-        return F.transform(arrays.span(element["index"] + 1, element["end_element"]), lambda i: self.elements[i])
 
-    def parent_of_text(self, pattern: str) -> Column:
-        """The element, or the page, that directly holds the first text node matching the pattern, or null."""
-        node = arrays.first_where(self.nodes, lambda node: node["text"].rlike(pattern))
-        return F.get(self.elements, node["parent"])
+def shown_lines(element: Column) -> Column:
+    """Like :func:`node_lines`, for all lines that a browser would show: inline tags keep a line going."""
+    return _cut_at_tags(F.regexp_replace(element, _INLINE_TAG, ""))
 
-    def nodes_in(self, element: Column | None = None) -> Column:
-        """The text nodes inside an element."""
-        if element is None:
-            return self.nodes
-        indexes = arrays.bind(element, lambda bound: arrays.span(bound["first_node"], bound["end_node"]))
-        return F.transform(indexes, lambda i: self.nodes[i])
 
-    def pieces(self, element: Column | None = None) -> Column:
-        """The trimmed, non-empty texts of the nodes."""
-        return F.array_remove(F.transform(self.nodes_in(element), lambda node: text.trim(node["text"])), "")
+def piece_count(element: Column) -> Column:
+    """The number of text nodes that are not blank."""
+    return F.regexp_count(element, F.lit(r"(?U)>\s*[^<\s]"))
 
-    def glued_text(self, element: Column | None = None) -> Column:
-        """The pieces joined with nothing between."""
-        return F.array_join(self.pieces(element), "")
 
-    def spaced_text(self, element: Column | None = None) -> Column:
-        """The pieces joined by one space."""
-        return F.array_join(self.pieces(element), " ")
+def glued_text(element: Column) -> Column:
+    """The trimmed text nodes joined with nothing between."""
+    return F.url_decode(text.trim(F.regexp_replace(element, _TAGS_AND_THEIR_MARGINS, "")))
 
-    def collapsed_text(self, element: Column | None = None) -> Column:
-        """The spaced text with each run of white space made one space."""
-        return text.collapse(F.array_join(self.nodes_in(element)["text"], " "))
 
-    def lines(self, element: Column | None = None) -> Column:
-        """The collapsed, non-blank lines that a browser would show: only inline tags keep a line going."""
+def spaced_text(element: Column) -> Column:
+    """The trimmed, non-blank text nodes joined by one space."""
+    return F.url_decode(text.trim(F.regexp_replace(element, _TAGS_AND_THEIR_MARGINS, " ")))
 
-        def with_line_breaks(nodes: Column) -> Column:
-            return F.transform(
-                nodes,
-                lambda node, i: F.concat(
-                    F.when(node["line"] == F.get(nodes, i - 1)["line"], "").otherwise("\n"),
-                    F.replace(node["text"], F.lit("\n"), F.lit(" ")),
-                ),
-            )
 
-        shown = F.array_join(arrays.bind(self.nodes_in(element), with_line_breaks), "")
-        return F.array_remove(F.transform(F.split(shown, "\n"), text.collapse), "")
+def collapsed_text(element: Column) -> Column:
+    """The spaced text with each run of white space made one space."""
+    return F.url_decode(text.collapse(F.regexp_replace(element, f"{TAG}(?:{TAG})*+", " ")))
 
 
-def is_anchor(element: Column) -> Column:
-    """Whether the element is a link."""
-    return (element["tag"] == "a") & element["href"].isNotNull()
+def _element(selectors: tuple[str, ...]) -> str:
+    return rf"<(?:{'|'.join(selectors)}) [^>]*?# (?<depth>[0-9]+)>(?:[^<]+|<(?!/\k<depth> ))*+"
 
 
-def has_class(element: Column, word: str) -> Column:
-    """Whether the word is one of the element's classes; case matters."""
-    return element["class"].isNotNull() & F.array_contains(F.split(element["class"], r"(?U)\s+"), word)
+def _cut_at_tags(stretch: Column) -> Column:
+    ended = F.concat(text.collapse(stretch), F.lit("<>"))
+    return F.url_decode(F.ltrim(F.regexp_replace(ended, f" ?(?:{TAG} ?)++", "\n"), F.lit("\n")))

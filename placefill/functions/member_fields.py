@@ -1,68 +1,51 @@
-"""Rules that read the search results and member pages of the member directory. Unfound values are null."""
+"""Rules that read the tidy search results and member pages of the member directory. Unfound values are null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placefill.functions import arrays, markup, text, urls
-from placefill.functions.company_fields import around_postcode
-from placefill.functions.markup import Page
+from placefill.functions import addresses, markup, text, urls
 
-# Wording and markup of the member directory, and a postcode as its pages write it.
+# Wording and markup of the member directory.
 NOTHING_FOUND = "geen bedrijven gevonden"
 MEMBER_PATH = "/fnrs-bedrijven/"
 ADDRESS_CLASS = "fnrs-bedrijf__adres"
-POSTCODE = r"\b([0-9]{4}\s*[A-Z]{2})\b"
 
 
-def search_result(page: Page, origin: str) -> Column:
-    """``struct<outcome, member_url>``: 'none', 'no_link', or 'link' with the first member's url."""
+def found_nothing(page: Column) -> Column:
+    """Whether a result page says that there is no member; links that follow the notice are mere suggestions."""
+    return F.lower(markup.collapsed_text(page)).contains(NOTHING_FOUND)
 
-    def result(outcome: Column, url: Column) -> Column:
-        return F.struct(outcome.alias("outcome"), url.alias("member_url"))
 
-    first_member = arrays.bind(
-        arrays.first_where(page.anchors()["href"], lambda href: href.contains(MEMBER_PATH)),
-        lambda href: result(F.when(href.isNull(), "no_link").otherwise("link"), urls.resolve(href, origin)),
-    )
-    nothing_found = F.lower(page.collapsed_text()).contains(NOTHING_FOUND)
-    return F.when(nothing_found, result(F.lit("none"), F.lit(None).cast("string"))).otherwise(first_member)
+def member_urls(page: Column, origin: str) -> Column:
+    """The member pages that a result page links to, in page order."""
+    hrefs = F.filter(markup.hrefs(page), lambda href: href.contains(MEMBER_PATH))
+    return F.transform(hrefs, lambda href: urls.resolve(href, origin))
 
 
-def name(page: Page) -> Column:
+def name(page: Column) -> Column:
     """The text of the page's only ``h1``. With none or several the page is unreadable, which gives null."""
-    return page.collapsed_text(arrays.bind(page.all("h1"), lambda found: F.when(F.size(found) == 1, found[0])))
+    return F.when(markup.count(page, "h1") == 1, markup.collapsed_text(markup.first(page, "h1")))
 
 
-def address(page: Page) -> Column:
-    """``struct<street, postcode, town>`` from the address element or, without one, the body.
+def address_lines(page: Column) -> Column:
+    """The lines of the address element or, without one, of the body."""
+    marked = markup.first(page, "address", markup.with_class(ADDRESS_CLASS))
+    return markup.shown_lines(F.coalesce(marked, markup.first(page, "body")))
 
-    The street is the line above the postcode, the town the last word of the postcode's line.
-    """
-    marked = arrays.first_where(
-        page.elements, lambda element: (element["tag"] == "address") | markup.has_class(element, ADDRESS_CLASS)
-    )
-
-    def read(lines: Column, at: Column) -> Column:
-        return arrays.bind(
-            around_postcode(F.get(lines, at), POSTCODE),
-            lambda line: F.struct(
-                F.get(lines, at - 1).alias("street"),
-                line["postcode"].alias("postcode"),
-                text.non_empty(F.substring_index(line["after"], " ", -1)).alias("town"),
-            ),
-        )
-
-    def locate(lines: Column) -> Column:
-        postcode_line = arrays.index_where(lines, lambda line: line.rlike(f"(?U){POSTCODE}"))
-        return arrays.bind(postcode_line, lambda at: read(lines, at))
 
-    return arrays.bind(page.lines(F.coalesce(marked, page.first("body"))), locate)
+def address(lines: Column) -> dict[str, Column]:
+    """``street, postcode, town``: the street is the line above the postcode, the town the last word after it."""
+    line = addresses.postcode_line(lines)
+    return {
+        "street": addresses.street_line(lines),
+        "postcode": addresses.first_postcode(line),
+        "town": text.non_empty(F.substring_index(addresses.after_postcode(line), " ", -1)),
+    }
 
 
-def phone(page: Page) -> Column:
+def phone(page: Column) -> Column:
     """The text of the first ``tel:`` link."""
-    link = arrays.first_where(page.anchors(), lambda anchor: anchor["href"].startswith("tel:"))
-    return page.collapsed_text(link)
+    return markup.collapsed_text(markup.first(page, markup.link_to("tel:")))
 
 
 def agrees(found_postcode: Column, search_text: Column) -> Column:

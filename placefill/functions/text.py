@@ -22,7 +22,8 @@ def trim(text: Column | str) -> Column:
 
 def collapse(text: Column | str) -> Column:
     """The trimmed text with each run of white space made one space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    # Most runs are one plain space already, and passing them by is much faster than replacing them.
+    return F.trim(F.regexp_replace(text, r"(?U)\s(?:\s+|(?<! ))", " "))
 
 
 def fold(text: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Link targets and their parts. Nothing is normalised, since stored pages are found by exact url."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ _PARTS = r"\A(?:[^:/?#]+:)?(?://([^/?#]*))?([^?#]*)"
 
 def resolve(href: Column, origin: str) -> Column:
     """The href with 'https:' before a leading '//' and the origin before any other leading '/'."""
-    prefix = F.when(href.startswith("//"), "https:").when(href.startswith("/"), origin).otherwise("")
-    return F.concat(prefix, href)
+    with_scheme = F.regexp_replace(href, r"\A//", "https://")
+    return F.regexp_replace(with_scheme, r"\A/", re.sub(r"[\\$]", r"\\\g<0>", origin) + "/")
 
 
 def host(url: Column | str) -> Column:

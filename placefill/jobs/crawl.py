@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placefill import settings
@@ -13,12 +13,12 @@ from placefill.functions.provinces import Provinces
 from placefill.jobs.result import JobResult, finished
 from placefill.operators.lookup import Lookup
 from placefill.plans import crawl_audit, crawl_exports
-from placefill.plans.crawl import Crawl
+from placefill.plans.crawl import Crawl, within_two_hops
 from placefill.plans.locations import known_postcodes
 from placefill.session import concurrently
 from placefill.settings import DIRECTORY_SITE, Site
 from placefill.sources import inputs, outputs
-from placefill.sources.scratch import materialize, materialize_measured
+from placefill.sources.scratch import materialize
 
 _CRLF = "\r\n"
 
@@ -32,14 +32,14 @@ def crawl_roots(
     and ``output/status`` tells which. A root without a page is reported as an error; the others finish.
     """
     known = _known_postcodes(spark, locations)
-    crawl = Crawl(inputs.read_fetches(spark, pages), inputs.read_runs(spark, roots), site=site)
-    lines = materialize(crawl_exports.per_root(crawl, known))
+    crawl = Crawl.read(inputs.read_fetches(spark, pages), inputs.read_runs(spark, roots), site, known)
+    lines = crawl_exports.per_root(crawl)
 
     folder = _folder_name(F.col("root_url"))
-    written = _write_files(lines.withColumn("root", folder), f"{output}/records", "root")
-    failed = _write_status(crawl.roots.withColumn("root", folder), f"{output}/status")
+    written, failed = _publish(lines.withColumn("root", folder), crawl.roots.withColumn("root", folder), "root", output)
     error = f"{failed} roots have no stored page; see {output}/status" if failed else None
-    return finished("crawl_roots", lines, error, postcodes_loaded=known.count, records_written=written, failed_roots=failed)
+    report = {"postcodes_loaded": known.count, "records_written": written, "failed_roots": failed}
+    return finished("crawl_roots", lines, error, **report)
 
 
 def crawl_runs(
@@ -52,14 +52,14 @@ def crawl_runs(
     """
     known = _known_postcodes(spark, locations)
     requested = inputs.read_runs(spark, runs)
-    crawl = Crawl(inputs.read_fetches(spark, pages), requested, inputs.read_provinces(spark, spellings), site)
-    lines = materialize(crawl_exports.per_run(crawl, known))
+    crawl = Crawl.read(inputs.read_fetches(spark, pages), requested, site, known)
+    lines = crawl_exports.per_run(crawl, requested, inputs.read_provinces(spark, spellings))
 
-    written = _write_files(lines, f"{output}/records", "run_id")
     status = Lookup.build(crawl.roots, "root_url").attach(requested.select("run_id", "root_url"))
-    failed = _write_status(status, f"{output}/status")
+    written, failed = _publish(lines, status, "run_id", output)
     error = f"{failed} runs failed for lack of a root page; see {output}/status" if failed else None
-    return finished("crawl_runs", lines, error, postcodes_loaded=known.count, records_written=written, failed_runs=failed)
+    report = {"postcodes_loaded": known.count, "records_written": written, "failed_runs": failed}
+    return finished("crawl_runs", lines, error, **report)
 
 
 def crawl_one(
@@ -80,11 +80,11 @@ def crawl_one(
     after that many fetched places; 0 takes all. ``no_dataset_filter`` keeps unknown postcodes too.
     """
     known = _known_postcodes(spark, locations)
-    run = spark.createDataFrame([(1, root_url, provinces, max_places, no_dataset_filter)], inputs.RUNS)
-    crawl = Crawl(inputs.read_fetches(spark, pages), run, inputs.read_provinces(spark, spellings), site)
+    run = materialize(spark.createDataFrame([(1, root_url, provinces, max_places, no_dataset_filter)], inputs.RUNS))
+    crawl = Crawl.read(within_two_hops(inputs.read_fetches(spark, pages), run, site), run, site, known)
     if crawl.roots.where("root_found").isEmpty():
         raise InputError(f"No stored page for the root {root_url}")
-    lines = materialize(crawl_exports.per_run(crawl, known).drop("run_id"))
+    lines = materialize(crawl_exports.per_run(crawl, run, inputs.read_provinces(spark, spellings)).drop("run_id"))
     written = outputs.write_directory_csv(lines.orderBy("line_no"), output, line_end=_CRLF)
     return finished("crawl_one", lines, postcodes_loaded=known.count, records_written=written)
 
@@ -107,9 +107,9 @@ def crawl_provinces(
     known = _known_postcodes(spark, locations)
     dictionary = inputs.read_provinces(spark, spellings)
     chosen = _chosen_provinces(dictionary, provinces)
-    crawl = Crawl(inputs.read_fetches(spark, pages), inputs.read_runs(spark, roots), dictionary, site)
+    crawl = Crawl.read(inputs.read_fetches(spark, pages), inputs.read_runs(spark, roots), site, known)
     # Stored in file order, so that each write below skips the other provinces' row groups.
-    lines = materialize(crawl_exports.per_province(crawl, known, chosen).sortWithinPartitions("file_name"))
+    lines = materialize(crawl_exports.per_province(crawl, dictionary, chosen).sortWithinPartitions("file_name"))
 
     def publish(file_name: str) -> int:
         own = lines.where(F.col("file_name") == file_name).orderBy("line_no")
@@ -122,8 +122,8 @@ def crawl_provinces(
 
 def plan_next_fetches(spark: SparkSession, pages: str, roots: str, output: str, site: Site = DIRECTORY_SITE) -> JobResult:
     """Write the urls that a stopped crawl should fetch or retry. The result also lists those that are gone."""
-    crawl = Crawl(inputs.read_fetches(spark, pages), inputs.read_runs(spark, roots), site=site)
-    missing = materialize(crawl_audit.frontier(crawl))
+    fetches = inputs.read_fetches(spark, pages)
+    missing = materialize(crawl_audit.frontier(Crawl.read(fetches, inputs.read_runs(spark, roots), site), fetches))
     to_fetch = missing.where(F.col("state") != "gone").select("url", "kind", "state", "attempts")
     return finished("plan_next_fetches", missing, urls_to_fetch=outputs.write_csv(to_fetch, output))
 
@@ -146,15 +146,20 @@ def _folder_name(url: Column) -> Column:
     return F.concat_ws("-", readable, F.substring(F.md5(url), 1, 16))
 
 
-def _write_files(lines: DataFrame, path: str, file: str) -> int:
-    tasks = settings.shuffle_partitions(lines.sparkSession)
-    in_order = lines.repartitionByRange(tasks, file, "line_no").sortWithinPartitions(file, "line_no")
-    return outputs.write_directory_csv(in_order, path, folder_by=[file], line_end=_CRLF)
+def _publish(lines: DataFrame, crawls: DataFrame, file: str, output: str) -> list[int]:
+    """Write each crawl's file and whether it had its root page. Returns the numbers of lines and of failed crawls."""
+    spark = lines.sparkSession
 
+    def write_files() -> int:
+        tasks = settings.shuffle_partitions(spark)
+        in_order = lines.repartitionByRange(tasks, file, "line_no").sortWithinPartitions(file, "line_no")
+        return outputs.write_directory_csv(in_order, f"{output}/records", folder_by=[file], line_end=_CRLF)
 
-def _write_status(crawls: DataFrame, path: str) -> int:
-    """Write whether each crawl had its root page, and return how many did not."""
-    stored, measured = materialize_measured(crawls, failed=F.count_if(~F.col("root_found")))
-    status = F.when(F.col("root_found"), "done").otherwise("failed: no root page")
-    outputs.write_csv(stored.withColumn("status", status).drop("root_found"), path)
-    return measured["failed"]
+    def write_status() -> int:
+        failures = Observation()
+        observed = crawls.observe(failures, F.count_if(~F.col("root_found")).alias("count"))
+        status = F.when(F.col("root_found"), "done").otherwise("failed: no root page")
+        outputs.write_csv(observed.withColumn("status", status).drop("root_found"), f"{output}/status")
+        return failures.get["count"]
+
+    return concurrently(spark, [write_files, write_status])

@@ -1,5 +1,7 @@
 """From stored pages to the final location file in one restartable run."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from placefill.errors import OutputError
 from placefill.jobs.crawl import crawl_provinces
 from placefill.jobs.members import look_up_members
 from placefill.jobs.result import JobResult, finished
-from placefill.jobs.stages import fingerprint, run_stage
+from placefill.jobs.stages import Stage, fingerprint, run_stage
 from placefill.operators.lookup import Lookup
 from placefill.plans import directory, enrichment, lookups
+from placefill.session import concurrently
 from placefill.settings import DIRECTORY_SITE, MEMBER_SITE, Site
 from placefill.sources import inputs, outputs
 from placefill.sources.formats import LOCATION_SEPARATOR
@@ -30,9 +33,9 @@ def enrich_end_to_end(
 ) -> JobResult:
     """Crawl, enrich, look up and fill, and write each location's best name, address and numbers.
 
-    The first three stages keep their CSV files under ``work``, each beside a table from which the next
-    stage goes on, since CSV cannot tell null from ''. Run again with the same ``work``, the job reuses
-    every stage that finished and whose inputs have not changed since.
+    The first three stages keep their CSV files under ``work``. Beside those of the crawl and the lookup
+    lies a table with one row per postcode, from which the job goes on. Run again with the same ``work``,
+    it reuses every stage that finished and whose inputs have not changed since.
     """
     loads = inputs.read_loads(spark, locations, numbered=True)
     location_state = fingerprint(spark, locations)
@@ -45,22 +48,25 @@ def enrich_end_to_end(
         entries = lines.withColumns({"entry_id": F.col("line_no"), "pc6": F.col("postcode")})
         outputs.write_table(enrichment.directory_values(directory.one_per_postcode(entries)), f"{folder}/table")
 
-    def enrich(folder: str) -> None:
-        winners = Lookup.build(spark.read.parquet(f"{crawled.folder}/table"), "pc6")
-        table, _ = outputs.write_table(winners.attach(loads), f"{folder}/table")
-        outputs.write_csv(table, f"{folder}/csv", LOCATION_SEPARATOR)
+    def enrich(crawled: Stage, folder: str) -> None:
+        winners = Lookup.of(spark.read.parquet(f"{crawled.folder}/table"), "pc6")
+        outputs.write_csv(winners.attach(loads), f"{folder}/csv", LOCATION_SEPARATOR)
 
     def look_up(folder: str) -> None:
         lines = look_up_members(spark, locations, searches, member_pages, f"{folder}/csv", member_site).rows
         hits = lookups.one_per_postcode(lines.withColumnRenamed("row_id", "line_id"))
         outputs.write_table(enrichment.lookup_values(hits), f"{folder}/table")
 
-    crawled = run_stage(spark, work, "provinces", depending_on(site, pages, roots, spellings), crawl)
-    enriched = run_stage(spark, work, "enriched", [location_state, crawled.folder], enrich)
-    looked_up = run_stage(spark, work, "lookups", depending_on(member_site, searches, member_pages), look_up)
+    def crawl_and_enrich() -> tuple[Stage, Stage]:
+        crawled = run_stage(spark, work, "provinces", depending_on(site, pages, roots, spellings), crawl)
+        return crawled, run_stage(spark, work, "enriched", [location_state, crawled.folder], partial(enrich, crawled))
+
+    def look_up_all() -> Stage:
+        return run_stage(spark, work, "lookups", depending_on(member_site, searches, member_pages), look_up)
 
-    hits = Lookup.build(spark.read.parquet(f"{looked_up.folder}/table"), "pc6")
-    final = enrichment.best_values(hits.attach(spark.read.parquet(f"{enriched.folder}/table")))
+    (crawled, enriched), looked_up = concurrently(spark, [crawl_and_enrich, look_up_all])
+    sources = enrichment.offers(*(spark.read.parquet(f"{stage.folder}/table") for stage in (crawled, looked_up)))
+    final = enrichment.best_values(sources.attach(loads))
     read, written = loads.count(), outputs.write_csv(final, output, LOCATION_SEPARATOR, bom=True)
     if read != written:
         raise OutputError(f"Read {read} locations but wrote {written} to {output}")

@@ -40,7 +40,7 @@ class BusinessStore:
         self.quarantine.upsert(batch.where(F.col("pc6").isNull()).withColumn("reason", F.lit("no valid postcode")))
         changed = directory.as_businesses(batch)
         if self.businesses.version:
-            touched = Lookup.build(changed.select(*directory.BUSINESS_KEY).distinct(), *directory.BUSINESS_KEY)
+            touched = Lookup.of(changed.select(*directory.BUSINESS_KEY).distinct(), *directory.BUSINESS_KEY)
             changed = changed.unionByName(touched.attach(self.businesses.read(), "left_semi"))
         note = {"merged_ids": _joined_ranges([*merged_ranges, [first_id, last_id]])}
         self.businesses.upsert(directory.merge_businesses(changed), note)

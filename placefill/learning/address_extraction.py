@@ -10,9 +10,10 @@ post box's.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import arrays, company_fields, postcodes, streets, text
+from placefill.functions import arrays, company_fields, markup, postcodes, streets, text
 from placefill.operators.lookup import Lookup
-from placefill.operators.ordered import last_per_key, spread
+from placefill.operators.ordered import last_per_key
+from placefill.operators.sizing import spread_if_few
 from placefill.plans import pages as page_plans
 
 PENALTY = 0.0001
@@ -27,6 +28,7 @@ _ACCEPTED = {"street": 0.1, "postcode": 0.5, "town": 0.1}
 # Looser than the rules' pattern: any case and any spacing.
 _POSTCODE = r"(?U)\b[0-9]{4} ?[A-Za-z]{2}\b"
 _LINE_BREAK = "¶"
+_EDGE = "edge"
 _SEPARATORS = [_LINE_BREAK, *",:;|()."]
 # A full stop ends a sentence at the end of a line or after a word too long to be an abbreviation like "St.".
 _PUNCTUATION = rf"[,:;|()]|\.(?= {_LINE_BREAK})|(?<=\p{{L}}{{3}})\.(?!\S)"
@@ -59,9 +61,9 @@ def read_pages(pages: DataFrame) -> DataFrame:
             ),
         )
 
-    line_break = F.lit(f" {_LINE_BREAK} ")
-    whole_text = F.concat(line_break, F.array_join(page.lines(), f" {_LINE_BREAK} "), line_break)
-    block = arrays.bind(company_fields.block_lines(page), company_fields.block_address)
+    lines = F.concat(F.lit("\n"), markup.shown_lines(page))
+    whole_text = F.replace(lines, F.lit("\n"), F.lit(f" {_LINE_BREAK} "))
+    block = arrays.bind(company_fields.block(page), company_fields.block_address)
     return rows.select(
         "url",
         arrays.bind(block, if_complete).alias("truth"),
@@ -79,31 +81,26 @@ def gazetteer(read: DataFrame) -> DataFrame:
 
 def candidates(read: DataFrame, known_names: DataFrame) -> DataFrame:
     """``url, mention, field, value, traits, label``; only the training pages have labels."""
-    mentions = spread(read, "url").select("url", "truth", "held_out", F.posexplode("mentions").alias("mention", "found"))
-    mentions = mentions.withColumn("postcode", postcodes.compact_form("found.written"))
-    trains = F.col("truth").isNotNull() & ~F.col("held_out")
-    true_value = F.coalesce(*(F.when(F.col("field") == field, F.col("truth")[field]) for field in FIELDS))
-
-    def name_of(value: Column) -> Column:
-        return F.when(F.col("field") == "street", streets.street_name(value)).otherwise(F.lower(value))
-
-    spans = _postcode_spans(mentions).unionByName(_word_spans(mentions)).withColumn("name", name_of(F.col("value")))
+    truth = F.when(~F.col("held_out"), F.col("truth"))
+    mentions = (
+        spread_if_few(read, "url")
+        .select("url", truth.alias("truth"), F.posexplode("mentions").alias("mention", "found"))
+        .withColumn("postcode", postcodes.compact_form("found.written"))
+    )
     # A page must not vouch for its own names. Every other training page is denied the gazetteer altogether,
     # so that the model also learns to find streets and towns that it has never seen.
-    own_votes = F.when(trains & (name_of(true_value) == F.col("name")), 1).otherwise(0)
-    denied = trains & (F.pmod(F.hash("url"), F.lit(2)) == 0)
+    own_votes = F.when(F.col("true_name") == F.col("name"), 1).otherwise(0)
+    denied = F.col("truth").isNotNull() & (F.pmod(F.hash("url"), F.lit(2)) == 0)
     familiar = F.when(denied, "unasked").when(F.col("pages") > own_votes, "known").otherwise("unknown")
-    described = F.transform(F.array_append("traits", familiar), lambda item: F.concat_ws(":", "field", item))
     # Beside another postcode stands another address, whose street and town are no examples of wrong ones.
-    is_comparable = (F.col("field") == "postcode") | (F.col("postcode") == F.col("truth.postcode"))
-    return Lookup.build(known_names, "field", "name").attach(spans).select(
-        "url",
-        "mention",
-        "field",
-        "value",
-        described.alias("traits"),
-        F.when(trains & is_comparable, F.lower("value") == F.lower(true_value)).alias("label"),
+    is_right = F.when(F.col("postcode") == F.col("truth.postcode"), F.lower("value") == F.lower("true_value"))
+    word_spans = (
+        Lookup.of(known_names, "field", "name")
+        .attach(_word_spans(mentions))
+        .withColumns({"traits": F.concat("traits", _traits(familiar=familiar)), "label": is_right})
     )
+    kept = ("url", "mention", "field", "value", "traits", "label")
+    return _postcode_spans(mentions).select(*kept).union(word_spans.select(*kept))
 
 
 def best_addresses(scored: DataFrame) -> DataFrame:
@@ -152,56 +149,77 @@ def _words(stretch: Column) -> Column:
 
 def _shape(words: Column) -> Column:
     """'Oude Rokweg 12a' as 'Aa Aa 9a'."""
-    return F.regexp_replace(F.regexp_replace(F.regexp_replace(words, r"[\p{Ll}\p{M}]+", "a"), r"\p{Lu}+", "A"), "[0-9]+", "9")
+    for run, symbol in ((r"[\p{Ll}\p{M}]+", "a"), (r"\p{Lu}+", "A"), ("[0-9]+", "9")):
+        words = F.regexp_replace(words, run, symbol)
+    return words
 
 
 def _traits(**values: Column) -> Column:
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
+    """One 'field:name:value' each, so that a single model has separate weights for the three fields."""
+    return F.array(*(F.concat_ws(":", "field", F.lit(name), value.cast("string")) for name, value in values.items()))
 
 
 def _postcode_spans(mentions: DataFrame) -> DataFrame:
-    found = F.col("found")
-
     def nearby(side: str) -> Column:
-        words = F.transform(F.slice(found[side], 1, _MAX_GAP), lambda word: F.regexp_replace(F.lower(word), "[0-9]+", "9"))
-        return F.transform(words, lambda word: F.concat(F.lit(f"{side}="), word))
+        return F.transform(
+            F.slice(f"found.{side}", 1, _MAX_GAP),
+            lambda word: F.concat(F.lit(f"postcode:{side}:"), F.regexp_replace(F.lower(word), "[0-9]+", "9")),
+        )
 
-    described = F.concat(nearby("before"), nearby("after"), _traits(shape=_shape(found["written"])))
-    spans = {"field": F.lit("postcode"), "value": F.col("postcode"), "traits": described}
-    return mentions.withColumns(spans).drop("found")
+    spans = mentions.withColumns({"field": F.lit("postcode"), "value": F.col("postcode")})
+    described = F.concat(nearby("before"), nearby("after"), _traits(shape=_shape(F.col("found.written"))))
+    return spans.withColumns({"traits": described, "label": F.col("postcode") == F.col("truth.postcode")})
 
 
-def _word_spans(mentions: DataFrame) -> DataFrame:
-    """Runs of words before a postcode as streets and after it as towns; both sides are listed nearest word first."""
-    is_street = F.col("field") == "street"
-    side, gap, length, words = F.col("side"), F.col("gap"), F.col("length"), F.col("words")
-    outwards = F.slice(side, gap + 1, length)
-    first, last = words[0], F.get(words, length - 1)
+def _sides(mentions: DataFrame) -> DataFrame:
+    """The words before each postcode as a 'street' ``side`` and those after it as a 'town' one, nearest first."""
+
+    def side(field: str, words: str, true_name: Column) -> Column:
+        parts = {"field": F.lit(field), "side": F.col(words), "true_value": F.col("truth")[field], "true_name": true_name}
+        return F.struct(*(value.alias(name) for name, value in parts.items()))
 
-    def neighbour(word: Column) -> Column:
+    def role(word: Column, shape: Column) -> Column:
         # All separators, and the postcode itself, count alike, since it is in these that layouts differ most.
-        is_edge = word.isNull() | word.isin(_SEPARATORS)
-        return F.when(is_edge, "edge").when(word.rlike(r"\A\p{L}{1,3}\z"), F.lower(word)).otherwise(_shape(word))
+        return F.when(word.isin(_SEPARATORS), _EDGE).when(word.rlike(r"\A\p{L}{1,3}\z"), F.lower(word)).otherwise(shape)
+
+    street = side("street", "found.before", streets.street_name("truth.street"))
+    town = side("town", "found.after", text.fold("truth.town"))
+    return (
+        mentions.select("url", "truth", "mention", "postcode", F.inline(F.array(street, town)))
+        .withColumn("shapes", F.split(_shape(F.array_join("side", " ")), " "))
+        .withColumn("roles", F.zip_with("side", "shapes", role))
+    )
+
+
+def _word_spans(mentions: DataFrame) -> DataFrame:
+    """Every run of words without a separator on either side of a postcode, with its ``value`` and ``traits``."""
+    is_street, gap, length = F.col("field") == "street", F.col("gap"), F.col("length")
+
+    def in_reading_order(side: str) -> Column:
+        outwards = F.slice(side, gap + 1, length)
+        return F.array_join(F.when(is_street, F.reverse(outwards)).otherwise(outwards), " ")
+
+    def ending(word: int) -> Column:
+        return F.lower(F.right(F.substring_index("value", " ", word), F.lit(3)))
 
     described = _traits(
-        shape=_shape(F.col("value")),
+        shape=F.col("shape"),
         words=length,
         lower_case_words=F.regexp_count("value", F.lit(r"(?<!\S)\p{Ll}{2}")),
-        has_number=F.col("value").rlike(" [0-9]"),
-        first_shape=_shape(first),
-        last_shape=_shape(last),
-        first_ending=F.lower(F.right(first, F.lit(3))),
-        last_ending=F.lower(F.right(last, F.lit(3))),
-        inner=neighbour(F.get(side, gap - 1)),
-        outer=neighbour(F.get(side, gap + length)),
+        has_number=F.col("shape").contains(" 9"),
+        first_shape=F.substring_index("shape", " ", 1),
+        last_shape=F.substring_index("shape", " ", -1),
+        first_ending=ending(1),
+        last_ending=ending(-1),
+        inner=F.coalesce(F.get("roles", gap - 1), F.lit(_EDGE)),
+        outer=F.coalesce(F.get("roles", gap + length), F.lit(_EDGE)),
     )
-    sides = F.create_map(F.lit("street"), "found.before", F.lit("town"), "found.after")
+    first_edge = F.array_position(F.array_append(F.slice("roles", gap + 1, _MAX_WORDS), _EDGE), _EDGE).cast("int")
+    name = F.when(is_street, streets.street_name("value")).otherwise(F.lower("value"))
     return (
-        mentions.select("*", F.explode(sides).alias("field", "side"))
+        _sides(mentions)
         .withColumn("gap", F.explode(F.lit(list(range(_MAX_GAP + 1)))))
-        .withColumn("length", F.explode(F.lit(list(range(1, _MAX_WORDS + 1)))))
-        .where((gap + length <= F.size(side)) & ~F.arrays_overlap(outwards, F.lit(_SEPARATORS)))
-        .withColumn("words", F.when(is_street, F.reverse(outwards)).otherwise(outwards))
-        .withColumn("value", F.array_join(words, " "))
-        .select("url", "truth", "held_out", "mention", "postcode", "field", "value", described.alias("traits"))
+        .withColumn("length", F.explode(arrays.span(F.lit(1), first_edge)))
+        .withColumns({"value": in_reading_order("side"), "shape": in_reading_order("shapes")})
+        .withColumns({"name": name, "traits": described})
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placefill.functions import contacts, postcodes, similarity, streets, text
 from placefill.learning.classifier import graded, trait
 from placefill.operators.lookup import Lookup
-from placefill.operators.ordered import fills_cluster, spread
+from placefill.operators.sizing import is_small, spread
 
 PENALTY = 0.002
 
@@ -18,8 +18,8 @@ def examples(pairs: DataFrame, entries: DataFrame, lookups: DataFrame) -> DataFr
 
     Ids only find the rows; a row that is absent counts as all null.
     """
-    listed = Lookup.build(entries.select("entry_id", _comparable("contact").alias("_ours")), "entry_id")
-    found = Lookup.build(lookups.select("line_id", _comparable("phone").alias("_theirs")), "line_id")
+    listed = Lookup.of(entries.select("entry_id", _comparable("contact").alias("_ours")), "entry_id")
+    found = Lookup.of(lookups.select("line_id", _comparable("phone").alias("_theirs")), "line_id")
     ours, theirs = F.col("_ours"), F.col("_theirs")
 
     def both(field: str) -> tuple[Column, Column]:
@@ -38,7 +38,7 @@ def examples(pairs: DataFrame, entries: DataFrame, lookups: DataFrame) -> DataFr
         *(trait(f"same_{name}", equal) for name, equal in same.items()),
         trait("name_inside", ours["name"].contains(theirs["name"]) | theirs["name"].contains(ours["name"])),
     )
-    balanced = pairs if fills_cluster(pairs) else spread(pairs, *pairs.columns)
+    balanced = spread(pairs, *pairs.columns) if is_small(pairs) else pairs
     compared = found.attach(listed.attach(balanced)).withColumns(measures)
     return compared.select(*pairs.columns, described.alias("traits"), F.xxhash64(ours, theirs).alias("cells"))
 

@@ -5,23 +5,26 @@ where the answer is unknown.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefill.session import concurrently
-from placefill.sources.scratch import materialize, new_folder
+from placefill.sources.scratch import materialize
 
 FOLDS = 4
 
-_HASH_BUCKETS = 2**14
-_ITERATIONS = 30
+# A model weighs this many of the most common traits. That is few enough for Newton's method, which needs
+# a handful of passes over the examples where gradient methods need dozens.
+_KNOWN_TRAITS = 400
+_PASSES = 8
+
+_PRIOR_TRAIT = "prior"
 
 
 def trait(name: str, value: Column) -> Column:
@@ -42,24 +45,14 @@ def graded(name: str, value: Column, steps: Sequence[float]) -> Column:
 
 def fit(examples: DataFrame, penalty: float) -> PipelineModel:
     """Learn from the labelled examples. ``penalty`` is the L2 weight that keeps rare traits from being trusted."""
-    # Half an example of each kind keeps training defined when there are no labels, or labels of one kind only.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id").cast("double"), F.lit(0.5))
-    weighted = examples.dropna(subset="label").groupBy("traits", F.col("label").cast("double")).count().union(prior)
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
-    regression = LogisticRegression(
-        weightCol="count", regParam=penalty, standardization=False, maxIter=_ITERATIONS, tol=1e-4
-    )
-    # A freshly fitted model drags its session along, which Spark cannot send to tasks once it has observed
-    # metrics. A loaded model does not.
-    folder = new_folder(examples.sparkSession, "model")
-    regression.fit(hashing.transform(weighted)).save(folder)
-    return PipelineModel([hashing, LogisticRegressionModel.load(folder)])
+    counted = materialize(examples.dropna(subset="label").groupBy("traits", "label").count())
+    vectors = _vectoriser(counted)
+    return PipelineModel([vectors, _regression(vectors, counted, penalty, "score")])
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """The examples with ``score``, the estimated chance of a true label, in place of their traits."""
-    kept = [name for name in examples.columns if name != "traits"]
-    return model.transform(examples).select(*kept, vector_to_array("probability")[1].alias("score"))
+    return model.transform(examples).drop("traits", "features")
 
 
 def cross_fit(examples: DataFrame, subject: str, penalty: float) -> tuple[DataFrame, PipelineModel]:
@@ -67,11 +60,14 @@ def cross_fit(examples: DataFrame, subject: str, penalty: float) -> tuple[DataFr
 
     The scores are therefore as good, and no better, than those that new examples will get.
     """
-    stored = materialize(examples.withColumn("_fold", F.pmod(F.xxhash64(subject), F.lit(FOLDS))))
-    training_sets = [stored, *(stored.where(F.col("_fold") != fold) for fold in range(FOLDS))]
-    final, *by_fold = concurrently(examples.sparkSession, (partial(fit, rows, penalty) for rows in training_sets))
-    scored = (score(model, stored.where(F.col("_fold") == fold)) for fold, model in enumerate(by_fold))
-    return reduce(DataFrame.union, scored).drop("_fold"), final
+    stored = materialize(examples.withColumn("_fold", F.pmod(F.xxhash64(subject), F.lit(FOLDS)).cast("int")))
+    counted = materialize(stored.groupBy("traits", "label", "_fold").count())
+    vectors = _vectoriser(counted)
+    held_out = {f"_score{fold}": counted.where(F.col("_fold") != fold) for fold in range(FOLDS)}
+    fits = (partial(_regression, vectors, rows, penalty, name) for name, rows in {"score": counted, **held_out}.items())
+    final, *by_fold = concurrently(examples.sparkSession, fits)
+    scored = score(PipelineModel([vectors, *by_fold]), stored).withColumn("score", F.get(F.array(*held_out), "_fold"))
+    return scored.drop("_fold", *held_out), PipelineModel([vectors, final])
 
 
 def quality(scored: DataFrame, label: str) -> dict[str, float | None]:
@@ -81,3 +77,21 @@ def quality(scored: DataFrame, label: str) -> dict[str, float | None]:
     rows, positives, accuracy = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1), F.avg(right.cast("int"))).first()
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled) if 0 < positives < rows else None
     return {"labelled": rows, "positives": positives, "held_out_accuracy": accuracy, "held_out_roc_area": area}
+
+
+def _vectoriser(counted: DataFrame) -> CountVectorizerModel:
+    uses = counted.select(F.explode("traits").alias("trait"), "count").groupBy("trait").agg(F.sum("count").alias("uses"))
+    common = [row.trait for row in uses.orderBy(F.desc("uses"), "trait").take(_KNOWN_TRAITS)]
+    return CountVectorizerModel.from_vocabulary([*common, _PRIOR_TRAIT], "traits", "features", binary=True)
+
+
+def _regression(
+    vectors: CountVectorizerModel, counted: DataFrame, penalty: float, name: str
+) -> GeneralizedLinearRegressionModel:
+    # Half an example of each kind keeps training defined when there are no labels, or labels of one kind only.
+    prior = counted.sparkSession.range(2, numPartitions=1).select(F.lit([_PRIOR_TRAIT]), "id", F.lit(0.5))
+    weighted = counted.dropna(subset="label").select("traits", F.col("label").cast("double"), "count").union(prior)
+    logistic = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=penalty, maxIter=_PASSES, tol=1e-2, predictionCol=name
+    )
+    return logistic.fit(vectors.transform(weighted))

@@ -25,7 +25,7 @@ def examples(loads: DataFrame, entries: DataFrame, vocabulary: DataFrame) -> Dat
         loads, named=F.avg((~text.is_blank("name")).cast("int")), phoned=F.avg((~text.is_blank("phone")).cast("int"))
     )
     businesses = _names(entries).groupBy("pc6").agg(F.count("*").alias("businesses"))
-    known_words = Lookup.build(vocabulary, "word")
+    known_words = Lookup.of(vocabulary, "word")
 
     def words_of(rows: DataFrame, name: str) -> DataFrame:
         words = known_words.attach(_words(rows), "left_semi")

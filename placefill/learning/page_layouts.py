@@ -3,9 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import arrays, company_fields, similarity, text
-from placefill.functions.markup import Page
-from placefill.functions.outline import INLINE_TAGS
+from placefill.functions import arrays, company_fields, markup, similarity, text
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import last_per_key
 from placefill.plans import pages as page_plans
@@ -48,14 +46,23 @@ def layout_clusters(pages: DataFrame, threshold: float = SIMILARITY) -> DataFram
     return totals.withColumn("address_share", F.col("with_address") / F.col("pages"))
 
 
-def _steps(page: Page) -> Column:
-    def step(element: Column) -> Column:
-        classes = text.non_empty(F.translate(text.collapse(element["class"]), " 0123456789", "."))
-        parent = page.elements[element["parent"]]["tag"]
-        return F.concat_ws(".", F.concat(parent, F.lit(">"), element["tag"]), classes)
+def _steps(page: Column) -> Column:
+    def described(start_tag: Column) -> Column:
+        classes = F.translate(text.collapse(markup.attribute(start_tag, "class")), " 0123456789", ".")
+        parts = {"tag": markup.tag(start_tag), "depth": markup.depth(start_tag), "classes": text.non_empty(classes)}
+        return F.struct(*(value.alias(name) for name, value in parts.items()))
 
-    structural = F.filter(page.elements, lambda element: (element["index"] > 0) & ~element["tag"].isin(*sorted(INLINE_TAGS)))
-    return F.sort_array(F.array_distinct(F.transform(structural, step)))
+    def walk(path: Column, steps: Column) -> Column:
+        return F.struct(path, steps).cast("struct<path: array<string>, steps: array<string>>")
+
+    def descend(so_far: Column, element: Column) -> Column:
+        above, tag = F.slice(so_far["path"], 1, element["depth"]), element["tag"]
+        step = F.concat_ws(".", F.concat(F.element_at(above, -1), F.lit(">"), tag), element["classes"])
+        steps = F.when(tag.isin(*markup.INLINE_TAGS), so_far["steps"])
+        return walk(F.array_append(above, tag), steps.otherwise(F.array_union(so_far["steps"], F.array(step))))
+
+    elements = F.transform(markup.start_tags(page), described)
+    return F.sort_array(F.aggregate(elements, walk(F.lit(["page"]), F.array()), descend)["steps"])
 
 
 def _distinct_layouts(pages: DataFrame) -> DataFrame:
@@ -92,7 +99,7 @@ def _exemplars(layouts: DataFrame, threshold: float) -> DataFrame:
     buckets = F.array(*(F.xxhash64(F.lit(band), min_hash(2 * band), min_hash(2 * band + 1)) for band in range(_BANDS)))
     itself = F.struct("pages", "layout", "markup")
     members = layouts.select(itself.alias("own"), F.explode(buckets).alias("bucket"))
-    leaders = Lookup.build(members.groupBy("bucket").agg(F.max("own").alias("leader")), "bucket")
+    leaders = Lookup.of(members.groupBy("bucket").agg(F.max("own").alias("leader")), "bucket")
 
     resembles = similarity.jaccard("own.markup", "leader.markup") >= threshold
     offers = leaders.attach(members).select("own.layout", F.when(resembles, F.col("leader")).otherwise(F.col("own")).alias("offer"))

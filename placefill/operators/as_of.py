@@ -37,7 +37,7 @@ def as_of_join(
 def _join_packed(facts: DataFrame, versions: DataFrame, key: str, fact_time: str, version_time: str) -> DataFrame:
     newest_first = versions.groupBy(key).agg(F.sort_array(F.collect_list("_version"), asc=False).alias("_versions"))
     in_force = arrays.first_where(F.col("_versions"), lambda version: version[version_time] <= F.col(fact_time))
-    return Lookup.build(newest_first, key).attach(facts).select(*facts.columns, in_force.alias("_version"))
+    return Lookup.of(newest_first, key).attach(facts).select(*facts.columns, in_force.alias("_version"))
 
 
 def _join_sorted(facts: DataFrame, versions: DataFrame, key: str, fact_time: str, version_time: str) -> DataFrame:

@@ -48,7 +48,7 @@ class BloomFilter:
         probes = rows.withColumn("block", _block(key, self.block_count))
         bits = F.zip_with("words", _masks(key), lambda word, mask: word.bitwiseAND(mask))
         passes = F.col(key).isNotNull() & F.forall(bits, lambda bit: bit != 0)
-        return Lookup.build(self.blocks, "block").attach(probes).select(*rows.columns, passes.alias(name))
+        return Lookup.of(self.blocks, "block").attach(probes).select(*rows.columns, passes.alias(name))
 
 
 def _block(key: str, block_count: int) -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from placefill.functions import similarity
 from placefill.operators.lookup import Lookup
-from placefill.operators.ordered import first_per_key, spread
+from placefill.operators.ordered import first_per_key
+from placefill.operators.sizing import spread
 from placefill.operators.text_tiles import search_tiles
 from placefill.sources.scratch import materialize
 

@@ -4,40 +4,47 @@ Each pass stores its result, so plans stay short and a lost executor costs part
 limit on passes, and all cross a long chain in a number of passes that grows with its logarithm.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placefill.operators.lookup import Lookup, row_bytes
+from placefill.operators import graph_blocks
+from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import first_per_key
 from placefill.sources.scratch import materialize_measured
 
+# A chain is followed this many strides per pass, and the stride then grows by the same factor.
+_STRIDES = 4
+
+# The most edges that one task is given to search by itself.
+TASK_EDGES = 200_000
+
 
 def connected_components(edges: DataFrame) -> Lookup:
-    """``node, component`` for the nodes that ``source, target`` edges join to another node.
+    """``node, component`` for the ends of the non-null ``source, target`` edges, which are read twice.
 
     A component is named after one of its nodes. Each pass merges every node into the neighbour, or
     itself, with the lowest hash, which shrinks any graph by a constant factor on average (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020). The merges are then followed back.
+    and Todor, "In-database connected component analysis", 2020). All that a task's own edges join counts
+    as neighbours, which saves most passes. The merges are then followed back.
     """
-    merges = []
+    kind, merges = edges.schema["source"].dataType.simpleString(), []
     for seed in count():
-        distinct = (
-            edges.where(F.col("source") != F.col("target"))
-            .select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-            .distinct()
+        ranked = edges.selectExpr("source", "target", f"xxhash64(source, {seed})", f"xxhash64(target, {seed})")
+        offers = ranked.mapInArrow(graph_blocks.leaders, f"node {kind}, rank bigint, leader {kind}")
+        lowest = F.min(F.struct("rank", "leader"))["leader"]
+        merges.append(Lookup.build(offers.groupBy("node").agg(lowest.alias("component")), "node"))
+        for end in ("source", "target"):
+            edges = merges[-1].renamed(node=end).attach(edges, "inner").drop(end).withColumnRenamed("component", end)
+        between_merged = edges.where("source <> target").select(
+            F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
         )
-        edges, measured = materialize_measured(distinct, edges=F.count("*"))
-        if merges and measured["edges"] == 0:
+        edges, measured = materialize_measured(between_merged.distinct(), edges=F.count("*"))
+        if measured["edges"] == 0:
             break
-        lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in edges.columns))
-        offers = edges.select(F.explode(F.array("source", "target")).alias("node"), lowest.alias("offer"))
-        merge = Lookup.build(offers.groupBy("node").agg(F.min("offer")["node"].alias("component")), "node")
-        merges.append(merge)
-        for end in ("source", "target"):
-            edges = merge.renamed(node=end).attach(edges, "inner").withColumn(end, F.col("component")).drop("component")
 
     def compose(later: Lookup, earlier: Lookup) -> Lookup:
         followed = later.renamed(node="component", component="final").attach(earlier.rows)
@@ -50,60 +57,82 @@ def follow_chains(starts: DataFrame, successors: DataFrame) -> DataFrame:
     """``start, node, steps`` for every node on the chain from each distinct ``start``, itself at 0 steps.
 
     ``successors`` has at most one ``target`` per ``node``. A chain ends where there is none or where it
-    comes back to a node it has passed. The stride doubles with every pass.
+    comes back to a node it has passed.
     """
+    landings = ["node", *(f"landing{number}" for number in range(1, _STRIDES))]
+
+    def with_landings(rows: DataFrame, jumps: Lookup) -> DataFrame:
+        for here, there in zip(landings, landings[1:]):
+            rows = jumps.renamed(node=here, target=there).attach(rows)
+        return rows
+
     reached = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("steps"))
-    jumps, stride = Lookup.build(successors, "node"), 1
+    jumps, stride = Lookup.of(successors, "node"), 1
     while True:
-        further = jumps.attach(reached, "inner").select(
-            "start", F.col("target").alias("node"), (F.col("steps") + stride).alias("steps")
+        nearest = (
+            with_landings(reached, jumps)
+            .select("start", "steps", F.posexplode(F.array(*landings)).alias("strides", "landing"))
+            .dropna(subset="landing")
+            .groupBy("start", F.col("landing").alias("node"))
+            .agg(F.min(F.col("steps") + F.col("strides") * stride).alias("steps"))
         )
-        nearest = reached.unionByName(further).groupBy("start", "node").agg(F.min("steps").alias("steps"))
         reached, measured = materialize_measured(nearest, longest=F.max("steps"))
-        stride *= 2
+        stride *= _STRIDES
         if (measured["longest"] or 0) < stride - 1:
             return reached
-        twice = jumps.renamed(node="target", target="beyond").attach(jumps.rows, "inner")
-        jumps = Lookup.build(twice.select("node", F.col("beyond").alias("target")), "node")
+        longer = with_landings(jumps.renamed(node="start", target="node").rows, jumps)
+        jumps = Lookup.build(longer.select("start", landings[-1]).toDF("node", "target").dropna(), "node")
 
 
-def nearest_origins(origins: DataFrame, edges: DataFrame, shortcuts_after: int = 16) -> DataFrame:
+def nearest_origins(
+    origins: DataFrame, edges: DataFrame, shortcuts_after: int = 2, task_edges: int = TASK_EDGES
+) -> DataFrame:
     """``node, distance, origin`` for all that ``source, target`` edges lead to from the ``origin`` nodes.
 
-    The origin is the smallest of those at the least distance. The search is breadth-first, and only
-    nodes whose answer just improved take part in the next pass. If it is still going after
-    ``shortcuts_after`` passes it is following long chains, and shortcuts are laid along those.
+    The origin is the smallest of those at the least distance. A site is wide and shallow with a tail of
+    long chains, so ``shortcuts_after`` breadth-first passes settle most nodes, and the edges into those are
+    dropped. A tail of up to ``task_edges`` edges is then searched by one task. A larger one is searched in
+    further passes, with shortcuts laid along its chains.
     """
     edges = edges.select("source", "target", F.lit(1).alias("length"))
-    labels = origins.select(F.col("origin").alias("node"), F.lit(0).alias("distance"), "origin", F.lit(True).alias("new"))
-    for passes in count():
-        best = first_per_key(labels, ["node"], ["distance", "origin", "new"])
-        best, measured = materialize_measured(
-            best, count=F.count_if("new"), size=F.sum(F.when(F.col("new"), row_bytes(best)))
-        )
-        if measured["count"] == 0:
-            return best.drop("new")
-        if passes == shortcuts_after:
-            settled = Lookup.build(best.select(F.col("node").alias("target")), "target")
-            edges = _with_shortcuts(settled.attach(edges, "left_anti"))
-        frontier = Lookup(best.where("new"), ("node",), measured["count"], measured["size"])
-        offers = frontier.renamed(node="source").attach(edges, "inner")
-        labels = best.withColumn("new", F.lit(False)).unionByName(
-            offers.select(
-                F.col("target").alias("node"), (F.col("distance") + F.col("length")).alias("distance"), "origin", "new"
-            )
+    starts = origins.distinct().selectExpr("origin AS node", "0 AS distance", "origin")
+    near = _spread_labels(starts, edges, range(shortcuts_after))
+    settled = Lookup.of(near.select(F.col("node").alias("target")), "target")
+    tail, measured = materialize_measured(settled.attach(edges, "left_anti"), edges=F.count("*"))
+
+    rim = near.join(tail.select(F.col("source").alias("node")).distinct(), "node", "left_semi")
+    if measured["edges"] <= task_edges:
+        block = rim.unionByName(tail.select(F.col("source").alias("node"), "target"), allowMissingColumns=True)
+        far = block.repartition(1).mapInArrow(graph_blocks.shortest_ways, near.schema.toNullable())
+    else:
+        far = _spread_labels(rim, _with_shortcuts(tail, measured["edges"]), count())
+    return near.unionByName(far.where(F.col("distance") > shortcuts_after))
+
+
+def _spread_labels(labels: DataFrame, edges: DataFrame, passes: Iterable[int]) -> DataFrame:
+    """The best ``node, distance, origin`` labels after each pass has sent those that just improved one edge on."""
+    improved = labels
+    for _ in passes:
+        offers = Lookup.of(improved, "node").renamed(node="source").attach(edges, "inner")
+        rivals = labels.withColumn("new", F.lit(False)).unionByName(
+            offers.selectExpr("target AS node", "distance + length AS distance", "origin", "true AS new")
         )
+        best = first_per_key(rivals, ["node"], ["distance", "origin", "new"])
+        best, measured = materialize_measured(best, improved=F.count_if("new"))
+        labels, improved = best.drop("new"), best.where("new").drop("new")
+        if measured["improved"] == 0:
+            break
+    return labels
 
 
-def _with_shortcuts(edges: DataFrame) -> DataFrame:
+def _with_shortcuts(edges: DataFrame, edge_count: int) -> DataFrame:
     """The edges plus some walks of 2, 4, 8, ... edges as single weighted edges.
 
     A shortcut is a real walk with its real length, so distances stay exact whichever ones are laid. Each
     node gets those from its lowest and highest source, which covers a chain that is linked both ways.
     """
-    edges, measured = materialize_measured(edges, edges=F.count("*"))
     layers, walks, length = [edges], edges, 1
-    while length < measured["edges"]:
+    while length < edge_count:
         outermost = (
             walks.where(F.col("source") != F.col("target"))
             .groupBy("target")

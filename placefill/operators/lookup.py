@@ -1,6 +1,7 @@
 """Join a large table with hot keys to a table that has few rows per key."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from placefill import settings
 from placefill.functions import columns
+from placefill.operators import sizing
 from placefill.sources.scratch import materialize, materialize_measured
 
 # A hot key is cut into pieces of at most this fraction of an average shuffle partition.
@@ -17,7 +19,7 @@ _PIECES_PER_PARTITION = 4
 
 @dataclass(frozen=True)
 class Lookup:
-    """Stored rows of known size, with the key on which other tables find them.
+    """Rows of known size, with the key on which other tables find them.
 
     The size decides how joins run. Up to the session's broadcast limit the rows are broadcast and the
     large table is not shuffled at all. Beyond it the large table's keys are counted, and those that would
@@ -26,45 +28,59 @@ class Lookup:
 
     rows: DataFrame
     key: tuple[str, ...]
-    count: int
-    size_bytes: int
+    column_bytes: Mapping[str, int]
+    count: int | None = None
 
     @classmethod
     def build(cls, rows: DataFrame, *key: str) -> "Lookup":
-        """Compute, store and measure the rows in one pass."""
-        stored, measured = materialize_measured(rows, count=F.count("*"), size=F.sum(row_bytes(rows)))
-        return cls(stored, key, measured["count"], measured["size"] or 0)
+        """Compute, store, count and measure the rows in one pass."""
+        stored, measured = materialize_measured(rows, count=F.count("*"), sizes=column_sizes(rows))
+        return cls(stored, key, dict(zip(rows.columns, measured["sizes"], strict=True)), measured["count"])
+
+    @classmethod
+    def of(cls, rows: DataFrame, *key: str) -> "Lookup":
+        """Like :meth:`build`, for a single join: rows whose files show them to be small are not stored or counted."""
+        return cls(rows, key, {key[0]: sizing.planned_bytes(rows)}) if sizing.is_small(rows) else cls.build(rows, *key)
 
     @property
     def is_small(self) -> bool:
         """Whether the rows are within the session's broadcast limit."""
-        return self.size_bytes <= settings.broadcast_limit(self.rows.sparkSession)
+        return sum(self.column_bytes.values()) <= settings.broadcast_limit(self.rows.sparkSession)
 
     def renamed(self, **new_names: str) -> "Lookup":
         """The same lookup with columns renamed, key columns too."""
-        key = tuple(new_names.get(name, name) for name in self.key)
-        return replace(self, rows=self.rows.toDF(*(new_names.get(name, name) for name in self.rows.columns)), key=key)
+        return Lookup(
+            self.rows.toDF(*(new_names.get(name, name) for name in self.rows.columns)),
+            tuple(new_names.get(name, name) for name in self.key),
+            {new_names.get(name, name): size for name, size in self.column_bytes.items()},
+            self.count,
+        )
 
     def only(self, *names: str) -> "Lookup":
-        """The same lookup with only its key and the named columns."""
-        return replace(self, rows=self.rows.select(*self.key, *names))
+        """The same lookup with only its key and the named columns, which may well make it small."""
+        kept = (*self.key, *names)
+        sizes = {name: size for name, size in self.column_bytes.items() if name in kept}
+        return replace(self, rows=self.rows.select(*kept), column_bytes=sizes)
 
-    def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
+    def attach(self, facts: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
         """``facts`` with this lookup's other columns after their own; null keys match nothing.
 
-        ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
+        ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Facts with distinct keys are not ``skewed``,
+        and saying so spares counting them.
         """
         if self.is_small:
             joined = facts.join(F.broadcast(self.rows), list(self.key), how)
-        else:
+        elif skewed:
             joined = self._salted_join(facts, how)
+        else:
+            joined = facts.join(self.rows.hint("merge"), list(self.key), how)
         added = [name for name in self.rows.columns if name not in self.key] if how in ("left", "inner") else []
-        return joined.select(*map(columns.named, [*facts.columns, *added]))
+        return joined.selectExpr(*map(columns.quoted, [*facts.columns, *added]))
 
-    def flag(self, facts: DataFrame, name: str) -> DataFrame:
+    def flag(self, facts: DataFrame, name: str, skewed: bool = True) -> DataFrame:
         """``facts`` with a column that tells whether their key is in this lookup, whose keys must be distinct."""
-        marks = replace(self, rows=self.rows.select(*self.key, F.lit(True).alias(name)))
-        return marks.attach(facts).withColumn(name, F.col(name).isNotNull())
+        marks = replace(self.only(), rows=self.rows.select(*self.key, F.lit(True).alias(name)))
+        return marks.attach(facts, skewed=skewed).withColumn(name, F.isnotnull(name))
 
     def read_once(self, facts: DataFrame) -> DataFrame:
         """Costly facts made ready for a join: stored if it will be salted, as that reads them twice."""
@@ -90,19 +106,19 @@ class Lookup:
         return spread.join(copies.hint("merge"), [*self.key, "_salt"], how)
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """About how many bytes each row takes in memory."""
-    return sum((_value_bytes(columns.named(field.name), field.dataType) for field in rows.schema), F.lit(16))
+def column_sizes(rows: DataFrame) -> Column:
+    """An aggregate with a field for each column: about how many bytes its values take in memory."""
+    sizes = (_value_bytes(columns.quoted(field.name), field.dataType) for field in rows.schema)
+    return F.expr(f"struct({', '.join(f'coalesce(sum({size}), 0)' for size in sizes)})")
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
+def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StringType | BinaryType):
-        content = F.octet_length(value).cast("bigint")
+        content = f"octet_length({value})"
     elif isinstance(kind, ArrayType):
-        zero = F.lit(0).cast("bigint")
-        content = F.aggregate(value, zero, lambda total, item: total + _value_bytes(item, kind.elementType))
+        content = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', kind.elementType)})"
     elif isinstance(kind, StructType):
-        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+        content = " + ".join(_value_bytes(f"{value}.{columns.quoted(field.name)}", field.dataType) for field in kind)
     else:
-        return F.lit(8)
-    return F.coalesce(content, F.lit(0)) + 16
+        return "12L"
+    return f"coalesce({content}, 0) + 20L"

@@ -6,11 +6,11 @@ every task starts on its own rows, and running values are computed on even slice
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from placefill import settings
 from placefill.functions import columns
+from placefill.operators import sizing
 from placefill.sources.scratch import materialize
 
 
@@ -46,17 +46,21 @@ def with_running(
     """Add the aggregate of ``value`` over the earlier rows of each row's group; null for a group's first row.
 
     ``aggregate`` must be one that can be applied to its own results: ``F.sum``, ``F.min`` or ``F.max``.
-    The table is cut into ranges of equal size, so a large group lies in many slices. Each slice is told
-    the aggregate of the slices before it by one extra leading row, and then runs by itself. Finding the
-    ranges reads ``rows`` a second time, so store them first if they are costly.
+    Unless it is small, the table is cut into ranges of equal size, so a large group lies in many slices.
+    Each slice is told the aggregate of the slices before it by one extra leading row, and then runs by
+    itself. Finding the ranges reads ``rows`` a second time, so store them first if they are costly.
     """
-    # Stored, because the ranges come from a sample and both reads below must see the same ones.
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_value", value)
 
-    def before(window: Window) -> Column:
+    def before(window: WindowSpec) -> Column:
         return aggregate("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
+    if sizing.is_small(rows):
+        whole_groups = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumn("_value", value).withColumn(name, before(whole_groups)).drop("_value")
+
+    # Stored, because the ranges come from a sample and both reads below must see the same ones.
+    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = sliced.withColumn("_value", value)
     carried = (
         sliced.groupBy(*group, "_slice")
         .agg(aggregate("_value").alias("_value"))
@@ -85,19 +89,6 @@ def with_previous(
     return with_running(rows, group, order, name, F.max, F.struct(*order, *values))
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Hash the rows over all shuffle partitions, ahead of a step whose cost their size does not show.
-
-    The explicit count keeps adaptive execution from merging the partitions again for being small.
-    """
-    return rows.repartition(settings.shuffle_partitions(rows.sparkSession), *by)
-
-
-def fills_cluster(scan: DataFrame) -> bool:
-    """Whether a scan has a split for every core. If not, it is small enough that spreading it costs little."""
-    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
-
-
 def _pick(
     choose: Callable[[Column, Column], Column],
     rows: DataFrame,
@@ -105,7 +96,7 @@ def _pick(
     order: Sequence[Column | str],
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    others = [columns.named(name) for name in rows.columns if name not in key]
+    others = [columns.quoted(name) for name in rows.columns if name not in key]
     picked = rows.groupBy(*key).agg(
         choose(F.struct(*others), F.struct(*order)).alias("_row"),
         *(value.alias(name) for name, value in aggregates.items()),

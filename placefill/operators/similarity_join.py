@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placefill.functions import arrays, similarity
 from placefill.operators.lookup import Lookup
-from placefill.operators.ordered import spread
+from placefill.operators.sizing import spread
 from placefill.sources.scratch import materialize
 
 # Texts with more trigrams than this are indexed by single trigrams, as they would have too many pairs.

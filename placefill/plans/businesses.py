@@ -51,5 +51,5 @@ def register(entries: DataFrame, membership: DataFrame, loads: DataFrame) -> Dat
         .groupBy("business_id")
         .agg(*map(newest, usable), F.count("*").alias("entries"))
     )
-    traffic = Lookup.build(locations.per_postcode(loads), "pc6").renamed(location_rows="loads")
+    traffic = Lookup.of(locations.per_postcode(loads), "pc6").renamed(location_rows="loads")
     return traffic.attach(records).withColumn("loads", F.zeroifnull("loads"))

@@ -1,10 +1,14 @@
 """Business records from pages of the business directory. A record depends only on its page's url and html."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import company_fields, listing_fields
+from placefill.functions import arrays, company_fields, listing_fields, markup
+from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import first_per_key, with_previous
+from placefill.operators.sizing import spread_if_few
 from placefill.plans.pages import good_fetches, numbered_items, parsed
 from placefill.sources.scratch import materialize
 
@@ -20,14 +24,15 @@ def names(pages: DataFrame) -> DataFrame:
 def block_addresses(pages: DataFrame) -> DataFrame:
     """The lines under each page's head office title, and the address in them."""
     rows, page = parsed(pages)
-    blocks = rows.select("url", company_fields.block_lines(page).alias("block_lines"))
-    return _unpacked(blocks, company_fields.block_address(F.col("block_lines")), "block_lines")
+    blocks = rows.select("url", company_fields.block(page).alias("block"))
+    listed = blocks.withColumn("block_lines", F.coalesce(F.array_remove(F.split("block", "\n"), ""), F.array()))
+    return _unpacked(listed, company_fields.block_address(F.col("block")), "block_lines")
 
 
 def intro_addresses(pages: DataFrame) -> DataFrame:
     """The address in each page's opening sentence."""
     rows, page = parsed(pages)
-    return _unpacked(rows, company_fields.intro_address(page))
+    return _unpacked(rows, arrays.bind(company_fields.intro(page), company_fields.intro_address))
 
 
 def contacts(pages: DataFrame) -> DataFrame:
@@ -41,22 +46,24 @@ def contacts(pages: DataFrame) -> DataFrame:
 
 def records(pages: DataFrame) -> DataFrame:
     """The pages with their html replaced by the business on it, all null if none. Works on a stream too."""
-    rows, page = parsed(pages)
-    own = [name for name in pages.columns if name != "html"]
-    extracted = rows.select(
-        *own,
-        company_fields.name(page, F.col("url"))["name"].alias("name"),
-        company_fields.address(page).alias("address"),
-        F.coalesce(company_fields.phone(page), company_fields.kvk_number(page)).alias("contact"),
-    )
-    return extracted.select(
+    return with_record(parsed(pages)[0])
+
+
+def with_record(rows: DataFrame) -> DataFrame:
+    """Like :func:`records`, for rows that have their tidy ``page`` already."""
+    own = [name for name in rows.columns if name != "page"]
+    return rows.select(*own, *_record_rules()).select(
         *own, "name", "address.street", "address.postcode", "address.town", "contact", "address.postcode_source"
     )
 
 
 def changes(fetches: DataFrame) -> DataFrame:
     """One row per field that differs between two successive good fetches of a url."""
-    distinct = first_per_key(good_fetches(fetches), ["fetch_id"], ["fetched_at"])
+    # Most urls are fetched once. The narrow columns tell which are not, and only those are parsed.
+    answered = fetches.where(F.col("http_status") == 200).groupBy("url")
+    refetched = answered.agg((F.min("fetch_id") < F.max("fetch_id")).alias("again")).where("again").select("url")
+    candidates = Lookup.of(refetched, "url").attach(good_fetches(fetches), "left_semi")
+    distinct = spread_if_few(first_per_key(candidates, ["fetch_id"], ["fetched_at"]), "url", "fetch_id")
     versions = materialize(records(distinct).drop("postcode_source"))
     compared = with_previous(versions, ["url"], ["fetched_at", "fetch_id"], FIELDS)
     per_field = (
@@ -74,23 +81,30 @@ def changes(fetches: DataFrame) -> DataFrame:
 
 def cards(pages: DataFrame) -> DataFrame:
     """The distinct candidate business cards of each page, numbered, with their text."""
-    rows, page = parsed(pages)
-    with_text = F.transform(
-        listing_fields.cards(page),
-        lambda card: card.withField("block_text", page.collapsed_text(card["element"])).dropFields("element"),
-    )
-    return numbered_items(rows, with_text, "block_no")
+    return _cards(pages).select("url", "block_no", "item.selector", "item.identity", "block_text")
 
 
 def card_records(pages: DataFrame) -> DataFrame:
     """The business on each of :func:`cards`, read without opening its own page."""
-    rows, page = parsed(pages)
-    named = F.transform(
-        listing_fields.cards(page)["element"],
-        lambda card: F.struct(listing_fields.card_name(page, card).alias("name"), page.collapsed_text(card).alias("text")),
+    fields = {"name": listing_fields.card_name(F.col("item.card")), **listing_fields.card_details(F.col("block_text"))}
+    return _cards(pages).withColumns(fields).select("url", "block_no", *fields)
+
+
+@cache
+def _record_rules() -> tuple[Column, ...]:
+    # Putting these expressions together takes thousands of calls into the JVM, and they never change.
+    page = F.col("page")
+    return (
+        company_fields.name(page, F.col("url"))["name"].alias("name"),
+        company_fields.address(page).alias("address"),
+        F.coalesce(company_fields.phone(page), company_fields.kvk_number(page)).alias("contact"),
     )
-    details = listing_fields.card_details(F.col("text"))
-    return _unpacked(numbered_items(rows, named, "block_no"), details, "block_no", "name")
+
+
+def _cards(pages: DataFrame) -> DataFrame:
+    rows, page = parsed(pages)
+    numbered = numbered_items(rows, listing_fields.cards(page), "block_no")
+    return numbered.withColumn("block_text", markup.collapsed_text(F.col("item.card")))
 
 
 def _unpacked(rows: DataFrame, fields: Column, *kept: str) -> DataFrame:

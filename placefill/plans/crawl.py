@@ -1,119 +1,123 @@
 """Walk the business directory over its stored pages: from a root, by its places, to their companies."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefill.functions import arrays, markup, urls
 from placefill.functions.provinces import Provinces
 from placefill.operators.lookup import Lookup
-from placefill.operators.ordered import spread
+from placefill.operators.sizing import spread
 from placefill.plans import companies, pages
 from placefill.settings import DIRECTORY_SITE, Site
-from placefill.sources.scratch import materialize
 
 # The elements of a root page that head a group of place links.
 HEADING_TAGS = ("h2", "h3", "h4", "strong", "b")
 
 
-@dataclass
+@dataclass(frozen=True)
 class Crawl:
-    """The crawl from every ``root_url`` of ``runs``.
+    """The crawl from a set of roots. Pages that were never fetched drop out.
 
-    Each hop parses only the pages that the previous one links to, each once however many roots and runs
-    reach it, and stores what it found for all later steps. Pages that were never fetched drop out.
+    Nothing tells a page's kind beforehand, so every current page is boiled down to a ``digest`` of what it
+    would give as a root, as a place and as a company. The html is read and parsed once for that, however
+    many roots and runs reach a page, and the hops are joins between the short rows of the digest.
     """
 
-    fetches: DataFrame
-    runs: DataFrame
-    provinces: Provinces = Provinces()
-    site: Site = DIRECTORY_SITE
-
-    @cached_property
-    def _root_urls(self) -> Lookup:
-        return _url_list(self.runs, "root_url")
-
-    @cached_property
-    def _root_pages(self) -> DataFrame:
-        """Per fetched root, its links and headings in page order."""
-        rows, page = pages.parsed(pages.current(self.fetches, self._root_urls))
-
-        def mark(element: Column) -> Column:
-            is_link = markup.is_anchor(element)
-            return F.struct(
-                F.when(is_link, urls.resolve(element["href"], self.site.origin)).alias("place_url"),
-                F.when(~is_link, page.glued_text(element)).alias("heading"),
-            )
-
-        marked = F.filter(page.elements, lambda element: markup.is_anchor(element) | element["tag"].isin(*HEADING_TAGS))
-        return materialize(rows.select(F.col("url").alias("root_url"), F.transform(marked, mark).alias("marks")))
+    root_urls: DataFrame
+    digest: Lookup
+
+    @classmethod
+    def read(
+        cls,
+        fetches: DataFrame,
+        runs: DataFrame,
+        site: Site = DIRECTORY_SITE,
+        known_postcodes: Lookup | None = None,
+        **more: Column,
+    ) -> "Crawl":
+        """Digest the pages for a crawl from every ``root_url`` of ``runs``.
+
+        Only with ``known_postcodes`` are the businesses read too. ``more`` adds columns made of ``page``.
+        """
+        root_urls = _url_list(runs, "root_url")
+        rows, page = pages.parsed(Lookup.of(root_urls, "url").flag(pages.current(fetches), "is_root", skewed=False))
+        digest = rows.select(
+            "url",
+            "fetch_id",
+            "page",
+            F.when(F.col("is_root"), _headed_links(page, site)).alias("place_links"),
+            company_urls(pages.link_targets(page, site), F.col("url")).alias("company_urls"),
+            *(column.alias(name) for name, column in more.items()),
+        )
+        if known_postcodes:
+            records = known_postcodes.read_once(companies.with_record(digest).drop("postcode_source"))
+            digest = known_postcodes.renamed(pc6="postcode").flag(records, "in_dataset")
+        return cls(root_urls, Lookup.build(digest.drop("page"), "url"))
 
     @property
     def roots(self) -> DataFrame:
         """``root_url, root_found`` for each distinct root."""
-        found = self._root_pages.select("root_url", F.lit(True).alias("root_found"))
-        return self._root_urls.rows.toDF("root_url").join(found, "root_url", "left").fillna({"root_found": False})
+        found = self._root_pages.select("url", F.lit(True).alias("root_found"))
+        return self.root_urls.join(found, "url", "left").fillna(False).withColumnRenamed("url", "root_url")
 
-    @cached_property
-    def place_links(self) -> DataFrame:
-        """The links of each root page that stay on the site, with the province of the nearest heading before.
+    def place_links(self, provinces: Provinces = Provinces()) -> DataFrame:
+        """The same as :func:`place_links` gives from the fetch log."""
+        return _place_link_rows(self._root_pages, provinces)
 
-        A heading that names no province ends the previous one's reach. Menu links and repeats stay.
-        """
-        # The window holds the links of one page, which were a single row a step ago.
-        so_far = Window.partitionBy("root_url").orderBy("index")
-        labelled = (
-            self._root_pages.select("root_url", F.posexplode("marks").alias("index", "mark"))
-            .select(
-                "root_url",
-                F.count("mark.place_url").over(so_far).alias("place_position"),
-                "mark.place_url",
-                F.last("mark.heading", ignorenulls=True).over(so_far).alias("heading"),
-            )
-            .where(urls.host("place_url").contains(self.site.domain) & (F.col("place_url") != F.col("root_url")))
-        )
-        return materialize(labelled.withColumn("province", self.provinces.of_heading(F.col("heading"))))
+    @property
+    def as_places(self) -> Lookup:
+        """``place_url, company_urls`` for every current page: its distinct company links in page order."""
+        return self.digest.only("company_urls").renamed(url="place_url")
+
+    @property
+    def as_businesses(self) -> Lookup:
+        """``company_url`` and the record of every current page, with ``in_dataset``: is its postcode a known one."""
+        return self.digest.only(*companies.FIELDS, "in_dataset").renamed(url="company_url")
 
-    @cached_property
-    def places(self) -> Lookup:
-        """``place_url, company_urls`` for each fetched place: its distinct company links in page order."""
-        rows, page = pages.parsed(pages.current(self.fetches, _url_list(self.place_links, "place_url")))
-        found = company_urls(pages.link_targets(page, self.site), F.col("url"))
-        return Lookup.build(rows.select(F.col("url").alias("place_url"), found.alias("company_urls")), "place_url")
+    @property
+    def places(self) -> DataFrame:
+        """The rows of :attr:`as_places` that a root links to."""
+        return self.as_places.rows.join(self.place_links().select("place_url").distinct(), "place_url", "left_semi")
 
     @property
     def company_links(self) -> DataFrame:
         """``place_url, company_url, link_rank``, whether or not the company's page was fetched."""
-        return _ranked_links(self.places.rows)
+        return _ranked_links(self.places)
+
+    def visits(self, links: DataFrame, company_pages: Lookup) -> DataFrame:
+        """Each place link paired with each company of its place that is among the ``company_pages``.
+
+        A root's visit order is ``place_position``, then ``link_rank``. A place linked twice is visited twice.
+        """
+        # A root's links come out of one row, and each of them fans out again.
+        with_companies = self.as_places.attach(spread(links, *links.columns), "inner")
+        return company_pages.attach(_ranked_links(with_companies), "inner")
 
     @property
-    def company_pages(self) -> DataFrame:
-        """The current pages that company links lead to, by ``url``."""
-        return pages.current(self.fetches, _url_list(self.company_links, "company_url"))
+    def _root_pages(self) -> DataFrame:
+        return self.digest.rows.select("url", "place_links").dropna()
 
-    def fetched_companies(self) -> Lookup:
-        """``company_url, fetch_id`` of the company pages, which this does not need to parse."""
-        return Lookup.build(self.company_pages.select(F.col("url").alias("company_url"), "fetch_id"), "company_url")
 
-    def businesses(self, known_postcodes: Lookup) -> Lookup:
-        """``company_url`` and the record of each company page, with ``in_dataset``: is its postcode a known one."""
-        records = companies.records(self.company_pages).select(F.col("url").alias("company_url"), *companies.FIELDS)
-        tagged = known_postcodes.renamed(pc6="postcode").flag(known_postcodes.read_once(records), "in_dataset")
-        return Lookup.build(tagged, "company_url")
+def place_links(fetches: DataFrame, runs: DataFrame, provinces: Provinces, site: Site = DIRECTORY_SITE) -> DataFrame:
+    """The links of each root page that stay on the site, with the province of the nearest heading before.
 
-    def fetched_places(self, place_links: DataFrame) -> DataFrame:
-        """The place links whose page was fetched."""
-        return self.places.only().attach(place_links, "left_semi")
+    A heading that names no province ends the previous one's reach. Menu links and repeats stay. Only the
+    root pages are parsed.
+    """
+    rows, page = pages.parsed(pages.current(_fetches_of(fetches, _url_list(runs, "root_url"))))
+    return _place_link_rows(rows.withColumn("place_links", _headed_links(page, site)), provinces)
 
-    def visits(self, place_links: DataFrame, company_pages: Lookup) -> DataFrame:
-        """Each place link paired with each fetched company of its place.
 
-        A root's visit order is ``place_position``, then ``link_rank``. A place linked twice is visited twice.
-        """
-        with_companies = self.places.attach(spread(place_links, *place_links.columns), "inner")
-        return company_pages.attach(_ranked_links(with_companies), "inner")
+def within_two_hops(fetches: DataFrame, runs: DataFrame, site: Site = DIRECTORY_SITE) -> DataFrame:
+    """The part of the fetch log that a crawl can come to; for a few roots in a large log that spares most parsing."""
+    reached = _url_list(runs, "root_url")
+    for _ in range(2):
+        rows, page = pages.parsed(pages.current(_fetches_of(fetches, reached)))
+        onward = rows.select(F.explode(F.array_append(pages.link_targets(page, site), F.col("url"))).alias("target"))
+        reached = Lookup.build(_url_list(onward, "target"), "url").rows
+    return _fetches_of(fetches, reached)
 
 
 def company_urls(targets: Column, place_url: Column) -> Column:
@@ -124,10 +128,35 @@ def company_urls(targets: Column, place_url: Column) -> Column:
     )
 
 
+def _headed_links(page: Column, site: Site) -> Column:
+    """``array<struct<place_position, place_url, heading>>`` for the links of the page at ``url``."""
+
+    def links_under(section: Column, heading: Column) -> Column:
+        targets = pages.link_targets(section, site)
+        return F.transform(targets, lambda target: F.struct(target.alias("place_url"), heading.alias("heading")))
+
+    def leads_on(link: Column) -> Column:
+        return urls.host(link["place_url"]).contains(site.domain) & (link["place_url"] != F.col("url"))
+
+    headings = F.array_prepend(F.transform(markup.every(page, *HEADING_TAGS), markup.glued_text), None)
+    links = F.flatten(F.zip_with(markup.sections(page, *HEADING_TAGS), headings, links_under))
+    return F.filter(F.transform(links, lambda link, i: link.withField("place_position", i.cast("bigint") + 1)), leads_on)
+
+
+def _place_link_rows(root_pages: DataFrame, provinces: Provinces) -> DataFrame:
+    links = root_pages.select(F.col("url").alias("root_url"), F.inline("place_links"))
+    province = provinces.of_heading(F.col("heading"))
+    return links.select("root_url", "place_position", "place_url", "heading", province.alias("province"))
+
+
 def _ranked_links(places: DataFrame) -> DataFrame:
     exploded = places.select("*", F.posexplode("company_urls").alias("index", "company_url"))
     return exploded.withColumn("link_rank", (F.col("index") + 1).cast("bigint")).drop("company_urls", "index")
 
 
-def _url_list(rows: DataFrame, column: str) -> Lookup:
-    return Lookup.build(rows.select(F.col(column).alias("url")).distinct(), "url")
+def _url_list(rows: DataFrame, column: str) -> DataFrame:
+    return rows.select(F.col(column).alias("url")).distinct()
+
+
+def _fetches_of(fetches: DataFrame, url_list: DataFrame) -> DataFrame:
+    return Lookup.of(url_list, "url").attach(fetches, "left_semi")

@@ -3,30 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import arrays, text, urls
+from placefill.functions import markup, text, urls
 from placefill.operators import graph
-from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import first_per_key
 from placefill.plans import pages
 from placefill.plans.crawl import Crawl, company_urls
+from placefill.settings import DIRECTORY_SITE, Site
+from placefill.sources.scratch import materialize
 
 SAMPLE_LINKS = 3
 
+_NEXT_LINK = f'{markup.LINK} rel="next"'
 
-def dataset_tags(crawl: Crawl, known_postcodes: Lookup) -> DataFrame:
+
+def dataset_tags(crawl: Crawl) -> DataFrame:
     """Each crawled business that has a postcode, tagged by whether a location lies on it."""
-    businesses = crawl.businesses(known_postcodes).rows.where(F.col("postcode").isNotNull())
+    linked = crawl.company_links.select("company_url").distinct()
+    businesses = crawl.as_businesses.rows.where(F.col("postcode").isNotNull()).join(linked, "company_url", "left_semi")
     tag = F.when(F.col("in_dataset"), "IN-DATASET").otherwise("NOT-IN-DATASET")
     return businesses.select("company_url", "postcode", "name", tag.alias("tag"))
 
 
-def place_counts(crawl: Crawl, known_postcodes: Lookup) -> DataFrame:
+def place_counts(crawl: Crawl) -> DataFrame:
     """Per fetched place, how many company links it has and how many survive each step, with the first few."""
-    links = crawl.places.rows.select("place_url", F.posexplode_outer("company_urls").alias("index", "company_url"))
-    businesses = crawl.businesses(known_postcodes).only("postcode", "in_dataset")
+    links = crawl.places.select("place_url", F.posexplode_outer("company_urls").alias("index", "company_url"))
     sample = F.collect_list(F.when(F.col("index") < SAMPLE_LINKS, F.struct("index", "company_url")))
     return (
-        businesses.attach(links)
+        crawl.as_businesses.only("postcode", "in_dataset")
+        .attach(links)
         .groupBy("place_url")
         .agg(
             F.count("company_url").alias("links"),
@@ -38,15 +42,16 @@ def place_counts(crawl: Crawl, known_postcodes: Lookup) -> DataFrame:
     )
 
 
-def funnel(crawl: Crawl, known_postcodes: Lookup) -> DataFrame:
+def funnel(crawl: Crawl) -> DataFrame:
     """Per root, how much is left after each stage, from place links down to the postcodes written."""
+    links = crawl.place_links().select("root_url", "place_position", "place_url")
     places = (
-        crawl.places.flag(crawl.place_links, "fetched")
+        crawl.as_places.flag(links, "fetched")
         .groupBy("root_url")
         .agg(F.count("*").alias("places"), F.count_if("fetched").alias("places_fetched"))
     )
     per_postcode = (
-        crawl.visits(crawl.place_links, crawl.businesses(known_postcodes))
+        crawl.visits(links, crawl.as_businesses.only("name", "postcode", "in_dataset"))
         .groupBy("root_url", "postcode", "in_dataset")
         .agg(F.count("*").alias("visits"), F.count_distinct(text.name_key("name")).alias("names"))
     )
@@ -60,11 +65,11 @@ def funnel(crawl: Crawl, known_postcodes: Lookup) -> DataFrame:
     return crawl.roots.join(places, "root_url", "left").join(visits, "root_url", "left").fillna(0)
 
 
-def frontier(crawl: Crawl) -> DataFrame:
+def frontier(crawl: Crawl, fetches: DataFrame) -> DataFrame:
     """The urls that the crawl needs but has no page for, each 'new', worth a 'retry' or 'gone'."""
     hops = {
-        "root": crawl.runs.select("root_url"),
-        "place": crawl.place_links.select("place_url"),
+        "root": crawl.root_urls,
+        "place": crawl.place_links().select("place_url"),
         "company": crawl.company_links.select("company_url"),
     }
     root, place, company = (
@@ -77,44 +82,37 @@ def frontier(crawl: Crawl) -> DataFrame:
         .otherwise("retry")
     )
     return (
-        needed.join(pages.attempts(crawl.fetches), "url", "left")
+        needed.join(pages.attempts(fetches), "url", "left")
         .where(F.col("fetches").eqNullSafe(F.col("failures")))
-        .select(
-            "url", "kind", F.zeroifnull("fetches").alias("attempts"), "last_status", "last_fetched_at", state.alias("state")
-        )
+        .withColumns({"attempts": F.zeroifnull("fetches"), "state": state})
+        .select("url", "kind", "attempts", "last_status", "last_fetched_at", "state")
     )
 
 
-def depths(crawl: Crawl) -> DataFrame:
+def depths(fetches: DataFrame, runs: DataFrame, site: Site = DIRECTORY_SITE) -> DataFrame:
     """Each stored page's least number of links from a root, and that root; nulls if no root reaches it."""
-    linked = _link_table(crawl).rows
+    rows, page = pages.parsed(pages.current(fetches))
+    linked = materialize(rows.select("url", F.array_distinct(pages.link_targets(page, site)).alias("targets")))
     edges = linked.select(F.col("url").alias("source"), F.explode("targets").alias("target"))
-    reached = graph.nearest_origins(crawl.runs.select(F.col("root_url").alias("origin")), edges)
-    found = reached.select(F.col("node").alias("url"), F.col("distance").alias("depth"), F.col("origin").alias("root_url"))
-    return linked.select("url").join(found, "url", "left")
+    reached = graph.nearest_origins(runs.select(F.col("root_url").alias("origin")), edges)
+    return linked.select("url").join(reached.toDF("url", "depth", "root_url"), "url", "left")
 
 
-def paged_company_links(crawl: Crawl) -> DataFrame:
+def paged_company_links(fetches: DataFrame, runs: DataFrame, site: Site = DIRECTORY_SITE) -> DataFrame:
     """Each place's company links over all pages of its listing, with the first page that has each."""
-    linked = _link_table(crawl)
-    starts = crawl.place_links.select(F.col("place_url").alias("start")).distinct()
-    successors = linked.rows.where(F.col("next_url").isNotNull()).select("url", "next_url").toDF("node", "target")
+    page = F.col("page")
+    next_url = urls.resolve(markup.attribute(markup.first(page, _NEXT_LINK), "href"), site.origin)
+    crawl = Crawl.read(fetches, runs, site, targets=F.array_distinct(pages.link_targets(page, site)), next_url=next_url)
+
+    starts = crawl.place_links().select(F.col("place_url").alias("start")).distinct()
+    successors = crawl.digest.rows.select("url", "next_url").toDF("node", "target").dropna()
     walked = graph.follow_chains(starts, successors).select(
         F.col("start").alias("place_url"), (F.col("steps") + 1).alias("page_no"), F.col("node").alias("page_url")
     )
-    found = linked.only("targets").renamed(url="page_url").attach(walked, "inner").select(
-        "place_url", F.explode(company_urls(F.col("targets"), F.col("place_url"))).alias("company_url"), "page_no", "page_url"
-    )
-    return first_per_key(found, ["place_url", "company_url"], ["page_no"])
-
-
-def _link_table(crawl: Crawl) -> Lookup:
-    """``url, targets, next_url`` for every current page."""
-    rows, page = pages.parsed(pages.current(crawl.fetches))
-    next_link = arrays.first_where(page.anchors(), lambda anchor: anchor["rel"] == "next")
-    linked = rows.select(
-        "url",
-        F.array_distinct(pages.link_targets(page, crawl.site)).alias("targets"),
-        arrays.bind(next_link["href"], lambda href: urls.resolve(href, crawl.site.origin)).alias("next_url"),
+    found = (
+        crawl.digest.only("targets")
+        .renamed(url="page_url")
+        .attach(walked, "inner")
+        .withColumn("company_url", F.explode(company_urls(F.col("targets"), F.col("place_url"))))
     )
-    return Lookup.build(linked, "url")
+    return first_per_key(found.drop("targets"), ["place_url", "company_url"], ["page_no"])

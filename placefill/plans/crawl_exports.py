@@ -11,30 +11,33 @@ from pyspark.sql import functions as F
 from placefill.functions import text
 from placefill.functions.provinces import Provinces
 from placefill.operators.lookup import Lookup
-from placefill.operators.ordered import first_per_key, spread, with_row_number
+from placefill.operators.ordered import first_per_key, with_row_number
+from placefill.operators.sizing import spread
 from placefill.plans.crawl import Crawl
 from placefill.sources import formats
+from placefill.sources.scratch import materialize
 
 VISIT_ORDER = ("place_position", "link_rank")
 CELLS = tuple(formats.DIRECTORY_HEADER)
 
 
-def per_root(crawl: Crawl, known_postcodes: Lookup) -> DataFrame:
+def per_root(crawl: Crawl) -> DataFrame:
     """The businesses on known postcodes that each root reaches, whatever the runs' options."""
-    visits = crawl.visits(crawl.place_links, crawl.businesses(known_postcodes))
+    visits = crawl.visits(crawl.place_links().drop("heading", "province"), crawl.as_businesses)
     return _lines(visits.where("in_dataset"), "root_url", VISIT_ORDER, "company_url")
 
 
-def per_run(crawl: Crawl, known_postcodes: Lookup) -> DataFrame:
+def per_run(crawl: Crawl, runs: DataFrame, provinces: Provinces) -> DataFrame:
     """The businesses that each run reaches under its own province list, place limit and postcode filter."""
-    options = crawl.runs.select(
+    options = runs.select(
         "run_id",
         "root_url",
-        crawl.provinces.labels(F.col("provinces")).alias("labels"),
+        provinces.labels(F.col("provinces")).alias("labels"),
         F.when(F.col("max_places") > 0, F.col("max_places")).alias("max_places"),
         F.col("no_dataset_filter").eqNullSafe(True).alias("keeps_unknown"),
     )
-    links = Lookup.build(crawl.fetched_places(crawl.place_links.drop("heading")), "root_url")
+    fetched = crawl.as_places.only().attach(crawl.place_links(provinces).drop("heading"), "left_semi")
+    links = Lookup.of(fetched, "root_url")
     # The window holds the links of one root page.
     place_no = F.row_number().over(Window.partitionBy("run_id").orderBy("place_position"))
     chosen = (
@@ -44,18 +47,18 @@ def per_run(crawl: Crawl, known_postcodes: Lookup) -> DataFrame:
         .where(F.col("max_places").isNull() | (F.col("place_no") <= F.col("max_places")))
         .select("run_id", "keeps_unknown", "place_position", "place_url")
     )
-    visits = crawl.visits(chosen, crawl.businesses(known_postcodes))
+    visits = crawl.visits(chosen, crawl.as_businesses)
     kept = F.col("in_dataset") | (F.col("keeps_unknown") & F.col("postcode").isNotNull())
     return _lines(visits.where(kept), "run_id", VISIT_ORDER)
 
 
-def per_province(crawl: Crawl, known_postcodes: Lookup, provinces: Collection[str]) -> DataFrame:
-    """The businesses on known postcodes under the headings of the given provinces, over all roots.
+def per_province(crawl: Crawl, provinces: Provinces, chosen: Collection[str]) -> DataFrame:
+    """The businesses on known postcodes under the headings of the chosen provinces, over all roots.
 
     The province is the heading's and never the postcode's, so a business may stand in several files.
     """
-    links = crawl.place_links.where(F.col("province").isin(*provinces))
-    visits = crawl.visits(links, crawl.businesses(known_postcodes)).where("in_dataset")
+    links = crawl.place_links(provinces).drop("heading").where(F.col("province").isin(*chosen))
+    visits = crawl.visits(links, crawl.as_businesses).where("in_dataset")
     file_name = F.concat(F.translate("province", "-", "_"), F.lit(formats.DIRECTORY_SUFFIX))
     return _lines(visits.withColumn("file_name", file_name), "file_name", ("root_url", *VISIT_ORDER))
 
@@ -73,7 +76,7 @@ def run_labels(runs: DataFrame, provinces: Provinces) -> DataFrame:
 
 def _lines(visits: DataFrame, file: str, order: Sequence[str], *kept: str) -> DataFrame:
     keyed = visits.select(file, *order, *kept, *CELLS, text.name_key("name").alias("name_key"))
-    firsts = first_per_key(keyed, [file, "postcode", "name_key"], order).drop("name_key")
+    firsts = materialize(first_per_key(keyed, [file, "postcode", "name_key"], order).drop("name_key"))
     return with_row_number(firsts, [file], order, "line_no").select(file, "line_no", *kept, *map(_cell, CELLS))
 
 

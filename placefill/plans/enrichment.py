@@ -50,38 +50,43 @@ def fill_blanks(locations: DataFrame, hits: Lookup) -> DataFrame:
 
 
 def both_sources(entries: DataFrame, lookups: DataFrame) -> Lookup:
-    """What either directory says about each postcode, side by side, so that locations need one join only."""
+    """What the two directories offer each postcode, merged so that locations need one join only."""
     winners = directory_values(directory.one_per_postcode(entries))
-    hits = lookup_values(lookup_plans.one_per_postcode(lookups))
-    return Lookup.build(winners.join(hits, "pc6", "full"), "pc6")
+    return offers(winners, lookup_values(lookup_plans.one_per_postcode(lookups)))
+
+
+def offers(winners: DataFrame, hits: DataFrame) -> Lookup:
+    """:func:`directory_values` and :func:`lookup_values` side by side, blank values made null once and for all."""
+    listed = {f"dir_{name}": F.col(f"dir_{name}") for name in DIRECTORY_VALUES}
+    looked_up = {f"lookup_{name}": F.col(f"lookup.{name}") for name in lookup_plans.VALUES}
+    filled = (text.non_blank(value).alias(name) for name, value in (listed | looked_up).items())
+    return Lookup.build(winners.join(hits, "pc6", "full").select("pc6", *filled), "pc6")
 
 
 def best_values(rows: DataFrame) -> DataFrame:
     """For each field the first non-blank of the typed value, the directory's and the lookup's.
 
-    ``rows`` are loads with the columns of :func:`both_sources`. Fields are chosen one by one, so a row
-    may mix sources; ``name_source`` tells where the name came from.
+    ``rows`` are loads with the columns of :func:`offers`. Fields are chosen one by one, so a row may mix
+    sources; ``name_source`` tells where the name came from.
     """
+    typed = {name: F.col(name) for name in lookup_plans.VALUES} | {"kvk_nummer": text.drop_float_suffix("kvk_nummer")}
+    serves = F.col("lookup_serves")
 
-    def first_filled(*values: Column) -> Column:
-        return F.coalesce(*map(text.non_blank, values))
-
-    lookup = F.col("lookup")
-    return _with_serving_lookup(rows).select(
-        "row_id",
-        "pc6",
-        *(first_filled(F.col(name), F.col(f"dir_{name}"), lookup[name]).alias(name) for name in ("name", "street", "town")),
-        first_filled(F.col("phone"), lookup["phone"]).alias("phone"),
-        first_filled(text.drop_float_suffix("kvk_nummer"), F.col("dir_kvk_nummer")).alias("kvk_nummer"),
-        _name_source(~text.is_blank("name")).alias("name_source"),
-    )
+    def best(name: str) -> Column:
+        listed = [f"dir_{name}"] if name in DIRECTORY_VALUES else []
+        looked_up = [F.when(serves, F.col(f"lookup_{name}"))] if name in lookup_plans.VALUES else []
+        return F.coalesce(name, *listed, *looked_up).alias(name)
+
+    cleaned = rows.withColumns({name: text.non_blank(value) for name, value in typed.items()})
+    return _with_name_source(cleaned, F.isnotnull("name")).select("row_id", "pc6", *map(best, typed), "name_source")
 
 
 def name_source_counts(loads: DataFrame, sources: Lookup) -> DataFrame:
     """``pc6, name_source, count`` in several rows per pc6, as :func:`best_values` would give, counted before joining."""
     groups = loads.groupBy("postcode", (~text.is_blank("name")).alias("has_name")).count()
-    matched = _with_serving_lookup(sources.attach(groups.withColumn("pc6", postcodes.pc6(F.col("postcode")))))
-    return matched.select("pc6", _name_source(F.col("has_name")).alias("name_source"), "count")
+    keyed = groups.withColumn("pc6", postcodes.pc6(F.col("postcode")))
+    matched = sources.only("dir_name", "lookup_name").attach(keyed)
+    return _with_name_source(matched, F.col("has_name")).select("pc6", "name_source", "count")
 
 
 def directory_as_of(loads: DataFrame, entries: DataFrame) -> DataFrame:
@@ -91,16 +96,13 @@ def directory_as_of(loads: DataFrame, entries: DataFrame) -> DataFrame:
     return joined.select("row_id", "pc6", "entry_id", "exported_at", F.col("name").alias("dir_name"))
 
 
-def _with_serving_lookup(rows: DataFrame) -> DataFrame:
+def _with_name_source(rows: DataFrame, has_own_name: Column) -> DataFrame:
     # The lookup key equals the pc6 wherever it is valid, but is valid for fewer spellings.
-    serves = F.col("lookup").isNotNull() & postcodes.lookup_key(F.col("postcode")).isNotNull()
-    return rows.withColumn("lookup", F.when(serves, F.col("lookup")))
-
-
-def _name_source(has_own_name: Column) -> Column:
-    return (
+    serves = postcodes.lookup_key(F.col("postcode")).isNotNull()
+    source = (
         F.when(has_own_name, "own")
-        .when(~text.is_blank("dir_name"), "directory")
-        .when(~text.is_blank("lookup.name"), "lookup")
+        .when(F.isnotnull("dir_name"), "directory")
+        .when(F.isnotnull("lookup_name") & F.col("lookup_serves"), "lookup")
         .otherwise("none")
     )
+    return rows.withColumn("lookup_serves", serves).withColumn("name_source", source)

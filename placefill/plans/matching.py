@@ -27,7 +27,7 @@ def by_house_number(loads: DataFrame, entries: DataFrame) -> DataFrame:
 
     listed = addressed(entries).select(*key, "exported_at", "entry_id", F.col("name").alias("dir_name"))
     newest = last_per_key(listed, key, ["exported_at", "entry_id"], candidates=F.count("*")).drop("exported_at")
-    matched = Lookup.build(newest, *key).attach(addressed(loads).select("row_id", *key))
+    matched = Lookup.of(newest, *key).attach(addressed(loads).select("row_id", *key))
     return matched.select("row_id", *key, F.zeroifnull("candidates").alias("candidates"), "entry_id", "dir_name")
 
 
@@ -57,7 +57,7 @@ def repaired_postcodes(loads: DataFrame, entries: DataFrame) -> DataFrame:
         return rows.select(*kept, _folded("town").alias("town"), streets.street_name("street").alias("street"))
 
     ballots = with_address(_spellings([loads, entries], *key), "pc6", "count").dropna()
-    proposals = Lookup.build(majority(ballots, key, "pc6").drop("all_votes"), *key)
+    proposals = Lookup.of(majority(ballots, key, "pc6").drop("all_votes"), *key)
     broken = loads.where(F.col("pc6").isNull() & postcodes.country(postcodes.compact_form("postcode")).isNull())
     return proposals.attach(with_address(broken, "row_id")).select(
         "row_id",

@@ -7,7 +7,9 @@ from placefill.errors import InputError
 from placefill.functions import columns, lookup_status, member_fields, postcodes, text
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import last_per_key
+from placefill.operators.sizing import spread_if_few
 from placefill.plans import pages
+from placefill.session import concurrently
 from placefill.settings import MEMBER_SITE, Site
 from placefill.sources.scratch import materialize
 
@@ -16,17 +18,22 @@ def search_results(searches: DataFrame, site: Site = MEMBER_SITE) -> DataFrame:
     """The searches with their html replaced by ``outcome`` and ``member_url``. Works on a stream too."""
     own = [name for name in searches.columns if name != "html"]
     rows, page = pages.parsed(searches.withColumn("has_page", F.col("html").isNotNull()))
-    result = F.when(F.col("has_page"), member_fields.search_result(page, site.origin))
-    return rows.select(*own, result.alias("result")).select(
-        *own, F.coalesce("result.outcome", F.lit("error")).alias("outcome"), "result.member_url"
+    read = rows.select(
+        *own,
+        F.when(~F.col("has_page"), "error").when(member_fields.found_nothing(page), "none").alias("dead_end"),
+        F.get(member_fields.member_urls(page, site.origin), 0).alias("first_url"),
     )
+    outcome = F.coalesce("dead_end", F.when(F.col("first_url").isNull(), "no_link").otherwise("link"))
+    member_url = F.when(F.col("dead_end").isNull(), F.col("first_url"))
+    return read.select(*own, outcome.alias("outcome"), member_url.alias("member_url"))
 
 
 def search_outcomes(searches: DataFrame, site: Site = MEMBER_SITE) -> DataFrame:
     """Per search text, the result of its newest search that brought a page; 'error' if none did."""
     has_page = F.col("html").isNotNull()
     deciding = last_per_key(searches, ["search_text"], [has_page, "searched_at", "search_id"])
-    return search_results(deciding.select("search_text", F.when(has_page, F.col("search_id")).alias("search_id"), "html"), site)
+    deciding = deciding.select("search_text", F.when(has_page, F.col("search_id")).alias("search_id"), "html")
+    return search_results(spread_if_few(deciding, "search_text", "search_id"), site)
 
 
 def details(member_pages: DataFrame) -> DataFrame:
@@ -36,10 +43,11 @@ def details(member_pages: DataFrame) -> DataFrame:
     extracted = rows.select(
         *own,
         member_fields.name(page).alias("name"),
-        member_fields.address(page).alias("address"),
+        member_fields.address_lines(page).alias("lines"),
         member_fields.phone(page).alias("phone"),
     )
-    return extracted.select(*own, "name", "address.*", "phone")
+    address = member_fields.address(F.col("lines"))
+    return extracted.withColumns(address).select(*own, "name", *address, "phone")
 
 
 def answers(searches: DataFrame, member_fetches: DataFrame, site: Site = MEMBER_SITE) -> Lookup:
@@ -50,7 +58,11 @@ def answers(searches: DataFrame, member_fetches: DataFrame, site: Site = MEMBER_
     members = details(pages.current(member_fetches)).select(
         F.col("url").alias("member_url"), F.struct("name", "street", "postcode", "town", "phone").alias("member")
     )
-    followed = Lookup.build(members, "member_url").attach(materialize(search_outcomes(searches, site)))
+    by_url, outcomes = concurrently(
+        searches.sparkSession,
+        [lambda: Lookup.build(members, "member_url"), lambda: materialize(search_outcomes(searches, site))],
+    )
+    followed = by_url.attach(outcomes)
 
     outcome, member = F.col("outcome"), F.col("member")
     cause = (

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import text, urls
-from placefill.functions.markup import Page
-from placefill.functions.outline import outline
+from placefill.functions import markup, text, urls
 from placefill.functions.provinces import Provinces
-from placefill.operators.lookup import Lookup
-from placefill.operators.ordered import fills_cluster, last_per_key, spread
+from placefill.functions.tidy import tidy
+from placefill.operators.ordered import last_per_key
+from placefill.operators.sizing import spread_if_few
 from placefill.settings import DIRECTORY_SITE, Site
 
 GONE_STATUSES = (404, 410)
@@ -17,8 +16,6 @@ THROTTLED_STATUS = 429
 # Headings, paragraphs and bold elements.
 TEXT_TAGS = ("h1", "h2", "h3", "h4", "p", "strong", "b")
 
-_PAGES_WORTH_SPREADING = 2_000
-
 
 def is_good() -> Column:
     """Whether a fetch brought a page; an empty page is one too. Never null."""
@@ -35,22 +32,13 @@ def newest_per_url(rows: DataFrame) -> DataFrame:
     return last_per_key(rows, ["url"], ["fetched_at", "fetch_id"])
 
 
-def current(fetches: DataFrame, only: Lookup | None = None) -> DataFrame:
+def current(fetches: DataFrame) -> DataFrame:
     """Each url's current page, which is its newest good fetch; a later failure does not displace it.
 
-    ``only`` restricts the urls. Either way the html is shuffled once: a small list thins the log out
-    beforehand, and a large one is joined afterwards, when the pages are partitioned by url already.
+    Every task keeps only its own newest fetch of a url, so a url fetched a million times is shuffled as a
+    few rows and parsed once.
     """
-    good = good_fetches(fetches)
-    if only is None:
-        pages = newest_per_url(good)
-    elif only.is_small:
-        pages = newest_per_url(only.attach(good, "left_semi"))
-    else:
-        pages = newest_per_url(good).join(only.rows, "url", "left_semi")
-    # Parsing costs far more than the pages' size suggests, so those of a small log get every core too.
-    too_few = only is not None and only.count < _PAGES_WORTH_SPREADING
-    return pages if too_few or fills_cluster(fetches) else spread(pages, "url")
+    return spread_if_few(newest_per_url(good_fetches(fetches)), "fetch_id")
 
 
 def attempts(fetches: DataFrame) -> DataFrame:
@@ -66,62 +54,59 @@ def attempts(fetches: DataFrame) -> DataFrame:
 
 def compacted(fetches: DataFrame) -> DataFrame:
     """One row per url: its current page, or nulls if it has none, and its numbers of fetches and failures."""
-    joined = attempts(fetches).join(current(fetches), "url", "left")
+    # Both sides are partitioned by url already, and html must not be broadcast on the strength of its packed size.
+    joined = attempts(fetches).join(newest_per_url(good_fetches(fetches)).hint("merge"), "url", "left")
     return joined.select("url", "fetch_id", "fetched_at", "html", "fetches", "failures")
 
 
-def parsed(pages: DataFrame) -> tuple[DataFrame, Page]:
-    """The rows with their ``html`` replaced by its outline, and the view through which to read that."""
-    return pages.withColumn("outline", outline("html")).drop("html"), Page(F.col("outline"))
+def parsed(pages: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows with their ``html`` replaced by the tidy ``page``, and that column."""
+    return pages.withColumn("page", tidy("html")).drop("html"), F.col("page")
 
 
-def link_targets(page: Page, site: Site) -> Column:
+def link_targets(page: Column, site: Site) -> Column:
     """The resolved targets of all links on the page, in order."""
-    return F.transform(page.anchors()["href"], lambda href: urls.resolve(href, site.origin))
+    return F.transform(markup.hrefs(page), lambda href: urls.resolve(href, site.origin))
 
 
 def texts(pages: DataFrame) -> DataFrame:
     """Each page as plain text, without markup, scripts or comments."""
     rows, page = parsed(pages)
-    spaced = F.array_join("pieces", " ")
-    return rows.select("url", page.pieces().alias("pieces")).select(
-        "url", spaced.alias("spaced_text"), text.collapse(spaced).alias("collapsed_text"),
-        F.size("pieces").cast("bigint").alias("pieces"),
+    spaced = rows.select("url", markup.spaced_text(page).alias("spaced_text"), markup.piece_count(page).alias("pieces"))
+    return spaced.select(
+        "url", "spaced_text", text.collapse("spaced_text").alias("collapsed_text"), F.col("pieces").cast("bigint")
     )
 
 
 def text_elements(pages: DataFrame, tags: tuple[str, ...] = TEXT_TAGS) -> DataFrame:
     """The elements of each page that have one of the tags, numbered, with their text."""
     rows, page = parsed(pages)
-    elements = F.transform(
-        page.all(*tags), lambda element: F.struct(element["tag"].alias("tag"), page.pieces(element).alias("pieces"))
-    )
-    return numbered_items(rows, elements, "position").select(
+    element = F.col("item")
+    return numbered_items(rows, markup.every(page, *tags), "position").select(
         "url",
         "position",
-        "tag",
-        F.array_join("pieces", "").alias("glued_text"),
-        F.array_join("pieces", " ").alias("spaced_text"),
+        markup.tag(element).alias("tag"),
+        markup.glued_text(element).alias("glued_text"),
+        markup.spaced_text(element).alias("spaced_text"),
     )
 
 
 def links(pages: DataFrame, site: Site = DIRECTORY_SITE) -> DataFrame:
     """Every link of each page, numbered, resolved and split into its parts."""
     rows, page = parsed(pages)
-    found = F.transform(
-        page.anchors(),
-        lambda anchor: F.struct(
-            urls.resolve(anchor["href"], site.origin).alias("target"), page.collapsed_text(anchor).alias("label")
-        ),
-    )
-    return numbered_items(rows, found, "position").select(
-        "url",
-        "position",
-        "target",
-        urls.host("target").alias("host"),
-        urls.path("target").alias("path"),
-        urls.slug("target").alias("slug"),
-        "label",
+    link = F.col("item")
+    return (
+        numbered_items(rows, markup.every(page, markup.LINK), "position")
+        .withColumn("target", urls.resolve(markup.attribute(link, "href"), site.origin))
+        .select(
+            "url",
+            "position",
+            "target",
+            urls.host("target").alias("host"),
+            urls.path("target").alias("path"),
+            urls.slug("target").alias("slug"),
+            markup.collapsed_text(link).alias("label"),
+        )
     )
 
 
@@ -131,14 +116,14 @@ def province_mentions(pages: DataFrame, provinces: Provinces) -> DataFrame:
     found = rows.select(
         "url",
         provinces.mentioned_in(F.lower("url")).alias("in_url"),
-        provinces.mentioned_in(F.lower(page.spaced_text())).alias("in_text"),
+        provinces.mentioned_in(F.lower(markup.spaced_text(page))).alias("in_text"),
     )
     found_in = F.when(F.array_contains("in_url", F.col("province")), "url").otherwise("text")
     mentions = found.withColumn("province", F.explode(F.array_union("in_url", "in_text")))
     return mentions.select("url", "province", found_in.alias("found_in"))
 
 
-def numbered_items(rows: DataFrame, structs: Column, number: str) -> DataFrame:
-    """One row per struct of a page's array: the url, the struct's number from 1, and its fields."""
-    exploded = rows.select("url", F.posexplode(structs).alias("index", "item"))
-    return exploded.select("url", (F.col("index") + 1).cast("bigint").alias(number), "item.*")
+def numbered_items(rows: DataFrame, items: Column, number: str) -> DataFrame:
+    """One row per entry of a page's array: the ``url``, the entry's number from 1, and the entry as ``item``."""
+    exploded = rows.select("url", F.posexplode(items).alias("index", "item"))
+    return exploded.select("url", (F.col("index") + 1).cast("bigint").alias(number), "item")

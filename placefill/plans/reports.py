@@ -68,7 +68,7 @@ def load_rollup(loads: DataFrame, entries: DataFrame) -> DataFrame:
             F.count("*").alias("loads"), F.sum("weight_kg").alias("weight_kg")
         )
     )
-    files = Lookup.build(directory.one_per_postcode(entries).select("pc6", "file_name"), "pc6")
+    files = Lookup.of(directory.one_per_postcode(entries).select("pc6", "file_name"), "pc6")
     labelled = files.attach(monthly).withColumns(
         {"file_name": F.coalesce("file_name", F.lit("unmatched")), "load_month": times.month_label("month")}
     )

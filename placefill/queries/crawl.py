@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placefill.jobs import crawl as crawl_jobs
+from placefill.plans import crawl as crawl_plans
 from placefill.plans import crawl_audit, crawl_exports
 from placefill.queries.tables import LOCATIONS, PAGES, RUNS, SPELLINGS, Tables
 
@@ -31,7 +32,7 @@ def run_province_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place links of each root page, with the province of the heading above them."""
     tables = Tables(spark, data_dir)
-    return tables.crawl(tables.provinces()).place_links
+    return crawl_plans.place_links(tables.fetches(), tables.runs(), tables.provinces())
 
 
 def company_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,27 +43,25 @@ def company_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way from a root by a place to a stored company page."""
     tables = Tables(spark, data_dir)
-    crawl = tables.crawl(tables.provinces())
-    visits = crawl.visits(crawl.place_links, crawl.fetched_companies())
+    crawl = tables.crawl()
+    fetched = crawl.digest.only("fetch_id").renamed(url="company_url")
+    visits = crawl.visits(crawl.place_links(tables.provinces()), fetched)
     return visits.select("root_url", "place_position", "link_rank", "place_url", "province", "company_url", "fetch_id")
 
 
 def company_dataset_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawled business, tagged by whether a location lies on its postcode."""
-    tables = Tables(spark, data_dir)
-    return crawl_audit.dataset_tags(tables.crawl(), tables.known_postcodes())
+    return crawl_audit.dataset_tags(Tables(spark, data_dir).crawl_with_businesses())
 
 
 def place_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place page, its company links and how many of them lead to a known postcode."""
-    tables = Tables(spark, data_dir)
-    return crawl_audit.place_counts(tables.crawl(), tables.known_postcodes())
+    return crawl_audit.place_counts(Tables(spark, data_dir).crawl_with_businesses())
 
 
 def crawl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per root, what survives each stage of the crawl."""
-    tables = Tables(spark, data_dir)
-    return crawl_audit.funnel(tables.crawl(), tables.known_postcodes())
+    return crawl_audit.funnel(Tables(spark, data_dir).crawl_with_businesses())
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +71,11 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's least number of links from a root."""
-    return crawl_audit.depths(Tables(spark, data_dir).crawl())
+    tables = Tables(spark, data_dir)
+    return crawl_audit.depths(tables.fetches(), tables.runs())
 
 
 def paged_listing_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's company links over all follow-up pages of its listing."""
-    return crawl_audit.paged_company_links(Tables(spark, data_dir).crawl())
+    tables = Tables(spark, data_dir)
+    return crawl_audit.paged_company_links(tables.fetches(), tables.runs())

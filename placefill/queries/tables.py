@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placefill.functions.provinces import Provinces
 from placefill.jobs.result import JobResult
-from placefill.operators.lookup import Lookup
 from placefill.plans import locations, pages
 from placefill.plans.crawl import Crawl
 from placefill.sources import inputs
@@ -45,9 +44,6 @@ class Tables:
     def loads(self) -> DataFrame:
         return inputs.read_loads(self.spark, self.path(LOCATIONS))
 
-    def known_postcodes(self) -> Lookup:
-        return locations.known_postcodes(self.loads())
-
     def entries(self) -> DataFrame:
         return inputs.read_exported_entries(self.spark, self.path(DIRECTORY))
 
@@ -66,5 +62,8 @@ class Tables:
     def provinces(self) -> Provinces:
         return inputs.read_provinces(self.spark, self.path(SPELLINGS))
 
-    def crawl(self, provinces: Provinces = Provinces()) -> Crawl:
-        return Crawl(self.fetches(), self.runs(), provinces)
+    def crawl(self) -> Crawl:
+        return Crawl.read(self.fetches(), self.runs())
+
+    def crawl_with_businesses(self) -> Crawl:
+        return Crawl.read(self.fetches(), self.runs(), known_postcodes=locations.known_postcodes(self.loads()))

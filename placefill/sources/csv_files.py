@@ -134,7 +134,7 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     splits = stored.groupBy("_file", "_split").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
     rows_so_far = F.sum("size").over(Window.orderBy("_file", "_split"))
     offsets = splits.select("_file", "_split", (rows_so_far - F.col("last")).alias(name))
-    return Lookup.build(offsets, "_file", "_split").attach(stored).withColumn(name, F.col(name) + F.col("_serial"))
+    return Lookup.of(offsets, "_file", "_split").attach(stored).withColumn(name, F.col(name) + F.col("_serial"))
 
 
 def _literal(path: str) -> str:

@@ -4,26 +4,32 @@ import math
 
 from pyspark.sql import SparkSession
 
+from placefill import settings
 from placefill.sources.scratch import new_folder
 from placefill.streaming.runner import Pace
 
 _ROWS_WORTH_A_FILE = 1_000
+_ROWS_WORTH_A_STATE_STORE = 50_000
 
 
 def as_arriving_files(spark: SparkSession, *tables: str, batches: int = 3) -> tuple[list[str], Pace]:
     """Copy each table's rows, unchanged, into a scratch folder of equal files that make ``batches`` batches.
 
     Returns the folders, and the pace at which a stream takes the longest of them in that many. A batch of
-    a large table has at least one file for every core.
+    a large table has at least one file for every core, and its state a partition for every shuffle task.
     """
-    folders, most_files = [], 0
+    folders, most_files, all_rows = [], 0, 0
     for table in tables:
         rows, folder = spark.read.parquet(table), new_folder(spark, "arriving")
-        per_batch = math.ceil(rows.count() / batches)
-        files = min(max(1, per_batch // _ROWS_WORTH_A_FILE), spark.sparkContext.defaultParallelism)
-        rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files)).parquet(folder)
+        batch_rows = math.ceil(rows.count() / batches)
+        files = min(max(1, batch_rows // _ROWS_WORTH_A_FILE), spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / files)).parquet(folder)
         folders.append(folder)
         most_files = max(most_files, len(spark.read.schema(rows.schema).parquet(folder).inputFiles()))
+        all_rows += batch_rows * batches
     per_batch = math.ceil(most_files / batches)
     leaves_a_last_batch = per_batch * (batches - 1) < most_files
-    return folders, Pace(files_per_batch=max(1, per_batch if leaves_a_last_batch else per_batch - 1))
+    return folders, Pace(
+        files_per_batch=max(1, per_batch if leaves_a_last_batch else per_batch - 1),
+        state_partitions=min(2 + all_rows // _ROWS_WORTH_A_STATE_STORE, settings.shuffle_partitions(spark)),
+    )

@@ -52,7 +52,7 @@ def track_fetch_health(spark: SparkSession, arriving: str, store: str, pace: Pac
     hours = KeyedTable(spark, f"{store}/hours", "hour_start")
 
     def recount(changed_words: DataFrame, _batch_id: int) -> None:
-        touched = Lookup.build(words.upsert(changed_words).select("hour_start").distinct(), "hour_start")
+        touched = Lookup.of(words.upsert(changed_words).select("hour_start").distinct(), "hour_start")
         counts = {name: F.sum(F.bit_count(name)) for name in OUTCOMES}
         hours.upsert(
             touched.attach(words.read(), "left_semi")

@@ -1,21 +1,23 @@
 """Read a folder as a stream and run a streaming query, until it has caught up or for good."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from placefill.session import configured
 from placefill.sources.filesystem import Location
 from placefill.sources.scratch import temporary_tables
 
 # No row may be dropped for being late, so state grows with the keys and is kept off the executors' heap.
-_STATE_SETTINGS = {
+# A join keeps both its sides in one store per partition instead of four.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -25,10 +27,12 @@ class Pace:
 
     ``files_per_batch`` of 0 takes all waiting files at once. With ``every_seconds`` of 0 the stream stops
     once it has caught up; otherwise it looks for new files at that interval until it is stopped.
+    ``state_partitions`` is fixed by a store's first run; 0 takes the session's number of shuffle partitions.
     """
 
     files_per_batch: int = 0
     every_seconds: int = 0
+    state_partitions: int = 0
 
 
 def read_arriving(spark: SparkSession, folder: str, schema: str, pace: Pace) -> DataFrame:
@@ -42,7 +46,11 @@ def read_arriving(spark: SparkSession, folder: str, schema: str, pace: Pace) ->
 def run(spark: SparkSession, writer: DataStreamWriter, store: str, pace: Pace) -> dict[str, int]:
     """Run a query with its checkpoint in the store, and report the number of its last batch."""
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
-    with _state_defaults(spark):
+    conf = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    if pace.state_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
+    # A query copies the session's settings when it starts.
+    with configured(spark, conf):
         query = writer.option("checkpointLocation", f"{store}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -66,16 +74,3 @@ def run_batches(
         # Nothing has ever arrived. An empty batch creates the tables, so that readers find them.
         write_and_tidy_up(spark.createDataFrame([], stream.schema), -1)
     return report
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

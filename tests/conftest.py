@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from placefill import settings
-from placefill.session import build_session
+from placefill.session import build_session, configured
 from tests import odd_tables
-from tests.helpers import configured
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +17,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # The tests run thousands of tiny jobs, which are over before the optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

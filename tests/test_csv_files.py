@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from placefill.errors import InputError, OutputError
+from placefill.session import configured
 from placefill.sources import inputs, outputs
 from placefill.sources.csv_files import read_csv
-from tests.helpers import DIRECTORY_HEADER, assert_rows, configured, csv_content, part_files, write_file
+from tests.helpers import DIRECTORY_HEADER, assert_rows, csv_content, part_files, write_file
 
 HEADER = ",".join(DIRECTORY_HEADER)
 

@@ -14,8 +14,9 @@ from placefill.operators.bloom import BloomFilter
 from placefill.operators.closest_text import closest_text
 from placefill.operators.lookup import Lookup
 from placefill.operators.similarity_join import trigram_join
+from placefill.session import configured
 from tests.brute_force.results import closest, grouped
-from tests.helpers import assert_rows, configured, physical_plan
+from tests.helpers import assert_rows, physical_plan
 
 
 def largest_partition_share(rows):

@@ -22,7 +22,7 @@ def read(spark):
         ("&amp;lt; &euml;&#235;&#xEB; &nbsp;<br>&unknown;", "&lt; ëëë &unknown;"),
         ("a<!-- never closed <p>b", "a"),
         ("a<script>never closed <p>b", "a"),
-        ('a<a href="cut', 'a <a href="cut'),
+        ('a<a href="cut', 'a<a href="cut'),
         ("<script/>shown", "shown"),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\N{REPLACEMENT CHARACTER}A"),
         ("", ""),

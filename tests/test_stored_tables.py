@@ -12,9 +12,10 @@ from placefill.errors import OutputError
 from placefill.jobs import incremental
 from placefill.queries import sql
 from placefill.queries.tables import DIRECTORY, LOCATIONS, Tables
+from placefill.session import configured
 from placefill.sources import scratch
 from placefill.sources.stored_tables import AppendTable, KeyedTable
-from tests.helpers import assert_rows, configured, database, stop_at_commit
+from tests.helpers import assert_rows, database, stop_at_commit
 
 
 def stated(folder, name):
