@@ -36,6 +36,12 @@ def cards(page: Column) -> Column:
     return F.transform(arrays.first_of_each(F.sort_array(with_text), "identity"), named)
 
 
+def marked_cards(page: Column) -> Column:
+    """The blocks that are more than a plain ``div``, each only up to the next, as an unclosed one holds that too."""
+    selectors = [selector for name, selector in CARD_SELECTORS.items() if name != "div"]
+    return F.array_compact(F.transform(markup.sections(page, *selectors), lambda part: markup.first(part, *selectors)))
+
+
 def card_name(card: Column) -> Column:
     """The text of the card's first link or, if that has none, of its first heading or bold element."""
     return F.coalesce(*(text.non_empty(markup.glued_text(markup.first(card, tag))) for tag in NAME_TAGS))

@@ -55,4 +55,4 @@ def letter_number(key: Column | str) -> Column:
 def _dutch_key(postcode: Column, normal_form: Column) -> Column:
     # Most postcodes are either typed correctly or too short to be Dutch, and need no normal form.
     may_be_dutch = F.octet_length(postcode) >= 6
-    return F.when(postcode.rlike(DUTCH), postcode).when(may_be_dutch & normal_form.rlike(DUTCH), normal_form)
+    return F.when(postcode.rlike(DUTCH), postcode).when(may_be_dutch, text.first_match(normal_form, DUTCH))

@@ -5,10 +5,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placefill.errors import InputError
 from placefill.functions import arrays, text
 
 MAX_SPELLINGS = 10_000
 
+# The provinces of the Netherlands, from north to south, with the other ways in which pages spell them.
+DUTCH_PROVINCES = {
+    "groningen": (),
+    "friesland": ("fryslân", "fryslan"),
+    "drenthe": (),
+    "overijssel": ("overijsel",),
+    "flevoland": (),
+    "gelderland": (),
+    "utrecht": (),
+    "noord-holland": ("noord holland",),
+    "zuid-holland": ("zuid holland",),
+    "zeeland": (),
+    "noord-brabant": ("noord brabant",),
+    "limburg": (),
+}
+
 
 @dataclass(frozen=True)
 class Provinces:
@@ -20,12 +37,17 @@ class Provinces:
 
     spellings: tuple[tuple[str, str], ...] = ()
 
+    @classmethod
+    def dutch(cls) -> "Provinces":
+        """The twelve provinces of the Netherlands."""
+        return cls(tuple((spelling, name) for name, others in DUTCH_PROVINCES.items() for spelling in (name, *others)))
+
     @classmethod
     def from_table(cls, variants: DataFrame) -> "Provinces":
         """Load ``spelling, province, priority`` rows, refusing a table too long to be such a list."""
         rows = variants.orderBy("priority", "province", "spelling").take(MAX_SPELLINGS + 1)
         if len(rows) > MAX_SPELLINGS:
-            raise ValueError(f"The province list has more than {MAX_SPELLINGS} spellings")
+            raise InputError(f"The province list has more than {MAX_SPELLINGS} spellings")
         return cls(tuple((row.spelling, row.province) for row in rows))
 
     def of_heading(self, heading: Column) -> Column:

@@ -1,5 +1,7 @@
 """Take in delivered CSV files. ``inbox`` is a folder of files, or a table with one file per row."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from placefill.jobs.result import JobResult, finished
 from placefill.plans import inbox as inbox_plans
 from placefill.plans.inbox import Delivery
 from placefill.plans.locations import known_postcodes
+from placefill.session import concurrently
 from placefill.sources import inputs, outputs
 from placefill.sources.formats import LOCATION_SEPARATOR
 from placefill.sources.scratch import materialize
@@ -38,7 +41,8 @@ def enrich_inbox(spark: SparkSession, inbox: str, output: str) -> JobResult:
     Bad files and records go to ``output/quarantine``. With no acceptable directory file the job fails.
     """
     files = inputs.read_inbox(spark, inbox)
-    locations, directory = inbox_plans.location_delivery(files), inbox_plans.directory_delivery(files)
+    readers = (inbox_plans.location_delivery, inbox_plans.directory_delivery)
+    locations, directory = concurrently(spark, (partial(read, files) for read in readers))
     set_aside = _quarantine(output, locations, directory)
     if inbox_plans.directory_files(files).where("accepted").isEmpty():
         raise InputError(f"No directory file in {inbox} is acceptable; see {output}/quarantine")

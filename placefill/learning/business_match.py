@@ -18,8 +18,9 @@ def examples(pairs: DataFrame, entries: DataFrame, lookups: DataFrame) -> DataFr
 
     Ids only find the rows; a row that is absent counts as all null.
     """
-    listed = Lookup.of(entries.select("entry_id", _comparable("contact").alias("_ours")), "entry_id")
-    found = Lookup.of(lookups.select("line_id", _comparable("phone").alias("_theirs")), "line_id")
+    compared = spread(pairs, *pairs.columns) if is_small(pairs) else pairs
+    compared = _with_side(compared, entries.withColumnRenamed("contact", "phone"), "entry_id", "_ours")
+    compared = _with_side(compared, lookups, "line_id", "_theirs")
     ours, theirs = F.col("_ours"), F.col("_theirs")
 
     def both(field: str) -> tuple[Column, Column]:
@@ -38,21 +39,26 @@ def examples(pairs: DataFrame, entries: DataFrame, lookups: DataFrame) -> DataFr
         *(trait(f"same_{name}", equal) for name, equal in same.items()),
         trait("name_inside", ours["name"].contains(theirs["name"]) | theirs["name"].contains(ours["name"])),
     )
-    balanced = spread(pairs, *pairs.columns) if is_small(pairs) else pairs
-    compared = found.attach(listed.attach(balanced)).withColumns(measures)
-    return compared.select(*pairs.columns, described.alias("traits"), F.xxhash64(ours, theirs).alias("cells"))
+    return compared.withColumns(measures).select(
+        *pairs.columns, described.alias("traits"), F.xxhash64(ours, theirs).alias("cells")
+    )
+
+
+def _with_side(pairs: DataFrame, rows: DataFrame, identifier: str, name: str) -> DataFrame:
+    cells = Lookup.of(rows.select(identifier, "postcode", "name", "street", "town", "phone"), identifier)
+    return cells.attach(pairs).select(*pairs.columns, _comparable().alias(name))
 
 
-def _comparable(number_column: str) -> Column:
+def _comparable() -> Column:
     def letters(value: Column) -> Column:
         return text.non_empty(F.regexp_replace(text.informative(value), r"[^\p{L}\p{N} ]", ""))
 
     return F.struct(
-        "pc6",
+        postcodes.pc6(F.col("postcode")).alias("pc6"),
         letters(text.fold("name")).alias("name"),
         streets.street_name("street").alias("street"),
         streets.house_number("street").alias("house_number"),
         # A lookup keeps only the last word of a town.
         F.substring_index(letters(text.fold("town")), " ", -1).alias("town"),
-        contacts.phone(number_column).alias("phone"),
+        contacts.phone("phone").alias("phone"),
     )

@@ -14,6 +14,7 @@ PENALTY = 0.01
 # The model knows this many of the most widespread words in business names, such as 'manege' or 'fokkerij'.
 VOCABULARY = 32
 
+_SHORTEST_WORD = 3
 _COUNT_STEPS = (1, 2, 3, 5, 10)
 _TRAFFIC_STEPS = (10, 100, 1_000, 10_000, 100_000)
 _SHARE_STEPS = (0.1, 0.3, 0.5)
@@ -21,9 +22,8 @@ _SHARE_STEPS = (0.1, 0.3, 0.5)
 
 def examples(loads: DataFrame, entries: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``pc6, traits`` for each location postcode, from its loads and directory entries but never its lookups."""
-    traffic = locations.per_postcode(
-        loads, named=F.avg((~text.is_blank("name")).cast("int")), phoned=F.avg((~text.is_blank("phone")).cast("int"))
-    )
+    filled = {name: (F.sum, (~text.is_blank(name)).cast("int")) for name in ("name", "phone")}
+    traffic = locations.per_postcode(loads, **filled)
     businesses = _names(entries).groupBy("pc6").agg(F.count("*").alias("businesses"))
     known_words = Lookup.of(vocabulary, "word")
 
@@ -36,13 +36,12 @@ def examples(loads: DataFrame, entries: DataFrame, vocabulary: DataFrame) -> Dat
         traits("listed", F.col("listed")),
         traits("typed", F.col("typed")),
         graded("loads", F.col("location_rows"), _TRAFFIC_STEPS),
-        graded("named", F.col("named"), _SHARE_STEPS),
-        graded("phoned", F.col("phoned"), _SHARE_STEPS),
+        *(graded(f"with_{name}", F.col(name) / F.col("location_rows"), _SHARE_STEPS) for name in filled),
     )
     return (
         traffic.join(businesses, "pc6", "left")
         .join(words_of(entries, "listed"), "pc6", "left")
-        .join(words_of(loads, "typed"), "pc6", "left")
+        .join(words_of(loads.where(F.length("name") >= _SHORTEST_WORD), "typed"), "pc6", "left")
         .select("pc6", described.alias("traits"))
     )
 
@@ -64,4 +63,5 @@ def _names(rows: DataFrame) -> DataFrame:
 
 
 def _words(rows: DataFrame) -> DataFrame:
-    return _names(rows).select("pc6", F.explode(F.regexp_extract_all("name_key", F.lit(r"\p{L}{3,}"), 0)).alias("word"))
+    words = F.regexp_extract_all("name_key", F.lit(rf"\p{{L}}{{{_SHORTEST_WORD},}}"), 0)
+    return _names(rows).select("pc6", F.explode(words).alias("word"))

@@ -1,10 +1,11 @@
 """Where a crawl loses businesses, what it still has to fetch, and what two hops never see."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import markup, text, urls
+from placefill.functions import addresses, listing_fields, markup, text, urls
 from placefill.operators import graph
+from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import first_per_key
 from placefill.plans import pages
 from placefill.plans.crawl import Crawl, company_urls
@@ -65,6 +66,43 @@ def funnel(crawl: Crawl) -> DataFrame:
     return crawl.roots.join(places, "root_url", "left").join(visits, "root_url", "left").fillna(0)
 
 
+def rescued_from_cards(
+    fetches: DataFrame, runs: DataFrame, known_postcodes: Lookup, site: Site = DIRECTORY_SITE
+) -> DataFrame:
+    """The businesses that a crawl loses, for lack of a page or of a postcode on it, although their card has one.
+
+    A card is a marked block of a place page, and belongs to the company of its first link. Of several cards
+    the first on the smallest ``place_url`` counts. ``in_dataset`` tells whether the crawl would have kept it.
+    """
+
+    def read(card: Column) -> Column:
+        link = markup.first(card, markup.LINK)
+        return F.struct(
+            urls.resolve(markup.attribute(link, "href"), site.origin).alias("company_url"),
+            text.non_empty(markup.collapsed_text(link)).alias("card_name"),
+            addresses.first_postcode(markup.collapsed_text(card)).alias("card_postcode"),
+        )
+
+    cards = F.transform(listing_fields.marked_cards(F.col("page")), read)
+    crawl = Crawl.read(fetches, runs, site, known_postcodes, cards=cards)
+    listed = (
+        crawl.places.join(crawl.digest.rows.select(F.col("url").alias("place_url"), "cards"), "place_url")
+        .select("place_url", "company_urls", F.posexplode("cards").alias("index", "card"))
+        .where(F.col("card.card_postcode").isNotNull() & F.array_contains("company_urls", F.col("card.company_url")))
+        .select("place_url", "index", "card.*")
+    )
+    first_cards = first_per_key(listed, ["company_url"], ["place_url", "index"])
+    reason = F.when(F.col("in_dataset").isNull(), "page_missing").otherwise("no_postcode")
+    lost = (
+        crawl.as_businesses.only("postcode", "in_dataset")
+        .attach(first_cards, skewed=False)
+        .where(F.col("postcode").isNull())
+        .select("company_url", "place_url", reason, "card_name", "card_postcode")
+        .toDF("company_url", "place_url", "reason", "name", "postcode")
+    )
+    return known_postcodes.renamed(pc6="postcode").flag(known_postcodes.read_once(lost), "in_dataset")
+
+
 def frontier(crawl: Crawl, fetches: DataFrame) -> DataFrame:
     """The urls that the crawl needs but has no page for, each 'new', worth a 'retry' or 'gone'."""
     hops = {

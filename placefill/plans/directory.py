@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefill.functions import contacts, text
+from placefill.operators.filters import where_present
 from placefill.operators.ordered import first_per_key, last_per_key, with_previous, with_row_number, with_running
 from placefill.sources.scratch import materialize
 
@@ -12,7 +13,7 @@ BUSINESS_KEY = ["pc6", "name_key"]
 
 def on_valid_postcodes(entries: DataFrame) -> DataFrame:
     """The rows that have a pc6."""
-    return entries.where(F.col("pc6").isNotNull())
+    return where_present(entries, "pc6")
 
 
 def with_business_key(entries: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def file_stats(entries: DataFrame) -> DataFrame:
             F.min(rank()).alias("rank"),
         )
     )
-    per_postcode = on_valid_postcodes(cells).groupBy("pc6").agg(F.min("rank").alias("rank"), F.count("*").alias("files"))
+    listed = cells.dropna(subset="pc6")
+    per_postcode = listed.groupBy("pc6").agg(F.min("rank").alias("rank"), F.count("*").alias("files"))
     # A postcode that is in one file only is won by that file, which spares a join back to the cells.
     won = per_postcode.groupBy("rank.file_name").agg(
         F.count("*").alias("won"), F.count_if(F.col("files") == 1).alias("unshared")
@@ -115,8 +117,9 @@ def history(entries: DataFrame) -> DataFrame:
     per_export = per_export.withColumn("contact", company_number("contact")).drop("entry_id")
 
     unchanged = F.least(*(F.col(name).eqNullSafe(F.col("previous")[name]) for name in values))
-    changes = with_previous(per_export, BUSINESS_KEY, ["valid_from"], values).where(F.col("previous").isNull() | ~unchanged)
-    versions = materialize(with_row_number(changes.drop("previous"), BUSINESS_KEY, ["valid_from"], "version_no"))
+    compared = with_previous(per_export, BUSINESS_KEY, ["valid_from"], values)
+    changes = compared.where(F.col("previous").isNull() | ~unchanged).drop("previous")
+    versions = materialize(with_row_number(changes, BUSINESS_KEY, ["valid_from"], "version_no"))
     ends = versions.select(
         *BUSINESS_KEY, (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from placefill.functions import arrays, csv_text, postcodes, text
 from placefill.operators.lookup import Lookup
+from placefill.operators.sizing import spread_if_few
 from placefill.plans import directory, enrichment
 from placefill.sources import formats
 from placefill.sources.scratch import materialize
@@ -111,7 +112,7 @@ def _checked(inbox: DataFrame, kind: str, suffix: str, separator: str, missing:
 
 
 def _delivery(files: DataFrame, separator: str, positions: Mapping[str, Column]) -> Delivery:
-    layouts = files.where("accepted").select(
+    layouts = spread_if_few(files.where("accepted"), "file_id").select(
         "file_id",
         "file_name",
         "body",

@@ -1,9 +1,12 @@
 """What the location table says by itself: its postcodes and its gaps."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefill.functions import columns, postcodes, text
+from placefill.operators.filters import where_present
 from placefill.operators.lookup import Lookup
 from placefill.sources import formats, inputs
 
@@ -23,13 +26,16 @@ def postcode_forms(loads: DataFrame) -> DataFrame:
     )
 
 
-def per_postcode(loads: DataFrame, **aggregates: Column) -> DataFrame:
-    """One row per valid Dutch postcode with its number of ``location_rows`` and any further aggregates."""
-    return (
-        loads.where(F.col("pc6").isNotNull())
-        .groupBy("pc6")
-        .agg(F.count("*").alias("location_rows"), *(value.alias(name) for name, value in aggregates.items()))
-    )
+def per_postcode(loads: DataFrame, **totals: tuple[Callable[..., Column], Column | str]) -> DataFrame:
+    """One row per valid Dutch postcode with its number of ``location_rows`` and any further totals.
+
+    A total is a pair of ``F.sum``, ``F.min`` or ``F.max`` and a column. Loads repeat the same few spellings,
+    so they are counted as typed, and only the distinct spellings are cleaned.
+    """
+    totals = {"location_rows": (F.sum, F.lit(1)), **totals}
+    spellings = loads.groupBy("postcode").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    valid = where_present(spellings.withColumn("pc6", postcodes.pc6(F.col("postcode"))), "pc6")
+    return valid.groupBy("pc6").agg(*(total(name).alias(name) for name, (total, _) in totals.items()))
 
 
 def known_postcodes(loads: DataFrame) -> Lookup:
@@ -37,6 +43,26 @@ def known_postcodes(loads: DataFrame) -> Lookup:
     return Lookup.build(per_postcode(loads).select("pc6"), "pc6")
 
 
+def repeats(loads: DataFrame) -> DataFrame:
+    """Each row that repeats an earlier one in every cell, with that one's ``first_row_id`` and the number of ``copies``.
+
+    Such rows were entered twice and inflate every count and weight. A row without a time proves nothing,
+    since a place may well send the same load again, and is left alone.
+    """
+    cells = [name for name in loads.columns if name not in ("row_id", "pc6")]
+    timed = loads.dropna(subset="loaded_at")
+    groups = timed.groupBy(*cells).agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
+    # Unlike plain columns, structs are equal where both have a null field.
+    repeated = groups.where(F.col("copies") > 1).select(F.struct(*cells).alias("cells"), "first_row_id", "copies")
+    return (
+        Lookup.build(repeated, "cells")
+        .attach(timed.select("row_id", F.struct(*cells).alias("cells")), "inner")
+        .where(F.col("row_id") > F.col("first_row_id"))
+        .withColumn("pc6", postcodes.pc6(F.col("cells.postcode")))
+        .select("row_id", "first_row_id", "copies", "pc6", "cells.loaded_at", "cells.weight_kg")
+    )
+
+
 def blank_profile(locations: DataFrame) -> DataFrame:
     """Per country and fillable column, how many cells are null, blank and filled."""
     words = [word for name, word in formats.LOCATION_WORDS.items() if name != "postcode"] + [formats.KVK_WORD]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placefill.functions import lookup_status, postcodes, text
+from placefill.operators.filters import where_present
 from placefill.operators.ordered import first_per_key, last_per_key
 
 VALUES = ("name", "street", "town", "phone")
@@ -11,11 +12,9 @@ VALUES = ("name", "street", "town", "phone")
 
 def one_per_postcode(lookups: DataFrame) -> DataFrame:
     """The first hit of each postcode, with the number of ``hits`` and of differing ``versions`` among them."""
-    hits = (
-        lookups.where(lookup_status.is_hit(F.col("name")))
-        .withColumns({"pc6": postcodes.lookup_key(F.col("postcode")), **{name: text.non_empty(name) for name in VALUES}})
-        .where(F.col("pc6").isNotNull())
-    )
+    keyed = lookups.withColumn("pc6", postcodes.lookup_key(F.col("postcode")))
+    hits = where_present(keyed.where(lookup_status.is_hit(F.col("name"))), "pc6")
+    hits = hits.withColumns({name: text.non_empty(name) for name in VALUES})
     versions = hits.groupBy("pc6", *VALUES).agg(F.min("line_id").alias("line_id"), F.count("*").alias("repeats"))
     first = first_per_key(versions, ["pc6"], ["line_id"], hits=F.sum("repeats"), versions=F.count("*"))
     return first.select("pc6", "line_id", *VALUES, "hits", "versions")
@@ -23,14 +22,14 @@ def one_per_postcode(lookups: DataFrame) -> DataFrame:
 
 def answered_postcodes(lookups: DataFrame) -> DataFrame:
     """The postcodes with at least one lookup that did not end in an error."""
-    answered = F.col("pc6").isNotNull() & (lookup_status.status_of(F.col("name")) != "error")
-    return lookups.where(answered).select("pc6").distinct()
+    answered = lookups.where(lookup_status.status_of(F.col("name")) != "error")
+    return where_present(answered.select("pc6"), "pc6").distinct()
 
 
 def state_per_postcode(lookups: DataFrame) -> DataFrame:
     """Each postcode's latest answer, which a later error does not erase. Works on a stream too."""
     status = lookup_status.status_of(F.col("name"))
-    attempts = lookups.where(F.col("pc6").isNotNull()).select(
+    attempts = where_present(lookups, "pc6").select(
         "pc6",
         "looked_up_at",
         "line_id",

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from placefill.functions import lookup_status, postcodes, streets, text
 from placefill.operators.closest_text import closest_text
+from placefill.operators.filters import where_present
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import last_per_key, majority
 from placefill.operators.similarity_join import trigram_join
 from placefill.plans import directory, locations
-from placefill.sources.scratch import materialize
 
 ACCEPTED_NAME_SIMILARITY = 0.75
 SIMILAR_NAME_THRESHOLD = 0.7
@@ -23,7 +23,8 @@ def by_house_number(loads: DataFrame, entries: DataFrame) -> DataFrame:
     key = ["pc6", "house_number"]
 
     def addressed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("house_number", streets.house_number("street")).dropna(subset=key)
+        numbered = rows.where(F.col("street") != "").withColumn("house_number", streets.house_number("street"))
+        return where_present(numbered, "house_number", "pc6")
 
     listed = addressed(entries).select(*key, "exported_at", "entry_id", F.col("name").alias("dir_name"))
     newest = last_per_key(listed, key, ["exported_at", "entry_id"], candidates=F.count("*")).drop("exported_at")
@@ -35,7 +36,8 @@ def by_name(loads: DataFrame, entries: DataFrame, accept_from: float = ACCEPTED_
     """For each distinct typed name of a postcode, the most similar directory name there, both folded."""
 
     def names(rows: DataFrame, column: str) -> DataFrame:
-        return _spellings([rows], "name").select("pc6", _folded("name")).toDF("key", column).dropna()
+        folded = _spellings([rows], "name").select("pc6", _folded("name"))
+        return where_present(folded.toDF("key", column), column)
 
     closest = closest_text(names(loads, "typed"), names(entries, "known"))
     accepted = F.coalesce(F.col("similarity") >= accept_from, F.lit(False))
@@ -56,7 +58,7 @@ def repaired_postcodes(loads: DataFrame, entries: DataFrame) -> DataFrame:
     def with_address(rows: DataFrame, *kept: str) -> DataFrame:
         return rows.select(*kept, _folded("town").alias("town"), streets.street_name("street").alias("street"))
 
-    ballots = with_address(_spellings([loads, entries], *key), "pc6", "count").dropna()
+    ballots = where_present(with_address(_spellings([loads, entries], *key), "pc6", "count"), *key)
     proposals = Lookup.of(majority(ballots, key, "pc6").drop("all_votes"), *key)
     broken = loads.where(F.col("pc6").isNull() & postcodes.country(postcodes.compact_form("postcode")).isNull())
     return proposals.attach(with_address(broken, "row_id")).select(
@@ -92,21 +94,20 @@ def nearest_listed(loads: DataFrame, entries: DataFrame) -> DataFrame:
 
 def town_consensus(loads: DataFrame, entries: DataFrame, lookups: DataFrame) -> DataFrame:
     """The town of each postcode by a vote in which every row of the three tables counts once."""
-    ballots = _spellings([loads, entries, lookups], "town").withColumn("town", _folded("town")).dropna()
+    ballots = where_present(_spellings([loads, entries, lookups], "town").withColumn("town", _folded("town")), "town")
     return majority(ballots, ["pc6"], "town").select(
         "pc6", "town", "votes", F.col("choices").alias("towns"), (F.col("votes") / F.col("all_votes")).alias("share")
     )
 
 
 def _spellings(tables: Sequence[DataFrame], *cells: str) -> DataFrame:
-    """``pc6``, the cells and their ``count`` for each distinct way in which all of them were typed.
+    """A valid ``pc6``, the cells and their ``count`` for each distinct way in which all of them were typed.
 
-    Loads repeat the same few spellings, so these are counted first and cleaned afterwards. They are stored
-    because the optimiser would otherwise push filters on the cleaned values, and so the cleaning, back down.
+    Loads repeat the same few spellings, so these are counted first and cleaned afterwards.
     """
     typed = reduce(DataFrame.union, (table.select("postcode", *cells).dropna() for table in tables))
     counted = typed.groupBy("postcode", *cells).count()
-    return materialize(counted.select(postcodes.pc6(F.col("postcode")).alias("pc6"), *cells, "count"))
+    return where_present(counted.select(postcodes.pc6(F.col("postcode")).alias("pc6"), *cells, "count"), "pc6")
 
 
 def _folded(column: str) -> Column:

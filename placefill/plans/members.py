@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placefill.errors import InputError
 from placefill.functions import columns, lookup_status, member_fields, postcodes, text
 from placefill.operators.lookup import Lookup
-from placefill.operators.ordered import last_per_key
+from placefill.operators.ordered import first_per_key, last_per_key
 from placefill.operators.sizing import spread_if_few
 from placefill.plans import pages
 from placefill.session import concurrently
@@ -30,10 +30,7 @@ def search_results(searches: DataFrame, site: Site = MEMBER_SITE) -> DataFrame:
 
 def search_outcomes(searches: DataFrame, site: Site = MEMBER_SITE) -> DataFrame:
     """Per search text, the result of its newest search that brought a page; 'error' if none did."""
-    has_page = F.col("html").isNotNull()
-    deciding = last_per_key(searches, ["search_text"], [has_page, "searched_at", "search_id"])
-    deciding = deciding.select("search_text", F.when(has_page, F.col("search_id")).alias("search_id"), "html")
-    return search_results(spread_if_few(deciding, "search_text", "search_id"), site)
+    return search_results(_deciding(searches), site)
 
 
 def details(member_pages: DataFrame) -> DataFrame:
@@ -115,3 +112,28 @@ def worklist(wanted: DataFrame, known_answers: Lookup) -> DataFrame:
         .select("postcode", cause.alias("cause"), "member_url", "location_rows", "first_row_id")
         .where(F.col("cause").isNotNull())
     )
+
+
+def overlooked_members(searches: DataFrame, member_fetches: DataFrame, site: Site = MEMBER_SITE) -> DataFrame:
+    """The members that a lookup misses by trying only the first result.
+
+    One row per search text whose first result is no readable member on that postcode, while a later one
+    is: the earliest such ``result_no``, counted over the distinct links, with the member's details.
+    """
+    rows, page = pages.parsed(_deciding(searches))
+    results = F.when(~member_fields.found_nothing(page), F.array_distinct(member_fields.member_urls(page, site.origin)))
+    offered = rows.select("search_text", F.posexplode(results).alias("index", "member_url"))
+    members = Lookup.build(details(pages.current(member_fetches).select("url", "html")), "url").renamed(url="member_url")
+
+    fits = F.col("name").isNotNull() & member_fields.agrees(F.col("postcode"), F.col("search_text"))
+    earliest = first_per_key(members.attach(members.read_once(offered), "inner").where(fits), ["search_text"], ["index"])
+    return earliest.where(F.col("index") > 0).select(
+        "search_text", (F.col("index") + 1).alias("result_no"), "member_url", "name", "street", "town", "phone"
+    )
+
+
+def _deciding(searches: DataFrame) -> DataFrame:
+    has_page = F.col("html").isNotNull()
+    newest = last_per_key(searches, ["search_text"], [has_page, "searched_at", "search_id"])
+    deciding = newest.select("search_text", F.when(has_page, F.col("search_id")).alias("search_id"), "html")
+    return spread_if_few(deciding, "search_text", "search_id")

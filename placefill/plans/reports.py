@@ -54,7 +54,7 @@ def coverage_by_area(loads: DataFrame, entries: DataFrame, lookups: DataFrame) -
 def unmatched_postcodes(loads: DataFrame, entries: DataFrame, lookups: DataFrame) -> DataFrame:
     """The location postcodes that neither directory knows, with their traffic and how often they were searched."""
     traffic = locations.per_postcode(
-        loads, unnamed_rows=F.count_if(text.is_blank("name")), last_loaded_at=F.max("loaded_at")
+        loads, unnamed_rows=(F.sum, text.is_blank("name").cast("int")), last_loaded_at=(F.max, "loaded_at")
     )
     known = entries.select("pc6").union(lookup_plans.one_per_postcode(lookups).select("pc6")).distinct()
     searched = lookups.groupBy("pc6").agg(F.count("*").alias("lookups"))
@@ -86,7 +86,7 @@ def load_rollup(loads: DataFrame, entries: DataFrame) -> DataFrame:
 
 def top_postcodes(loads: DataFrame, entries: DataFrame, top: int = TOP_POSTCODES) -> DataFrame:
     """The matched postcodes with the most loads in each province file."""
-    traffic = locations.per_postcode(loads, weight_kg=F.zeroifnull(F.sum("weight_kg")))
+    traffic = locations.per_postcode(loads, weight_kg=(F.sum, F.zeroifnull("weight_kg")))
     matched = traffic.withColumnRenamed("location_rows", "loads").join(directory.one_per_postcode(entries), "pc6")
     # Spark cuts each task's rows down to the top ones before this window's shuffle.
     position = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("loads"), "pc6"))

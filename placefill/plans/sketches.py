@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placefill.functions import times
+from placefill.operators.filters import where_present
 
 # 2^15 HyperLogLog registers: at most 32 kB per period, and a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -15,7 +16,7 @@ SMALLEST_HEAVY_SHARE = 0.001
 def monthly_sketches(loads: DataFrame) -> DataFrame:
     """``period, location_rows, sketch``: a mergeable sketch of the distinct Dutch postcodes of each UTC month."""
     return (
-        loads.where(F.col("pc6").isNotNull())
+        where_present(loads, "pc6")
         .groupBy(times.month_start("loaded_at").alias("period"))
         .agg(F.count("*").alias("location_rows"), F.hll_sketch_agg("pc6", SKETCH_BITS).alias("sketch"))
         .withColumn("period", times.month_label("period"))
@@ -42,7 +43,7 @@ def heavy_postcodes(loads: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """
     if not SMALLEST_HEAVY_SHARE <= share <= 1:
         raise ValueError(f"The share must be from {SMALLEST_HEAVY_SHARE} to 1, not {share}")
-    valid = loads.select("pc6").dropna()
+    valid = where_present(loads.select("pc6"), "pc6")
     # At most 2 / share postcodes of six characters, which bounds the broadcast and the list below.
     survivors = valid.freqItems(["pc6"], share / 2).select(F.explode("pc6_freqItems").alias("survivor"))
     counts = (

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placefill.jobs import crawl as crawl_jobs
 from placefill.plans import crawl as crawl_plans
 from placefill.plans import crawl_audit, crawl_exports
+from placefill.plans.locations import known_postcodes
 from placefill.queries.tables import LOCATIONS, PAGES, RUNS, SPELLINGS, Tables
 
 
@@ -79,3 +80,9 @@ def paged_listing_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's company links over all follow-up pages of its listing."""
     tables = Tables(spark, data_dir)
     return crawl_audit.paged_company_links(tables.fetches(), tables.runs())
+
+
+def rescued_from_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The businesses that the crawl loses on their own page, but whose listing card has a postcode."""
+    tables = Tables(spark, data_dir)
+    return crawl_audit.rescued_from_cards(tables.fetches(), tables.runs(), known_postcodes(tables.loads()))

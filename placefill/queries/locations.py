@@ -23,6 +23,11 @@ def location_blank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.blank_profile(Tables(spark, data_dir).locations())
 
 
+def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location rows that were entered twice, each with the row that it repeats."""
+    return locations.repeats(Tables(spark, data_dir).loads())
+
+
 def approx_distinct_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct postcodes per month and overall, from stored sketches."""
     return Tables(spark, data_dir).run(summaries.sketch_postcodes, LOCATIONS)

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from placefill.jobs import members as member_jobs
 from placefill.plans import members
 from placefill.queries.tables import LOCATIONS, LOOKUPS, MEMBER_PAGES, SEARCHES, Tables
-from placefill.sources import inputs
 
 
 def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each searched postcode gave: nothing, nothing clickable, or a first member link."""
-    return members.search_outcomes(inputs.read_searches(spark, Tables(spark, data_dir).path(SEARCHES)))
+    return members.search_outcomes(Tables(spark, data_dir).searches())
 
 
 def member_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +30,9 @@ def lookup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_one_per_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit that serves each postcode, with how often its hits repeat or conflict."""
     return Tables(spark, data_dir).run(member_jobs.check_lookups, LOOKUPS)
+
+
+def overlooked_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members on a searched postcode that the lookup misses because they are not the first result."""
+    tables = Tables(spark, data_dir)
+    return members.overlooked_members(tables.searches(), tables.fetches(MEMBER_PAGES))

@@ -56,6 +56,9 @@ class Tables:
     def current_pages(self, table: str = PAGES) -> DataFrame:
         return pages.current(self.fetches(table))
 
+    def searches(self) -> DataFrame:
+        return inputs.read_searches(self.spark, self.path(SEARCHES))
+
     def runs(self) -> DataFrame:
         return inputs.read_runs(self.spark, self.path(RUNS))
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_LIMIT = "spark.placefill.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+NULL_TOKENS = "spark.placefill.csv.nullTokens"
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def reads_null_tokens(spark: SparkSession) -> bool:
+    """Whether cells such as 'NA' and 'nan' in CSV files count as empty. By default they are ordinary text."""
+    return spark.conf.get(NULL_TOKENS, "false").lower() == "true"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from placefill import settings
 from placefill.errors import InputError
 from placefill.functions import columns, csv_text
 from placefill.operators.lookup import Lookup
@@ -120,6 +121,8 @@ def _scan(spark: SparkSession, files: Sequence[str], layout: _Layout, positions:
     )
     if spare := names[width:]:
         cells = cells.where(F.assert_true(F.coalesce(*spare).isNull(), F.concat(F.lit(_OVERLONG), "_file")).isNull())
+    if settings.reads_null_tokens(spark):
+        cells = cells.withColumns({name: csv_text.value(F.col(name)) for name in names})
     return cells.select(*(F.col(names[index]).alias(name) for name, index in positions.items()), *_ORIGIN)
 
 

@@ -145,7 +145,9 @@ def read_verdicts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_provinces(spark: SparkSession, path: str) -> Provinces:
-    """The spellings of the provinces."""
+    """The spellings of the provinces from a table, or for the path 'nl' the built-in Dutch ones."""
+    if path == "nl":
+        return Provinces.dutch()
     return Provinces.from_table(spark.read.schema(PROVINCES).parquet(path))
 
 

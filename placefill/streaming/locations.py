@@ -40,7 +40,7 @@ def queue_new_postcodes(spark: SparkSession, arriving: str, lookups: str, store:
     queue = KeyedTable(spark, f"{store}/queue", "pc6")
 
     def enqueue(loads: DataFrame, _batch_id: int) -> None:
-        seen = per_postcode(loads, row_id=F.min("row_id")).select("pc6", "row_id")
+        seen = per_postcode(loads, row_id=(F.min, "row_id")).select("pc6", "row_id")
         settled = answered.union(queue.read().select("pc6")) if queue.version else answered
         queue.upsert(seen.join(settled, "pc6", "left_anti"))
 

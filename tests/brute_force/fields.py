@@ -1,10 +1,11 @@
 """The fields of one page."""
 
 import re
+from collections.abc import Iterator
 from itertools import groupby, takewhile
 from urllib.parse import urlsplit
 
-from tests.brute_force.dom import Element, collapse
+from tests.brute_force.dom import Element, Text, collapse
 
 POSTCODE = r"\b([0-9]{4})\s?([A-Z]{2})\b"
 PHONE = r"(?:\+31|0031|0)[1-9][0-9](?:[\s-]?[0-9]){7,8}\b"
@@ -101,11 +102,30 @@ def card_fields(card: Element) -> tuple:
     return next(filter(None, names), None), *(value or None for value in address), found(PHONE, card.collapsed)
 
 
-def search_result(page: Element) -> tuple:
+def marked_cards(page: Element, origin: str) -> Iterator[tuple]:
+    """Target, link text and postcode of each marked card, up to where another starts inside it."""
+    marked = [item for item in page.find("article", "li", "div") if item.tag != "div" or item.has_class("bedrijf")]
+
+    def own(element: Element) -> list:
+        return list(takewhile(lambda item: item not in marked, element.walk()))
+
+    def own_text(element: Element) -> str:
+        return collapse(" ".join(item.value for item in own(element) if isinstance(item, Text)))
+
+    for card in marked:
+        for link in [link for link in card.links()[:1] if link in own(card)]:
+            yield target(link, origin), own_text(link) or None, found(POSTCODE, own_text(card), 1, 2)
+
+
+def member_urls(page: Element) -> list[str]:
     members = [link for link in page.links() if "/fnrs-bedrijven/" in link.attributes["href"]]
+    return [target(link, "https://www.leden.example") for link in members]
+
+
+def search_result(page: Element) -> tuple:
     if "geen bedrijven gevonden" in page.collapsed.lower():
         return "none", None
-    return ("link", target(members[0], "https://www.leden.example")) if members else ("no_link", None)
+    return next((("link", url) for url in member_urls(page)), ("no_link", None))
 
 
 def member(page: Element) -> dict:

@@ -234,6 +234,16 @@ class _Crawl(_Pages):
             visits = self._survivors(self._visited(links))
             yield root, root in self._pages, len(links), fetched, *visits, len(lines), len({line[2] for line in lines})
 
+    def rescued_from_cards(self):
+        firsts = {}
+        for place in sorted(self._fetched_places()):
+            linked = set(self._companies_on(place))
+            for url, name, postcode in fields.marked_cards(self._pages[place], GIDS):
+                if postcode and url in linked and not self._records.get(url, {}).get("postcode"):
+                    reason = "no_postcode" if url in self._pages else "page_missing"
+                    firsts.setdefault(url, (url, place, reason, name, postcode, postcode in self._keys))
+        return firsts.values()
+
     def crawl_frontier(self):
         kinds = {link[1]: "company" for link in self.company_links()} | {link[2]: "place" for link in self.place_links()}
         attempts = grouped(self._log("crawl_pages"), lambda row: row["url"])
@@ -307,6 +317,19 @@ class _Members(_Tables):
             cause = {None: "not_searched", "error": "search_failed", "link": of_page}[outcome]
             yield text, cause, url, len(lines), min(line[0] for line in lines)
 
+    def overlooked_members(self):
+        html = {row["search_id"]: row["html"] for row in self._rows("search_pages")}
+        for text, (search_id, outcome, _) in self._outcomes.items():
+            results = dict.fromkeys(fields.member_urls(parse(html[search_id]))) if outcome == "link" else []
+            fitting = [
+                (text, number, url, *(member[cell] for cell in ("name", "street", "town", "phone")))
+                for number, url in enumerate(results, 1)
+                if (member := self._members.get(url))
+                and member["name"] is not None
+                and member["postcode"] == text.replace(" ", "")
+            ]
+            yield from (row for row in fitting[:1] if row[1] > 1)
+
     def stream_search_member_join(self):
         fetches = grouped(self._good("member_pages"), lambda row: row["url"])
         for search in {row["search_id"]: row for row in self._rows("search_pages")}.values():

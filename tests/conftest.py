@@ -4,9 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from placefill import settings
 from placefill.session import build_session, configured
 from tests import odd_tables
+from tests.helpers import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -51,10 +51,5 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make small inputs take the paths of large ones: nothing is broadcast and no partitions are merged."""
-    conf = {
-        settings.BROADCAST_LIMIT: "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with configured(spark, conf):
+    with configured(spark, AS_IF_LARGE):
         yield

@@ -12,10 +12,18 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from placefill import settings
 from placefill.sources.filesystem import Location
 
 DIRECTORY_HEADER = ["Postcode", "Naam manege", "Straat en huisnummer", "Plaats", "Telefoonnummer (indien beschikbaar)"]
 
+# Settings under which small inputs take the paths of large ones, in a time zone that shows any reliance on UTC.
+AS_IF_LARGE = {
+    settings.BROADCAST_LIMIT: "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 
 @contextmanager
 def stop_at_commit(table: str, version: int) -> Iterator[None]:

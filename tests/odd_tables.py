@@ -73,6 +73,8 @@ COMPANY_MARKUP = [
     *('<div class="kaart bedrijf" id="x"><a href="#">Rok</a> Rokweg 1, 1000 AA - Rokdam, 0101234567</div>', "<div>"),
     *('<article id="x"><h3>Ander</h3></article>', '<div id="" class=Bedrijf><a></a><b>B</b>;2000 AA ,</div>'),
     *("<li>Stal Rok</li>", f"<li>{'lang ' * 50}a</li>", f"<div>{'lang ' * 50}b</div>", '<img alt="a > b" src=x/>'),
+    *('<a href="/telefoonnummer" class="kvknummer 7654321">', "100% + %3C > &lt;b&gt;", "</a#>", "<i id='# 1>'>"),
+    *("<p>telefoonnummer: +31101234567", "<!DOCTYPE x>", "&nbsp;Hoofdvestiging&#32;", "<?pi?>"),
 ]
 MEMBER_MARKUP = [
     *("<h1>Stal <em>Rok</em></h1>", "<address>Rokweg 1<br>\r\n 1000 AA Oud Rokdam<br/>NL</address>", "<address>"),
@@ -112,13 +114,14 @@ def generate(seed: int) -> dict[str, list[tuple]]:
         (i, day(), rng.choice(searched), rng.choice([*NOTICES * 3, *NAMES, None, "", " "]), *business()[1:])
         for i in range(1, 50)
     ]
+    loads = [
+        (rng.choice(POSTCODES), rng.choice([day(), day(), None]), rng.choice([None, 0, -5, 900]))
+        + tuple(rng.choice([cell, *BLANKS[:3]]) for cell in business())
+        + (rng.choice(NUMBERS + BLANKS),)
+        for _ in range(399)
+    ]
     return {
-        "load_locations": [
-            (i, rng.choice(POSTCODES), rng.choice([day(), day(), None]), rng.choice([None, 0, -5, 900]))
-            + tuple(rng.choice([cell, *BLANKS[:3]]) for cell in business())
-            + (rng.choice(NUMBERS + BLANKS),)
-            for i in range(1, 400)
-        ],
+        "load_locations": [(i, *load) for i, load in enumerate(loads + loads[:20] + loads[:5], start=1)],
         "directory_entries": entries,
         "lookup_entries": lookups,
         "match_reviews": [
@@ -163,8 +166,10 @@ def _directory_site(rng: random.Random) -> dict[str, list[tuple]]:
 
     def place_page(town: str) -> str:
         links = [link(f"/{rng.choice([town, town, town.upper(), 'rokdam'])}/{slug}") for slug in rng.choices(slugs, k=7)]
+        layouts = ["{}", "<li>{} 1000 AA", "<article>{} 9999ZZ</article>", "<div class=bedrijf>{}</div> 2000 AA"]
         follow_ups = [f"/in/{town}?p={page}" for page in (2, 3, 4)] + [f"/in/{town}", "/in/rokdam?p=2"]
-        return "".join(links + [link(href, rng.choice([' rel="next"'] * 3 + [" rel=NEXT"])) for href in rng.sample(follow_ups, 2)])
+        onward = [link(href, rng.choice([' rel="next"'] * 3 + [" rel=NEXT"])) for href in rng.sample(follow_ups, 2)]
+        return "".join([rng.choice(layouts).format(item) for item in links] + onward)
 
     def company_page() -> str:
         block = ["<div>Hoofdvestiging Rok</div><div>Rokweg 1</div>", f"<div>{rng.choice(VALID[:3])} Rokdam</div>"]
@@ -191,7 +196,8 @@ def _member_site(rng: random.Random) -> dict[str, list[tuple]]:
 
     def result_page() -> str | None:
         origin = rng.choice(["", LEDEN, "//www.leden.example"])
-        member = f'<a href="/fnrs-bedrijven">Zoek</a><a href="{origin}/fnrs-bedrijven/{rng.randrange(32)}?a&amp;b">'
+        results = (f'<a href="{origin}/fnrs-bedrijven/{rng.randrange(32)}?a&amp;b">' for _ in range(rng.randint(1, 12)))
+        member = '<a href="/fnrs-bedrijven">Zoek</a>' + "".join(results)
         notices = ["<p>GEEN <b>bedrijven</b>\ngevonden</p>", "<script>geen bedrijven gevonden</script>", "", "", ""]
         return rng.choice([None, "", "<li>Lid</li>", *[rng.choice(notices) + member] * 8])
 

@@ -5,6 +5,7 @@ import codecs
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from placefill import settings
 from placefill.errors import InputError, OutputError
 from placefill.session import configured
 from placefill.sources import inputs, outputs
@@ -21,6 +22,12 @@ def test_cells_stay_text_under_the_files_own_names(spark, tmp_path):
     assert_rows(rows, [("007", " 1000 aa ", "NA", 'a;"b"'), ("1.0", None, None, None)])
 
 
+def test_null_tokens_count_as_empty_on_request(spark, tmp_path):
+    with configured(spark, {settings.NULL_TOKENS: "true"}):
+        rows = read_csv(spark, write_file(tmp_path / "a.csv", 'a;b;c;d\nNA;"nan"; NA;n.v.t.\n'), ";")
+    assert_rows(rows, [(None, None, " NA", "n.v.t.")])
+
+
 def test_quoted_line_breaks_start_no_record(spark, tmp_path):
     rows = read_csv(spark, write_file(tmp_path / "a.csv", '"Naam\nstal";x\n"a\nb";5" pijp\nc;d\n'), ";", "row_id")
     assert rows.columns == ["Naam\nstal", "x", "row_id"]

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from placefill import settings
-from placefill.operators import graph, ordered
+from placefill.operators import graph, ordered, sizing
 from placefill.operators.as_of import as_of_join
 from placefill.operators.bloom import BloomFilter
 from placefill.operators.closest_text import closest_text
+from placefill.operators.filters import where_present
 from placefill.operators.lookup import Lookup
 from placefill.operators.similarity_join import trigram_join
+from placefill.queries.tables import Tables
 from placefill.session import configured
 from tests.brute_force.results import closest, grouped
 from tests.helpers import assert_rows, physical_plan
@@ -78,11 +80,30 @@ class TestLookup:
             assert "Exchange hashpartitioning" not in physical_plan(Lookup.build(values, "key").attach(facts))
             assert "SortMergeJoin" in physical_plan(Lookup.build(wide, "key").attach(facts))
 
+    def test_only_the_columns_in_use_count_towards_the_size(self, spark, values):
+        with configured(spark, {settings.BROADCAST_LIMIT: "100000"}):
+            wide = Lookup.build(values.withColumn("page", F.repeat("value", 1000)), "key").renamed(page="html")
+            assert wide.only("value").is_small
+            assert not wide.only("html").is_small
+
     def test_a_session_that_forbids_broadcasts_is_obeyed(self, spark, values):
         with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             assert not Lookup.build(values, "key").is_small
 
 
+class TestSizing:
+    def test_a_small_table_is_spread_for_parsing_and_a_large_one_is_left_where_it_is(self, spark, sample_dir):
+        assert largest_partition_share(Tables(spark, sample_dir).current_pages()) < 0.7
+        large = spark.range(10**12)
+        assert sizing.spread_if_few(large, "id") is large
+        assert not sizing.is_small(large)
+
+    def test_a_computed_column_is_not_copied_into_its_filter(self, spark):
+        rows = spark.range(20).select(F.when(F.col("id").cast("string").rlike("^1"), F.col("id")).alias("key"))
+        assert physical_plan(where_present(rows, "key")).count("RLIKE") == 1
+        assert_rows(where_present(rows, "key"), [(key,) for key in (1, *range(10, 20))])
+
+
 class TestOrdered:
     @pytest.fixture
     def rows(self):
@@ -161,8 +182,8 @@ class TestGraph:
         assert_rows(graph.follow_chains(starts, spark.createDataFrame(successors.items(), "node int, target int")), expected)
         assert len(passes) <= 10
 
-    @pytest.mark.parametrize("shortcuts_after", [0, 2, 100])
-    def test_nearest_origins_on_a_random_graph(self, spark, shortcuts_after):
+    @pytest.mark.parametrize("limits", [(0, 0), (2, 0), (100, 0), (0, 1000), (2, 1000)])
+    def test_nearest_origins_on_a_random_graph(self, spark, limits):
         rng = random.Random(4)
         edges = [(node, (node + rng.randint(-9, 14)) % 150) for node in rng.choices(range(150), k=330)]
         best = {origin: (0, origin) for origin in (0, 3, 70)}
@@ -171,13 +192,13 @@ class TestGraph:
                 offer = (best[source][0] + 1, best[source][1])
                 best[target] = min(best.get(target, offer), offer)
         origins = spark.createDataFrame([(0,), (3,), (3,), (70,)], "origin int")
-        found = graph.nearest_origins(origins, spark.createDataFrame(edges, "source int, target int"), shortcuts_after)
+        found = graph.nearest_origins(origins, spark.createDataFrame(edges, "source int, target int"), *limits)
         assert_rows(found, [(node, *label) for node, label in best.items()])
 
     def test_a_long_chain_linked_both_ways_takes_few_passes(self, spark, passes):
         edges = [(node, node + step) for node in range(1000) for step in (1, -1)]
         origins = spark.createDataFrame([(0,)], "origin int")
-        found = graph.nearest_origins(origins, spark.createDataFrame(edges, "source int, target int"), 2)
+        found = graph.nearest_origins(origins, spark.createDataFrame(edges, "source int, target int"), task_edges=0)
         assert_rows(found, [(node, abs(node), 0) for node in range(-1, 1001)])
         assert len(passes) < 25
 

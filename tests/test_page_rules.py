@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from placefill.functions.tidy import tidy
 from placefill.plans import companies, members, pages
+from placefill.sources import inputs
 
 
 @pytest.fixture
@@ -109,8 +111,15 @@ def test_member_address_lines_end_at_block_tags_only(read):
 
 @pytest.mark.parametrize(
     "noise",
-    ["<div>" * 50_000, "</div>" * 50_000 + "<i>", "<a href=x>y</a>" * 50_000, "woord 1 " * 100_000, "< " * 100_000],
-    ids=["deep", "stray", "links", "text", "brackets"],
+    [
+        pytest.param("<div>" * 50_000, id="deep"),
+        pytest.param("</div>" * 50_000 + "<i>", id="stray"),
+        pytest.param("<p></div>" * 50_000, id="deep and stray"),
+        pytest.param("<a href=x>y</a>" * 50_000, id="links"),
+        pytest.param("woord 1 " * 100_000, id="text"),
+        pytest.param("a" + " " * 500_000, id="white space"),
+        pytest.param("< " * 100_000, id="brackets"),
+    ],
 )
 def test_the_address_at_the_very_end_of_a_huge_page_is_found(read, noise):
     [record] = read(companies.records, noise + ": Rokweg 1 1000 AA te Rokdam")
@@ -120,3 +129,14 @@ def test_the_address_at_the_very_end_of_a_huge_page_is_found(read, noise):
 def test_bytes_that_are_not_utf8_stop_nothing(spark):
     broken = spark.range(1).select(F.lit("u").alias("url"), F.lit(b"<h1>a\xffb</h1>").cast("string").alias("html"))
     assert companies.records(broken).first().name == "a\N{REPLACEMENT CHARACTER}b"
+
+
+def test_the_tidy_form(spark):
+    page = spark.range(1).select(tidy(F.lit("<P class=x>A<b>&euml;&gt;</p><!-- -->"))).first()[0]
+    assert page == '<! # 0><p class="x" # 1>A<b # 2>ë%3E</2 1></1 p 0></ 0>'
+
+
+def test_the_dutch_provinces_are_built_in(spark):
+    dutch = inputs.read_provinces(spark, "nl")
+    found = spark.range(1).select(dutch.of_heading(F.lit("In  Zuid\xa0Holland")), dutch.labels(F.lit("Fryslân, x")))
+    assert tuple(found.first()) == ("zuid-holland", ["friesland", "x"])

@@ -1,5 +1,6 @@
 """Every query with an exact result, against its SQL statement or a brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -7,11 +8,18 @@ import pytest
 from placefill.errors import InputError
 from placefill.queries import sql
 from placefill.queries.catalog import all_queries
+from placefill.session import configured
 from tests.brute_force.results import BruteForce
-from tests.helpers import assert_rows, database
+from tests.helpers import AS_IF_LARGE, assert_rows, database
 
 QUERIES = all_queries()
 EXACT = sorted(name for name in QUERIES if name in sql.names() or hasattr(BruteForce, name))
+
+# The odd rows go through the plans for large tables.
+SETTINGS = {"sample_dir": {}, "odd_dir": AS_IF_LARGE, "empty_dir": {}}
+CASES = [(tables, name) for tables in SETTINGS for name in EXACT]
+CASES.remove(("empty_dir", "inbox_enrich_export"))
+
 brute_force = cache(BruteForce)
 
 
@@ -28,19 +36,28 @@ def check(spark, name, folder):
     return len(expected)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, running a few at a time in sessions of their own, since one leaves most cores idle."""
 
+    def run(tables, name, folder):
+        session = spark.newSession()
+        with configured(session, SETTINGS[tables]):
+            return check(session, name, folder)
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_dir, as_if_large, name):
-    assert check(spark, name, odd_dir) > 0
+    selected = (item.callspec.params for item in request.session.items if "checks" in item.fixturenames)
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["tables"], case["name"]): pool.submit(run, **case, folder=request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in EXACT if name != "inbox_enrich_export"])
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_result(checks, tables, name):
+    rows = checks[tables, name].result()
+    assert rows > 0 or tables == "empty_dir"
 
 
 def test_an_empty_inbox_cannot_be_enriched(spark, empty_dir):
