@@ -121,7 +121,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action="store_true")
     else:
         convert = datetime.fromisoformat if kind is datetime else kind
-        command.add_argument(flag, type=convert, required=parameter.default is parameter.empty, default=parameter.default)
+        required = parameter.default is parameter.empty
+        command.add_argument(flag, type=convert, required=required, default=parameter.default)
 
 
 def _dashed(name: str) -> str:

@@ -1,4 +1,4 @@
-"""Find and name the columns of files whose headers are typed by hand."""
+"""Name columns, and find those of files whose headers are typed by hand."""
 
 from collections.abc import Iterable, Sequence
 
@@ -18,6 +18,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def struct(**fields: Column) -> Column:
+    """A struct of the values under the given names."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def find(names: Sequence[str], fragment: str) -> str | None:
     """The first name that contains the fragment, ignoring case."""
     return next((name for name in names if fragment.lower() in name.lower()), None)

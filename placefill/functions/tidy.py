@@ -130,10 +130,12 @@ def _kept(attributes: str) -> str:
 
 
 def _value(written: str) -> str:
-    if "&" in written:
-        # As in browsers, '&copy=1' or '&region' in a url is no entity.
-        written = _decoded(_QUERY_PARAMETER.sub(lambda found: "&" if found[1] + found[2] in html5 else "&amp;", written))
-    return _escaped(written)
+    return _escaped(_decoded(_QUERY_PARAMETER.sub(_protected, written)) if "&" in written else written)
+
+
+def _protected(ampersand: re.Match) -> str:
+    """Keep '&copy=1' or '&region' in a url from being read as an entity, as browsers do."""
+    return "&" if ampersand[1] + ampersand[2] in html5 else "&amp;"
 
 
 def _decoded(text: str) -> str:

@@ -120,7 +120,9 @@ def crawl_provinces(
     return finished("crawl_provinces", lines, postcodes_loaded=known.count, records_written=written)
 
 
-def plan_next_fetches(spark: SparkSession, pages: str, roots: str, output: str, site: Site = DIRECTORY_SITE) -> JobResult:
+def plan_next_fetches(
+    spark: SparkSession, pages: str, roots: str, output: str, site: Site = DIRECTORY_SITE
+) -> JobResult:
     """Write the urls that a stopped crawl should fetch or retry. The result also lists those that are gone."""
     fetches = inputs.read_fetches(spark, pages)
     missing = materialize(crawl_audit.frontier(Crawl.read(fetches, inputs.read_runs(spark, roots), site), fetches))

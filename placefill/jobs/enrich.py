@@ -23,12 +23,13 @@ def enrich_from_directory(spark: SparkSession, locations: str, directory: str, o
     values = Lookup.build(enrichment.directory_values(winners), "pc6")
     enriched = enrichment.with_directory(rows, values)
     written = outputs.write_csv(enriched, output, LOCATION_SEPARATOR)
-    return finished(
-        "enrich_from_directory", enriched, rows_read=rows.count(), directory_postcodes=values.count, rows_written=written
-    )
+    report = {"rows_read": rows.count(), "directory_postcodes": values.count, "rows_written": written}
+    return finished("enrich_from_directory", enriched, **report)
 
 
-def fill_from_lookups(spark: SparkSession, locations: str, lookups: str, output: str, strict: bool = False) -> JobResult:
+def fill_from_lookups(
+    spark: SparkSession, locations: str, lookups: str, output: str, strict: bool = False
+) -> JobResult:
     """Write the locations with their blank name, street, town and phone cells filled from the lookup file.
 
     Where a postcode has several usable lookup rows the first serves, unless ``strict`` makes that an error.
@@ -41,7 +42,7 @@ def fill_from_lookups(spark: SparkSession, locations: str, lookups: str, output:
     )
     if strict and report["repeated_keys"]:
         examples = [row.pc6 for row in hits.where(F.col("hits") > 1).orderBy("pc6").take(_KEYS_IN_MESSAGE)]
-        raise InputError(f"{report['repeated_keys']} postcodes have several usable rows in {lookups}, such as {examples}")
+        raise InputError(f"{report['repeated_keys']} postcodes have several hits in {lookups}, such as {examples}")
     filled = enrichment.fill_blanks(rows, Lookup.build(enrichment.lookup_values(hits), "pc6"))
     written = outputs.write_csv(filled, output, LOCATION_SEPARATOR, bom=True)
     return finished("fill_from_lookups", filled, rows_written=written, **report)

@@ -46,11 +46,12 @@ def train_lookup_priority(spark: SparkSession, locations: str, directory: str, l
     outputs.write_model(spark, model, f"{output}/model")
     scores = materialize(scored.withColumnRenamed("label", "hit"))
     to_search = _write_search_list(scores.where(F.col("hit").isNull()), f"{output}/search_list")
-    return finished("train_lookup_priority", scores, postcodes_to_search=to_search, **_write_quality(scores, "hit", output))
+    quality = _write_quality(scores, "hit", output)
+    return finished("train_lookup_priority", scores, postcodes_to_search=to_search, **quality)
 
 
 def rank_postcodes(spark: SparkSession, locations: str, directory: str, trained: str, output: str) -> JobResult:
-    """Write the postcodes of new locations as a search list, by the model in the output folder of an earlier training."""
+    """Write the postcodes of new locations as a search list, by the model that a training wrote to ``trained``."""
     loads, entries = inputs.read_loads(spark, locations), inputs.read_directory(spark, directory)
     examples = lookup_priority.examples(loads, entries, spark.read.parquet(f"{trained}/vocabulary"))
     scores = materialize(classifier.score(PipelineModel.load(f"{trained}/model"), examples))
@@ -67,7 +68,8 @@ def train_address_extraction(spark: SparkSession, pages: str, output: str) -> Jo
     candidates = materialize(address_extraction.candidates(read, gazetteer))
     model = classifier.fit(candidates, address_extraction.PENALTY)
     outputs.write_model(spark, model, f"{output}/model")
-    return _write_addresses("train_address_extraction", read, classifier.score(model, candidates), f"{output}/addresses")
+    scored = classifier.score(model, candidates)
+    return _write_addresses("train_address_extraction", read, scored, f"{output}/addresses")
 
 
 def extract_addresses(spark: SparkSession, pages: str, trained: str, output: str) -> JobResult:
@@ -94,8 +96,8 @@ def _write_search_list(scores: DataFrame, path: str) -> int:
 
 def _write_quality(scores: DataFrame, label: str, output: str) -> dict[str, float | None]:
     figures = classifier.quality(scores, label)
-    row = scores.sparkSession.range(1, numPartitions=1)
-    outputs.write_csv(row.select(*(F.lit(value).cast("string").alias(name) for name, value in figures.items())), f"{output}/quality")
+    cells = (F.lit(value).cast("string").alias(name) for name, value in figures.items())
+    outputs.write_csv(scores.sparkSession.range(1, numPartitions=1).select(*cells), f"{output}/quality")
     return figures
 
 

@@ -15,8 +15,10 @@ def compact_pages(spark: SparkSession, pages: str, member_pages: str, output: st
         page_plans.compacted(inputs.read_fetches(spark, path)).select(F.lit(site).alias("site"), "*")
         for site, path in (("crawl", pages), ("member", member_pages))
     )
-    both = crawl.union(member).select(
-        "site", "url", "fetch_id", "fetched_at", F.length("html").cast("bigint").alias("html_length"), "fetches", "failures", "html"
+    both = (
+        crawl.union(member)
+        .withColumn("html_length", F.length("html").cast("bigint"))
+        .select("site", "url", "fetch_id", "fetched_at", "html_length", "fetches", "failures", "html")
     )
     table, report = outputs.write_table(both, output, urls=F.count("*"), with_page=F.count("fetch_id"))
     return finished("compact_pages", table, **report)

@@ -19,7 +19,9 @@ class Stage:
     reused: bool
 
 
-def run_stage(spark: SparkSession, work: str, name: str, depends_on: Sequence[str], build: Callable[[str], None]) -> Stage:
+def run_stage(
+    spark: SparkSession, work: str, name: str, depends_on: Sequence[str], build: Callable[[str], None]
+) -> Stage:
     """Call ``build`` with a fresh folder under ``work``, unless the stage was finished on the same dependencies.
 
     A stage counts as finished once a marker names its folder. The marker is written last and in one step,

@@ -21,11 +21,8 @@ def list_postcodes(spark: SparkSession, locations: str, output: str) -> JobResul
 
 def list_unmatched(spark: SparkSession, locations: str, directory: str, lookups: str, output: str) -> JobResult:
     """Write the location postcodes that neither directory knows, the busiest first, for research by hand."""
-    unmatched = materialize(
-        reports.unmatched_postcodes(
-            inputs.read_loads(spark, locations), inputs.read_directory(spark, directory), inputs.read_lookups(spark, lookups)
-        )
-    )
+    loads, entries = inputs.read_loads(spark, locations), inputs.read_directory(spark, directory)
+    unmatched = materialize(reports.unmatched_postcodes(loads, entries, inputs.read_lookups(spark, lookups)))
     written = outputs.write_csv(unmatched.orderBy(F.desc("location_rows"), "pc6"), output)
     return finished("list_unmatched", unmatched, postcodes=written)
 

@@ -10,7 +10,7 @@ post box's.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import arrays, company_fields, markup, postcodes, streets, text
+from placefill.functions import arrays, columns, company_fields, markup, postcodes, streets, text
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import last_per_key
 from placefill.operators.sizing import spread_if_few
@@ -76,7 +76,8 @@ def gazetteer(read: DataFrame) -> DataFrame:
     """``field, name, pages``: the street and town names on the training pages."""
     training = read.where(F.col("truth").isNotNull() & ~F.col("held_out"))
     names = F.create_map(F.lit("street"), streets.street_name("truth.street"), F.lit("town"), text.fold("truth.town"))
-    return training.select(F.explode(names).alias("field", "name")).groupBy("field", "name").agg(F.count("*").alias("pages"))
+    named = training.select(F.explode(names).alias("field", "name"))
+    return named.groupBy("field", "name").agg(F.count("*").alias("pages"))
 
 
 def candidates(read: DataFrame, known_names: DataFrame) -> DataFrame:
@@ -175,8 +176,9 @@ def _sides(mentions: DataFrame) -> DataFrame:
     """The words before each postcode as a 'street' ``side`` and those after it as a 'town' one, nearest first."""
 
     def side(field: str, words: str, true_name: Column) -> Column:
-        parts = {"field": F.lit(field), "side": F.col(words), "true_value": F.col("truth")[field], "true_name": true_name}
-        return F.struct(*(value.alias(name) for name, value in parts.items()))
+        return columns.struct(
+            field=F.lit(field), side=F.col(words), true_value=F.col("truth")[field], true_name=true_name
+        )
 
     def role(word: Column, shape: Column) -> Column:
         # All separators, and the postcode itself, count alike, since it is in these that layouts differ most.

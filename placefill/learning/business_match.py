@@ -14,7 +14,7 @@ _SIMILARITY_STEPS = (0.0, 0.2, 0.35, 0.5, 0.65, 0.8, 0.95)
 
 
 def examples(pairs: DataFrame, entries: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Pairs of ``entry_id`` and ``line_id`` with the ``traits`` of how their cells compare, and a hash of those ``cells``.
+    """Pairs of ``entry_id`` and ``line_id`` with a hash of their ``cells`` and the ``traits`` of how those compare.
 
     Ids only find the rows; a row that is absent counts as all null.
     """

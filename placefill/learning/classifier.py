@@ -74,13 +74,14 @@ def quality(scored: DataFrame, label: str) -> dict[str, float | None]:
     """Accuracy and area under the ROC curve over the labelled rows; None where they are undefined."""
     labelled = scored.dropna(subset=label).select("score", F.col(label).cast("double").alias("label"))
     right = (F.col("score") >= 0.5) == (F.col("label") == 1)
-    rows, positives, accuracy = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1), F.avg(right.cast("int"))).first()
+    totals = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1), F.avg(right.cast("int")))
+    rows, positives, accuracy = totals.first()
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled) if 0 < positives < rows else None
     return {"labelled": rows, "positives": positives, "held_out_accuracy": accuracy, "held_out_roc_area": area}
 
 
 def _vectoriser(counted: DataFrame) -> CountVectorizerModel:
-    uses = counted.select(F.explode("traits").alias("trait"), "count").groupBy("trait").agg(F.sum("count").alias("uses"))
+    uses = counted.withColumn("trait", F.explode("traits")).groupBy("trait").agg(F.sum("count").alias("uses"))
     common = [row.trait for row in uses.orderBy(F.desc("uses"), "trait").take(_KNOWN_TRAITS)]
     return CountVectorizerModel.from_vocabulary([*common, _PRIOR_TRAIT], "traits", "features", binary=True)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import arrays, company_fields, markup, similarity, text
+from placefill.functions import arrays, columns, company_fields, markup, similarity, text
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import last_per_key
 from placefill.plans import pages as page_plans
@@ -29,7 +29,7 @@ def layout_clusters(pages: DataFrame, threshold: float = SIMILARITY) -> DataFram
     with all, and groups do not chain, so a new template stays a group of its own however few pages it has.
     """
     layouts, measured = materialize_measured(_distinct_layouts(pages), pages=F.sum("pages"))
-    step_counts = layouts.select(F.explode("steps").alias("step"), "pages").groupBy("step").agg(F.sum("pages").alias("pages"))
+    step_counts = layouts.withColumn("step", F.explode("steps")).groupBy("step").agg(F.sum("pages").alias("pages"))
     # Steps that nearly all pages have cannot outnumber those of a typical page by much.
     frame = step_counts.where(F.col("pages") >= FRAME_SHARE * (measured["pages"] or 0)).agg(F.collect_list("step"))
     layouts = materialize(layouts.withColumn("markup", F.array_except("steps", frame.scalar())).drop("steps"))
@@ -49,8 +49,7 @@ def layout_clusters(pages: DataFrame, threshold: float = SIMILARITY) -> DataFram
 def _steps(page: Column) -> Column:
     def described(start_tag: Column) -> Column:
         classes = F.translate(text.collapse(markup.attribute(start_tag, "class")), " 0123456789", ".")
-        parts = {"tag": markup.tag(start_tag), "depth": markup.depth(start_tag), "classes": text.non_empty(classes)}
-        return F.struct(*(value.alias(name) for name, value in parts.items()))
+        return columns.struct(tag=markup.tag(start_tag), depth=markup.depth(start_tag), classes=text.non_empty(classes))
 
     def walk(path: Column, steps: Column) -> Column:
         return F.struct(path, steps).cast("struct<path: array<string>, steps: array<string>>")
@@ -78,9 +77,8 @@ def _distinct_layouts(pages: DataFrame) -> DataFrame:
         )
         return F.struct(*(outcome.alias(name) for name, outcome in zip(_SUCCESSES, outcomes, strict=True)))
 
-    read = rows.select(
-        "url", "fetched_at", _steps(page).alias("steps"), arrays.bind(company_fields.address(page), successes).alias("found")
-    )
+    found = arrays.bind(company_fields.address(page), successes)
+    read = rows.select("url", "fetched_at", _steps(page).alias("steps"), found.alias("found"))
     layouts = read.groupBy("steps").agg(
         F.count("*").alias("pages"),
         *(F.count_if(F.col("found")[name]).alias(name) for name in _SUCCESSES),
@@ -102,7 +100,9 @@ def _exemplars(layouts: DataFrame, threshold: float) -> DataFrame:
     leaders = Lookup.of(members.groupBy("bucket").agg(F.max("own").alias("leader")), "bucket")
 
     resembles = similarity.jaccard("own.markup", "leader.markup") >= threshold
-    offers = leaders.attach(members).select("own.layout", F.when(resembles, F.col("leader")).otherwise(F.col("own")).alias("offer"))
-    wishes = materialize(last_per_key(offers, ["layout"], ["offer"]).select("layout", F.col("offer.layout").alias("wish")))
+    offer = F.when(resembles, F.col("leader")).otherwise(F.col("own"))
+    offers = leaders.attach(members).select("own.layout", offer.alias("offer"))
+    best_offers = last_per_key(offers, ["layout"], ["offer"])
+    wishes = materialize(best_offers.select("layout", F.col("offer.layout").alias("wish")))
     followed = wishes.select(F.col("wish").alias("layout"), F.col("wish").alias("followed")).distinct()
     return wishes.join(followed, "layout", "left").select("layout", F.coalesce("followed", "wish").alias("layout_id"))

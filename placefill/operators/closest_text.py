@@ -80,9 +80,8 @@ def _best_within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
 
 def _improved(guesses: DataFrame, blocks: Lookup, block_size: int, lengths: Column) -> DataFrame:
     """The guesses, bettered where possible by the known texts whose length meets a condition."""
-    seekers = _packed(
-        guesses, "typed", block_size, seekers=F.collect_list(F.struct("typed", F.zeroifnull("similarity").alias("floor")))
-    )
+    seeker = F.struct("typed", F.zeroifnull("similarity").alias("floor"))
+    seekers = _packed(guesses, "typed", block_size, seekers=F.collect_list(seeker))
     shelves = blocks.rows.groupBy("key", "known_length").agg(F.max("known_block").alias("last_block"))
     ceiling = 1 - F.abs(F.col("typed_length") - F.col("known_length")) / F.greatest("typed_length", "known_length")
     wanted = (
@@ -91,7 +90,7 @@ def _improved(guesses: DataFrame, blocks: Lookup, block_size: int, lengths: Colu
         .where(lengths & (ceiling >= F.array_min("seekers.floor")))
         .withColumn("known_block", F.explode(F.sequence(F.lit(0), "last_block")))
     )
-    tiles = blocks.attach(wanted, "inner").withColumns({"typed": F.col("seekers.typed"), "floors": F.col("seekers.floor")})
+    tiles = blocks.attach(wanted, "inner").selectExpr("key", "seekers.typed", "seekers.floor AS floors", "known")
     return _best(guesses.unionByName(search_tiles(tiles)))
 
 

@@ -92,9 +92,8 @@ class Lookup:
         pieces = _PIECES_PER_PARTITION * settings.shuffle_partitions(facts.sparkSession)
         piece_size = math.ceil((measured["total"] or 1) / pieces)
         # Fewer than `pieces` keys can exceed total / pieces, and each takes 16 bytes here.
-        hot = F.broadcast(
-            counts.where(F.col("count") > piece_size).select("_hash", F.ceil(F.col("count") / piece_size).alias("_ways"))
-        )
+        hot = counts.select("_hash", F.ceil(F.col("count") / piece_size).alias("_ways")).where("_ways > 1")
+        hot = F.broadcast(hot)
         ways = F.coalesce("_ways", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -83,18 +83,17 @@ def _signatures(prefixes: DataFrame, threshold: float) -> DataFrame:
     def signature(most_shared: Column, *grams: Column) -> Column:
         return F.struct(F.xxhash64(*grams).alias("signature"), most_shared.alias("most_shared"))
 
-    pairs = F.flatten(
-        F.transform(
-            prefix,
-            lambda second, at: F.transform(F.slice(prefix, 1, at), lambda first: signature(size - at + 1, first, second)),
-        )
-    )
+    def ending_in(second: Column, at: Column) -> Column:
+        return F.transform(F.slice(prefix, 1, at), lambda first: signature(size - at + 1, first, second))
+
+    pairs = F.flatten(F.transform(prefix, ending_in))
     singles = F.transform(
         F.slice(prefix, 1, size - _least_shared(threshold) + 1), lambda gram, at: signature(size - at, gram)
     )
     # Singles also serve texts that one shared trigram can satisfy, and those that may match an unpaired text.
     needs_singles = (_least_shared(threshold) < 2) | (size >= _PAIRED_TRIGRAMS * threshold)
     chosen = F.concat(
-        F.when(size <= _PAIRED_TRIGRAMS, pairs).otherwise(F.array()), F.when(needs_singles, singles).otherwise(F.array())
+        F.when(size <= _PAIRED_TRIGRAMS, pairs).otherwise(F.array()),
+        F.when(needs_singles, singles).otherwise(F.array()),
     )
     return prefixes.select("id", "size", F.inline(chosen))

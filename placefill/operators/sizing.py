@@ -15,8 +15,13 @@ _BYTES_PER_COSTLY_TASK = 128 * 1024
 
 
 def planned_bytes(rows: DataFrame) -> int:
-    """The size that the planner derives from the files below the rows. Runs no job; after a join it is far too high."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The size of all files below the rows, or the planner's estimate if that is higher, as after a join.
+
+    Runs no job.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    scans = plan.collectLeaves()
+    return max(plan.stats().sizeInBytes(), sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size())))
 
 
 def is_small(rows: DataFrame) -> bool:

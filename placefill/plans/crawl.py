@@ -140,7 +140,8 @@ def _headed_links(page: Column, site: Site) -> Column:
 
     headings = F.array_prepend(F.transform(markup.every(page, *HEADING_TAGS), markup.glued_text), None)
     links = F.flatten(F.zip_with(markup.sections(page, *HEADING_TAGS), headings, links_under))
-    return F.filter(F.transform(links, lambda link, i: link.withField("place_position", i.cast("bigint") + 1)), leads_on)
+    numbered = F.transform(links, lambda link, index: link.withField("place_position", index.cast("bigint") + 1))
+    return F.filter(numbered, leads_on)
 
 
 def _place_link_rows(root_pages: DataFrame, provinces: Provinces) -> DataFrame:

@@ -82,7 +82,7 @@ def best_values(rows: DataFrame) -> DataFrame:
 
 
 def name_source_counts(loads: DataFrame, sources: Lookup) -> DataFrame:
-    """``pc6, name_source, count`` in several rows per pc6, as :func:`best_values` would give, counted before joining."""
+    """``pc6, name_source, count`` in several rows per pc6: :func:`best_values`, but counted before the join."""
     groups = loads.groupBy("postcode", (~text.is_blank("name")).alias("has_name")).count()
     keyed = groups.withColumn("pc6", postcodes.pc6(F.col("postcode")))
     matched = sources.only("dir_name", "lookup_name").attach(keyed)

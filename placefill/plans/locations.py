@@ -44,7 +44,7 @@ def known_postcodes(loads: DataFrame) -> Lookup:
 
 
 def repeats(loads: DataFrame) -> DataFrame:
-    """Each row that repeats an earlier one in every cell, with that one's ``first_row_id`` and the number of ``copies``.
+    """Each row that repeats an earlier one in every cell, with the ``first_row_id`` and the number of ``copies``.
 
     Such rows were entered twice and inflate every count and weight. A row without a time proves nothing,
     since a place may well send the same load again, and is left alone.

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placefill.functions import lookup_status, postcodes, streets, text
+from placefill.functions import columns, lookup_status, postcodes, streets, text
 from placefill.operators.closest_text import closest_text
 from placefill.operators.filters import where_present
 from placefill.operators.lookup import Lookup
@@ -81,7 +81,7 @@ def nearest_listed(loads: DataFrame, entries: DataFrame) -> DataFrame:
     def with_distance(side: str) -> Column:
         other = F.col(side)
         distance = F.abs(postcodes.letter_number("pc6") - postcodes.letter_number(other["pc6"]))
-        fields = F.struct(distance.alias("distance"), other["pc6"].alias("nearest_pc6"), other["name"].alias("dir_name"))
+        fields = columns.struct(distance=distance, nearest_pc6=other["pc6"], dir_name=other["name"])
         return F.when(other.isNotNull(), fields)
 
     return (

@@ -123,10 +123,11 @@ def overlooked_members(searches: DataFrame, member_fetches: DataFrame, site: Sit
     rows, page = pages.parsed(_deciding(searches))
     results = F.when(~member_fields.found_nothing(page), F.array_distinct(member_fields.member_urls(page, site.origin)))
     offered = rows.select("search_text", F.posexplode(results).alias("index", "member_url"))
-    members = Lookup.build(details(pages.current(member_fetches).select("url", "html")), "url").renamed(url="member_url")
+    members = Lookup.build(details(pages.current(member_fetches).select("url", "html")), "url")
+    followed = members.renamed(url="member_url").attach(members.read_once(offered), "inner")
 
     fits = F.col("name").isNotNull() & member_fields.agrees(F.col("postcode"), F.col("search_text"))
-    earliest = first_per_key(members.attach(members.read_once(offered), "inner").where(fits), ["search_text"], ["index"])
+    earliest = first_per_key(followed.where(fits), ["search_text"], ["index"])
     return earliest.where(F.col("index") > 0).select(
         "search_text", (F.col("index") + 1).alias("result_no"), "member_url", "name", "street", "town", "phone"
     )

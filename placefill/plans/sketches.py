@@ -51,8 +51,9 @@ def heavy_postcodes(loads: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         .groupBy(F.col("survivor").alias("pc6"))
         .agg(F.count("*").alias("location_rows"))
     )
+    listed = F.collect_list(F.struct("pc6", "location_rows"))
     return (
-        counts.agg(F.collect_list(F.struct("pc6", "location_rows")).alias("counts"), F.sum("location_rows").alias("all"))
+        counts.agg(listed.alias("counts"), F.sum("location_rows").alias("all"))
         .select("all", F.inline("counts"))
         .where(F.col("pc6").isNotNull() & (F.col("location_rows") / F.col("all") >= share))
         .drop("all")

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placefill.jobs import end_to_end, enrich, incremental
 from placefill.plans import enrichment
-from placefill.queries.tables import DIRECTORY, LOCATIONS, LOOKUPS, MEMBER_PAGES, PAGES, RUNS, SEARCHES, SPELLINGS, Tables
+from placefill.queries.tables import (
+    DIRECTORY,
+    LOCATIONS,
+    LOOKUPS,
+    MEMBER_PAGES,
+    PAGES,
+    RUNS,
+    SEARCHES,
+    SPELLINGS,
+    Tables,
+)
 from placefill.sources.scratch import new_folder
 
 REFRESH_CUT_OFF = datetime(2024, 10, 1, tzinfo=UTC)

@@ -15,7 +15,9 @@ from placefill.streaming.runner import Pace, read_arriving, run_batches
 OUTCOMES = ("good", "gone", "throttled", "failed")
 
 
-def track_company_records(spark: SparkSession, arriving: str, locations: str, store: str, pace: Pace = Pace()) -> JobResult:
+def track_company_records(
+    spark: SparkSession, arriving: str, locations: str, store: str, pace: Pace = Pace()
+) -> JobResult:
     """Keep ``store/records`` at each url's newest business record, tagged by whether a location has its postcode.
 
     Pages are read where they arrive, so only the short records are shuffled and kept as state.
@@ -39,10 +41,11 @@ def track_fetch_health(spark: SparkSession, arriving: str, store: str, pace: Pac
     Each is one bit in a word of 64 consecutive ids. Setting a bit twice changes nothing, tasks combine
     their bits before the shuffle, and the state is up to 64 times smaller than a set of ids.
     """
+    place_in_word = F.col("fetch_id").bitwiseAND(63).cast("int")
     fetches = read_arriving(spark, arriving, inputs.FETCHES, pace).select(
         times.hour_start("fetched_at").alias("hour_start"),
         F.shiftright("fetch_id", 6).alias("word"),
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("fetch_id").bitwiseAND(63).cast("int")).alias("bit"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place_in_word).alias("bit"),
         _outcome().alias("outcome"),
     )
     seen = fetches.groupBy("hour_start", "word").agg(

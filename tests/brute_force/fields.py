@@ -45,7 +45,9 @@ def name(page: Element, url: str) -> tuple:
 
 
 def block(page: Element) -> tuple:
-    titles = [text for end in (r"\s", r"\b") for text in page.texts if re.match(rf"(?i)\s*hoofdvestiging{end}", text.value)]
+    titles = [
+        text for end in (r"\s", r"\b") for text in page.texts if re.match(rf"(?i)\s*hoofdvestiging{end}", text.value)
+    ]
     if not titles:
         return [], None, None, None
     start = page.texts.index(titles[0].parent.texts[0])

@@ -38,7 +38,9 @@ def edit_similarity(left, right):
 
 
 def closest(typed, known):
-    return min(((name, edit_similarity(typed, name)) for name in known), key=lambda x: (-x[1], x[0]), default=(None, None))
+    return min(
+        ((name, edit_similarity(typed, name)) for name in known), key=lambda x: (-x[1], x[0]), default=(None, None)
+    )
 
 
 def grouped(rows, key):
@@ -112,7 +114,9 @@ class _Pages(_Tables):
         return [(*key, place) for key, place in mentions.items()]
 
     def listing_blocks(self):
-        return self._numbered(lambda page: [(by, identity, card.collapsed) for by, identity, card in fields.cards(page)])
+        return self._numbered(
+            lambda page: [(by, identity, card.collapsed) for by, identity, card in fields.cards(page)]
+        )
 
     def listing_block_fields(self):
         return self._numbered(lambda page: [fields.card_fields(card) for _, _, card in fields.cards(page)])
@@ -139,9 +143,10 @@ class _Pages(_Tables):
         for url, fetches in grouped(self._good("crawl_pages"), lambda row: row["url"]).items():
             for before, after in pairwise(fetches):
                 old, new = (fields.record(parse(row["html"]), url) for row in (before, after))
+                fetch = url, after["fetched_at"], before["fetch_id"]
                 for cell in CELLS:
                     if old[cell] != new[cell]:
-                        yield after["fetch_id"], cell, url, after["fetched_at"], before["fetch_id"], old[cell], new[cell]
+                        yield after["fetch_id"], cell, *fetch, old[cell], new[cell]
 
 
 class _Crawl(_Pages):
@@ -190,7 +195,11 @@ class _Crawl(_Pages):
         return [link for root in self._roots for link in self._places_of(root)]
 
     def company_links(self):
-        return [(place, url, rank) for place in self._fetched_places() for rank, url in enumerate(self._companies_on(place), 1)]
+        return [
+            (place, url, rank)
+            for place in self._fetched_places()
+            for rank, url in enumerate(self._companies_on(place), 1)
+        ]
 
     def crawl_visits(self):
         return [
@@ -206,7 +215,9 @@ class _Crawl(_Pages):
     def crawl_runs_export(self):
         standard = {spelling: province for _, province, spelling in self._spellings}
         for run in self._rows("crawl_runs"):
-            labels = {standard.get(piece.strip(), piece.strip()) for piece in (run["provinces"] or "").lower().split(",")}
+            labels = {
+                standard.get(piece.strip(), piece.strip()) for piece in (run["provinces"] or "").lower().split(",")
+            }
             links = [link for link in self._places_of(run["root_url"]) if not run["provinces"] or link[4] in labels]
             links = [link for link in links if link[2] in self._pages][: max(run["max_places"] or 0, 0) or None]
             for number, _, *cells in self._lines(links, run["no_dataset_filter"]):
@@ -245,7 +256,8 @@ class _Crawl(_Pages):
         return firsts.values()
 
     def crawl_frontier(self):
-        kinds = {link[1]: "company" for link in self.company_links()} | {link[2]: "place" for link in self.place_links()}
+        kinds = {link[1]: "company" for link in self.company_links()}
+        kinds |= {link[2]: "place" for link in self.place_links()}
         attempts = grouped(self._log("crawl_pages"), lambda row: row["url"])
         for url, kind in (kinds | dict.fromkeys(self._roots, "root")).items():
             if not attempts[url]:
@@ -370,12 +382,15 @@ class _Inbox(_Tables):
 
     def inbox_directory_rows(self):
         for file, number, header, cells in self._usable_records("_manege.csv", ","):
-            yield file["file_id"], number, file["file_name"], *(cells[header.index(title)] for title in DIRECTORY_HEADER)
+            values = (cells[header.index(title)] for title in DIRECTORY_HEADER)
+            yield file["file_id"], number, file["file_name"], *values
 
     def inbox_location_rows(self):
         for file, number, header, cells in self._usable_records("_locaties.csv", ";"):
             words = ("postcode", "naam", "straat", "plaats", "tel")
-            values = (next((cell for title, cell in zip(header, cells) if word in title.lower()), None) for word in words)
+            values = (
+                next((cell for title, cell in zip(header, cells) if word in title.lower()), None) for word in words
+            )
             yield file["file_id"], number, *values, cells[1]
 
     def inbox_enrich_export(self):
@@ -411,7 +426,11 @@ class BruteForce(_Crawl, _Members, _Inbox):
         ranked = sorted(self.crawl_province_files(), key=lambda line: (line[3], line[:2]), reverse=True)
         directory = {line[2]: (*line[3:6], None, line[6]) for line in ranked}
         lines = sorted(self.member_lookup_export(), reverse=True)
-        hits = {line[1].replace(" ", ""): (*line[3:], None) for line in lines if not line[3].startswith(tuple(NOTICES.values()))}
+        hits = {
+            line[1].replace(" ", ""): (*line[3:], None)
+            for line in lines
+            if not line[3].startswith(tuple(NOTICES.values()))
+        }
         for row in self._rows("load_locations"):
             row_id, postcode, _, _, *own, number = row.values()
             sources = {
@@ -420,7 +439,10 @@ class BruteForce(_Crawl, _Members, _Inbox):
                 "lookup": hits.get((postcode or "").replace(" ", "").upper().strip(), [None] * 5),
             }
             chosen = [
-                next(((values[i], source) for source, values in sources.items() if (values[i] or "").strip()), (None, "none"))
+                next(
+                    ((values[i], source) for source, values in sources.items() if (values[i] or "").strip()),
+                    (None, "none"),
+                )
                 for i in range(5)
             ]
             yield row_id, pc6(postcode), *(value for value, _ in chosen), chosen[0][1]

@@ -39,10 +39,19 @@ START = datetime(2024, 10, 1, tzinfo=UTC)
 
 BLANKS = [None, None, "", " ", "\t\xa0", "\N{IDEOGRAPHIC SPACE}", "n.v.t.", " N.V.T. "]
 VALID = ["1000AA", "1000AB", "1000AD", "1000AF", "1000BA", "1000ZZ", "0123XY", "2000AA", "3000KL", "4000QQ"]
-POSTCODES = [*VALID, *["1000AA"] * 6, "1000 aa", " 1000AB\n", "1000\xa0AD", "2000\tAA", "1000", "01234", "1000A", "", None]
+POSTCODES = [
+    *VALID, *["1000AA"] * 6, "1000 aa", " 1000AB\n", "1000\xa0AD", "2000\tAA", "1000", "01234", "1000A", "", None
+]
 NAMES = [
     *("Stal Rok", "stal  rok", " Stal Rok\xa0", "STAL ROK", "Stal Rök", "Stal Rokk", "Stal Kor", "Zoë's Stal", "ab"),
-    *('Hoeve "De Rok"; vof', "Manege De Rokweide", "Manege De Rokweiden", "Fouthoeve", "\N{HORSE} Rok", "\N{FULLWIDTH TILDE}"),
+    *(
+        'Hoeve "De Rok"; vof',
+        "Manege De Rokweide",
+        "Manege De Rokweiden",
+        "Fouthoeve",
+        "\N{HORSE} Rok",
+        "\N{FULLWIDTH TILDE}",
+    ),
 ]
 STREETS = ["Rokweg 1", "rokweg  1a", "2e Rokweg 12a", "Rokweg\xa012", " 7 Rokpad", "Rokpad", "Rokweg 01", "n.v.t. 3"]
 TOWNS = ["Rokdam", "ROKDAM ", "Oud  Rokdam", "Oud Rokdam", "Rokdam."]
@@ -138,7 +147,13 @@ def _fetch_log(rng: random.Random, makers: dict) -> list[tuple]:
     attempts = [(url, make) for url, make in makers.items() for _ in range(rng.choice([1, 2, 2, 3, 5]))]
     rng.shuffle(attempts)
     rows = [
-        (i, url, _minute(rng), rng.choice([200] * 9 + [404, 410, 429, 503, None]), rng.choice([make()] * 18 + ["", None]))
+        (
+            i,
+            url,
+            _minute(rng),
+            rng.choice([200] * 9 + [404, 410, 429, 503, None]),
+            rng.choice([make()] * 18 + ["", None]),
+        )
         for i, (url, make) in enumerate(attempts, start=-3)
     ]
     return rows + rng.choices(rows, k=len(rows) // 4)
@@ -155,17 +170,22 @@ def _directory_site(rng: random.Random) -> dict[str, list[tuple]]:
 
     def link(href: str, extra: str = "") -> str:
         href = rng.choice(["", "", GIDS, "//www.gids.example"]) + href.replace("&", "&amp;")
-        return rng.choice(['<a href="{}"{}>x</a>', '<A title=">" HREF = "{}"{}> <i>y</i>\nz</A>', "<a href={}{}>"]).format(
-            href, extra
-        )
+        forms = ['<a href="{}"{}>x</a>', '<A title=">" HREF = "{}"{}> <i>y</i>\nz</A>', "<a href={}{}>"]
+        return rng.choice(forms).format(href, extra)
 
     def root_page() -> str:
-        headings = ["<h2>Rôklân</h2>", "<b>NOORD\xa0 ROK en zilt</b>", "<h3>Zilt, Rok<i>land</i>", "<h4></h4>", "<b>Zilt</b>"]
-        others = [link("/paarden"), link("/"), "<a href='uitleg.html'>?</a>", "<a href=https://elders.example/x>", "<a>"]
+        headings = [
+            "<h2>Rôklân</h2>", "<b>NOORD\xa0 ROK en zilt</b>", "<h3>Zilt, Rok<i>land</i>", "<h4></h4>", "<b>Zilt</b>"
+        ]
+        others = [
+            link("/paarden"), link("/"), "<a href='uitleg.html'>?</a>", "<a href=https://elders.example/x>", "<a>"
+        ]
         return "".join(rng.choices([*headings, *others, *(link(f"/in/{town}") for town in towns * 3)], k=16))
 
     def place_page(town: str) -> str:
-        links = [link(f"/{rng.choice([town, town, town.upper(), 'rokdam'])}/{slug}") for slug in rng.choices(slugs, k=7)]
+        links = [
+            link(f"/{rng.choice([town, town, town.upper(), 'rokdam'])}/{slug}") for slug in rng.choices(slugs, k=7)
+        ]
         layouts = ["{}", "<li>{} 1000 AA", "<article>{} 9999ZZ</article>", "<div class=bedrijf>{}</div> 2000 AA"]
         follow_ups = [f"/in/{town}?p={page}" for page in (2, 3, 4)] + [f"/in/{town}", "/in/rokdam?p=2"]
         onward = [link(href, rng.choice([' rel="next"'] * 3 + [" rel=NEXT"])) for href in rng.sample(follow_ups, 2)]
@@ -213,14 +233,19 @@ def _inbox(rng: random.Random) -> list[tuple]:
         header = rng.sample(titles, len(titles) - rng.choice([0, 0, 0, 1]))
         lines = [rng.choice([separator] * 9 + ["|"]).join(rng.choice([title, f'"{title}"']) for title in header)]
         for _ in range(rng.randrange(8)):
-            cells = [rng.choice(VALID[:4] if "postcode" in title.lower() else CSV_CELLS + NUMBERS[:5]) for title in header]
+            cells = [
+                rng.choice(VALID[:4] if "postcode" in title.lower() else CSV_CELLS + NUMBERS[:5]) for title in header
+            ]
             lines.append(separator.join(rng.choice([cells] * 5 + [cells[:2], [*cells, ""], [], [" "]])))
         ending = rng.choice(["\n", "\r\n"])
-        return rng.choice(["", "\N{BYTE ORDER MARK}", ending]) + ending.join(lines) + rng.choice(["", ending, '\n"open\n,'])
+        start, end = rng.choice(["", "\N{BYTE ORDER MARK}", ending]), rng.choice(["", ending, '\n"open\n,'])
+        return start + ending.join(lines) + end
 
     def key_list() -> str:
         head = rng.choice([["Lijst", "", " POSTCODES\xa0"], ["\N{BYTE ORDER MARK}Postcodes"], ["Zonder kop"]])
-        return rng.choice(["\n", "\r\n"]).join(head + rng.choices([*POSTCODES[:-1], "9999 zz", "Postcodes", '"a,'], k=9))
+        return rng.choice(["\n", "\r\n"]).join(
+            head + rng.choices([*POSTCODES[:-1], "9999 zz", "Postcodes", '"a,'], k=9)
+        )
 
     location_titles = ["Nr", "POSTCODE_LADEN", "Straatnaam", "Naam stal", "Woonplaats", "Hotel"]
     files = [("a/x_manege.csv", None), ("x_locaties.csv", ""), ("x_postcodes.csv", None), ("x_MANEGE.csv", "Postcode")]

@@ -84,7 +84,9 @@ def test_a_missing_file_is_refused(spark, tmp_path):
 
 
 def test_written_bytes(spark, tmp_path):
-    rows = spark.createDataFrame([(" a ", "", None, 'zeg "ë"', "1;2", "\\")], "a string, b string, c string, d string, e string, f string")
+    rows = spark.createDataFrame(
+        [(" a ", "", None, 'zeg "ë"', "1;2", "\\")], "a string, b string, c string, d string, e string, f string"
+    )
     assert outputs.write_csv(rows.coalesce(1), str(tmp_path), ";", bom=True, line_end="\r\n") == 1
     [part] = part_files(tmp_path)
     assert part.read_bytes() == codecs.BOM_UTF8 + 'a;b;c;d;e;f\r\n a ;;;"zeg ""ë""";"1;2";\\\r\n'.encode()

@@ -17,7 +17,13 @@ from tests.odd_tables import GIDS, LEDEN, START
 
 HEADER = ",".join(DIRECTORY_HEADER)
 LOCATION_HEADER = ["Nr", "POSTCODE_LADEN", "Naam stal", "Straat + huisnummer", "Plaats", "tel. nummer", "KVK nummer"]
-LOCATIONS = ";".join(LOCATION_HEADER) + "\n1;1000 aa;; ;Eigen;;7.0\n2;2000BB;n.v.t.;;;;\n3;3000CC;;;;;\n4;1234; ;;;;\n5;;;;;;\n"
+LOCATIONS = f"""{";".join(LOCATION_HEADER)}
+1;1000 aa;; ;Eigen;;7.0
+2;2000BB;n.v.t.;;;;
+3;3000CC;;;;;
+4;1234; ;;;;
+5;;;;;;
+"""
 ROK = ["1000AA", "Stal Rok", "Rokweg 1", "Rokdam", "01234567"]
 ZILT = ["2000BB", "Zilt, vof", "Pad 2", "Zilthoek", "n.v.t."]
 ELDERS = ["9000ZZ", "Elders", "Laan 3", "Zilthoek", "n.v.t."]
@@ -30,7 +36,9 @@ def company(postcode, name, street, town, contact):
 @pytest.fixture
 def site(tmp_path):
     html = {
-        "/paarden": '<h2>Noord Rok</h2><a href="/in/rokdam"></a><h2>Zilt</h2><a href="/in/weg"></a><a href="/in/zilthoek"></a>',
+        "/paarden": (
+            '<h2>Noord Rok</h2><a href="/in/rokdam"></a><h2>Zilt</h2><a href="/in/weg"></a><a href="/in/zilthoek"></a>'
+        ),
         "/in/rokdam": '<a href="/rokdam/rok"></a><a href="/rokdam/rok?again"></a><a href="/rokdam/lost"></a>',
         "/in/zilthoek": '<a href="/zilthoek/zilt"></a><a href="/zilthoek/elders"></a>',
         "/rokdam/rok": company(*ROK),
@@ -43,7 +51,9 @@ def site(tmp_path):
     tables = {
         "crawl_pages": [*fetches, (99, f"{GIDS}/in/weg", START, 404, None)],
         "crawl_runs": [(1, f"{GIDS}/paarden", "zilt", 0, True), (2, f"{GIDS}/nooit", None, None, None)],
-        "search_pages": [(i, text, START, "<a href=/fnrs-bedrijven/lid>") for i, text in enumerate(["3000CC", "2000BB"])],
+        "search_pages": [
+            (i, text, START, "<a href=/fnrs-bedrijven/lid>") for i, text in enumerate(["3000CC", "2000BB"])
+        ],
         "member_pages": [(1, f"{LEDEN}/fnrs-bedrijven/lid", START, 200, member)],
         "province_variants": odd_tables.SPELLINGS,
     }
@@ -260,7 +270,9 @@ class TestInbox:
 
 class TestCommandLine:
     def test_figures_are_printed_and_a_partial_failure_shows_in_the_exit_code(self, spark, site, capsys):
-        options = ["--pages", site.pages, "--roots", site.runs, "--locations", site.locations, "--output", str(site.out)]
+        options = [
+            "--pages", site.pages, "--roots", site.runs, "--locations", site.locations, "--output", str(site.out)
+        ]
         assert cli.main(["crawl-roots", *options, "--site", GIDS]) == cli.PARTLY_FAILED
         assert json.loads(capsys.readouterr().out)["records_written"] == 2
 

@@ -40,7 +40,9 @@ def test_no_subject_is_scored_by_a_model_that_saw_its_label(spark):
 def test_business_match(spark, sample_dir, tmp_path):
     paths = [Tables(spark, sample_dir).path(table) for table in (VERDICTS, DIRECTORY, LOOKUPS)]
     result = learning.train_business_match(spark, *paths, str(tmp_path / "trained"))
-    assert_rows(result.rows.drop("score", "predicted"), [tuple(row.values()) for row in table_rows(sample_dir, VERDICTS)])
+    assert_rows(
+        result.rows.drop("score", "predicted"), [tuple(row.values()) for row in table_rows(sample_dir, VERDICTS)]
+    )
 
     rows = result.rows.collect()
     right = [row.predicted == row.same_business for row in rows if row.same_business is not None]
@@ -74,7 +76,9 @@ def test_every_row_gets_a_score_however_odd(spark, request, tables):
     lookups = [(row["postcode"] or "", row["naam_manege"] or "") for row in table_rows(folder, LOOKUPS)]
     notices = ("Geen FNRS-bedrijf", "Geen klikbaar resultaat", "Fout")
     hits = {pc6(postcode): False for postcode, name in lookups if name.startswith("Geen ")}
-    hits |= {postcode.replace(" ", "").upper().strip(): True for postcode, name in lookups if not name.startswith(notices)}
+    hits |= {
+        postcode.replace(" ", "").upper().strip(): True for postcode, name in lookups if not name.startswith(notices)
+    }
     keys = {pc6(row["postcode_laden"]) for row in table_rows(folder, LOCATIONS)} - {None}
     scored = queries.learned_lookup_priority(spark, folder).where("score BETWEEN 0 AND 1")
     assert_rows(scored.drop("score"), [(key, hits.get(key)) for key in keys])
@@ -106,7 +110,9 @@ def test_addresses_are_found_in_layouts_and_towns_never_trained_on(spark, sample
     trained = learning.train_address_extraction(spark, Tables(spark, sample_dir).path(PAGES), str(tmp_path / "trained"))
     assert trained.report["held_out_accuracy"] >= 0.95
     new_pages = Tables(spark, fetch_log(tmp_path, pages)).path(PAGES)
-    found = learning.extract_addresses(spark, new_pages, str(tmp_path / "trained"), str(tmp_path / "new")).rows.collect()
+    found = learning.extract_addresses(
+        spark, new_pages, str(tmp_path / "trained"), str(tmp_path / "new")
+    ).rows.collect()
     addresses = {row.url: (row.street, row.postcode, row.town) for row in found}
     assert sum(addresses[url] == address for url, address in truth.items()) >= 0.9 * len(truth)
     assert addresses["footer only"] == addresses["listing"] == (None, None, None)
@@ -117,7 +123,9 @@ def test_a_rare_new_template_is_a_layout_group_of_its_own(spark, tmp_path):
     pages = {f"old{i}": known.format(i, "<li>x</li>" * (1 + i % 4)) + "<aside>" * (i % 5 == 0) for i in range(60)}
     pages |= {f"list{i}": "<h2>Lijst</h2><table>" + "<tr><td>x</td></tr>" * (i + 1) for i in range(30)}
     pages |= {f"new{i}": "<main><section><dl><dt>Adres</dt><dd>Rokweg 1 te Rokdam</dd></dl>" for i in range(2)}
-    groups = queries.page_layout_clusters(spark, fetch_log(tmp_path, {url: f"<body>{html}" for url, html in pages.items()}))
+    groups = queries.page_layout_clusters(
+        spark, fetch_log(tmp_path, {url: f"<body>{html}" for url, html in pages.items()})
+    )
     assert_rows(
         groups.select("example_url", "pages", "variants", "address_share"),
         [("old1", 60, 2, 1.0), ("list0", 30, 1, 0.0), ("new0", 2, 1, 0.0)],

@@ -179,7 +179,9 @@ class TestGraph:
                 walked.append(successors[walked[-1]])
             expected += [(start, node, steps) for steps, node in enumerate(walked)]
         starts = spark.createDataFrame({(row[0],) for row in expected}, "start int")
-        assert_rows(graph.follow_chains(starts, spark.createDataFrame(successors.items(), "node int, target int")), expected)
+        assert_rows(
+            graph.follow_chains(starts, spark.createDataFrame(successors.items(), "node int, target int")), expected
+        )
         assert len(passes) <= 10
 
     @pytest.mark.parametrize("limits", [(0, 0), (2, 0), (100, 0), (0, 1000), (2, 1000)])
@@ -206,7 +208,11 @@ class TestGraph:
 @pytest.mark.parametrize(("crowded_above", "block_size"), [(1000, 1000), (8, 1000), (8, 8), (1, 1)])
 def test_closest_text_is_exact_whether_or_not_a_key_is_crowded(spark, crowded_above, block_size):
     rng = random.Random(5)
-    known = {"hot": made_up_names(rng, 120) + ["rok " * 60, "rok " * 25, "rok " * 25 + "a"], "quiet": made_up_names(rng, 3), "none": []}
+    known = {
+        "hot": made_up_names(rng, 120) + ["rok " * 60, "rok " * 25, "rok " * 25 + "a"],
+        "quiet": made_up_names(rng, 3),
+        "none": [],
+    }
     typed = {
         (key, misspelt(rng, name, rng.choice([0, 1, 1, 2, 5])))
         for key, names in known.items()
@@ -233,7 +239,9 @@ def test_trigram_join_finds_exactly_the_similar_pairs(spark, threshold):
         for a, b in product(left, right)
         if trigrams[a] and (share := len(trigrams[a] & trigrams[b]) / len(trigrams[a] | trigrams[b])) >= threshold
     ]
-    sides = (spark.createDataFrame([(name,) for name in [*names, *names, None]], "name string") for names in (left, right))
+    sides = (
+        spark.createDataFrame([(name,) for name in [*names, *names, None]], "name string") for names in (left, right)
+    )
     assert_rows(trigram_join(*sides, threshold), expected)
 
 

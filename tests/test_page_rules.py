@@ -47,7 +47,10 @@ def test_an_end_tag_closes_what_was_opened_inside_and_a_stray_one_nothing(read):
 
 
 def test_link_targets(read):
-    html = "<a href=/a/B/>1</a><A data-href=x HREF='//h:8/p?q=/r#s'></A><a name=n></a><a href></a><a href='x?a&amp;b&copy=1'>"
+    html = (
+        "<a href=/a/B/>1</a><A data-href=x HREF='//h:8/p?q=/r#s'></A>"
+        "<a name=n></a><a href></a><a href='x?a&amp;b&copy=1'>"
+    )
     assert [(row.target, row.host, row.path, row.slug) for row in read(pages.links, html)] == [
         ("https://www.gids.example/a/B/", "www.gids.example", "/a/B/", "b"),
         ("https://h:8/p?q=/r#s", "h:8", "/p", "p"),
@@ -105,7 +108,9 @@ def test_contact_is_the_phone_number_or_else_the_company_number(read, written, c
 
 
 def test_member_address_lines_end_at_block_tags_only(read):
-    html = "<h1>Lid</h1><address>Rok<b>weg</b>\n1<br><span>1000</span>\xa0 AA Oud Rokdam</address><a href=tel:1> 010 </a>"
+    html = (
+        "<h1>Lid</h1><address>Rok<b>weg</b>\n1<br><span>1000</span>\xa0 AA Oud Rokdam</address><a href=tel:1> 010 </a>"
+    )
     assert read(members.details, html)[0][1:] == ("Lid", "Rokweg 1", "1000AA", "Rokdam", "010")
 
 

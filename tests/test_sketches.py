@@ -21,7 +21,9 @@ def wide_dir(tmp_path_factory):
     typed = postcodes[:100_000] + ["9000AA"] * 510 + ["9000 ab"] * 380 + ["9000AC"] * 1110
     tables = {
         LOCATIONS: [(i, text, odd_tables.START.replace(month=1 + i % 3), *[None] * 6) for i, text in enumerate(typed)],
-        DIRECTORY: [(i, "a_manege.csv", odd_tables.START, text, *[None] * 4) for i, text in enumerate(postcodes[90_000:])],
+        DIRECTORY: [
+            (i, "a_manege.csv", odd_tables.START, text, *[None] * 4) for i, text in enumerate(postcodes[90_000:])
+        ],
     }
     return odd_tables.write(tmp_path_factory.mktemp("wide"), tables)
 

@@ -73,7 +73,9 @@ def test_a_refresh_ends_at_the_full_enrichment_and_can_be_repeated(spark, tiny_d
 
     def refresh():
         cut_off = datetime(2024, 10, 1, tzinfo=UTC)
-        return incremental.refresh_enriched(spark, tables.path(LOCATIONS), tables.path(DIRECTORY), str(tmp_path), cut_off)
+        return incremental.refresh_enriched(
+            spark, tables.path(LOCATIONS), tables.path(DIRECTORY), str(tmp_path), cut_off
+        )
 
     with stop_at_commit(stopped_in, 2), pytest.raises(OSError, match="stopped"):
         refresh()
