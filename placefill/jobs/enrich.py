@@ -43,7 +43,7 @@ def fill_from_lookups(
     if strict and report["repeated_keys"]:
         examples = [row.pc6 for row in hits.where(F.col("hits") > 1).orderBy("pc6").take(_KEYS_IN_MESSAGE)]
         raise InputError(f"{report['repeated_keys']} postcodes have several hits in {lookups}, such as {examples}")
-    filled = enrichment.fill_blanks(rows, Lookup.build(enrichment.lookup_values(hits), "pc6"))
+    filled = enrichment.fill_blanks(rows, Lookup.of(enrichment.lookup_values(hits), "pc6"))
     written = outputs.write_csv(filled, output, LOCATION_SEPARATOR, bom=True)
     return finished("fill_from_lookups", filled, rows_written=written, **report)
 

@@ -83,22 +83,26 @@ def _improved(guesses: DataFrame, blocks: Lookup, block_size: int, lengths: Colu
     seeker = F.struct("typed", F.zeroifnull("similarity").alias("floor"))
     seekers = _packed(guesses, "typed", block_size, seekers=F.collect_list(seeker))
     shelves = blocks.rows.groupBy("key", "known_length").agg(F.max("known_block").alias("last_block"))
-    ceiling = 1 - F.abs(F.col("typed_length") - F.col("known_length")) / F.greatest("typed_length", "known_length")
+    length_gap = F.abs(F.col("typed_length") - F.col("known_length"))
+    ceiling = 1 - length_gap / F.greatest("typed_length", "known_length")
+    course = ["key", "typed_length", "typed_block"]
     wanted = (
-        Lookup.build(shelves, "key")
-        .attach(spread(seekers, "key", "typed_length", "typed_block"), "inner")
+        Lookup.of(shelves, "key")
+        .attach(spread(seekers, *course), "inner")
         .where(lengths & (ceiling >= F.array_min("seekers.floor")))
         .withColumn("known_block", F.explode(F.sequence(F.lit(0), "last_block")))
     )
-    tiles = blocks.attach(wanted, "inner").selectExpr("key", "seekers.typed", "seekers.floor AS floors", "known")
-    return _best(guesses.unionByName(search_tiles(tiles)))
+    # A task takes a typed block through one known block of each length, the most promising length first.
+    tiles = spread(blocks.attach(wanted, "inner"), *course, "known_block").sortWithinPartitions(*course, length_gap)
+    found = search_tiles(tiles.selectExpr("key", "seekers.typed", "seekers.floor AS floors", "known"))
+    return _best(guesses.unionByName(found))
 
 
 def _packed(rows: DataFrame, text: str, block_size: int, **content: Column) -> DataFrame:
     """The rows gathered by key, ``<text>_length`` and ``<text>_block``, at most about ``block_size`` to a block."""
     length, block = f"{text}_length", f"{text}_block"
     rows = rows.withColumn(length, F.length(text))
-    counted = Lookup.build(rows.groupBy("key", length).count(), "key", length).attach(rows)
+    counted = Lookup.of(rows.groupBy("key", length).count(), "key", length).attach(rows)
     block_count = F.ceil(F.col("count") * F.greatest(F.col(length) / _USUAL_LENGTH, F.lit(1)) / block_size)
     grouped = counted.groupBy("key", length, F.pmod(F.xxhash64(text), block_count).alias(block))
     return grouped.agg(*(value.alias(name) for name, value in content.items()))

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHARACTER_CLASSES = 64
-_CELLS_AT_ONCE = 250_000
+_PAIRS_AT_ONCE = 30_000
 
 
 def search_tiles(tiles: DataFrame) -> DataFrame:
-    """``key, typed, known, similarity``: each typed text's best match in its tile, if that reaches its floor.
+    """``key, typed, known, similarity``: matches that reach their floor, among them each typed text's best.
 
     A tile has a text ``key`` and the arrays ``typed``, ``floors`` and ``known``. The texts of each array
-    have one length, and ``known`` is sorted.
+    have one length, and ``known`` is sorted. Where tiles with the same typed texts follow each other, what
+    one finds raises the floors for the next.
     """
     return tiles.select("key", "typed", "floors", "known").mapInArrow(
         _search_batches, "key string, typed string, known string, similarity double"
@@ -27,19 +28,27 @@ def search_tiles(tiles: DataFrame) -> DataFrame:
 
 
 def _search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seekers, floors = None, None
     for batch in batches:
         for index in range(batch.num_rows):
-            key, typed, floors, known = (column[index].as_py() for column in batch.columns)
+            key, typed, given_floors, known = (column[index].as_py() for column in batch.columns)
+            if seekers != (key, typed):
+                seekers, floors = (key, typed), np.array(given_floors)
             longer = max(len(typed[0]), len(known[0]))
-            limits = np.floor((1 - np.array(floors)) * longer + 1e-6).astype(np.int64)
-            distances, winners = _nearest(_code_points(typed), _code_points(known), limits)
-            if len(found := np.flatnonzero(distances <= limits)):
+            limits = np.floor((1 - floors) * longer + 1e-6).astype(np.int64)
+            hopeful = np.flatnonzero(limits >= abs(len(typed[0]) - len(known[0])))
+            if len(hopeful) == 0:
+                continue
+            distances, winners = _nearest(_code_points(typed)[hopeful], _code_points(known), limits[hopeful])
+            reached = distances <= limits[hopeful]
+            if len(found := hopeful[reached]):
+                floors[found] = 1 - distances[reached] / longer
                 yield pa.record_batch(
                     {
                         "key": [key] * len(found),
                         "typed": [typed[row] for row in found],
-                        "known": [known[column] for column in winners[found]],
-                        "similarity": 1 - distances[found] / longer,
+                        "known": [known[column] for column in winners[reached]],
+                        "similarity": floors[found],
                     }
                 )
 
@@ -51,15 +60,21 @@ def _nearest(typed: np.ndarray, known: np.ndarray, limits: np.ndarray) -> tuple[
     and distances are computed from the lowest bound upwards, only while they can still win or tie.
     """
     bounds = max(typed.shape[1], known.shape[1]) - _shared_characters(typed, known)
+    pairs = np.flatnonzero(bounds <= limits[:, None].astype(bounds.dtype))
+    bounds = bounds.ravel()[pairs].astype(np.min_scalar_type(limits.max()))
+    order = np.argsort(bounds, kind="stable")
+
+    positions, letters = _position_masks(typed, known)
     best = (limits + 1) * len(known)
-    bound = bounds.min()
-    while len(open_rows := np.flatnonzero(np.minimum(best // len(known), limits) >= bound)):
-        rows, columns = np.divmod(np.flatnonzero(bounds[open_rows] == bound), len(known))
-        step = 1 + _CELLS_AT_ONCE // known.shape[1]
-        for start in range(0, len(rows), step):
-            ours, theirs = open_rows[rows[start : start + step]], columns[start : start + step]
-            np.minimum.at(best, ours, _edit_distances(typed[ours], known[theirs]) * len(known) + theirs)
-        bound += 1
+    for start in range(0, len(order), _PAIRS_AT_ONCE):
+        chosen = order[start : start + _PAIRS_AT_ONCE]
+        rows, columns = np.divmod(pairs[chosen], len(known))
+        may_win = bounds[chosen] <= (best // len(known))[rows]
+        rows, columns = rows[may_win], columns[may_win]
+        if len(rows):
+            matches = (positions.take(rows * positions.shape[1] + letter.take(columns)) for letter in letters)
+            distances = len(letters) + _last_column_sum(matches, typed.shape[1])
+            np.minimum.at(best, rows, distances * len(known) + columns)
     return np.divmod(best, len(known))
 
 
@@ -68,23 +83,38 @@ def _code_points(texts: list[str]) -> np.ndarray:
 
 
 def _shared_characters(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    counts = [np.zeros((len(side), _CHARACTER_CLASSES), np.int32) for side in (left, right)]
-    for side, count in zip((left, right), counts, strict=True):
-        np.add.at(count, (np.arange(len(side))[:, None], side % _CHARACTER_CLASSES), 1)
+    def counted(texts: np.ndarray) -> np.ndarray:
+        cells = np.arange(len(texts))[:, None] * _CHARACTER_CLASSES + texts % _CHARACTER_CLASSES
+        return np.bincount(cells.ravel(), minlength=len(texts) * _CHARACTER_CLASSES).reshape(len(texts), -1)
+
+    counts = [counted(left), counted(right)]
     # One column for "has an n-th character of this class", so that a dot product sums the smaller counts.
     most = np.minimum(*(count.max(axis=0) for count in counts))
     classes, occurrences = np.nonzero(np.arange(most.max()) < most[:, None])
     ours, theirs = ((count[:, classes] > occurrences).astype(np.float32) for count in counts)
-    return (ours @ theirs.T).astype(np.int32)
-
-
-def _edit_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The distance between each row of ``left`` and the same row of ``right``."""
-    right = np.ascontiguousarray(right.T)
-    steps = np.arange(len(right) + 1, dtype=np.int32)[:, None]
-    row = np.repeat(steps, len(left), axis=1)
-    for character in left.T:
-        row[1:] = np.minimum(row[1:] + 1, row[:-1] + (right != character))
-        row[0] += 1
-        row = np.minimum.accumulate(row - steps) + steps
-    return row[-1].astype(np.int64)
+    return ours @ theirs.T
+
+
+def _position_masks(typed: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per typed text and letter a bit for each place that has it; and per place the letter of each known text."""
+    alphabet, letters = np.unique(np.concatenate([typed.T.ravel(), known.T.ravel()]), return_inverse=True)
+    # Beyond 64 places these are Python integers, which have no limit.
+    masks = np.zeros((len(typed), len(alphabet)), np.min_scalar_type(2 ** typed.shape[1] - 1))
+    for place, letter in enumerate(letters[: typed.size].reshape(-1, len(typed))):
+        masks[np.arange(len(typed)), letter] |= 1 << place
+    return masks, letters[typed.size :].reshape(-1, len(known))
+
+
+def _last_column_sum(matches: Iterator[np.ndarray], length: int) -> np.ndarray:
+    """How far the last column of each pair's edit distance table rises from top to bottom.
+
+    A column is kept as two bit vectors, of the places where it rises and where it falls (Myers, "A fast
+    bit-vector algorithm for approximate string matching based on dynamic programming", 1999).
+    """
+    all_places = 2**length - 1
+    rises, falls = all_places, 0
+    for match in matches:
+        level = ((((match & rises) + rises) ^ rises) | match | falls) & all_places
+        row_rises = (falls | ~(level | rises)) << 1 | 1
+        rises, falls = ((rises & level) << 1 | ~(level | row_rises)) & all_places, row_rises & level
+    return np.bitwise_count(rises).astype(np.int64) - np.bitwise_count(falls).astype(np.int64)

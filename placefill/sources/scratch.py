@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,7 +29,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Put the block's intermediate tables in a new folder, and remove that folder when the block ends.
 
-    DataFrames that rest on those tables cannot be used afterwards. Outside such a block nothing is removed.
+    DataFrames that rest on those tables cannot be used afterwards.
     """
     folder = new_folder(spark, "scope")
     token = _scope.set(folder)
@@ -62,5 +63,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise OutputError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="placefill-"))
-    return context.getCheckpointDir()
+    return _local_root().name
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="placefill-", ignore_cleanup_errors=True)

@@ -20,6 +20,13 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# On a mounted disk a plain rename is atomic, and Spark's default way starts several processes for each.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -46,7 +53,9 @@ def read_arriving(spark: SparkSession, folder: str, schema: str, pace: Pace) ->
 def run(spark: SparkSession, writer: DataStreamWriter, store: str, pace: Pace) -> dict[str, int]:
     """Run a query with its checkpoint in the store, and report the number of its last batch."""
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
-    conf = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    is_mounted = Location(spark, store).qualified().startswith("file:")
+    defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if is_mounted else {})
+    conf = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if pace.state_partitions:
         conf["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     # A query copies the session's settings when it starts.
