@@ -25,6 +25,28 @@ from placefill.streaming.runner import Pace
 PARTLY_FAILED = 1
 REFUSED = 2
 
+OPTION_HELP = {
+    "locations": "semicolon CSV with a postcode column, or a .parquet table",
+    "directory": "folder of *_manege.csv province files, or a .parquet table of their entries",
+    "entries": "Parquet table of directory entries with their export times",
+    "lookups": "lookup file as comma CSV, or a .parquet table",
+    "pages": "Parquet fetch log of the business directory",
+    "member_pages": "Parquet fetch log of the member directory",
+    "searches": "Parquet table of stored search results",
+    "roots": "Parquet table with a root_url column",
+    "runs": "Parquet table of requested crawls with their options",
+    "spellings": "'nl' for the Dutch provinces, or a Parquet table of spellings",
+    "provinces": "comma list of provinces; all by default",
+    "inbox": "folder of delivered files, or a .parquet table with one file per row",
+    "verdicts": "Parquet table of entry and lookup pairs with a person's verdict",
+    "trained": "output folder of an earlier training",
+    "arriving": "folder into which Parquet files arrive",
+    "store": "folder for the job's tables and progress; give the same one to go on",
+    "work": "folder for the stages; give the same one to go on",
+    "output": "folder to write to; earlier output in it is replaced",
+    "site": "origin that the pages' relative links belong to, such as https://www.gids.example",
+}
+
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str) -> JobResult:
     """Run a named query over a folder of the standard tables and write its result as Parquet."""
@@ -87,7 +109,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = options.pop("job")
     if "files_per_batch" in options:
         options["pace"] = Pace(*(options.pop(field.name) for field in fields(Pace)))
-    spark = build_session(f"placefill {job.__name__}")
+    spark = build_session(f"placefill {job.__name__}", dict(options.pop("conf")))
     try:
         with temporary_tables(spark):
             result = job(spark, **options)
@@ -108,6 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
+        command.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     return parser
 
 
@@ -121,8 +144,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action="store_true")
     else:
         convert = datetime.fromisoformat if kind is datetime else kind
-        required = parameter.default is parameter.empty
-        command.add_argument(flag, type=convert, required=required, default=parameter.default)
+        required, meaning = parameter.default is parameter.empty, OPTION_HELP.get(parameter.name)
+        command.add_argument(flag, type=convert, required=required, default=parameter.default, help=meaning)
+
+
+def _setting(argument: str) -> tuple[str, str]:
+    key, separator, value = argument.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {argument!r}")
+    return key, value
 
 
 def _dashed(name: str) -> str:

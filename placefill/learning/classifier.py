@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefill.session import concurrently
-from placefill.sources.scratch import materialize
+from placefill.sources.scratch import materialize, materialize_measured
 
 FOLDS = 4
 
@@ -24,6 +24,9 @@ FOLDS = 4
 _KNOWN_TRAITS = 400
 _PASSES = 8
 
+# With this many labels the penalty counts double, and with fewer yet more, as chance then explains more.
+_FEW_LABELS = 3_000
+
 _PRIOR_TRAIT = "prior"
 
 
@@ -45,7 +48,7 @@ def graded(name: str, value: Column, steps: Sequence[float]) -> Column:
 
 def fit(examples: DataFrame, penalty: float) -> PipelineModel:
     """Learn from the labelled examples. ``penalty`` is the L2 weight that keeps rare traits from being trusted."""
-    counted = materialize(examples.dropna(subset="label").groupBy("traits", "label").count())
+    counted, penalty = _counted(examples.dropna(subset="label"), penalty)
     vectors = _vectoriser(counted)
     return PipelineModel([vectors, _regression(vectors, counted, penalty, "score")])
 
@@ -61,7 +64,7 @@ def cross_fit(examples: DataFrame, subject: str, penalty: float) -> tuple[DataFr
     The scores are therefore as good, and no better, than those that new examples will get.
     """
     stored = materialize(examples.withColumn("_fold", F.pmod(F.xxhash64(subject), F.lit(FOLDS)).cast("int")))
-    counted = materialize(stored.groupBy("traits", "label", "_fold").count())
+    counted, penalty = _counted(stored, penalty, "_fold")
     vectors = _vectoriser(counted)
     held_out = {f"_score{fold}": counted.where(F.col("_fold") != fold) for fold in range(FOLDS)}
     fits = (partial(_regression, vectors, rows, penalty, name) for name, rows in {"score": counted, **held_out}.items())
@@ -80,6 +83,13 @@ def quality(scored: DataFrame, label: str) -> dict[str, float | None]:
     return {"labelled": rows, "positives": positives, "held_out_accuracy": accuracy, "held_out_roc_area": area}
 
 
+def _counted(examples: DataFrame, penalty: float, *kept: str) -> tuple[DataFrame, float]:
+    """Equal examples as one row with their ``count``, and the penalty that suits the number of labels."""
+    groups = examples.groupBy("traits", "label", *kept).count()
+    counted, measured = materialize_measured(groups, labels=F.sum(F.when(F.isnotnull("label"), F.col("count"))))
+    return counted, penalty * (1 + _FEW_LABELS / (measured["labels"] or 1))
+
+
 def _vectoriser(counted: DataFrame) -> CountVectorizerModel:
     uses = counted.withColumn("trait", F.explode("traits")).groupBy("trait").agg(F.sum("count").alias("uses"))
     common = [row.trait for row in uses.orderBy(F.desc("uses"), "trait").take(_KNOWN_TRAITS)]

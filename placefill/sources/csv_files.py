@@ -21,7 +21,7 @@ from placefill import settings
 from placefill.errors import InputError
 from placefill.functions import columns, csv_text
 from placefill.operators.lookup import Lookup
-from placefill.sources.filesystem import Location
+from placefill.sources.filesystem import Location, plain
 from placefill.sources.scratch import materialize
 
 _ORIGIN = ("_file", "_split", "_serial")
@@ -98,9 +98,9 @@ def _files_by_layout(spark: SparkSession, paths: Sequence[str], separator: str)
         if header_goes_on:
             header = spark.read.csv(_literal(file), sep=separator, escape='"', multiLine=True).fillna("").first()
         layouts[_Layout(tuple(header), separator, has_line_breaks)].append(file)
-        with_content.update((_plain(file), posixpath.dirname(_plain(file))))
+        with_content.update((plain(file), posixpath.dirname(plain(file))))
     for path in paths:
-        if _plain(Location(spark, path).qualified()) not in with_content:
+        if plain(Location(spark, path).qualified()) not in with_content:
             layouts[_Layout((), separator, False)].append(path)
     return layouts
 
@@ -143,8 +143,3 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
 def _literal(path: str) -> str:
     """The path with the characters escaped that Spark would take for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def _plain(qualified_path: str) -> str:
-    """'file:///a' and 'file:/a' made equal."""
-    return qualified_path.replace(":///", ":/", 1)

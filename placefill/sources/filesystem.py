@@ -15,7 +15,6 @@ class Entry:
 
     path: str
     size: int
-    modified_ms: int
 
     @property
     def name(self) -> str:
@@ -38,13 +37,17 @@ class Location:
         """The absolute path with its scheme, as Spark reports it for the files below."""
         return self._system.makeQualified(self._handle).toString()
 
+    def holds(self, qualified_path: str) -> bool:
+        """Whether another path is this one or lies below it."""
+        return f"{plain(qualified_path)}/".startswith(f"{plain(self.qualified())}/")
+
     def entries(self, pattern: str | None = None) -> list[Entry]:
         """The folder's entries that match a glob pattern, by name. Without a pattern, a file lists itself."""
         if not self.exists():
             return []
         filters = [self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)] if pattern else []
         found = self._system.listStatus(self._handle, *filters)
-        entries = (Entry(item.getPath().toString(), item.getLen(), item.getModificationTime()) for item in found)
+        entries = (Entry(item.getPath().toString(), item.getLen()) for item in found)
         return sorted(entries, key=lambda entry: entry.name)
 
     def read_text(self) -> str:
@@ -65,3 +68,8 @@ class Location:
             stream.close()
         if self.exists() or not self._system.rename(draft._handle, self._handle):
             raise OutputError(f"Could not publish {self.path}; is another job writing there?")
+
+
+def plain(qualified_path: str) -> str:
+    """'file:///a' and 'file:/a' made equal."""
+    return qualified_path.replace(":///", ":/", 1)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -13,8 +14,8 @@ from placefill.sources import formats
 from placefill.sources.filesystem import Location
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|_started|_committed|spark-staging)|\w+=")
-_SAVED_BY_MLLIB = re.compile(r"(metadata|stages)$")
+_SPARK_BOOKKEEPING = r"\.?(_SUCCESS|_temporary|_started|_committed|spark-staging)"
+_SAVED_BY_MLLIB = "(metadata|stages)$"
 
 
 def write_csv(
@@ -36,7 +37,7 @@ def write_csv(
         first = next(name for name in rows.columns if name not in folder_by)
         rows = rows.withColumnRenamed(first, _BYTE_ORDER_MARK + first)
     written = Observation()
-    _replacing(rows.observe(written, F.count("*").alias("rows")), path).partitionBy(*folder_by).csv(
+    _replacing(rows.observe(written, F.count("*").alias("rows")), path, "csv", folder_by).csv(
         path,
         sep=separator,
         header=True,
@@ -61,23 +62,29 @@ def write_table(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFra
     """Write a Parquet table. Returns a scan of it and aggregates taken while writing, by default the ``rows``."""
     observation = Observation()
     named = (value.alias(name) for name, value in (measures or {"rows": F.count("*")}).items())
-    _replacing(rows.observe(observation, *named), path).parquet(path)
+    _replacing(rows.observe(observation, *named), path, "parquet").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
 
 
 def write_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save a fitted MLlib pipeline."""
-    _refuse_foreign_files(spark, path, _SAVED_BY_MLLIB)
+    _refuse_foreign_files(Location(spark, path), _SAVED_BY_MLLIB)
     model.write().overwrite().save(path)
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    _refuse_foreign_files(rows.sparkSession, path, _WRITTEN_BY_SPARK)
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def _replacing(rows: DataFrame, path: str, extension: str, folder_by: Sequence[str] = ()) -> DataFrameWriter:
+    own_names = [_SPARK_BOOKKEEPING, rf"\.?part-.*\.{extension}", *(f"{name}=" for name in folder_by)]
+    target = Location(rows.sparkSession, path)
+    if target.exists():
+        _refuse_foreign_files(target, "|".join(own_names))
+        # Spark empties the folder before it reads anything.
+        if any(target.holds(unquote(file)) for file in rows.inputFiles()):
+            raise OutputError(f"Not replacing {path}: the job reads from it")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folder_by)
 
 
-def _refuse_foreign_files(spark: SparkSession, path: str, expected: re.Pattern) -> None:
+def _refuse_foreign_files(target: Location, expected: str) -> None:
     """Overwriting is for earlier output only, so that a mistyped path costs nobody their files."""
-    for entry in Location(spark, path).entries():
-        if not expected.match(entry.name):
-            raise OutputError(f"Not replacing {path}: {entry.name} is not part of an earlier output")
+    for entry in target.entries():
+        if not re.match(expected, entry.name):
+            raise OutputError(f"Not replacing {target.path}: {entry.name} is not part of an earlier output")

@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a scan of the stored result."""
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -112,3 +112,14 @@ def test_other_peoples_files_are_never_replaced(spark, tmp_path, target):
     with pytest.raises(OutputError, match="notes.txt"):
         outputs.write_csv(spark.range(1), str(tmp_path / target))
     assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_neither_an_input_nor_a_table_of_another_kind_is_replaced(spark, tmp_path):
+    listed, table = str(tmp_path / "week 1"), str(tmp_path / "table")
+    outputs.write_csv(spark.range(3), listed)
+    outputs.write_table(spark.range(3), table)
+    with pytest.raises(OutputError, match="reads from it"):
+        outputs.write_csv(read_csv(spark, listed, ","), listed)
+    with pytest.raises(OutputError, match="not part of an earlier output"):
+        outputs.write_csv(spark.range(1), table)
+    assert read_csv(spark, listed, ",").count() == spark.read.parquet(table).count() == 3

@@ -1,11 +1,18 @@
 """The reading of single pages, with answers worked out by hand. All markup is made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from placefill.functions.tidy import tidy
 from placefill.plans import companies, members, pages
+from placefill.queries.catalog import all_queries
 from placefill.sources import inputs
+from tests import odd_tables
+from tests.brute_force.results import BruteForce
+from tests.helpers import assert_rows
+from tests.odd_tables import START
 
 
 @pytest.fixture
@@ -145,3 +152,34 @@ def test_the_dutch_provinces_are_built_in(spark):
     dutch = inputs.read_provinces(spark, "nl")
     found = spark.range(1).select(dutch.of_heading(F.lit("In  Zuid\xa0Holland")), dutch.labels(F.lit("Fryslân, x")))
     assert tuple(found.first()) == ("zuid-holland", ["friesland", "x"])
+
+
+@pytest.fixture(scope="module")
+def soup_dir(tmp_path_factory):
+    """Thousands of pages of randomly nested, unclosed and stray tags around the words that the rules look for."""
+    rng = random.Random(8)
+    names = "a b p h1 h2 h3 li div span strong article address body br DIV".split()
+    attributes = ["", "", "", " id=x", " href=/a/b", " HREF='tel:1'", ' class="bedrijf fnrs-bedrijf__adres"', " /"]
+    words = [
+        *("Hoofdvestiging", "Hoofdvestiging Rok", "Telefoonnummer", "010-1234567", "kvk", "nummer:", "01234567"),
+        *("Rokweg 1", "1000", "AA", "1000 AA", "2000BB Rokdam", "te Zilthoek", "een tamelijk lange zin zonder adres"),
+        *(" ", " ", "\n", "&nbsp;", "&amp;", "&lt;i&gt;", "< ", ">", "%", "+", "é", "\N{HORSE}", "<!-- <p> -->"),
+    ]
+
+    def token():
+        name = rng.choice(names)
+        return rng.choice([f"<{name}{rng.choice(attributes)}>", f"</{name}>", rng.choice(words), rng.choice(words)])
+
+    log = [(i, f"u{i}", START, 200, "".join(token() for _ in range(rng.randrange(70)))) for i in range(3000)]
+    return odd_tables.write(tmp_path_factory.mktemp("soup"), {"crawl_pages": log, "member_pages": log})
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("page_text", "page_elements", "page_links", "listing_blocks", "listing_block_fields", "member_details"),
+        *("company_address_block", "company_address_intro", "company_contact", "company_records"),
+    ],
+)
+def test_any_tag_soup_is_read_as_a_document_tree_would(spark, soup_dir, name):
+    assert_rows(all_queries()[name](spark, soup_dir), getattr(BruteForce(soup_dir), name)())

@@ -1,5 +1,6 @@
 """Every query with an exact result, against its SQL statement or a brute-force version."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
@@ -10,7 +11,7 @@ from placefill.queries import sql
 from placefill.queries.catalog import all_queries
 from placefill.session import configured
 from tests.brute_force.results import BruteForce
-from tests.helpers import AS_IF_LARGE, assert_rows, database
+from tests.helpers import AS_IF_LARGE, assert_rows, database, physical_plan
 
 QUERIES = all_queries()
 EXACT = sorted(name for name in QUERIES if name in sql.names() or hasattr(BruteForce, name))
@@ -33,6 +34,7 @@ def check(spark, name, folder):
     else:
         expected = list(getattr(brute_force(folder), name)())
     assert_rows(actual, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(actual))
     return len(expected)
 
 
