@@ -46,6 +46,7 @@ def outermost(page: Column, *selectors: str) -> Column:
 
 def every(page: Column, *selectors: str) -> Column:
     """All elements that the selectors fit, nested ones too, in the order of their start tags."""
+    # A match consumes only the '<' and captures the element by looking ahead, so the search goes on inside it.
     return F.regexp_extract_all(page, F.lit(f"<(?<=(?=({_element(selectors)})).)"), 1)
 
 
@@ -96,6 +97,7 @@ def from_parent(page: Column, node: str) -> Column:
     """
 
     def cut(sides: Column) -> Column:
+        # The tag before the node ends with the node's depth, and the parent is the last start tag of that depth.
         start_tag_end = F.concat(F.lit(" # "), F.substring_index(sides[0], " ", -1), F.lit(">"))
         earlier = F.call_function("substring_index", F.concat(sides[0], F.lit(">")), start_tag_end, F.lit(-1))
         return F.when(F.size(sides) == 2, F.concat(F.lit("<parent"), start_tag_end, earlier, sides[1]))
@@ -139,6 +141,7 @@ def collapsed_text(element: Column) -> Column:
 
 
 def _element(selectors: tuple[str, ...]) -> str:
+    """A pattern for a fitting start tag and all that follows it before the end tag of the same depth."""
     return rf"<(?:{'|'.join(selectors)}) [^>]*?# (?<depth>[0-9]+)>(?:[^<]+|<(?!/\k<depth> ))*+"
 
 

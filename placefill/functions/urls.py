@@ -14,7 +14,7 @@ _PARTS = r"\A(?:[^:/?#]+:)?(?://([^/?#]*))?([^?#]*)"
 def resolve(href: Column, origin: str) -> Column:
     """The href with 'https:' before a leading '//' and the origin before any other leading '/'."""
     with_scheme = F.regexp_replace(href, r"\A//", "https://")
-    return F.regexp_replace(with_scheme, r"\A/", re.sub(r"[\\$]", r"\\\g<0>", origin) + "/")
+    return F.regexp_replace(with_scheme, r"\A/", re.sub(r"[\\$]", r"\\\g<0>", origin.rstrip("/")) + "/")
 
 
 def host(url: Column | str) -> Column:

@@ -58,7 +58,8 @@ def enrich_end_to_end(
         outputs.write_table(enrichment.lookup_values(hits), f"{folder}/table")
 
     def crawl_and_enrich() -> tuple[Stage, Stage]:
-        crawled = run_stage(spark, work, "provinces", depending_on(site, pages, roots, spellings), crawl)
+        provinces = repr(inputs.read_provinces(spark, spellings))
+        crawled = run_stage(spark, work, "provinces", [provinces, *depending_on(site, pages, roots)], crawl)
         return crawled, run_stage(spark, work, "enriched", [location_state, crawled.folder], partial(enrich, crawled))
 
     def look_up_all() -> Stage:

@@ -51,7 +51,7 @@ class Crawl:
             company_urls(pages.link_targets(page, site), F.col("url")).alias("company_urls"),
             *(column.alias(name) for name, column in more.items()),
         )
-        if known_postcodes:
+        if known_postcodes is not None:
             records = known_postcodes.read_once(companies.with_record(digest).drop("postcode_source"))
             digest = known_postcodes.renamed(pc6="postcode").flag(records, "in_dataset")
         return cls(root_urls, Lookup.build(digest.drop("page"), "url"))

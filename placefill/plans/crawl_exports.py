@@ -8,6 +8,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placefill.errors import InputError
 from placefill.functions import text
 from placefill.functions.provinces import Provinces
 from placefill.operators.lookup import Lookup
@@ -65,6 +66,8 @@ def per_province(crawl: Crawl, provinces: Provinces, chosen: Collection[str]) ->
 
 def province_file_name(province: str) -> str:
     """The ``file_name`` that :func:`per_province` gives a province."""
+    if "/" in province:
+        raise InputError(f"The province {province!r} cannot be part of a file name")
     return province.replace("-", "_") + formats.DIRECTORY_SUFFIX
 
 

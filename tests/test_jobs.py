@@ -118,6 +118,11 @@ class TestCrawl:
         assert csv_content(site.out / "noord_rok_manege.csv")[1] == [ROK]
         assert part_files(site.out / "noord_rok_manege.csv") == untouched
 
+    def test_a_province_cannot_name_a_file_outside_the_output(self, spark, site, tmp_path):
+        spellings = odd_tables.write_table(tmp_path / "odd.parquet", "province_variants", [("zilt", "../zilt", 1)])
+        with pytest.raises(InputError, match="file name"):
+            crawl.crawl_provinces(spark, site.pages, site.runs, site.locations, spellings, str(site.out))
+
     def test_the_fetch_list_leaves_out_what_is_gone(self, spark, site):
         crawl.plan_next_fetches(spark, site.pages, site.runs, str(site.out))
         assert sorted(line[0] for line in csv_content(site.out)[1]) == [f"{GIDS}/nooit", f"{GIDS}/rokdam/lost"]
@@ -224,6 +229,11 @@ class TestEndToEnd:
         assert run()["reused_stages"] == ["provinces", "enriched"]
         assert sorted(csv_content(site.out, ";")[1])[2][-1] == "none"
 
+    def test_the_built_in_provinces_need_no_table(self, spark, site, tmp_path):
+        paths = (site.locations, site.pages, site.runs, "nl", site.searches, site.member_pages)
+        report = end_to_end.enrich_end_to_end(spark, *paths, str(tmp_path / "work"), str(site.out)).report
+        assert csv_content(f"{report['stage_folders']['provinces']}/csv/utrecht_manege.csv") == (DIRECTORY_HEADER, [])
+
     def test_lost_rows_are_noticed(self, run, monkeypatch):
         best_values = enrichment.best_values
         monkeypatch.setattr(enrichment, "best_values", lambda rows: best_values(rows).where("row_id > 1"))
