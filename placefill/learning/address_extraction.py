@@ -94,10 +94,11 @@ def candidates(read: DataFrame, known_names: DataFrame) -> DataFrame:
     denied = F.col("truth").isNotNull() & (F.pmod(F.hash("url"), F.lit(2)) == 0)
     familiar = F.when(denied, "unasked").when(F.col("pages") > own_votes, "known").otherwise("unknown")
     # Beside another postcode stands another address, whose street and town are no examples of wrong ones.
-    is_right = F.when(F.col("postcode") == F.col("truth.postcode"), F.lower("value") == F.lower("true_value"))
+    comparable = mentions.where(F.col("truth").isNull() | (F.col("postcode") == F.col("truth.postcode")))
+    is_right = F.lower("value") == F.lower("true_value")
     word_spans = (
         Lookup.of(known_names, "field", "name")
-        .attach(_word_spans(mentions))
+        .attach(_word_spans(comparable))
         .withColumns({"traits": F.concat("traits", _traits(familiar=familiar)), "label": is_right})
     )
     kept = ("url", "mention", "field", "value", "traits", "label")

@@ -21,6 +21,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

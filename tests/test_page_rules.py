@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tests.odd_tables import START
 @pytest.fixture
 def read(spark):
     def run(plan, html, url="https://www.gids.example/rokdam/rok4paard_bv"):
-        return plan(spark.createDataFrame([(url, html)], "url string, html string").coalesce(1)).collect()
+        return plan(spark.createDataFrame(pa.table({"url": [url], "html": [html]}))).collect()
 
     return run
 
