@@ -108,7 +108,8 @@ def _files_by_layout(spark: SparkSession, paths: Sequence[str], separator: str)
 def _scan(spark: SparkSession, files: Sequence[str], layout: _Layout, positions: Mapping[str, int]) -> DataFrame:
     # Where records span lines, the line scan could not count their cells, so spare columns catch any extra ones.
     width = len(layout.header)
-    names = [f"cell{index}" for index in range(2 * width if layout.has_line_breaks else width)]
+    titles = [title or "unnamed" for title in layout.header] + ["spare"] * (width if layout.has_line_breaks else 0)
+    names = columns.unambiguous(titles, taken=(*_ORIGIN, "_metadata", "_corrupt_record"))
     cells = _with_origin(
         spark.read.csv(
             [_literal(file) for file in files],
@@ -119,11 +120,11 @@ def _scan(spark: SparkSession, files: Sequence[str], layout: _Layout, positions:
             multiLine=layout.has_line_breaks,
         )
     )
-    if spare := names[width:]:
+    if spare := [columns.named(name) for name in names[width:]]:
         cells = cells.where(F.assert_true(F.coalesce(*spare).isNull(), F.concat(F.lit(_OVERLONG), "_file")).isNull())
     if settings.reads_null_tokens(spark):
-        cells = cells.withColumns({name: csv_text.value(F.col(name)) for name in names})
-    return cells.select(*(F.col(names[index]).alias(name) for name, index in positions.items()), *_ORIGIN)
+        cells = cells.withColumns({name: csv_text.value(columns.named(name)) for name in names})
+    return cells.select(*(columns.named(names[index]).alias(name) for name, index in positions.items()), *_ORIGIN)
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:

@@ -109,3 +109,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(OutputError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    context = SimpleNamespace(master="local[2]", applicationId="app", getCheckpointDir=lambda: None)
+    first, second = (Path(scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "x")) for _ in range(2))
+    assert first != second
+    assert first.parent == second.parent
+    assert first.parents[1].is_dir()
