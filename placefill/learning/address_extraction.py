@@ -97,7 +97,7 @@ def candidates(read: DataFrame, known_names: DataFrame) -> DataFrame:
     comparable = mentions.where(F.col("truth").isNull() | (F.col("postcode") == F.col("truth.postcode")))
     is_right = F.lower("value") == F.lower("true_value")
     word_spans = (
-        Lookup.of(known_names, "field", "name")
+        Lookup.build(known_names, "field", "name")
         .attach(_word_spans(comparable))
         .withColumns({"traits": F.concat("traits", _traits(familiar=familiar)), "label": is_right})
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placefill.functions import contacts, postcodes, similarity, streets, text
 from placefill.learning.classifier import graded, trait
 from placefill.operators.lookup import Lookup
-from placefill.operators.sizing import is_small, spread
+from placefill.operators.sizing import spread
 
 PENALTY = 0.002
 
@@ -18,7 +18,7 @@ def examples(pairs: DataFrame, entries: DataFrame, lookups: DataFrame) -> DataFr
 
     Ids only find the rows; a row that is absent counts as all null.
     """
-    compared = spread(pairs, *pairs.columns) if is_small(pairs) else pairs
+    compared = spread(pairs, *pairs.columns)
     compared = _with_side(compared, entries.withColumnRenamed("contact", "phone"), "entry_id", "_ours")
     compared = _with_side(compared, lookups, "line_id", "_theirs")
     ours, theirs = F.col("_ours"), F.col("_theirs")
@@ -45,7 +45,7 @@ def examples(pairs: DataFrame, entries: DataFrame, lookups: DataFrame) -> DataFr
 
 
 def _with_side(pairs: DataFrame, rows: DataFrame, identifier: str, name: str) -> DataFrame:
-    cells = Lookup.of(rows.select(identifier, "postcode", "name", "street", "town", "phone"), identifier)
+    cells = Lookup.build(rows.select(identifier, "postcode", "name", "street", "town", "phone"), identifier)
     return cells.attach(pairs).select(*pairs.columns, _comparable().alias(name))
 
 

@@ -67,7 +67,7 @@ def follow_chains(starts: DataFrame, successors: DataFrame) -> DataFrame:
         return rows
 
     reached = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("steps"))
-    jumps, stride = Lookup.of(successors, "node"), 1
+    jumps, stride = Lookup.build(successors, "node"), 1
     while True:
         nearest = (
             with_landings(reached, jumps)
@@ -97,7 +97,7 @@ def nearest_origins(
     edges = edges.select("source", "target", F.lit(1).alias("length"))
     starts = origins.distinct().selectExpr("origin AS node", "0 AS distance", "origin")
     near = _spread_labels(starts, edges, range(shortcuts_after))
-    settled = Lookup.of(near.select(F.col("node").alias("target")), "target")
+    settled = Lookup.build(near.select(F.col("node").alias("target")), "target")
     tail, measured = materialize_measured(settled.attach(edges, "left_anti"), edges=F.count("*"))
 
     rim = near.join(tail.select(F.col("source").alias("node")).distinct(), "node", "left_semi")
@@ -113,7 +113,7 @@ def _spread_labels(labels: DataFrame, edges: DataFrame, passes: Iterable[int]) -
     """The best ``node, distance, origin`` labels after each pass has sent those that just improved one edge on."""
     improved = labels
     for _ in passes:
-        offers = Lookup.of(improved, "node").renamed(node="source").attach(edges, "inner")
+        offers = Lookup.build(improved, "node").renamed(node="source").attach(edges, "inner")
         rivals = labels.withColumn("new", F.lit(False)).unionByName(
             offers.selectExpr("target AS node", "distance + length AS distance", "origin", "true AS new")
         )

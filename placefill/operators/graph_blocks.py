@@ -28,7 +28,7 @@ def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank[ends] = np.concatenate(ranks)
         by_rank = np.argsort(rank)
         nodes = encoded.dictionary.take(by_rank)
-        lowest = _lowest_joined(*np.split(np.argsort(by_rank)[ends], 2), len(nodes))
+        lowest = lowest_joined(*np.split(np.argsort(by_rank)[ends], 2), len(nodes))
         yield pa.record_batch({"node": nodes, "rank": rank[by_rank][lowest], "leader": nodes.take(lowest)})
 
 
@@ -55,7 +55,7 @@ def shortest_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(list(found.values()), schema)
 
 
-def _lowest_joined(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_joined(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For each of the nodes 0, 1, ... the lowest one that the edges join it to."""
     lowest = np.arange(nodes)
     while (apart := lowest[left] != lowest[right]).any():

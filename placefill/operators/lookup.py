@@ -10,7 +10,6 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from placefill import settings
 from placefill.functions import columns
-from placefill.operators import sizing
 from placefill.sources.scratch import materialize, materialize_measured
 
 # A hot key is cut into pieces of at most this fraction of an average shuffle partition.
@@ -37,11 +36,6 @@ class Lookup:
         stored, measured = materialize_measured(rows, count=F.count("*"), sizes=column_sizes(rows))
         return cls(stored, key, dict(zip(rows.columns, measured["sizes"], strict=True)), measured["count"])
 
-    @classmethod
-    def of(cls, rows: DataFrame, *key: str) -> "Lookup":
-        """Like :meth:`build`, for a single join: rows whose files show them to be small are not stored or counted."""
-        return cls(rows, key, {key[0]: sizing.planned_bytes(rows)}) if sizing.is_small(rows) else cls.build(rows, *key)
-
     @property
     def is_small(self) -> bool:
         """Whether the rows are within the session's broadcast limit."""

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from placefill.functions import columns
-from placefill.operators import sizing
 from placefill.sources.scratch import materialize
 
 
@@ -46,7 +45,7 @@ def with_running(
     """Add the aggregate of ``value`` over the earlier rows of each row's group; null for a group's first row.
 
     ``aggregate`` must be one that can be applied to its own results: ``F.sum``, ``F.min`` or ``F.max``.
-    Unless it is small, the table is cut into ranges of equal size, so a large group lies in many slices.
+    The table is cut into ranges of equal size, so a large group lies in many slices.
     Each slice is told the aggregate of the slices before it by one extra leading row, and then runs by
     itself. Finding the ranges reads ``rows`` a second time, so store them first if they are costly.
     """
@@ -54,10 +53,6 @@ def with_running(
     def before(window: WindowSpec) -> Column:
         return aggregate("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    if sizing.is_small(rows):
-        whole_groups = Window.partitionBy(*group).orderBy(*order)
-        return rows.withColumn("_value", value).withColumn(name, before(whole_groups)).drop("_value")
-
     # Stored, because the ranges come from a sample and both reads below must see the same ones.
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     sliced = sliced.withColumn("_value", value)

@@ -1,4 +1,4 @@
-"""Fit the number of tasks, and the choice of plan, to the size of a table."""
+"""Fit the number of tasks to the size of a table."""
 
 import math
 
@@ -6,9 +6,6 @@ from pyspark.sql import Column, DataFrame
 
 from placefill import settings
 
-# Spark's own default for a table that is small enough to broadcast.
-SMALL_BYTES = 10 * 1024 * 1024
-
 # Spark starts a task for every so many bytes of a small file; a costly step deserves one far sooner.
 _BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
 _BYTES_PER_COSTLY_TASK = 128 * 1024
@@ -24,11 +21,6 @@ def planned_bytes(rows: DataFrame) -> int:
     return max(plan.stats().sizeInBytes(), sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size())))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so little data that guarding against hot keys would cost more than it saves."""
-    return planned_bytes(rows) <= min(SMALL_BYTES, settings.broadcast_limit(rows.sparkSession))
-
-
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Hash the rows over all shuffle partitions, ahead of a step whose cost their size does not show.
 

@@ -62,7 +62,7 @@ def changes(fetches: DataFrame) -> DataFrame:
     # Most urls are fetched once. The narrow columns tell which are not, and only those are parsed.
     answered = fetches.where(F.col("http_status") == 200).groupBy("url")
     refetched = answered.agg((F.min("fetch_id") < F.max("fetch_id")).alias("again")).where("again").select("url")
-    candidates = Lookup.of(refetched, "url").attach(good_fetches(fetches), "left_semi")
+    candidates = Lookup.build(refetched, "url").attach(good_fetches(fetches), "left_semi")
     distinct = spread_if_few(first_per_key(candidates, ["fetch_id"], ["fetched_at"]), "url", "fetch_id")
     versions = materialize(records(distinct).drop("postcode_source"))
     compared = with_previous(versions, ["url"], ["fetched_at", "fetch_id"], FIELDS)

@@ -42,7 +42,7 @@ class Crawl:
         Only with ``known_postcodes`` are the businesses read too. ``more`` adds columns made of ``page``.
         """
         root_urls = _url_list(runs, "root_url")
-        rows, page = pages.parsed(Lookup.of(root_urls, "url").flag(pages.current(fetches), "is_root", skewed=False))
+        rows, page = pages.parsed(Lookup.build(root_urls, "url").flag(pages.current(fetches), "is_root", skewed=False))
         digest = rows.select(
             "url",
             "fetch_id",
@@ -160,4 +160,4 @@ def _url_list(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _fetches_of(fetches: DataFrame, url_list: DataFrame) -> DataFrame:
-    return Lookup.of(url_list, "url").attach(fetches, "left_semi")
+    return Lookup.build(url_list, "url").attach(fetches, "left_semi")

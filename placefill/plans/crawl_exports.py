@@ -38,7 +38,7 @@ def per_run(crawl: Crawl, runs: DataFrame, provinces: Provinces) -> DataFrame:
         F.col("no_dataset_filter").eqNullSafe(True).alias("keeps_unknown"),
     )
     fetched = crawl.as_places.only().attach(crawl.place_links(provinces).drop("heading"), "left_semi")
-    links = Lookup.of(fetched, "root_url")
+    links = Lookup.build(fetched, "root_url")
     # The window holds the links of one root page.
     place_no = F.row_number().over(Window.partitionBy("run_id").orderBy("place_position"))
     chosen = (

@@ -96,7 +96,6 @@ class TestSizing:
         assert largest_partition_share(Tables(spark, sample_dir).current_pages()) < 0.7
         large = spark.range(10**12)
         assert sizing.spread_if_few(large, "id") is large
-        assert not sizing.is_small(large.join(large, "id"))
 
     def test_a_computed_column_is_not_copied_into_its_filter(self, spark):
         rows = spark.range(20).select(F.when(F.col("id").cast("string").rlike("^1"), F.col("id")).alias("key"))
