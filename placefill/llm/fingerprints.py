@@ -86,19 +86,22 @@ def with_near_counts(fingerprinted: DataFrame, radius: int = RADIUS) -> DataFram
 
 def _table_entries(counted: DataFrame, radius: int, bucket_size: int) -> DataFrame:
     """The rows once for each of their buckets. ``table`` is the mask of the leading bits and ``key`` their value."""
-    entries, tables, settled = counted.withColumn("table", F.lit(0).cast("bigint")), [0], []
+    entries, settled = _refined(counted.withColumn("table", F.lit(0).cast("bigint")), [0], radius), []
     while True:
-        finer = (f"{table}L, array({', '.join(f'{mask}L' for mask in _finer(table, radius))})" for table in tables)
-        entries = entries.withColumn("table", F.explode(F.expr(f"map({', '.join(finer)})")[F.col("table")]))
-        entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("table")))
         sizes = entries.groupBy("table", "key").count()
         crowded = Lookup.build(sizes.where(F.col("count") > bucket_size).drop("count"), "table", "key")
-        settled.append(crowded.attach(entries, "left_anti"))
         if crowded.count == 0:
-            break
-        entries = materialize(crowded.attach(entries, "left_semi"))
+            return reduce(DataFrame.unionByName, settled, entries)
+        settled.append(crowded.attach(entries, "left_anti"))
         tables = crowded.rows.agg(F.collect_set("table")).first()[0]
-    return reduce(DataFrame.unionByName, settled)
+        # The same blocks, taken in another order, give the same table.
+        entries = materialize(_refined(crowded.attach(entries, "left_semi"), tables, radius).distinct())
+
+
+def _refined(entries: DataFrame, tables: list[int], radius: int) -> DataFrame:
+    finer = (f"{table}L, array({', '.join(f'{mask}L' for mask in _finer(table, radius))})" for table in tables)
+    entries = entries.withColumn("table", F.explode(F.expr(f"map({', '.join(finer)})")[F.col("table")]))
+    return entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("table")))
 
 
 def _finer(table: int, radius: int) -> list[int]:
