@@ -18,6 +18,9 @@ from placefill.llm import numerics, page_features, page_tree, rows, tree_model
 
 SAMPLE_PAGES = 1000
 
+# A page on which no block reaches this probability has no article.
+_LEAST_PROBABILITY = 0.005
+
 
 @dataclass(frozen=True)
 class Extractor:
@@ -35,7 +38,16 @@ class Extractor:
                 found[page].append((node.text, probability))
         return found
 
-    def extract(self, pages: DataFrame, threshold: float = 0.5) -> DataFrame:
+    def texts(self, pages: Sequence[str | None]) -> list[str]:
+        """Each page's blocks that are likelier content than not, given that its likeliest one is, one to a line."""
+
+        def kept(blocks: list[tuple[str, float]]) -> str:
+            least = max((probability / 2 for _, probability in blocks), default=0)
+            return "\n".join(text for text, probability in blocks if probability >= max(least, _LEAST_PROBABILITY))
+
+        return [kept(blocks) for blocks in self.blocks(pages)]
+
+    def extract(self, pages: DataFrame) -> DataFrame:
         """The pages with ``text``: the blocks of their whole ``html`` that are likely content, one to a line.
 
         References are decoded, and white space in a block becomes one space; a ``<br>`` ends a block. A null or
@@ -44,8 +56,8 @@ class Extractor:
         """
 
         def of_batch(htmls: pa.Array) -> pa.Array:
-            judged = (page for some in numerics.text_blocks(htmls) for page in self.blocks(some.to_pylist()))
-            return pa.array(["\n".join(text for text, p in page if p >= threshold) for page in judged], pa.string())
+            texts = [text for some in numerics.text_blocks(htmls) for text in self.texts(some.to_pylist())]
+            return pa.array(texts, pa.string())
 
         return pages.withColumn("text", F.arrow_udf(of_batch, "string")("html"))
 

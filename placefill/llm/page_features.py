@@ -27,8 +27,9 @@ _CLUTTER_CUES = re.compile(
     |sponsored|subscribe|newsletter|related|share|posted|sign\ (?:up|in)|log\ ?in|read\ more|popular)(?!\w)""",
     re.X | re.I,
 )
-_CUE_CHARS = 200
-_PROSE_CHARS = 60
+_SHORT_CHARS = 200
+_LEAST_CLAIM = 0.4
+_HEADING_RANKS = {"h1": 1.0, "h2": 0.3}
 
 
 def describe(trees: Sequence[PageTree]) -> tuple[Forest, np.ndarray, list[Node]]:
@@ -48,80 +49,82 @@ def describe(trees: Sequence[PageTree]) -> tuple[Forest, np.ndarray, list[Node]]
     link_share = 1 - (plain + 1e-6) / (chars + 1e-6)
     marked = is_a["clutter"] | each("named_clutter")
 
-    # The headline is the heading that the page's title repeats, or else an h1, preferably outside marked areas.
+    # The headline is the heading that the page's title repeats, or else an h1; the site's name in a masthead is not.
     in_title = np.array([_share_of_title(node.text, tree.title) for tree in trees for node in tree.nodes])
-    is_h1 = np.array([node.tag == "h1" for node in nodes])[parent]
-    in_marked = forest.above(marked) > 0
-    claim = is_a["text"] * (in_title * (2 + 2 * is_a["heading"][parent]) + is_h1) / (1 + in_marked + 2 * link_share)
-    headline = forest.best(claim * (claim >= 0.5))
+    rank = np.array([_HEADING_RANKS.get(node.tag, 0) for node in nodes])[parent]
+    body_text = own_plain * ~is_a["heading"][parent]
+    in_article = forest.above((each("named_content") | is_a["article"]) & ~marked) > 0
+    in_masthead = (forest.above(marked & (forest.below(body_text) < _SHORT_CHARS)) > 0) & ~in_article
+    claim = is_a["text"] * ~in_masthead * (in_title * (1 + 2 * is_a["heading"][parent]) + rank) / (1 + 2 * link_share)
+    unmarked_text = forest.below(body_text * ~in_masthead * (claim < _LEAST_CLAIM))
+    headed_text = np.minimum(unmarked_text[forest.nearest_above(unmarked_text > 0)], _SHORT_CHARS)
+    headline = forest.best(claim * (claim >= _LEAST_CLAIM) * (1 + 2 * headed_text / _SHORT_CHARS))
     has_headline = forest.below(headline) > 0
+    after_headline = position >= forest.per_tree(np.maximum, headline * position)
 
-    # A marked element around the headline is a wrapper, as in 'has-sidebar', or was never closed.
-    cordoned = marked & ~has_headline
+    # A marked element around the headline or nearly all text is a wrapper, or was never closed.
+    holds_all = (runs > 0.9 * runs[forest.roots][page]) & (link_share < 0.5) & (runs > 3)
+    cordoned = marked & ~has_headline & ~holds_all & (forest.below(each("tag") == "main") == 0)
     in_cordon = forest.above(cordoned) > 0
-    prose = own_plain * ~in_cordon * ~headline
-    after_headline = position >= forest.per_tree(np.maximum, headline * position)
+    prose = body_text * ~in_cordon * ~headline * (link_share < 0.5)
 
-    # A run's container is the nearest element around it that holds other text too.
-    gathered = np.bincount(forest.nearest_above(runs > 1), prose, len(nodes))
+    # The article opens with prose soon after the headline. A run's container is the nearest element with more runs.
+    container = forest.nearest_above(runs > 1)
+    before = np.cumsum(prose * after_headline) - prose * after_headline
+    before -= before[forest.roots][page]
+    gathered = np.bincount(container, prose, len(nodes))
     richest = forest.best(gathered)
-    opening = forest.best(after_headline * np.minimum(prose, _PROSE_CHARS))
-    lead = np.bincount(forest.nearest_above(runs > 1), opening, len(nodes)) > 0
+    kinship = forest.above(has_headline) * after_headline
+    opening = forest.best((prose > 0) * np.where(has_headline[forest.roots][page], kinship, gathered[container]))
+    lead = np.bincount(container, opening, len(nodes)) > 0
     has_richest, has_opening = forest.below(richest) > 0, forest.below(opening) > 0
-    story = forest.best((has_opening & has_headline) * position)
+    story = forest.best((has_opening & (has_headline | ~has_headline[forest.roots][page] & (runs > 1))) * position)
 
-    kinds = [(above, node.tag, node.style) for above, node in zip(parent.tolist(), nodes)]
-    twins = Counter(kinds)
+    kinds = [(above, node.style or node.tag) for above, node in zip(parent.tolist(), nodes)]
+    twins, opening_kinds = Counter(kinds), {kinds[number] for number in np.flatnonzero(has_opening)}
     repeated = np.array([twins[kind] > 1 for kind in kinds])
-    cued = np.array([0 < len(node.text) <= _CUE_CHARS and bool(_CLUTTER_CUES.search(node.text)) for node in nodes])
-    is_box, is_compound = (group < 0) | is_a["article"], runs > 1
+    like_opening = np.array([kind in opening_kinds for kind in kinds])
+    cued = np.array([0 < len(node.text) <= _SHORT_CHARS and bool(_CLUTTER_CUES.search(node.text)) for node in nodes])
+    is_box, is_compound = (group < 0) | is_a["article"] | is_a.pop("clutter"), runs > 1
     has_heading = forest.below(is_a["heading"]) > 0
-    entry = repeated & is_compound & ~has_heading & (is_box | is_a["item"])
-    has_cue, in_lead = forest.below(cued) > 0, forest.above(lead) > 0
-    before = np.cumsum(prose * after_headline) - prose * after_headline
+    entry = repeated & is_compound & ~has_heading & (is_box | is_a["item"]) & ~like_opening
+    in_story, in_lead = forest.above(story) > 0, forest.above(lead) > 0
+    link_runs = forest.below(is_a["text"] & (link_share > 0.5)) / np.maximum(runs, 1)
 
     features = [
         np.ones(len(nodes)),
         *is_a.values(),
-        is_box & is_compound,
-        is_box & ~is_compound & ~repeated,
-        is_box & ~is_compound & repeated,
-        each("named_content"),
-        forest.above((each("named_content") | is_a["article"]) & ~marked) > 0,
+        is_box & ~has_opening & ~has_headline,
+        each("named_content") & ~cordoned,
+        in_article & ~in_cordon,
         forest.below(is_a["article"] & ~in_cordon) > is_a["article"],
-        marked,
         cordoned,
         in_cordon,
-        marked[parent] & ~has_headline & ~has_opening[parent],
-        has_cue & is_box & ~has_opening,
-        has_cue & ~is_compound,
-        (forest.below(each("controls")) > 0) & ~has_opening,
-        np.log1p(chars) / 5,
-        np.log1p(plain / np.maximum(runs, 1)) / 5,
-        link_share,
-        link_share > 0.6,
+        (forest.below(cued) > 0) & is_box & ~has_opening & ~has_headline,
+        (each("controls") > 0) & ~has_opening,
+        np.log1p(np.minimum(plain / np.maximum(runs, 1), 1000)) / 5,
+        link_share * ~has_opening,
+        link_runs * ~has_opening,
         forest.below(prose) / (forest.per_tree(np.add, prose) + 1),
-        chars == chars[parent],
-        np.bincount(parent, runs > 0, len(nodes)) == 1,
         entry,
-        forest.above(entry & ~has_opening) > 0,
+        forest.above(entry) > 0,
         (forest.below(entry) > 0) & ~has_opening,
-        repeated & has_heading & is_compound,
+        like_opening & in_story,
+        like_opening & in_story & (each("style") != ""),
         has_headline,
-        has_headline[parent],
+        has_headline & ~has_opening,
         has_opening,
-        has_opening & has_headline,
+        has_opening & ~in_story,
         has_richest,
         ~after_headline & ~has_headline,
         story,
-        forest.above(story) > 0,
+        in_story & ~in_cordon,
         lead,
-        in_lead,
-        in_lead & is_a["text"] & is_compound[parent],
-        forest.above(richest) > 0,
-        np.log1p(before - before[forest.roots][page]) / 5 * ~in_lead,
+        in_lead & ~in_cordon,
+        (forest.above(richest) > 0) & ~in_cordon,
+        np.log1p(before) / 5 * ~in_story,
     ]
-    return forest, np.stack(features, axis=1, dtype=np.float32) * (runs > 0)[:, None], nodes
+    return forest, np.stack(features, axis=1, dtype=np.float32), nodes
 
 
 def _share_of_title(text: str, title: str) -> float:

@@ -35,6 +35,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Classes such as 'has-sidebar' and 'ad-free' tell what goes with an element, and not what it is.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S*|\S*[-_](?:free|enabled|disabled)(?!\S))", re.I)
 _WORD_BREAK = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -54,7 +56,7 @@ _ENDS_OPEN = {
 
 @dataclass(slots=True)
 class Node:
-    """A block element, or with the tag '' a run of text. The counts of characters are those of a run."""
+    """A block element, or with the tag '' a run of text. ``controls`` counts the form fields in and below it."""
 
     parent: int
     tag: str
@@ -68,7 +70,7 @@ class Node:
 
 @dataclass
 class PageTree:
-    """The nodes in page order, each after its parent; the first is the page itself."""
+    """The nodes in page order, each after its parent; the first two are the page and its body."""
 
     nodes: list[Node] = field(default_factory=lambda: [Node(-1, "body")])
     title: str = ""
@@ -90,7 +92,30 @@ def parse(markup: str | None) -> PageTree:
             builder.open(tag.lower(), attributes)
     builder.add_text(markup[position:])
     builder.end_run()
-    return builder.tree
+    return PageTree(_pruned(builder.tree.nodes), builder.tree.title)
+
+
+def _pruned(nodes: list[Node]) -> list[Node]:
+    """The nodes without elements that hold no text, and without nameless boxes around a single element.
+
+    That element takes over the class of its box.
+    """
+    runs, elements = [0] * len(nodes), [0] * len(nodes)
+    for number in range(len(nodes) - 1, 0, -1):
+        node = nodes[number]
+        runs[node.parent] += bool(node.text)
+        elements[node.parent] += bool(runs[number] or elements[number])
+        nodes[node.parent].controls += node.controls
+    kept, new_number = [Node(-1, "html"), Node(0, "body")], [1] * len(nodes)
+    for number, node in enumerate(nodes[1:], 1):
+        if kept[new_number[node.parent]] is not nodes[node.parent]:
+            node.style = nodes[node.parent].style or node.style
+        node.parent = new_number[number] = new_number[node.parent]
+        is_nameless_box = node.tag == "div" and not node.named_content and not node.named_clutter
+        if node.text or runs[number] or elements[number] > is_nameless_box:
+            new_number[number] = len(kept)
+            kept.append(node)
+    return kept
 
 
 @dataclass(slots=True)
@@ -190,7 +215,7 @@ def _described(attributes: str) -> tuple[str, str, bool]:
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(given[name] for name in ("class", "id", "role", "itemprop", "aria-label") if name in given)
     hidden = "hidden" in given or bool(_INVISIBLE_STYLE.search(given.get("style", "")))
-    return _WORD_BREAK.sub(" ", names).lower(), given.get("class", ""), hidden
+    return _WORD_BREAK.sub(" ", _STATE_CLASS.sub("", names)).lower(), given.get("class", ""), hidden
 
 
 def _decoded(raw: str) -> str:

@@ -129,7 +129,7 @@ class _Bags:
         split = pc.utf8_split_whitespace(texts)
         tokens = pc.utf8_lower(pc.ascii_trim(split.flatten(), punctuation)).dictionary_encode()
         token_text, token_word = pc.list_parent_indices(split).to_numpy(), tokens.indices.to_numpy()
-        gram_word, gram_bucket = _grams(tokens.dictionary)
+        gram_word, gram_bucket = subwords(tokens.dictionary)
         grams_in_word = np.bincount(gram_word, minlength=len(tokens.dictionary))
         sizes = np.bincount(token_text, grams_in_word[token_word], len(texts))
         return cls(token_text, token_word, gram_word, gram_bucket, len(tokens.dictionary), np.maximum(sizes, 1))
@@ -152,7 +152,7 @@ class _Bags:
         return np.bincount(self.gram_bucket, of_word[self.gram_word], buckets)
 
 
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The word and the bucket of each character n-gram of the words, which have a mark at either end."""
     marked = "".join(f"<{word}>" for word in words.to_pylist())
     signs = np.frombuffer(marked.encode("utf-32-le"), "<u4")
