@@ -63,6 +63,7 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     crawl.crawl_roots,
     crawl.crawl_runs,
     crawl.crawl_provinces,
+    crawl.crawl_key_lists,
     crawl.plan_next_fetches,
     pages.compact_pages,
     pages.extract_records,
@@ -72,6 +73,7 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     enrich.enrich_from_directory,
     enrich.fill_from_lookups,
     enrich.enrich_from_both,
+    enrich.audit_enrichment,
     inbox.check_inbox,
     inbox.load_directory_files,
     inbox.load_location_files,

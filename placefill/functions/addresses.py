@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from placefill.functions import text
 
-# A postcode as a word of running text. The word's start is checked after the first digit, as that is faster.
-POSTCODE = r"([0-9](?<!\w[0-9])[0-9]{3}\s?[A-Z]{2})\b"
+# A postcode as a word of running text.
+POSTCODE = r"\b([0-9]{4}\s?[A-Z]{2})\b"
 
 _POSTCODE_IN_LINE = POSTCODE.replace(r"\s", " ")
 _LINE_ABOVE_AND_POSTCODE_LINE = rf"(?Udm)^(?:(.*)\n)??(.*?{_POSTCODE_IN_LINE}.*)"

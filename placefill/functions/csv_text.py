@@ -44,6 +44,13 @@ def ends_inside_quotes(line: Column, separator: str) -> Column:
     return line.contains('"') & line.rlike(rf'\A\ufeff?+(?:{_cell(separator)}\{separator})*+"{_INSIDE_QUOTES}\z')
 
 
+def quoted(cell: Column, separator: str) -> Column:
+    """The cell as it is written: in quotes if it holds the separator, a quote or a line break."""
+    needs_quotes = cell.contains(separator) | cell.contains('"') | cell.contains("\n") | cell.contains("\r")
+    in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(needs_quotes, in_quotes).otherwise(cell)
+
+
 def value(cell: Column) -> Column:
     """The cell, or null if it is a null token."""
     return F.when(~cell.isin(*NULL_TOKENS), cell)

@@ -120,6 +120,11 @@ def shown_lines(element: Column) -> Column:
     return _cut_at_tags(F.regexp_replace(element, _INLINE_TAG, ""))
 
 
+def shown_phrases(element: Column) -> Column:
+    """Like :func:`shown_lines`, but an inline tag before a capitalised word, as after a bold name, ends a line."""
+    return _cut_at_tags(F.regexp_replace(element, rf"{_INLINE_TAG}(?![\s-]*+\p{{Lu}}\p{{Ll}})", ""))
+
+
 def piece_count(element: Column) -> Column:
     """The number of text nodes that are not blank."""
     return F.regexp_count(element, F.lit(r"(?U)>\s*[^<\s]"))

@@ -6,19 +6,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from placefill import settings
 from placefill.errors import InputError
 from placefill.functions import urls
 from placefill.functions.provinces import Provinces
 from placefill.jobs.result import JobResult, finished
 from placefill.operators.lookup import Lookup
 from placefill.plans import crawl_audit, crawl_exports
+from placefill.plans import inbox as inbox_plans
 from placefill.plans.crawl import Crawl, within_two_hops
 from placefill.plans.locations import known_postcodes
 from placefill.session import concurrently
 from placefill.settings import DIRECTORY_SITE, Site
 from placefill.sources import inputs, outputs
-from placefill.sources.scratch import materialize
+from placefill.sources.scratch import materialize, materialize_measured
 
 _CRLF = "\r\n"
 
@@ -120,6 +120,39 @@ def crawl_provinces(
     return finished("crawl_provinces", lines, postcodes_loaded=known.count, records_written=written)
 
 
+def crawl_key_lists(
+    spark: SparkSession, pages: str, roots: str, inbox: str, output: str, site: Site = DIRECTORY_SITE
+) -> JobResult:
+    """Find the businesses on the postcodes of each delivered ``*_postcodes.csv`` list, over all roots.
+
+    Each list's file is a folder under ``output/records``, with just a header if nothing matches. ``output/lists``
+    has each list's numbers of postcodes and records, and ``output/status`` the roots. Lists without a header and
+    roots without a page are reported as errors; the others finish.
+    """
+    files = inputs.read_inbox(spark, inbox)
+    keys = materialize(inbox_plans.list_lines(files).select("file_id", "pc6").distinct().dropna())
+    wanted = Lookup.build(keys.select("pc6").distinct(), "pc6")
+    crawl = Crawl.read(inputs.read_fetches(spark, pages), inputs.read_runs(spark, roots), site, wanted)
+    lines = materialize(crawl_exports.per_key_list(crawl, keys))
+
+    lists = inbox_plans.key_lists(files).select("file_id", "file_name", (F.col("header_line") > 0).alias("has_header"))
+    for name, counted in (("postcodes_loaded", keys), ("records_written", lines)):
+        lists = lists.join(counted.groupBy("file_id").agg(F.count("*").alias(name)), "file_id", "left").fillna(0)
+    lists, report = materialize_measured(lists, lists_without_header=F.count_if(~F.col("has_header")))
+    readable = lists.where("has_header").select("file_id")
+    written, report["failed_roots"], delivered = concurrently(
+        spark,
+        [
+            partial(outputs.write_directory_files, lines, readable, f"{output}/records", _CRLF),
+            partial(_write_status, crawl.roots, output),
+            partial(outputs.write_csv, lists, f"{output}/lists"),
+        ],
+    )
+    faults = "{lists_without_header} lists have no header and {failed_roots} roots no stored page".format(**report)
+    error = f"{faults}; see {output}/lists and {output}/status" if any(report.values()) else None
+    return finished("crawl_key_lists", lines, error, lists=delivered, records_written=written, **report)
+
+
 def plan_next_fetches(
     spark: SparkSession, pages: str, roots: str, output: str, site: Site = DIRECTORY_SITE
 ) -> JobResult:
@@ -150,18 +183,16 @@ def _folder_name(url: Column) -> Column:
 
 def _publish(lines: DataFrame, crawls: DataFrame, file: str, output: str) -> list[int]:
     """Write each crawl's file and whether it had its root page. Returns the numbers of lines and of failed crawls."""
-    spark = lines.sparkSession
 
     def write_files() -> int:
-        tasks = settings.shuffle_partitions(spark)
-        in_order = lines.repartitionByRange(tasks, file, "line_no").sortWithinPartitions(file, "line_no")
-        return outputs.write_directory_csv(in_order, f"{output}/records", folder_by=[file], line_end=_CRLF)
-
-    def write_status() -> int:
-        failures = Observation()
-        observed = crawls.observe(failures, F.count_if(~F.col("root_found")).alias("count"))
-        status = F.when(F.col("root_found"), "done").otherwise("failed: no root page")
-        outputs.write_csv(observed.withColumn("status", status).drop("root_found"), f"{output}/status")
-        return failures.get["count"]
-
-    return concurrently(spark, [write_files, write_status])
+        return outputs.write_directory_files(lines, crawls.where("root_found").select(file), f"{output}/records", _CRLF)
+
+    return concurrently(lines.sparkSession, [write_files, partial(_write_status, crawls, output)])
+
+
+def _write_status(crawls: DataFrame, output: str) -> int:
+    failures = Observation()
+    observed = crawls.observe(failures, F.count_if(~F.col("root_found")).alias("count"))
+    status = F.when(F.col("root_found"), "done").otherwise("failed: no root page")
+    outputs.write_csv(observed.withColumn("status", status).drop("root_found"), f"{output}/status")
+    return failures.get["count"]

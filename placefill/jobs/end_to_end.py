@@ -33,11 +33,12 @@ def enrich_end_to_end(
 ) -> JobResult:
     """Crawl, enrich, look up and fill, and write each location's best name, address and numbers.
 
-    The first three stages keep their CSV files under ``work``. Beside those of the crawl and the lookup
-    lies a table with one row per postcode, from which the job goes on. Run again with the same ``work``,
-    it reuses every stage that finished and whose inputs have not changed since.
+    The first three stages keep their CSV files under ``work``, as the separate jobs write them, and the
+    last one fills the enriched file. Beside the files of the crawl and the lookup lies a table with one row
+    per postcode. Run again with the same ``work``, the job reuses every stage that finished and whose
+    inputs have not changed since.
     """
-    loads = inputs.read_loads(spark, locations, numbered=True)
+    rows = inputs.read_locations(spark, locations, numbered=True)
     location_state = fingerprint(spark, locations)
 
     def depending_on(origin: Site, *paths: str) -> list[str]:
@@ -50,11 +51,12 @@ def enrich_end_to_end(
 
     def enrich(crawled: Stage, folder: str) -> None:
         winners = Lookup.build(spark.read.parquet(f"{crawled.folder}/table"), "pc6")
-        outputs.write_csv(winners.attach(loads), f"{folder}/csv", LOCATION_SEPARATOR)
+        outputs.write_csv(enrichment.with_directory(rows, winners), f"{folder}/csv", LOCATION_SEPARATOR)
 
     def look_up(folder: str) -> None:
         lines = look_up_members(spark, locations, searches, member_pages, f"{folder}/csv", member_site).rows
-        hits = lookups.one_per_postcode(lines.withColumnRenamed("row_id", "line_id"))
+        searched = lines.groupBy("postcode", *lookups.VALUES).agg(F.min("row_id").alias("line_id"))
+        hits = lookups.one_per_postcode(searched)
         outputs.write_table(enrichment.lookup_values(hits), f"{folder}/table")
 
     def crawl_and_enrich() -> tuple[Stage, Stage]:
@@ -66,9 +68,9 @@ def enrich_end_to_end(
         return run_stage(spark, work, "lookups", depending_on(member_site, searches, member_pages), look_up)
 
     (crawled, enriched), looked_up = concurrently(spark, [crawl_and_enrich, look_up_all])
-    sources = enrichment.offers(*(spark.read.parquet(f"{stage.folder}/table") for stage in (crawled, looked_up)))
-    final = enrichment.best_values(sources.attach(loads))
-    read, written = loads.count(), outputs.write_csv(final, output, LOCATION_SEPARATOR, bom=True)
+    enriched_file = inputs.read_locations(spark, f"{enriched.folder}/csv")
+    final = enrichment.complete(enriched_file, spark.read.parquet(f"{looked_up.folder}/table"))
+    read, written = rows.count(), outputs.write_csv(final, output, LOCATION_SEPARATOR, bom=True)
     if read != written:
         raise OutputError(f"Read {read} locations but wrote {written} to {output}")
 

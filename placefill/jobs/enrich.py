@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from placefill.errors import InputError
 from placefill.jobs.result import JobResult, finished
 from placefill.operators.lookup import Lookup
+from placefill.plans import businesses, enrichment
 from placefill.plans import directory as directory_plans
-from placefill.plans import enrichment
 from placefill.plans import lookups as lookup_plans
 from placefill.sources import inputs, outputs
 from placefill.sources.formats import LOCATION_SEPARATOR
@@ -55,3 +55,16 @@ def enrich_from_both(spark: SparkSession, locations: str, directory: str, lookup
     enriched = enrichment.best_values(sources.attach(loads))
     written = outputs.write_csv(enriched, output, LOCATION_SEPARATOR, bom=True)
     return finished("enrich_from_both", enriched, known_postcodes=sources.count, rows_written=written)
+
+
+def audit_enrichment(spark: SparkSession, locations: str, directory: str, output: str) -> JobResult:
+    """Check the enrichment against the numbers typed on the loads, and write the rows that need correcting.
+
+    Those are the rows whose number belongs to a known business while their postcode gives another, or none.
+    """
+    loads, entries = inputs.read_loads(spark, locations, numbered=True), inputs.read_directory(spark, directory)
+    counts = {verdict: F.count_if(F.col("verdict") == verdict) for verdict in businesses.VERDICTS}
+    audited, report = materialize_measured(businesses.audit(loads, entries, businesses.clusters(entries)), **counts)
+    wrong = audited.where(F.col("verdict").isin("contradicted", "missed"))
+    written = outputs.write_csv(wrong, output, LOCATION_SEPARATOR)
+    return finished("audit_enrichment", audited, rows_to_correct=written, **report)

@@ -25,7 +25,9 @@ class BusinessStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.businesses = KeyedTable(spark, f"{path}/businesses", *directory.BUSINESS_KEY)
+        # An export is one province's, so its postcodes start with few different digits.
+        region = F.left("pc6", F.lit(1))
+        self.businesses = KeyedTable(spark, f"{path}/businesses", *directory.BUSINESS_KEY, partition=region)
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", "entry_id")
 
     def merge(self, entries: DataFrame, first_id: int, last_id: int) -> bool:
@@ -41,7 +43,7 @@ class BusinessStore:
         changed = directory.as_businesses(batch)
         if self.businesses.version:
             touched = Lookup.build(changed.select(*directory.BUSINESS_KEY).distinct(), *directory.BUSINESS_KEY)
-            changed = changed.unionByName(touched.attach(self.businesses.read(), "left_semi"))
+            changed = changed.unionByName(touched.attach(self.businesses.read_around(touched.rows), "left_semi"))
         note = {"merged_ids": _joined_ranges([*merged_ranges, [first_id, last_id]])}
         self.businesses.upsert(directory.merge_businesses(changed), note)
         return True

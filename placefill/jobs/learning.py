@@ -17,7 +17,7 @@ def train_business_match(spark: SparkSession, verdicts: str, directory: str, loo
     Writes ``output/model``, ``output/scores``, and ``output/quality`` with the figures on unseen verdicts.
     """
     examples = _pair_examples(spark, verdicts, directory, lookups).withColumn("label", F.col("same_business"))
-    scored, model = classifier.cross_fit(examples, "cells", business_match.PENALTY)
+    scored, model = classifier.cross_fit(examples, "cells")
     outputs.write_model(spark, model, f"{output}/model")
     scores, _ = outputs.write_table(_decided(scored.drop("label")), f"{output}/scores")
     return finished("train_business_match", scores, **_write_quality(scores, "same_business", output))
@@ -35,14 +35,12 @@ def score_business_pairs(
 def train_lookup_priority(spark: SparkSession, locations: str, directory: str, lookups: str, output: str) -> JobResult:
     """Learn which postcodes yield a member, and score each by a model that did not see its answer.
 
-    Writes ``model``, ``vocabulary`` and ``quality`` under ``output``, and as ``search_list`` the unanswered
+    Writes ``model`` and ``quality`` under ``output``, and as ``search_list`` the unanswered
     postcodes, the most promising first.
     """
     labels = lookup_priority.labels(inputs.read_lookups(spark, lookups))
-    entries = inputs.read_directory(spark, directory)
-    vocabulary, _ = outputs.write_table(lookup_priority.common_words(entries), f"{output}/vocabulary")
-    examples = lookup_priority.examples(inputs.read_loads(spark, locations), entries, vocabulary)
-    scored, model = classifier.cross_fit(examples.join(labels, "pc6", "left"), "pc6", lookup_priority.PENALTY)
+    examples = lookup_priority.examples(inputs.read_loads(spark, locations), inputs.read_directory(spark, directory))
+    scored, model = classifier.cross_fit(examples.join(labels, "pc6", "left"), "pc6")
     outputs.write_model(spark, model, f"{output}/model")
     scores = materialize(scored.withColumnRenamed("label", "hit"))
     to_search = _write_search_list(scores.where(F.col("hit").isNull()), f"{output}/search_list")
@@ -52,8 +50,7 @@ def train_lookup_priority(spark: SparkSession, locations: str, directory: str, l
 
 def rank_postcodes(spark: SparkSession, locations: str, directory: str, trained: str, output: str) -> JobResult:
     """Write the postcodes of new locations as a search list, by the model that a training wrote to ``trained``."""
-    loads, entries = inputs.read_loads(spark, locations), inputs.read_directory(spark, directory)
-    examples = lookup_priority.examples(loads, entries, spark.read.parquet(f"{trained}/vocabulary"))
+    examples = lookup_priority.examples(inputs.read_loads(spark, locations), inputs.read_directory(spark, directory))
     scores = materialize(classifier.score(PipelineModel.load(f"{trained}/model"), examples))
     return finished("rank_postcodes", scores, postcodes_to_search=_write_search_list(scores, output))
 
@@ -63,19 +60,19 @@ def train_address_extraction(spark: SparkSession, pages: str, output: str) -> Jo
 
     Writes ``output/model``, ``output/gazetteer`` and ``output/addresses``.
     """
-    read = _read_pages(spark, pages)
+    read, is_for_training = _read_pages(spark, pages, hold_out=True), address_extraction.is_for_training()
     gazetteer, _ = outputs.write_table(address_extraction.gazetteer(read), f"{output}/gazetteer")
-    candidates = materialize(address_extraction.candidates(read, gazetteer))
-    model = classifier.fit(candidates, address_extraction.PENALTY)
+    examples = address_extraction.candidates(read.where(is_for_training), gazetteer)
+    model = classifier.fit(examples, "url", address_extraction.PENALTIES)
     outputs.write_model(spark, model, f"{output}/model")
-    scored = classifier.score(model, candidates)
+    scored = classifier.score(model, address_extraction.candidates(read.where(~is_for_training), gazetteer))
     return _write_addresses("train_address_extraction", read, scored, f"{output}/addresses")
 
 
 def extract_addresses(spark: SparkSession, pages: str, trained: str, output: str) -> JobResult:
     """Find the address on each page, by the rules or else by the model in the output folder of an earlier training."""
-    read = _read_pages(spark, pages).withColumn("held_out", F.lit(True))
-    candidates = address_extraction.candidates(read, spark.read.parquet(f"{trained}/gazetteer"))
+    read = _read_pages(spark, pages, hold_out=False)
+    candidates = address_extraction.candidates(read.where("truth IS NULL"), spark.read.parquet(f"{trained}/gazetteer"))
     scored = classifier.score(PipelineModel.load(f"{trained}/model"), candidates)
     return _write_addresses("extract_addresses", read, scored, output)
 
@@ -101,8 +98,8 @@ def _write_quality(scores: DataFrame, label: str, output: str) -> dict[str, floa
     return figures
 
 
-def _read_pages(spark: SparkSession, pages: str) -> DataFrame:
-    return materialize(address_extraction.read_pages(page_plans.current(inputs.read_fetches(spark, pages))))
+def _read_pages(spark: SparkSession, pages: str, hold_out: bool) -> DataFrame:
+    return materialize(address_extraction.read_pages(page_plans.current(inputs.read_fetches(spark, pages)), hold_out))
 
 
 def _write_addresses(job: str, read: DataFrame, scored: DataFrame, path: str) -> JobResult:

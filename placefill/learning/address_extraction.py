@@ -1,8 +1,9 @@
 """Find addresses in layouts that the rules miss, learned from the pages that the rules can read.
 
 Nobody labels anything. A complete head office block tells a page's true address, and that address often
-stands on the same page again in a sentence or a table. So every postcode on a page, and every run of words
-just before and after it, becomes a candidate, labelled by whether it equals the block's value. The model
+stands on the same page again in a sentence or a table. So every postcode on a page becomes a candidate, and
+so does every run of words before it that ends in a house number, and every name after it. Candidates are cut
+only at lines, separators and running prose, and are labelled by whether they equal the block's value. The model
 learns what streets and towns look like, what surrounds them, and which postcodes are only a footer's or a
 post box's.
 """
@@ -10,16 +11,16 @@ post box's.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import arrays, columns, company_fields, markup, postcodes, streets, text
+from placefill.functions import addresses, arrays, columns, company_fields, markup, postcodes, streets, text
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import last_per_key
 from placefill.operators.sizing import spread_if_few
 from placefill.plans import pages as page_plans
 
-PENALTY = 0.0001
+PENALTIES = (1e-4, 1e-3)
 FIELDS = ("street", "postcode", "town")
 
-# One in this many readable pages is kept out of training to measure the model on.
+# Of the readable pages that repeat their address, one in this many measures the model, with its block hidden.
 HOLD_OUT_EVERY = 5
 
 # The least score at which a candidate is taken. Once its postcode is, a street or town need only be plausible.
@@ -29,52 +30,61 @@ _ACCEPTED = {"street": 0.1, "postcode": 0.5, "town": 0.1}
 _POSTCODE = r"(?U)\b[0-9]{4} ?[A-Za-z]{2}\b"
 _LINE_BREAK = "¶"
 _EDGE = "edge"
-_SEPARATORS = [_LINE_BREAK, *",:;|()."]
+_SEPARATORS = [_LINE_BREAK, *",:;|().-"]
 # A full stop ends a sentence at the end of a line or after a word too long to be an abbreviation like "St.".
 _PUNCTUATION = rf"[,:;|()]|\.(?= {_LINE_BREAK})|(?<=\p{{L}}{{3}})\.(?!\S)"
 
-# Candidates lie up to this many words from their postcode and are up to this many words long.
-_MAX_GAP = 3
-_MAX_WORDS = 6
-_CONTEXT = _MAX_GAP + _MAX_WORDS + 1
+# So many words on either side are traits of a postcode itself.
+_NEIGHBOURS = 3
+_GAP_STEPS = (4, 8, 16)
 
 
-def read_pages(pages: DataFrame) -> DataFrame:
-    """``url, truth, held_out, mentions``: the rules' address where it can be trusted, and every postcode in context."""
+def read_pages(pages: DataFrame, hold_out: bool) -> DataFrame:
+    """``url, truth, held_out, mentions``: the rules' address where it can be trusted, and every postcode in context.
+
+    A postcode's context is all the text up to its neighbours. That of a page which is held out lacks the block.
+    """
     rows, page = page_plans.parsed(pages)
+    truth, lines, block = F.col("truth"), F.col("lines"), F.col("block")
 
-    def if_complete(block: Column) -> Column:
-        is_title = F.lower(block["street"]).startswith(company_fields.HEAD_OFFICE.lower())
-        return F.when(block["town"].isNotNull() & streets.house_number(block["street"]).isNotNull() & ~is_title, block)
+    def if_complete(found: Column) -> Column:
+        is_title = F.lower(found["street"]).startswith(company_fields.HEAD_OFFICE.lower())
+        return F.when(found["town"].isNotNull() & streets.house_number(found["street"]).isNotNull() & ~is_title, found)
 
     def mentions(whole: Column) -> Column:
-        between = F.transform(F.split(whole, _POSTCODE), _words)
         return arrays.bind(
-            between,
+            F.transform(F.split(whole, _POSTCODE), _words),
             lambda words: F.transform(
                 F.regexp_extract_all(whole, F.lit(_POSTCODE), 0),
-                lambda written, i: F.struct(
-                    written.alias("written"),
-                    F.slice(F.reverse(words[i]), 1, _CONTEXT).alias("before"),
-                    F.slice(words[i + 1], 1, _CONTEXT).alias("after"),
-                ),
+                lambda written, i: columns.struct(written=written, before=F.reverse(words[i]), after=words[i + 1]),
             ),
         )
 
-    lines = F.concat(F.lit("\n"), markup.shown_lines(page))
-    whole_text = F.replace(lines, F.lit("\n"), F.lit(f" {_LINE_BREAK} "))
-    block = arrays.bind(company_fields.block(page), company_fields.block_address)
-    return rows.select(
-        "url",
-        arrays.bind(block, if_complete).alias("truth"),
-        (F.pmod(F.xxhash64("url"), F.lit(HOLD_OUT_EVERY)) == 0).alias("held_out"),
-        arrays.bind(whole_text, mentions).alias("mentions"),
+    def if_it_still_tells(rest: Column) -> Column:
+        return F.when((rest != lines) & rest.contains(truth["street"]) & rest.contains(truth["town"]), rest)
+
+    is_drawn = F.lit(hold_out) & (F.pmod(F.xxhash64("url", F.lit(0)), F.lit(HOLD_OUT_EVERY)) == 0)
+    in_block = F.concat_ws("\n", F.lit(""), addresses.street_line(block), addresses.postcode_line(block), F.lit(""))
+    hidden = F.when(is_drawn, arrays.bind(F.replace(lines, in_block, F.lit("\n")), if_it_still_tells))
+    whole_text = F.replace(F.coalesce("hidden", lines), F.lit("\n"), F.lit(f" {_LINE_BREAK} "))
+    shown = F.concat(F.lit("\n"), markup.shown_phrases(page))
+    return (
+        rows.select("url", shown.alias("lines"), company_fields.block(page).alias("block"))
+        .withColumn("truth", arrays.bind(company_fields.block_address(block), if_complete))
+        .withColumn("hidden", hidden)
+        .withColumns({"held_out": F.isnotnull("hidden"), "mentions": arrays.bind(whole_text, mentions)})
+        .select("url", "truth", "held_out", "mentions")
     )
 
 
+def is_for_training() -> Column:
+    """Whether a row of :func:`read_pages` is one to learn from. The others are for the model to read."""
+    return F.col("truth").isNotNull() & ~F.col("held_out")
+
+
 def gazetteer(read: DataFrame) -> DataFrame:
     """``field, name, pages``: the street and town names on the training pages."""
-    training = read.where(F.col("truth").isNotNull() & ~F.col("held_out"))
+    training = read.where(is_for_training())
     names = F.create_map(F.lit("street"), streets.street_name("truth.street"), F.lit("town"), text.fold("truth.town"))
     named = training.select(F.explode(names).alias("field", "name"))
     return named.groupBy("field", "name").agg(F.count("*").alias("pages"))
@@ -131,7 +141,7 @@ def page_addresses(read: DataFrame, best: DataFrame) -> DataFrame:
     """Each page's address and its ``source``: 'rules' where those can be trusted, else 'model', else null.
 
     A page with several addresses is a listing and gets none. ``agrees`` tells, for the readable pages that
-    were kept out of training, whether the model found exactly what the rules did.
+    were kept out of training, whether the model found without the block exactly what the rules did in it.
     """
     truth, guess = F.col("truth"), F.when(F.col("addresses") == 1, F.col("found"))
     chosen = F.coalesce(truth, guess)
@@ -164,7 +174,7 @@ def _traits(**values: Column) -> Column:
 def _postcode_spans(mentions: DataFrame) -> DataFrame:
     def nearby(side: str) -> Column:
         return F.transform(
-            F.slice(f"found.{side}", 1, _MAX_GAP),
+            F.slice(f"found.{side}", 1, _NEIGHBOURS),
             lambda word: F.concat(F.lit(f"postcode:{side}:"), F.regexp_replace(F.lower(word), "[0-9]+", "9")),
         )
 
@@ -195,34 +205,43 @@ def _sides(mentions: DataFrame) -> DataFrame:
 
 
 def _word_spans(mentions: DataFrame) -> DataFrame:
-    """Every run of words without a separator on either side of a postcode, with its ``value`` and ``traits``."""
-    is_street, gap, length = F.col("field") == "street", F.col("gap"), F.col("length")
-
-    def in_reading_order(side: str) -> Column:
-        outwards = F.slice(side, gap + 1, length)
-        return F.array_join(F.when(is_street, F.reverse(outwards)).otherwise(outwards), " ")
-
-    def ending(word: int) -> Column:
-        return F.lower(F.right(F.substring_index("value", " ", word), F.lit(3)))
-
+    """Every run of words on either side of a postcode that could be its street or town, as ``value, traits``."""
+    is_street, shapes, roles = F.col("field") == "street", F.col("shapes"), F.col("roles")
+
+    def role(at: Column) -> Column:
+        return F.coalesce(F.get(roles, at), F.lit(_EDGE))
+
+    def runs_from(gap: Column) -> Column:
+        def run(length: Column) -> Column:
+            outwards = F.slice("side", gap + 1, length)
+            value = F.array_join(F.when(is_street, F.reverse(outwards)).otherwise(outwards), " ")
+            return columns.struct(value=value, gap=gap, inner=role(gap - 1), outer=role(gap + length))
+
+        is_number, is_suffix = role(gap).startswith("9"), role(gap + 1).startswith("9") & role(gap).rlike("^.{1,3}$")
+        opens_name = (role(gap - 1) == _EDGE) | (shapes[gap].contains("A") & ~role(gap - 1).contains("A"))
+        shortest = F.when(~is_street, F.when(opens_name, 1)).when(is_number, 2).when(is_suffix, 3)
+        reach = F.array_position(F.slice("ends_run", gap + shortest, F.size(roles)), True).cast("int")
+        is_whole = (role(gap) != _EDGE) & (role(gap + shortest - 1) != _EDGE)
+        return F.when(is_whole, F.transform(arrays.span(shortest, shortest + reach), run)).otherwise(F.array())
+
+    # A name does not go on beyond a separator, another number, or a long word in lower case.
+    ends_run = F.transform("side", lambda word, at: (role(at + 1) == _EDGE) | word.rlike(r"\A(?:[0-9]|\p{Ll}{4,}\z)"))
+    first_word, last_word = (F.substring_index("value", " ", end) for end in (1, -1))
     described = _traits(
-        shape=F.col("shape"),
-        words=length,
-        lower_case_words=F.regexp_count("value", F.lit(r"(?<!\S)\p{Ll}{2}")),
-        has_number=F.col("shape").contains(" 9"),
-        first_shape=F.substring_index("shape", " ", 1),
-        last_shape=F.substring_index("shape", " ", -1),
-        first_ending=ending(1),
-        last_ending=ending(-1),
-        inner=F.coalesce(F.get("roles", gap - 1), F.lit(_EDGE)),
-        outer=F.coalesce(F.get("roles", gap + length), F.lit(_EDGE)),
+        has_prose=F.col("value").rlike(r"(?<!\S)\p{Ll}{4}"),
+        has_number=F.col("value").rlike("[0-9]"),
+        first_shape=_shape(first_word),
+        last_shape=_shape(last_word),
+        ending=F.right(F.when(is_street, F.col("name")).otherwise(F.lower(first_word)), F.lit(3)),
+        last_ending=F.right("name", F.lit(3)),
+        inner=F.col("inner"),
+        outer=F.col("outer"),
+        distance=sum((F.col("gap") >= step).cast("int") for step in _GAP_STEPS),
     )
-    first_edge = F.array_position(F.array_append(F.slice("roles", gap + 1, _MAX_WORDS), _EDGE), _EDGE).cast("int")
-    name = F.when(is_street, streets.street_name("value")).otherwise(F.lower("value"))
     return (
         _sides(mentions)
-        .withColumn("gap", F.explode(F.lit(list(range(_MAX_GAP + 1)))))
-        .withColumn("length", F.explode(arrays.span(F.lit(1), first_edge)))
-        .withColumns({"value": in_reading_order("side"), "shape": in_reading_order("shapes")})
-        .withColumns({"name": name, "traits": described})
+        .withColumn("ends_run", ends_run)
+        .select("*", F.inline(F.flatten(F.transform(roles, lambda _, gap: runs_from(gap)))))
+        .withColumn("name", F.when(is_street, streets.street_name("value")).otherwise(F.lower("value")))
+        .withColumn("traits", described)
     )

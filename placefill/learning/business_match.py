@@ -8,8 +8,6 @@ from placefill.learning.classifier import graded, trait
 from placefill.operators.lookup import Lookup
 from placefill.operators.sizing import spread
 
-PENALTY = 0.002
-
 _SIMILARITY_STEPS = (0.0, 0.2, 0.35, 0.5, 0.65, 0.8, 0.95)
 
 

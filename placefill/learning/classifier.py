@@ -4,30 +4,33 @@ An example has ``traits``, an array of texts such as 'same_postcode', and a bool
 where the answer is unknown.
 """
 
-from collections.abc import Sequence
-from functools import partial
+import logging
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefill.session import concurrently
-from placefill.sources.scratch import materialize, materialize_measured
+from placefill.sources.scratch import materialize, new_folder
 
 FOLDS = 4
 
-# A model weighs this many of the most common traits. That is few enough for Newton's method, which needs
-# a handful of passes over the examples where gradient methods need dozens.
-_KNOWN_TRAITS = 400
-_PASSES = 8
+# All traits count. They are hashed to this many weights, so the model needs no vocabulary.
+WEIGHTS = 1 << 16
 
-# With this many labels the penalty counts double, and with fewer yet more, as chance then explains more.
-_FEW_LABELS = 3_000
+# The L2 weights to choose from. The higher one is, the less a rare trait is trusted.
+PENALTIES = (1e-3, 1e-2, 1e-1)
 
-_PRIOR_TRAIT = "prior"
+_MAX_STEPS = 500
+_TOLERANCE = 1e-3
+
+_log = logging.getLogger("placefill")
 
 
 def trait(name: str, value: Column) -> Column:
@@ -46,31 +49,36 @@ def graded(name: str, value: Column, steps: Sequence[float]) -> Column:
     return F.slice(F.lit([f"{name}>={step}" for step in sorted(steps)]), 1, F.zeroifnull(reached))
 
 
-def fit(examples: DataFrame, penalty: float) -> PipelineModel:
-    """Learn from the labelled examples. ``penalty`` is the L2 weight that keeps rare traits from being trusted."""
-    counted, penalty = _counted(examples.dropna(subset="label"), penalty)
-    vectors = _vectoriser(counted)
-    return PipelineModel([vectors, _regression(vectors, counted, penalty, "score")])
+def fit(examples: DataFrame, subject: str, penalties: Sequence[float] = PENALTIES) -> PipelineModel:
+    """Learn from the labelled examples, under the penalty that does best on a fold of their ``subject``."""
+    counted = _counted(_with_folds(examples, subject))
+    return _fitted(counted, _best(penalties, _fold_losses(counted, penalties, [(0,)]).values()))
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """The examples with ``score``, the estimated chance of a true label, in place of their traits."""
-    return model.transform(examples).drop("traits", "features")
+    chance = vector_to_array("probability")[1].alias("score")
+    return model.transform(examples).select(*examples.columns, chance).drop("traits")
 
 
-def cross_fit(examples: DataFrame, subject: str, penalty: float) -> tuple[DataFrame, PipelineModel]:
+def cross_fit(
+    examples: DataFrame, subject: str, penalties: Sequence[float] = PENALTIES
+) -> tuple[DataFrame, PipelineModel]:
     """Score every example by a model that saw no label of its ``subject``, and also fit one on all labels.
 
-    The scores are therefore as good, and no better, than those that new examples will get.
+    Nor did that label choose the model's penalty: folds are paired, trial models leave out a pair, and each
+    fold takes the penalty that does best on its partner. The scores are therefore as good, and no better,
+    than those that new examples will get.
     """
-    stored = materialize(examples.withColumn("_fold", F.pmod(F.xxhash64(subject), F.lit(FOLDS)).cast("int")))
-    counted, penalty = _counted(stored, penalty, "_fold")
-    vectors = _vectoriser(counted)
-    held_out = {f"_score{fold}": counted.where(F.col("_fold") != fold) for fold in range(FOLDS)}
-    fits = (partial(_regression, vectors, rows, penalty, name) for name, rows in {"score": counted, **held_out}.items())
+    stored = materialize(_with_folds(examples, subject))
+    counted = _counted(stored)
+    losses = _fold_losses(counted, penalties, [(fold, fold + 1) for fold in range(0, FOLDS, 2)])
+    fits = [partial(_fitted, counted, _best(penalties, losses.values()))]
+    for fold in range(FOLDS):
+        fits.append(partial(_fitted, counted.where(F.col("_fold") != fold), _best(penalties, [losses[fold ^ 1]])))
     final, *by_fold = concurrently(examples.sparkSession, fits)
-    scored = score(PipelineModel([vectors, *by_fold]), stored).withColumn("score", F.get(F.array(*held_out), "_fold"))
-    return scored.drop("_fold", *held_out), PipelineModel([vectors, final])
+    scored = (score(model, stored.where(F.col("_fold") == fold)) for fold, model in enumerate(by_fold))
+    return reduce(DataFrame.union, scored).drop("_fold"), final
 
 
 def quality(scored: DataFrame, label: str) -> dict[str, float | None]:
@@ -83,26 +91,48 @@ def quality(scored: DataFrame, label: str) -> dict[str, float | None]:
     return {"labelled": rows, "positives": positives, "held_out_accuracy": accuracy, "held_out_roc_area": area}
 
 
-def _counted(examples: DataFrame, penalty: float, *kept: str) -> tuple[DataFrame, float]:
-    """Equal examples as one row with their ``count``, and the penalty that suits the number of labels."""
-    groups = examples.groupBy("traits", "label", *kept).count()
-    counted, measured = materialize_measured(groups, labels=F.sum(F.when(F.isnotnull("label"), F.col("count"))))
-    return counted, penalty * (1 + _FEW_LABELS / (measured["labels"] or 1))
+def _with_folds(examples: DataFrame, subject: str) -> DataFrame:
+    return examples.withColumn("_fold", F.pmod(F.xxhash64(subject), F.lit(FOLDS)))
+
+
+def _counted(examples: DataFrame) -> DataFrame:
+    """Equal labelled examples as one row with their ``count``."""
+    return materialize(examples.dropna(subset="label").groupBy("traits", "label", "_fold").count())
+
+
+def _fold_losses(
+    counted: DataFrame, penalties: Sequence[float], left_out: Sequence[tuple[int, ...]]
+) -> dict[int, list[float]]:
+    """For each fold in the groups that are left out, its log loss under each penalty."""
+
+    def trial(folds: tuple[int, ...], penalty: float) -> dict[int, float]:
+        is_left_out = F.col("_fold").isin(*folds)
+        scored = score(_fitted(counted.where(~is_left_out), penalty), counted.where(is_left_out))
+        chance = F.when(F.col("label"), F.col("score")).otherwise(1 - F.col("score"))
+        return dict(scored.groupBy("_fold").agg(F.sum(-F.col("count") * F.log(chance + 1e-12))).collect())
+
+    trials = [(folds, penalty) for folds in left_out for penalty in penalties]
+    results = dict(zip(trials, concurrently(counted.sparkSession, (partial(trial, *each) for each in trials))))
+    return {fold: [results[folds, each].get(fold, 0) for each in penalties] for folds in left_out for fold in folds}
 
 
-def _vectoriser(counted: DataFrame) -> CountVectorizerModel:
-    uses = counted.withColumn("trait", F.explode("traits")).groupBy("trait").agg(F.sum("count").alias("uses"))
-    common = [row.trait for row in uses.orderBy(F.desc("uses"), "trait").take(_KNOWN_TRAITS)]
-    return CountVectorizerModel.from_vocabulary([*common, _PRIOR_TRAIT], "traits", "features", binary=True)
+def _best(penalties: Sequence[float], fold_losses: Iterable[Sequence[float]]) -> float:
+    return min(zip(map(sum, zip(*fold_losses)), penalties))[1]
 
 
-def _regression(
-    vectors: CountVectorizerModel, counted: DataFrame, penalty: float, name: str
-) -> GeneralizedLinearRegressionModel:
+def _fitted(counted: DataFrame, penalty: float) -> PipelineModel:
     # Half an example of each kind keeps training defined when there are no labels, or labels of one kind only.
-    prior = counted.sparkSession.range(2, numPartitions=1).select(F.lit([_PRIOR_TRAIT]), "id", F.lit(0.5))
-    weighted = counted.dropna(subset="label").select("traits", F.col("label").cast("double"), "count").union(prior)
-    logistic = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=penalty, maxIter=_PASSES, tol=1e-2, predictionCol=name
+    prior = counted.sparkSession.range(2, numPartitions=1).select(F.array(), "id", F.lit(0.5))
+    weighted = counted.select("traits", F.col("label").cast("double"), "count").union(prior)
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=WEIGHTS, binary=True)
+    logistic = LogisticRegression(
+        weightCol="count", regParam=penalty, standardization=False, maxIter=_MAX_STEPS, tol=_TOLERANCE
     )
-    return logistic.fit(vectors.transform(weighted))
+    model = logistic.fit(hashing.transform(weighted))
+    if model.summary.totalIterations >= _MAX_STEPS:
+        _log.warning("A model with the penalty %s has not converged in %d steps", penalty, _MAX_STEPS)
+    # Saving sheds the training summary. That holds the session, which cannot be sent to executors once it has
+    # been used for observations.
+    folder = new_folder(counted.sparkSession, "model")
+    model.save(folder)
+    return PipelineModel([hashing, LogisticRegressionModel.load(folder)])

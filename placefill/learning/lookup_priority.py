@@ -3,65 +3,54 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import lookup_status, text
-from placefill.learning.classifier import graded, traits
-from placefill.operators.lookup import Lookup
-from placefill.plans import directory, locations
+from placefill.functions import lookup_status, postcodes, text
+from placefill.learning.classifier import WEIGHTS, graded, traits
+from placefill.plans import directory
 from placefill.plans import lookups as lookup_plans
+from placefill.sources.scratch import materialize
 
-PENALTY = 0.01
-
-# The model knows this many of the most widespread words in business names, such as 'manege' or 'fokkerij'.
-VOCABULARY = 32
-
-_SHORTEST_WORD = 3
+_WORD = r"\p{L}{3,}"
 _COUNT_STEPS = (1, 2, 3, 5, 10)
 _TRAFFIC_STEPS = (10, 100, 1_000, 10_000, 100_000)
 _SHARE_STEPS = (0.1, 0.3, 0.5)
 
 
-def examples(loads: DataFrame, entries: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``pc6, traits`` for each location postcode, from its loads and directory entries but never its lookups."""
-    filled = {name: (F.sum, (~text.is_blank(name)).cast("int")) for name in ("name", "phone")}
-    traffic = locations.per_postcode(loads, **filled)
-    businesses = _names(entries).groupBy("pc6").agg(F.count("*").alias("businesses"))
-    known_words = Lookup.build(vocabulary, "word")
-
-    def words_of(rows: DataFrame, name: str) -> DataFrame:
-        words = known_words.attach(_words(rows), "left_semi")
-        return words.groupBy("pc6").agg(F.sort_array(F.collect_set("word")).alias(name))
-
+def examples(loads: DataFrame, entries: DataFrame) -> DataFrame:
+    """``pc6, traits`` for each location postcode, from its loads and directory entries but never its lookups.
+
+    Each table is read once, down to its distinct names per postcode. Every word of those names is a trait.
+    """
+    filled = {f"with_{name}": F.count_if(~text.is_blank(name)) for name in ("name", "phone")}
+    totals = {"loads": F.count("*"), **filled}
+    spellings = loads.groupBy("postcode", "name").agg(*(total.alias(name) for name, total in totals.items()))
+    typed = directory.with_business_key(spellings.withColumn("pc6", postcodes.pc6(F.col("postcode"))))
+    listed = directory.with_business_key(entries).select(*directory.BUSINESS_KEY).distinct()
+    names = materialize(typed.drop("postcode", "name").unionByName(listed, allowMissingColumns=True))
+    is_listed = F.isnull("loads")
+
+    # Words are hashed before they are gathered, which bounds the row of even the busiest postcode.
+    words = (
+        names.withColumn("word", F.explode(F.regexp_extract_all("name_key", F.lit(_WORD), 0)))
+        .groupBy("pc6")
+        .agg(F.sort_array(F.collect_set(F.pmod(F.xxhash64(is_listed, "word"), F.lit(WEIGHTS)))).alias("words"))
+    )
     described = F.concat(
         graded("businesses", F.col("businesses"), _COUNT_STEPS),
-        traits("listed", F.col("listed")),
-        traits("typed", F.col("typed")),
-        graded("loads", F.col("location_rows"), _TRAFFIC_STEPS),
-        *(graded(f"with_{name}", F.col(name) / F.col("location_rows"), _SHARE_STEPS) for name in filled),
+        traits("word", F.col("words")),
+        graded("loads", F.col("loads"), _TRAFFIC_STEPS),
+        *(graded(name, F.col(name) / F.col("loads"), _SHARE_STEPS) for name in filled),
     )
     return (
-        traffic.join(businesses, "pc6", "left")
-        .join(words_of(entries, "listed"), "pc6", "left")
-        .join(words_of(loads.where(F.length("name") >= _SHORTEST_WORD), "typed"), "pc6", "left")
+        names.groupBy("pc6")
+        .agg(F.count_if(is_listed).alias("businesses"), *(F.sum(name).alias(name) for name in totals))
+        .dropna(subset="loads")
+        .join(words, "pc6", "left")
         .select("pc6", described.alias("traits"))
     )
 
 
-def common_words(entries: DataFrame) -> DataFrame:
-    """The vocabulary: each ``word`` that is among the most used in the directory's business names."""
-    return _words(entries).groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY).select("word")
-
-
 def labels(lookups: DataFrame) -> DataFrame:
     """``pc6, label``: true for a postcode with a hit, false for one that was only ever searched in vain."""
     hits = lookup_plans.one_per_postcode(lookups).select("pc6", F.lit(True).alias("label"))
     misses = lookups.where(lookup_status.is_miss(F.col("name"))).select("pc6", F.lit(False))
     return hits.union(misses).groupBy("pc6").agg(F.max("label").alias("label"))
-
-
-def _names(rows: DataFrame) -> DataFrame:
-    return directory.with_business_key(rows).select(*directory.BUSINESS_KEY).distinct()
-
-
-def _words(rows: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all("name_key", F.lit(rf"\p{{L}}{{{_SHORTEST_WORD},}}"), 0)
-    return _names(rows).select("pc6", F.explode(words).alias("word"))

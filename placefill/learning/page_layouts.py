@@ -7,14 +7,11 @@ from placefill.functions import arrays, columns, company_fields, markup, similar
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import last_per_key
 from placefill.plans import pages as page_plans
-from placefill.sources.scratch import materialize, materialize_measured
+from placefill.sources.scratch import materialize
 
-SIMILARITY = 0.6
+SIMILARITY = 0.8
 
-# Markup that at least this share of the pages has is the site's frame and tells no layouts apart.
-FRAME_SHARE = 0.9
-
-# MinHash bands of two hashes each: layouts at the threshold meet in one of them 97 times out of 100.
+# MinHash bands of two hashes each: layouts at the threshold meet in one of them over 999 times out of 1000.
 _BANDS = 8
 
 _SUCCESSES = ("with_name", "with_postcode", "with_block", "with_address", "with_contact")
@@ -28,12 +25,7 @@ def layout_clusters(pages: DataFrame, threshold: float = SIMILARITY) -> DataFram
     MinHash bucket and resembles by at least ``threshold``. It is compared with one leader per bucket, never
     with all, and groups do not chain, so a new template stays a group of its own however few pages it has.
     """
-    layouts, measured = materialize_measured(_distinct_layouts(pages), pages=F.sum("pages"))
-    step_counts = layouts.withColumn("step", F.explode("steps")).groupBy("step").agg(F.sum("pages").alias("pages"))
-    # Steps that nearly all pages have cannot outnumber those of a typical page by much.
-    frame = step_counts.where(F.col("pages") >= FRAME_SHARE * (measured["pages"] or 0)).agg(F.collect_list("step"))
-    layouts = materialize(layouts.withColumn("markup", F.array_except("steps", frame.scalar())).drop("steps"))
-
+    layouts = materialize(_distinct_layouts(pages).withColumnRenamed("steps", "markup"))
     is_exemplar = F.col("layout") == F.col("layout_id")
     groups = layouts.join(_exemplars(layouts, threshold), "layout").groupBy("layout_id")
     totals = groups.agg(

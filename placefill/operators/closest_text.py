@@ -1,33 +1,38 @@
 """For each typed text, find the most similar known text with the same key, exactly."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import similarity
+from placefill.functions import arrays, similarity
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import first_per_key
 from placefill.operators.sizing import spread
-from placefill.operators.text_tiles import search_tiles
-from placefill.sources.scratch import materialize
+from placefill.sources.scratch import materialize, materialize_measured
 
-# Longer texts are left out of the one-edit index, whose cost grows with the square of their length.
+# Longer texts skip the one-edit index, whose cost grows with the square of their length.
 _INDEXED_LENGTH = 100
 
-# A block holds as many characters as its number of texts would at this length, so long texts make small blocks.
-_USUAL_LENGTH = 32
+# Shorter segments allow for more edits and bring more candidates. Every text holds the empty one.
+_SEGMENT_LENGTHS = (6, 4, 3, 2, 0)
+
+# Keeps floating-point error from making a bound too strict.
+_SLACK = 1e-6
 
+_log = logging.getLogger("placefill")
 
-def closest_text(typed: DataFrame, known: DataFrame, crowded_above: int = 128, block_size: int = 1024) -> DataFrame:
+
+def closest_text(typed: DataFrame, known: DataFrame, crowded_above: int = 1024, block_size: int = 256) -> DataFrame:
     """``key, typed, known, similarity`` for the distinct ``key, typed`` rows, from ``key, known`` rows.
 
     Keys and texts are non-empty strings. Similarity is one minus the edit distance over the longer length,
     and ties go to the smallest known text. Both are null for a key without known texts.
 
     The pairs of a key never become rows. An ordinary key has its few known texts in one array, which each
-    typed text runs through. For a key with more than ``crowded_above``, an index settles the texts that
-    are right or one edit off. As there is no threshold to stop at, the others must be held against all
-    known texts of a length that could still win; that is done in blocks, spread over all tasks, in which
-    a cheap bound rules out nearly every pair.
+    typed text runs through. A key with more than ``crowded_above`` is searched under a widening bound: equal
+    texts, then those one edit off, then those that share ever shorter segments. A text leaves the search once
+    nothing unseen can beat its best. The holders of a segment lie in blocks of about ``block_size``.
     """
     typed, known = (materialize(rows.distinct()) for rows in (typed, known))
     crowded = Lookup.build(known.groupBy("key").count().where(F.col("count") > crowded_above), "key")
@@ -39,29 +44,30 @@ def closest_text(typed: DataFrame, known: DataFrame, crowded_above: int = 128, b
 
 
 def _search_ordinary(typed: DataFrame, known: DataFrame) -> DataFrame:
-    def rated(text: Column) -> Column:
-        score = similarity.edit_similarity("typed", text)
-        return F.struct((-score).alias("worse"), text.alias("known"))
-
     options = Lookup.build(known.groupBy("key").agg(F.collect_list("known").alias("options")), "key")
-    best = options.attach(spread(typed, "key", "typed")).withColumn("best", F.array_min(F.transform("options", rated)))
-    return best.select("key", "typed", "best.known", F.abs("best.worse").alias("similarity"))
+    return _best_option(options.attach(spread(typed, "key", "typed")), F.lit(0))
 
 
 def _search_crowded(typed: DataFrame, known: DataFrame, block_size: int) -> DataFrame:
     itself = known.select("key", F.col("known").alias("typed"), "known", F.lit(1.0).alias("similarity"))
     equal = itself.join(typed, ["key", "typed"], "left_semi")
-    near = materialize(_best_within_one_edit(typed.join(itself, ["key", "typed"], "left_anti"), known))
+    near = _best_within_one_edit(typed.join(itself, ["key", "typed"], "left_anti"), known)
+
+    # A text that has not been seen yet is at least ``unseen_edits`` away.
+    guesses = near.withColumn("unseen_edits", F.when(F.length("typed") < _INDEXED_LENGTH, 2).otherwise(1))
+    is_open, found = F.coalesce(_rival_edits() >= F.col("unseen_edits"), F.lit(True)), equal
+    for length in _SEGMENT_LENGTHS:
+        guesses, measured = materialize_measured(guesses, open=F.count_if(is_open))
+        if not measured["open"]:
+            break
+        found = found.unionByName(guesses.where(~is_open).drop("unseen_edits"))
+        guesses = _improved(guesses.where(is_open), known, length, block_size)
+    return found.unionByName(guesses.drop("unseen_edits"))
+
 
-    length = F.length("typed")
-    beats_two_edits = (length < _INDEXED_LENGTH) & (F.zeroifnull("similarity") > 1 - 2 / (length + 2))
-    blocks = _packed(known, "known", block_size, known=F.sort_array(F.collect_list("known")))
-    blocks = Lookup.build(blocks, "key", "known_length", "known_block")
-    # Texts of the same length go first: what they yield narrows down which other lengths can still win.
-    same_length = F.col("typed_length") == F.col("known_length")
-    first_guesses = materialize(_improved(near.where(~beats_two_edits), blocks, block_size, same_length))
-    searched = _improved(first_guesses, blocks, block_size, ~same_length)
-    return equal.unionByName(near.where(beats_two_edits)).unionByName(searched)
+def _rival_edits() -> Column:
+    """The most edits by which a text can differ and still be as similar as the guess; null if there is no bound."""
+    return F.floor(F.try_divide(F.length("typed") * (1 - F.col("similarity")), "similarity") + _SLACK)
 
 
 def _best_within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
@@ -74,39 +80,64 @@ def _best_within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
         deletions = spread(rows, "key", name).withColumn("at", F.explode(positions))
         return deletions.select("key", name, F.xxhash64(shortened).alias("variant"))
 
-    met = variants(typed, "typed").join(variants(known, "known").hint("merge"), ["key", "variant"], "left")
+    met = Lookup.build(variants(known, "known"), "key", "variant").attach(variants(typed, "typed"))
     return _best(met.select("key", "typed", "known", similarity.edit_similarity("typed", "known").alias("similarity")))
 
 
-def _improved(guesses: DataFrame, blocks: Lookup, block_size: int, lengths: Column) -> DataFrame:
-    """The guesses, bettered where possible by the known texts whose length meets a condition."""
-    seeker = F.struct("typed", F.zeroifnull("similarity").alias("floor"))
-    seekers = _packed(guesses, "typed", block_size, seekers=F.collect_list(seeker))
-    shelves = blocks.rows.groupBy("key", "known_length").agg(F.max("known_block").alias("last_block"))
-    length_gap = F.abs(F.col("typed_length") - F.col("known_length"))
-    ceiling = 1 - length_gap / F.greatest("typed_length", "known_length")
-    course = ["key", "typed_length", "typed_block"]
-    wanted = (
-        Lookup.build(shelves, "key")
-        .attach(spread(seekers, *course), "inner")
-        .where(lengths & (ceiling >= F.array_min("seekers.floor")))
-        .withColumn("known_block", F.explode(F.sequence(F.lit(0), "last_block")))
+def _improved(guesses: DataFrame, known: DataFrame, length: int, block_size: int) -> DataFrame:
+    """The guesses, bettered by the known texts that hold one of their rarest segments of a length.
+
+    An edit spoils at most one of a text's disjoint segments, so what holds none of n of them is n edits away.
+    Common segments are tried only where that ends the search.
+    """
+    held = F.array_distinct(similarity.grams("known", length)) if length else F.lit([""])
+    disjoint = F.regexp_extract_all("typed", F.lit(f"(?s).{{{length}}}"), 0) if length else F.lit([""])
+    holders = spread(known, "key", "known").withColumn("segment", F.explode(held))
+    counts = Lookup.build(holders.groupBy("key", "segment").count(), "key", "segment")
+    block_count = F.ceil(F.col("count") / block_size)
+
+    rarest_first = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count").alias("count"), "segment")))
+    ends_search = F.lit(not length) | (_rival_edits() < F.size("segments"))
+
+    def is_tried(entry: Column, rank: Column) -> Column:
+        is_needed = entry["segment"].isNotNull() & F.coalesce(rank <= _rival_edits(), F.lit(True))
+        return is_needed & (ends_search | (entry["count"] <= block_size))
+
+    plans, measured = materialize_measured(
+        counts.attach(guesses.withColumn("segment", F.explode_outer(disjoint)))
+        .groupBy(*guesses.columns)
+        .agg(rarest_first.alias("segments"))
+        .withColumn("segments", F.filter("segments", is_tried))
+        .withColumn("unseen_edits", F.greatest("unseen_edits", F.size("segments"))),
+        texts=F.count("*"),
+        candidates=F.sum(F.aggregate("segments.count", F.lit(0).cast("bigint"), lambda total, count: total + count)),
     )
-    # A task takes a typed block through one known block of each length, the most promising length first.
-    tiles = spread(blocks.attach(wanted, "inner"), *course, "known_block").sortWithinPartitions(*course, length_gap)
-    found = search_tiles(tiles.selectExpr("key", "seekers.typed", "seekers.floor AS floors", "known"))
-    return _best(guesses.unionByName(found))
+    _log.info("Segments of %d characters: %s", length, measured)
+
+    blocks = counts.attach(holders).groupBy("key", "segment", F.pmod(F.xxhash64("known"), block_count).alias("block"))
+    blocks = Lookup.build(blocks.agg(F.collect_list("known").alias("options")), "key", "segment", "block")
+    probes = plans.select("key", "typed", "similarity", F.inline(F.array_distinct("segments")))
+    probes = probes.withColumn("block", F.explode(arrays.span(F.lit(0), block_count)))
+    met = blocks.attach(spread(probes, "typed", "block"), "inner")
+    rivals = _best_option(met, F.zeroifnull("similarity"))
+    best = _best(plans.drop("segments").unionByName(rivals, allowMissingColumns=True), bound=F.max("unseen_edits"))
+    return best.drop("unseen_edits").withColumnRenamed("bound", "unseen_edits")
 
 
-def _packed(rows: DataFrame, text: str, block_size: int, **content: Column) -> DataFrame:
-    """The rows gathered by key, ``<text>_length`` and ``<text>_block``, at most about ``block_size`` to a block."""
-    length, block = f"{text}_length", f"{text}_block"
-    rows = rows.withColumn(length, F.length(text))
-    counted = Lookup.build(rows.groupBy("key", length).count(), "key", length).attach(rows)
-    block_count = F.ceil(F.col("count") * F.greatest(F.col(length) / _USUAL_LENGTH, F.lit(1)) / block_size)
-    grouped = counted.groupBy("key", length, F.pmod(F.xxhash64(text), block_count).alias(block))
-    return grouped.agg(*(value.alias(name) for name, value in content.items()))
+def _best_option(rows: DataFrame, floor: Column) -> DataFrame:
+    """Each row's best text among its ``options``, or nulls if none is as similar as the floor."""
+
+    def rated(text: Column) -> Column:
+        longer = F.greatest(F.length("typed"), F.length(text))
+        most_edits = F.floor(longer * (1 - floor) + _SLACK).cast("int")
+        return arrays.bind(
+            F.call_function("levenshtein", F.col("typed"), text, most_edits),
+            lambda edits: F.when(edits >= 0, F.struct((edits / longer).alias("unlike"), text.alias("known"))),
+        )
+
+    best = rows.withColumn("best", F.array_min(F.transform("options", rated)))
+    return best.select("key", "typed", "best.known", (1 - F.col("best.unlike")).alias("similarity"))
 
 
-def _best(matches: DataFrame) -> DataFrame:
-    return first_per_key(matches, ["key", "typed"], [F.col("known").isNull(), -F.col("similarity"), "known"])
+def _best(matches: DataFrame, **aggregates: Column) -> DataFrame:
+    return first_per_key(matches, ["key", "typed"], [F.isnull("known"), -F.col("similarity"), "known"], **aggregates)

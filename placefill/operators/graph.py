@@ -19,9 +19,6 @@ from placefill.sources.scratch import materialize_measured
 # A chain is followed this many strides per pass, and the stride then grows by the same factor.
 _STRIDES = 4
 
-# The most edges that one task is given to search by itself.
-TASK_EDGES = 200_000
-
 
 def connected_components(edges: DataFrame) -> Lookup:
     """``node, component`` for the ends of the non-null ``source, target`` edges, which are read twice.
@@ -84,15 +81,12 @@ def follow_chains(starts: DataFrame, successors: DataFrame) -> DataFrame:
         jumps = Lookup.build(longer.select("start", landings[-1]).toDF("node", "target").dropna(), "node")
 
 
-def nearest_origins(
-    origins: DataFrame, edges: DataFrame, shortcuts_after: int = 2, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def nearest_origins(origins: DataFrame, edges: DataFrame, shortcuts_after: int = 2) -> DataFrame:
     """``node, distance, origin`` for all that ``source, target`` edges lead to from the ``origin`` nodes.
 
     The origin is the smallest of those at the least distance. A site is wide and shallow with a tail of
     long chains, so ``shortcuts_after`` breadth-first passes settle most nodes, and the edges into those are
-    dropped. A tail of up to ``task_edges`` edges is then searched by one task. A larger one is searched in
-    further passes, with shortcuts laid along its chains.
+    dropped. The tail is searched in further passes, with shortcuts laid along its chains.
     """
     edges = edges.select("source", "target", F.lit(1).alias("length"))
     starts = origins.distinct().selectExpr("origin AS node", "0 AS distance", "origin")
@@ -101,11 +95,7 @@ def nearest_origins(
     tail, measured = materialize_measured(settled.attach(edges, "left_anti"), edges=F.count("*"))
 
     rim = near.join(tail.select(F.col("source").alias("node")).distinct(), "node", "left_semi")
-    if measured["edges"] <= task_edges:
-        block = rim.unionByName(tail.select(F.col("source").alias("node"), "target"), allowMissingColumns=True)
-        far = block.repartition(1).mapInArrow(graph_blocks.shortest_ways, near.schema.toNullable())
-    else:
-        far = _spread_labels(rim, _with_shortcuts(tail, measured["edges"]), count())
+    far = _spread_labels(rim, _with_shortcuts(tail, measured["edges"]), count())
     return near.unionByName(far.where(F.col("distance") > shortcuts_after))
 
 

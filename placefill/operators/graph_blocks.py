@@ -1,8 +1,6 @@
 """The part of a graph search that a task can do by itself, on a bounded block of edges."""
 
-import heapq
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
@@ -32,29 +30,6 @@ def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "rank": rank[by_rank][lowest], "leader": nodes.take(lowest)})
 
 
-def shortest_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``node, distance, origin`` for all that the edges lead to, the least distance and then the least origin.
-
-    The rows are ``node, distance, origin, target``: starting points without a target, and edges with one.
-    """
-    targets, queue, found = defaultdict(list), [], {}
-    for batch in batches:
-        schema = batch.schema.remove(3)
-        for node, distance, origin, target in zip(*batch.to_pydict().values(), strict=True):
-            if target is None:
-                heapq.heappush(queue, (distance, origin, node))
-            else:
-                targets[node].append(target)
-    while queue:
-        distance, origin, node = heapq.heappop(queue)
-        if node not in found:
-            found[node] = {"node": node, "distance": distance, "origin": origin}
-            for target in targets[node]:
-                heapq.heappush(queue, (distance + 1, origin, target))
-    if found:
-        yield pa.RecordBatch.from_pylist(list(found.values()), schema)
-
-
 def lowest_joined(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For each of the nodes 0, 1, ... the lowest one that the edges join it to."""
     lowest = np.arange(nodes)

@@ -11,11 +11,14 @@ from placefill.sources.scratch import materialize
 # Texts with more trigrams than this are indexed by single trigrams, as they would have too many pairs.
 _PAIRED_TRIGRAMS = 80
 
+# The largest size in a band is this many times the smallest.
+_BAND_WIDTH = 1.25
+
 # Keeps floating-point error from making a filter stricter than the threshold.
 _SLACK = 1e-9
 
 
-def trigram_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def trigram_join(left: DataFrame, right: DataFrame, threshold: float, pairs_per_task: int = 10**6) -> DataFrame:
     """``left, right, similarity`` for exactly the pairs with a Jaccard similarity of at least ``threshold``.
 
     Both inputs have one text column; repeats and texts under three code points are ignored.
@@ -24,7 +27,8 @@ def trigram_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     their first common one among all but the last k - 1 of each, and their second among all but the last
     k - 2. So texts meet only on pairs of their rarest trigrams, and words that a third of all names have,
     like 'stal', bring no candidates (prefix filtering; Wang, Li and Feng, "Can we beat the prefix
-    filtering?", 2012). The candidates are then measured exactly.
+    filtering?", 2012). They must also lie in a band of sizes that can match. Where more than ``pairs_per_task``
+    would still meet, they are spread over several tasks. The candidates are then measured exactly.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
@@ -37,12 +41,14 @@ def trigram_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
         "id",
     )
     prefixes = materialize(_prefixes(texts.rows, threshold))
-    ours, theirs = (_signatures(prefixes.where(side), threshold).alias(side) for side in ("in_left", "in_right"))
+    ours, theirs = (_signatures(prefixes.where(side), threshold) for side in ("in_left", "in_right"))
+    ours, theirs = _salted(*_banded(ours, theirs, threshold), pairs_per_task)
 
     sizes = F.col("in_left.size") + F.col("in_right.size")
     needed = sizes * threshold / (1 + threshold) - _SLACK
     candidates = (
-        ours.join(theirs.hint("merge"), "signature")
+        ours.alias("in_left")
+        .join(theirs.alias("in_right").hint("merge"), ["signature", "our_salt", "their_salt"])
         .where(F.least("in_left.most_shared", "in_right.most_shared") >= needed)
         .select(F.col("in_left.id").alias("left_id"), F.col("in_right.id").alias("right_id"), sizes.alias("sizes"))
         .distinct()
@@ -55,6 +61,41 @@ def trigram_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     return pairs.select("left", "right", exact.alias("similarity")).where(F.col("similarity") >= threshold)
 
 
+def _banded(ours: DataFrame, theirs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The signatures with a band of sizes hashed in: their own for theirs, each one that could match for ours."""
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(_BAND_WIDTH, size))
+
+    smallest = _least_shared(threshold)
+    largest = F.floor(F.col("most_shared") * (1 + threshold) / threshold - F.col("size") + _SLACK)
+    ours = ours.withColumn("band", F.explode(F.sequence(band(smallest), band(F.greatest(smallest, largest)))))
+    theirs = theirs.withColumn("band", band(F.col("size")))
+    return tuple(side.withColumn("signature", F.xxhash64("signature", "band")) for side in (ours, theirs))
+
+
+def _salted(ours: DataFrame, theirs: DataFrame, pairs_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with two salts, which cut the pairs of a crowded signature into a grid of even tiles."""
+    both = ours.selectExpr("signature", "true AS is_ours").union(theirs.selectExpr("signature", "false"))
+    our_count, their_count = F.count_if("is_ours"), F.count_if(~F.col("is_ours"))
+    tiled = both.groupBy("signature").agg(
+        (our_count.cast("double") * their_count).alias("pairs"),
+        F.ceil(our_count / pairs_per_task**0.5).alias("our_ways"),
+        F.ceil(their_count / pairs_per_task**0.5).alias("their_ways"),
+    )
+    crowded = Lookup.build(tiled.where(F.col("pairs") > pairs_per_task), "signature")
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            crowded.attach(side)
+            .fillna(1, ["our_ways", "their_ways"])
+            .withColumn(f"{own}_salt", F.pmod(F.xxhash64("id"), f"{own}_ways"))
+            .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), F.col(f"{other}_ways") - 1)))
+        )
+
+    return salted(ours, "our", "their"), salted(theirs, "their", "our")
+
+
 def _least_shared(threshold: float) -> Column:
     return F.ceil(F.col("size") * threshold - _SLACK).cast("int")
 

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from placefill.functions import contacts, text
 from placefill.operators.graph import connected_components
 from placefill.operators.lookup import Lookup
-from placefill.plans import locations
+from placefill.plans import directory, locations
 from placefill.sources.scratch import materialize
 
+VERDICTS = ("confirmed", "contradicted", "missed", "unknown")
+
 
 def clusters(entries: DataFrame) -> DataFrame:
     """``entry_id, business_id, entries``: entries belong together through any chain of shared identifiers.
@@ -53,3 +55,23 @@ def register(entries: DataFrame, membership: DataFrame, loads: DataFrame) -> Dat
     )
     traffic = Lookup.build(locations.per_postcode(loads), "pc6").renamed(location_rows="loads")
     return traffic.attach(records).withColumn("loads", F.zeroifnull("loads"))
+
+
+def audit(loads: DataFrame, entries: DataFrame, membership: DataFrame) -> DataFrame:
+    """For each load with a company or phone number, whether its postcode leads to the business with that number.
+
+    The ``verdict`` is 'unknown' if no entry has the number, 'missed' if the postcode has no entry, and otherwise
+    'confirmed' or 'contradicted'. A company number goes before a phone number, also if it is unknown.
+    """
+    members = materialize(entries.join(membership.select("entry_id", "business_id"), "entry_id"))
+    # Entries that share a number are one business, so any of them tells which.
+    by_number = members.groupBy(contacts.standard_form("contact").alias("identifier"))
+    owners = Lookup.build(by_number.agg(F.min("business_id").alias("typed_business_id")), "identifier")
+    winner = F.min_by("business_id", directory.rank()).alias("attached_business_id")
+    winners = Lookup.build(members.groupBy("pc6").agg(winner), "pc6")
+
+    identifier = F.coalesce(contacts.kvk("kvk_nummer"), contacts.phone("phone")).alias("identifier")
+    numbered = where_present(loads.select("row_id", "pc6", identifier), "identifier")
+    typed, attached = F.col("typed_business_id"), F.col("attached_business_id")
+    verdict = F.when(typed.isNull(), "unknown").when(attached.isNull(), "missed").when(typed == attached, "confirmed")
+    return winners.attach(owners.attach(numbered)).withColumn("verdict", verdict.otherwise("contradicted"))

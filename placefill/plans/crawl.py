@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import arrays, markup, urls
+from placefill.functions import arrays, columns, markup, urls
 from placefill.functions.provinces import Provinces
 from placefill.operators.lookup import Lookup
 from placefill.operators.sizing import spread
@@ -129,19 +129,36 @@ def company_urls(targets: Column, place_url: Column) -> Column:
 
 
 def _headed_links(page: Column, site: Site) -> Column:
-    """``array<struct<place_position, place_url, heading>>`` for the links of the page at ``url``."""
+    """``array<struct<place_url, heading, place_position>>`` for the links of the page at ``url``.
 
-    def links_under(section: Column, heading: Column) -> Column:
-        targets = pages.link_targets(section, site)
-        return F.transform(targets, lambda target: F.struct(target.alias("place_url"), heading.alias("heading")))
+    An unclosed heading runs to the end of the page, so a heading is read only if a link that counts follows it.
+    """
+
+    def leads_on(target: Column) -> Column:
+        return urls.host(target).contains(site.domain) & (target != F.col("url"))
+
+    def heading_of(sections: Column, index: Column) -> Column:
+        in_section = markup.first(sections[index], *HEADING_TAGS)
+        in_rest = markup.first(F.array_join(F.slice(sections, index + 1, F.size(sections)), ""), *HEADING_TAGS)
+        ends_in_section = F.length(in_section) < F.length(sections[index])
+        return markup.glued_text(F.when(ends_in_section, in_section).when(index > 0, in_rest))
 
-    def leads_on(link: Column) -> Column:
-        return urls.host(link["place_url"]).contains(site.domain) & (link["place_url"] != F.col("url"))
+    def links_under(sections: Column, index: Column) -> Column:
+        def headed(targets: Column) -> Column:
+            return arrays.bind(
+                F.when(F.exists(targets, F.isnotnull), heading_of(sections, index)),
+                lambda heading: F.transform(targets, lambda target: columns.struct(place_url=target, heading=heading)),
+            )
 
-    headings = F.array_prepend(F.transform(markup.every(page, *HEADING_TAGS), markup.glued_text), None)
-    links = F.flatten(F.zip_with(markup.sections(page, *HEADING_TAGS), headings, links_under))
+        counting = F.transform(pages.link_targets(sections[index], site), lambda link: F.when(leads_on(link), link))
+        return arrays.bind(counting, headed)
+
+    links = arrays.bind(
+        markup.sections(page, *HEADING_TAGS),
+        lambda sections: F.flatten(F.transform(sections, lambda _, index: links_under(sections, index))),
+    )
     numbered = F.transform(links, lambda link, index: link.withField("place_position", index.cast("bigint") + 1))
-    return F.filter(numbered, leads_on)
+    return F.filter(numbered, lambda link: link["place_url"].isNotNull())
 
 
 def _place_link_rows(root_pages: DataFrame, provinces: Provinces) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The lines of the files that a crawl produces: per root, per requested run and per province.
+"""The lines of the files that a crawl produces: per root, per requested run, per province and per postcode list.
 
 In each file a business stands once, at its first visit, and lines are numbered in visit order.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placefill.errors import InputError
-from placefill.functions import text
+from placefill.functions import columns, text
 from placefill.functions.provinces import Provinces
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import first_per_key, with_row_number
@@ -29,28 +29,47 @@ def per_root(crawl: Crawl) -> DataFrame:
 
 
 def per_run(crawl: Crawl, runs: DataFrame, provinces: Provinces) -> DataFrame:
-    """The businesses that each run reaches under its own province list, place limit and postcode filter."""
-    options = runs.select(
-        "run_id",
-        "root_url",
-        provinces.labels(F.col("provinces")).alias("labels"),
-        F.when(F.col("max_places") > 0, F.col("max_places")).alias("max_places"),
-        F.col("no_dataset_filter").eqNullSafe(True).alias("keeps_unknown"),
+    """The businesses that each run reaches under its own province list, place limit and postcode filter.
+
+    Runs with equal root and options make one request, which is carried out once.
+    """
+    request = columns.struct(
+        root_url=F.col("root_url"),
+        labels=F.sort_array(provinces.labels(F.col("provinces"))),
+        max_places=F.when(F.col("max_places") > 0, F.col("max_places")),
+        keeps_unknown=F.col("no_dataset_filter").eqNullSafe(True),
     )
+    requested = runs.select("run_id", request.alias("options")).withColumn("request", F.md5(F.to_json("options")))
+    requests = requested.select("request", "options.*").distinct()
     fetched = crawl.as_places.only().attach(crawl.place_links(provinces).drop("heading"), "left_semi")
     links = Lookup.build(fetched, "root_url")
     # The window holds the links of one root page.
-    place_no = F.row_number().over(Window.partitionBy("run_id").orderBy("place_position"))
+    place_no = F.row_number().over(Window.partitionBy("request").orderBy("place_position"))
     chosen = (
-        links.attach(spread(options, "run_id"), "inner")
+        links.attach(spread(requests, "request"), "inner")
         .where(F.col("labels").isNull() | F.array_contains("labels", F.col("province")))
         .withColumn("place_no", place_no)
         .where(F.col("max_places").isNull() | (F.col("place_no") <= F.col("max_places")))
-        .select("run_id", "keeps_unknown", "place_position", "place_url")
+        .select("request", "keeps_unknown", "place_position", "place_url")
     )
     visits = crawl.visits(chosen, crawl.as_businesses)
     kept = F.col("in_dataset") | (F.col("keeps_unknown") & F.col("postcode").isNotNull())
-    return _lines(visits.where(kept), "run_id", VISIT_ORDER)
+    lines = _lines(visits.where(kept), "request", VISIT_ORDER)
+    runs_by_request = Lookup.build(requested.drop("options"), "request")
+    return runs_by_request.attach(lines, "inner").select("run_id", "line_no", *CELLS)
+
+
+def per_key_list(crawl: Crawl, keys: DataFrame) -> DataFrame:
+    """The businesses, over all roots, on the postcodes of each list in the distinct ``file_id, pc6`` rows.
+
+    Which visit to a business comes first does not depend on the list, so that is settled once for all lists.
+    """
+    order = ("root_url", *VISIT_ORDER)
+    visits = crawl.visits(crawl.place_links().drop("heading", "province"), crawl.as_businesses).where("in_dataset")
+    firsts = _first_visits(visits, [], order, "company_url")
+    lists = Lookup.build(keys.withColumnRenamed("pc6", "postcode"), "postcode")
+    listed = lists.attach(spread(firsts, "company_url"), "inner")
+    return _numbered(listed, "file_id", order, "company_url")
 
 
 def per_province(crawl: Crawl, provinces: Provinces, chosen: Collection[str]) -> DataFrame:
@@ -78,8 +97,15 @@ def run_labels(runs: DataFrame, provinces: Provinces) -> DataFrame:
 
 
 def _lines(visits: DataFrame, file: str, order: Sequence[str], *kept: str) -> DataFrame:
-    keyed = visits.select(file, *order, *kept, *CELLS, text.name_key("name").alias("name_key"))
-    firsts = materialize(first_per_key(keyed, [file, "postcode", "name_key"], order).drop("name_key"))
+    return _numbered(_first_visits(visits, [file], order, *kept), file, order, *kept)
+
+
+def _first_visits(visits: DataFrame, per: Sequence[str], order: Sequence[str], *kept: str) -> DataFrame:
+    keyed = visits.select(*per, *order, *kept, *CELLS, text.name_key("name").alias("name_key"))
+    return materialize(first_per_key(keyed, [*per, "postcode", "name_key"], order).drop("name_key"))
+
+
+def _numbered(firsts: DataFrame, file: str, order: Sequence[str], *kept: str) -> DataFrame:
     return with_row_number(firsts, [file], order, "line_no").select(file, "line_no", *kept, *map(_cell, CELLS))
 
 

@@ -50,23 +50,23 @@ def fill_blanks(locations: DataFrame, hits: Lookup) -> DataFrame:
 
 
 def both_sources(entries: DataFrame, lookups: DataFrame) -> Lookup:
-    """What the two directories offer each postcode, merged so that locations need one join only."""
+    """What the two directories offer each postcode, blanks as null, merged so that locations need one join only."""
     winners = directory_values(directory.one_per_postcode(entries))
-    return offers(winners, lookup_values(lookup_plans.one_per_postcode(lookups)))
+    hits = lookup_values(lookup_plans.one_per_postcode(lookups))
+    return Lookup.build(winners.join(hits, "pc6", "full").select("pc6", *_listed(), *_looked_up()), "pc6")
 
 
-def offers(winners: DataFrame, hits: DataFrame) -> Lookup:
-    """:func:`directory_values` and :func:`lookup_values` side by side, blank values made null once and for all."""
-    listed = {f"dir_{name}": F.col(f"dir_{name}") for name in DIRECTORY_VALUES}
-    looked_up = {f"lookup_{name}": F.col(f"lookup.{name}") for name in lookup_plans.VALUES}
-    filled = (text.non_blank(value).alias(name) for name, value in (listed | looked_up).items())
-    return Lookup.build(winners.join(hits, "pc6", "full").select("pc6", *filled), "pc6")
+def complete(enriched: DataFrame, hits: DataFrame) -> DataFrame:
+    """The :func:`best_values` of the rows of :func:`with_directory`, given the :func:`lookup_values`."""
+    loads = inputs.as_loads(enriched, *(f"dir_{name}" for name in DIRECTORY_VALUES))
+    own = (name for name in loads.columns if not name.startswith("dir_"))
+    return best_values(Lookup.build(hits.select("pc6", *_looked_up()), "pc6").attach(loads.select(*own, *_listed())))
 
 
 def best_values(rows: DataFrame) -> DataFrame:
     """For each field the first non-blank of the typed value, the directory's and the lookup's.
 
-    ``rows`` are loads with the columns of :func:`offers`. Fields are chosen one by one, so a row may mix
+    ``rows`` are loads with the columns of :func:`both_sources`. Fields are chosen one by one, so a row may mix
     sources; ``name_source`` tells where the name came from.
     """
     typed = {name: F.col(name) for name in lookup_plans.VALUES} | {"kvk_nummer": text.drop_float_suffix("kvk_nummer")}
@@ -96,6 +96,14 @@ def directory_as_of(loads: DataFrame, entries: DataFrame) -> DataFrame:
     return joined.select("row_id", "pc6", "entry_id", "exported_at", F.col("name").alias("dir_name"))
 
 
+def _listed() -> list[Column]:
+    return [text.non_blank(F.col(f"dir_{name}")).alias(f"dir_{name}") for name in DIRECTORY_VALUES]
+
+
+def _looked_up() -> list[Column]:
+    return [text.non_blank(F.col(f"lookup.{name}")).alias(f"lookup_{name}") for name in lookup_plans.VALUES]
+
+
 def _with_name_source(rows: DataFrame, has_own_name: Column) -> DataFrame:
     # The lookup key equals the pc6 wherever it is valid, but is valid for fewer spellings.
     serves = postcodes.lookup_key(F.col("postcode")).isNotNull()

@@ -76,9 +76,9 @@ def key_lists(inbox: DataFrame) -> DataFrame:
     return lists.withColumn("header_line", header + 1)
 
 
-def listed_postcodes(inbox: DataFrame, known_postcodes: Lookup) -> DataFrame:
-    """The non-blank lines under each list's header, and for valid postcodes whether they are new."""
-    lines = (
+def list_lines(inbox: DataFrame) -> DataFrame:
+    """``file_id, line_no, postcode, pc6`` for the non-blank lines under each list's header."""
+    return (
         key_lists(inbox)
         .where(F.col("header_line") > 0)
         .select("file_id", "header_line", F.posexplode_outer("lines").alias("index", "postcode"))
@@ -90,8 +90,12 @@ def listed_postcodes(inbox: DataFrame, known_postcodes: Lookup) -> DataFrame:
             postcodes.pc6(F.col("postcode")).alias("pc6"),
         )
     )
+
+
+def listed_postcodes(inbox: DataFrame, known_postcodes: Lookup) -> DataFrame:
+    """The :func:`list_lines`, and for valid postcodes whether they are new."""
     is_new = F.when(F.col("pc6").isNotNull(), ~F.col("known"))
-    return known_postcodes.flag(lines, "known").withColumn("is_new", is_new).drop("known")
+    return known_postcodes.flag(list_lines(inbox), "known").withColumn("is_new", is_new).drop("known")
 
 
 def _position_containing(word: str) -> Column:

@@ -6,7 +6,7 @@ from placefill.jobs import crawl as crawl_jobs
 from placefill.plans import crawl as crawl_plans
 from placefill.plans import crawl_audit, crawl_exports
 from placefill.plans.locations import known_postcodes
-from placefill.queries.tables import LOCATIONS, PAGES, RUNS, SPELLINGS, Tables
+from placefill.queries.tables import INBOX, LOCATIONS, PAGES, RUNS, SPELLINGS, Tables
 
 
 def crawl_match_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,11 @@ def crawl_province_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).run(crawl_jobs.crawl_provinces, PAGES, RUNS, LOCATIONS, SPELLINGS)
 
 
+def key_list_crawl_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered postcode list, the distinct businesses on its postcodes, in the order of their visits."""
+    return Tables(spark, data_dir).run(crawl_jobs.crawl_key_lists, PAGES, RUNS, INBOX)
+
+
 def run_province_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's typed province list as standard labels, with unknown ones flagged."""
     tables = Tables(spark, data_dir)

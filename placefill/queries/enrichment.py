@@ -43,6 +43,11 @@ def enrich_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).run(end_to_end.enrich_end_to_end, *inputs, output=new_folder(spark, "final"))
 
 
+def enrich_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load with a typed number, and whether its postcode leads to the business that has that number."""
+    return Tables(spark, data_dir).run(enrich.audit_enrichment, LOCATIONS, DIRECTORY)
+
+
 def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load with the business that the directory would have given at the time of loading."""
     tables = Tables(spark, data_dir)

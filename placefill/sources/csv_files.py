@@ -1,38 +1,24 @@
 """Read CSV files with a header, every cell as text, so that identifiers keep their leading zeros.
 
-Spark's CSV reader maps cells by position and must be told beforehand whether quoted cells hold line
-breaks, in which case it cannot split a file over tasks. So the lines are scanned once first, in parallel,
-for each file's header and for such cells, and the files are then read in groups that agree on both.
+Spark's CSV reader maps cells by position, and gives a whole file to one task if a quoted cell may hold a line
+break. So the files are read as lines, split by split, and stored; headers, numbers and cells come from those
+lines. Only if a line turns out to end inside quotes are the files read again, to put such records together.
 """
 
 import posixpath
 import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from placefill import settings
 from placefill.errors import InputError
-from placefill.functions import columns, csv_text
+from placefill.functions import arrays, columns, csv_text, text
 from placefill.operators.lookup import Lookup
+from placefill.operators.ordered import with_running
 from placefill.sources.filesystem import Location, plain
-from placefill.sources.scratch import materialize
-
-_ORIGIN = ("_file", "_split", "_serial")
-_OVERLONG = "A record has more cells than the header in "
-
-
-@dataclass(frozen=True)
-class _Layout:
-    header: tuple[str, ...]
-    separator: str
-    has_line_breaks: bool
+from placefill.sources.scratch import materialize, materialize_measured
 
 
 def read_csv(spark: SparkSession, path: str, separator: str, number_as: str | None = None) -> DataFrame:
@@ -41,18 +27,19 @@ def read_csv(spark: SparkSession, path: str, separator: str, number_as: str | No
     Empty cells are null and short records are padded with nulls. A record with values beyond the
     header's last column stops the job, as its cells may have shifted. Repeated names get a suffix.
     ``number_as`` names a last column that counts the records from 1, through the files in name order.
+    Files that have such a column keep their own numbers.
     """
-    layouts = _files_by_layout(spark, [path], separator)
-    headers = {layout.header for layout in layouts}
-    if () in headers:
+    files = _Files(spark, [path], separator)
+    if () in files.headers:
         raise InputError(f"{path} has no header")
-    if len(headers) > 1:
-        raise InputError(f"The files in {path} have different headers: {sorted(headers)}")
-    reserved = (*_ORIGIN, number_as) if number_as else _ORIGIN
-    names = columns.unambiguous((title or "unnamed" for title in headers.pop()), reserved)
-    positions = {name: index for index, name in enumerate(names)}
-    rows = reduce(DataFrame.union, (_scan(spark, files, layout, positions) for layout, files in layouts.items()))
-    return (_numbered(rows, number_as) if number_as else rows).drop(*_ORIGIN)
+    if len(files.headers) > 1:
+        raise InputError(f"The files in {path} have different headers: {sorted(files.headers)}")
+    [header] = files.headers
+    added = [number_as] if number_as and number_as not in header else []
+    names = columns.unambiguous((title or "unnamed" for title in header), added)
+    cells = (files.cell(F.lit(index)).alias(name) for index, name in enumerate(names))
+    rows = files.records(numbered=bool(added)).select(*cells, *(F.col("number").alias(name) for name in added))
+    return rows.withColumn(number_as, F.col(number_as).cast("bigint")) if number_as else rows
 
 
 def read_csv_columns(
@@ -62,83 +49,150 @@ def read_csv_columns(
 
     ``wanted`` maps the result's column names to header cells. A file that lacks one is an error.
     """
-    parts = []
-    for layout, files in _files_by_layout(spark, paths, separator).items():
+    files = _Files(spark, paths, separator)
+    for header, file in files.headers.items():
         for title in wanted.values():
-            if title not in layout.header:
-                raise InputError(f"Column {title!r} is missing from {files[0]}")
-        parts.append(_scan(spark, files, layout, {name: layout.header.index(title) for name, title in wanted.items()}))
-    rows = _numbered(reduce(DataFrame.union, parts), number_as)
-    return rows.withColumnRenamed("_file", "file_path").drop(*_ORIGIN)
-
-
-def _files_by_layout(spark: SparkSession, paths: Sequence[str], separator: str) -> dict[_Layout, list[str]]:
-    for path in paths:
-        if not Location(spark, path).exists():
-            raise InputError(f"{path} does not exist")
-    line = F.col("value")
-    first_line = F.min_by(line, F.struct("_split", "_serial"))
-    one_row_per_file = (
-        _with_origin(spark.read.text([_literal(path) for path in paths]))
-        .where(F.trim(line) != "")
-        .groupBy("_file")
-        .agg(
-            csv_text.cells(first_line, separator).alias("header"),
-            csv_text.ends_inside_quotes(first_line, separator).alias("header_goes_on"),
-            F.bool_or(csv_text.ends_inside_quotes(line, separator)).alias("has_line_breaks"),
-            F.max(F.size(csv_text.cells(F.rtrim(line, F.lit(separator)), separator))).alias("widest"),
+            if title not in header:
+                raise InputError(f"Column {title!r} is missing from {file}")
+    cells = (files.cell(F.array_position("header", title) - 1).alias(name) for name, title in wanted.items())
+    return files.records(numbered=True).select(*cells, "file_path", F.col("number").alias(number_as))
+
+
+class _Files:
+    """The stored records of some files. ``headers`` maps each distinct header to the first file that has it."""
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str], separator: str):
+        for path in paths:
+            if not Location(spark, path).exists():
+                raise InputError(f"{path} does not exist")
+        self._spark, self._separator = spark, separator
+        scan = spark.read.text([_literal(path) for path in paths], lineSep="\n")
+        goes_on = F.bool_or(csv_text.ends_inside_quotes(F.col("value"), separator))
+        stored, measured = materialize_measured(_located(scan.where(_has_content())), goes_on=goes_on)
+        if measured["goes_on"]:
+            stored = materialize(_whole_records(_located(scan), separator))
+        # This scan reads nothing. It keeps the files among a result's inputs, which writers refuse to replace.
+        self._records = stored.union(_located(scan.where("_metadata.file_size < 0")))
+
+        first_cells = csv_text.cells(_without_line_end(F.col("first.value")), separator)
+        in_file = Window.partitionBy("file_path").orderBy("split")
+        splits = (
+            stored.groupBy("file_path", "split")
+            .agg(F.count("*").alias("size"), F.min(F.struct("serial", "value")).alias("first"))
+            .withColumn("header_lines", (F.row_number().over(in_file) == 1).cast("int"))
+            .select(
+                "file_path",
+                "split",
+                (F.col("size") - F.col("header_lines")).alias("size"),
+                (F.col("first.serial") + F.col("header_lines")).alias("first_serial"),
+                F.first(first_cells).over(in_file).alias("header"),
+            )
         )
-        .collect()
-    )
-    layouts, with_content = defaultdict(list), set()
-    for encoded_file, header, header_goes_on, has_line_breaks, widest in sorted(one_row_per_file):
-        file = unquote(encoded_file)
-        if widest > len(header) and not has_line_breaks:
-            raise InputError(_OVERLONG + file)
-        if header_goes_on:
-            header = spark.read.csv(_literal(file), sep=separator, escape='"', multiLine=True).fillna("").first()
-        layouts[_Layout(tuple(header), separator, has_line_breaks)].append(file)
-        with_content.update((plain(file), posixpath.dirname(plain(file))))
-    for path in paths:
-        if plain(Location(spark, path).qualified()) not in with_content:
-            layouts[_Layout((), separator, False)].append(path)
-    return layouts
-
-
-def _scan(spark: SparkSession, files: Sequence[str], layout: _Layout, positions: Mapping[str, int]) -> DataFrame:
-    # Where records span lines, the line scan could not count their cells, so spare columns catch any extra ones.
-    width = len(layout.header)
-    titles = [title or "unnamed" for title in layout.header] + ["spare"] * (width if layout.has_line_breaks else 0)
-    names = columns.unambiguous(titles, taken=(*_ORIGIN, "_metadata", "_corrupt_record"))
-    cells = _with_origin(
-        spark.read.csv(
-            [_literal(file) for file in files],
-            schema=StructType([StructField(name, StringType()) for name in names]),
-            sep=layout.separator,
-            escape='"',
-            header=True,
-            multiLine=layout.has_line_breaks,
+        self._splits = Lookup.build(splits, "file_path", "split")
+        self.headers = self._distinct_headers(paths)
+
+    def records(self, numbered: bool) -> DataFrame:
+        """``file_path, header, cells`` and, if asked for, ``number``: one offset per split gives it, unshuffled."""
+        splits, number = self._splits, F.lit(None)
+        if numbered:
+            offsets = with_running(splits.rows, [], ["file_path", "split"], "offset", F.sum, F.col("size"))
+            splits = Lookup.build(offsets, "file_path", "split")
+            number = F.zeroifnull("offset") + F.col("serial") - F.col("first_serial") + 1
+
+        def checked(cells: Column) -> Column:
+            beyond = F.array_join(F.slice(cells, F.size("header") + 1, F.size(cells)), "")
+            complaint = F.concat(F.lit("A record has more cells than the header in "), "file_path")
+            return F.when(beyond != "", F.raise_error(complaint)).otherwise(cells)
+
+        cells = arrays.bind(csv_text.cells(F.col("value"), self._separator), checked)
+        return (
+            splits.attach(self._records, "inner")
+            .where("serial >= first_serial")
+            .withColumn("value", _without_line_end(F.col("value")))
+            .select("file_path", "header", cells.alias("cells"), number.alias("number"))
         )
+
+    def cell(self, index: Column) -> Column:
+        """The value at a position of the ``cells``."""
+        written = F.get("cells", index.cast("int"))
+        return csv_text.value(written) if settings.reads_null_tokens(self._spark) else text.non_empty(written)
+
+    def _distinct_headers(self, paths: Sequence[str]) -> dict[tuple[str, ...], str]:
+        """A path without any record has the header ``()``."""
+        given = {plain(Location(self._spark, path).qualified()): path for path in paths}
+        file = F.regexp_replace(decoded_path(F.col("file_path")), "^([^/]*):///", "$1:/")
+        own_path = F.when(file.isin(*given), file).otherwise(F.regexp_replace(file, "/[^/]*$", ""))
+        headers = {}
+        for _, header, first_file in sorted(self._splits.rows.groupBy(own_path, "header").agg(F.min(file)).collect()):
+            headers.setdefault(tuple(header), first_file)
+            given.pop(first_file if first_file in given else posixpath.dirname(first_file), None)
+        return {**headers, (): min(given.values())} if given else headers
+
+
+def decoded_path(file_path: Column) -> Column:
+    """A ``file_path`` as it is typed; Spark reports it with percent escapes."""
+    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+
+
+def _located(scan: DataFrame) -> DataFrame:
+    """``file_path, split, serial, value``. Serials are consecutive within a split."""
+    serial = F.monotonically_increasing_id().alias("serial")
+    return scan.select("_metadata.file_path", F.col("_metadata.file_block_start").alias("split"), serial, "value")
+
+
+def _whole_records(lines: DataFrame, separator: str) -> DataFrame:
+    """Located lines put together to located records, however the splits cut them.
+
+    A line maps the state before it, 1 inside quotes and 0 outside, to the state after it. These maps are composed
+    within each split, and then over a file's splits, which tells every split in which state it is entered.
+    """
+    ends_inside = (csv_text.ends_inside_quotes(F.concat(F.lit(start), "value"), separator) for start in ("", '"'))
+    in_split = Window.partitionBy("file_path", "split").orderBy("serial")
+    in_file = Window.partitionBy("file_path").orderBy("split")
+    lines = _composed(materialize(lines.withColumn("state", F.array(*ends_inside).cast("array<int>"))), in_split)
+
+    def earlier(count: Column, window: WindowSpec) -> Column:
+        return F.sum(count).over(window) - count
+
+    record_ends = F.array(*(F.sum(1 - F.col("state")[entry]) for entry in (0, 1))).alias("ends")
+    splits = lines.groupBy("file_path", "split").agg(F.max_by("state", "serial").alias("state"), record_ends)
+    entries = (
+        _composed(splits, in_file)
+        .withColumn("entry", F.lag(F.col("state")[0], default=0).over(in_file))
+        .select("file_path", "split", "entry", earlier(F.get("ends", "entry"), in_file).alias("ended"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("split", "serial", "value")))
+    return (
+        Lookup.build(entries, "file_path", "split")
+        .attach(lines, skewed=False)
+        .withColumn("record", F.col("ended") + earlier(1 - F.get("state", "entry"), in_split))
+        .groupBy("file_path", "record")
+        .agg(F.array_join(in_order["value"], "\n").alias("value"))
+        .where(_has_content())
+        .orderBy("file_path", "record")
+        .selectExpr("file_path", "spark_partition_id() AS split", "monotonically_increasing_id() AS serial", "value")
+    )
+
+
+def _composed(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """The rows with each ``state`` map composed with all before it. A map keeps, flips or fixes the state."""
+    from_outside, from_inside = F.col("state")[0], F.col("state")[1]
+    fixed = F.when(from_outside == from_inside, from_outside + F.col("flips"))
+    after = ((F.coalesce("fixed", F.lit(entry)) + F.col("flips")) % 2 for entry in (0, 1))
+    return (
+        rows.withColumn("flips", F.count_if(from_outside > from_inside).over(window))
+        .withColumn("fixed", F.last(fixed, ignorenulls=True).over(window))
+        .withColumn("state", F.array(*after).cast("array<int>"))
+        .drop("flips", "fixed")
     )
-    if spare := [columns.named(name) for name in names[width:]]:
-        cells = cells.where(F.assert_true(F.coalesce(*spare).isNull(), F.concat(F.lit(_OVERLONG), "_file")).isNull())
-    if settings.reads_null_tokens(spark):
-        cells = cells.withColumns({name: csv_text.value(columns.named(name)) for name in names})
-    return cells.select(*(columns.named(names[index]).alias(name) for name, index in positions.items()), *_ORIGIN)
 
 
-def _with_origin(scan: DataFrame) -> DataFrame:
-    origin = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    return scan.withColumns(dict(zip(_ORIGIN, origin)))
+def _has_content() -> Column:
+    return F.ltrim("value", F.lit(" \r")) != ""
 
 
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """Number the rows without a shuffle: serials are consecutive within a split, so each split needs one offset."""
-    stored = materialize(rows)
-    splits = stored.groupBy("_file", "_split").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    rows_so_far = F.sum("size").over(Window.orderBy("_file", "_split"))
-    offsets = splits.select("_file", "_split", (rows_so_far - F.col("last")).alias(name))
-    return Lookup.build(offsets, "_file", "_split").attach(stored).withColumn(name, F.col(name) + F.col("_serial"))
+def _without_line_end(record: Column) -> Column:
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
 
 def _literal(path: str) -> str:

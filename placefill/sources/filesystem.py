@@ -57,15 +57,18 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, content: str) -> None:
-        """Create the file such that readers see all of it or nothing. It must not exist yet."""
-        folder, name = posixpath.split(self.path)
-        draft = Location(self._spark, posixpath.join(folder, f".{name}.{uuid.uuid4().hex}"))
-        stream = self._system.create(draft._handle, False)
+    def write_text(self, content: str) -> None:
+        stream = self._system.create(self._handle, True)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
+
+    def publish_text(self, content: str) -> None:
+        """Create the file such that readers see all of it or nothing. It must not exist yet."""
+        folder, name = posixpath.split(self.path)
+        draft = Location(self._spark, posixpath.join(folder, f".{name}.{uuid.uuid4().hex}"))
+        draft.write_text(content)
         if self.exists() or not self._system.rename(draft._handle, self._handle):
             raise OutputError(f"Could not publish {self.path}; is another job writing there?")
 

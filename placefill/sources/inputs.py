@@ -13,7 +13,7 @@ from placefill.errors import InputError
 from placefill.functions import columns, postcodes
 from placefill.functions.provinces import Provinces
 from placefill.sources import formats
-from placefill.sources.csv_files import read_csv, read_csv_columns
+from placefill.sources.csv_files import decoded_path, read_csv, read_csv_columns
 from placefill.sources.filesystem import Location
 
 LOCATIONS = (
@@ -34,9 +34,9 @@ _BUSINESS_NAMES = {"naam_manege": "name", "straat_en_huisnummer": "street", "pla
 
 
 def read_locations(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """The locations under their own column names. ``numbered`` gives CSV rows a last column ``row_id``."""
+    """The locations under their own column names. ``numbered`` gives CSV rows a ``row_id`` if they lack one."""
     if _is_table(path):
-        return spark.read.schema(LOCATIONS).parquet(path)
+        return spark.read.parquet(path)
     return read_csv(spark, path, formats.LOCATION_SEPARATOR, "row_id" if numbered else None)
 
 
@@ -45,17 +45,18 @@ def read_loads(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
     return as_loads(read_locations(spark, path, numbered))
 
 
-def as_loads(locations: DataFrame) -> DataFrame:
+def as_loads(locations: DataFrame, *kept: str) -> DataFrame:
     """Locations under standard names, whatever their header. Only the postcode column must exist.
 
     The names are ``row_id, loaded_at, weight_kg, pc6, postcode, name, street, town, phone, kvk_nummer``.
+    The ``kept`` columns follow as they are, and are not taken for any of these.
     """
 
     def typed(name: str, kind: str) -> Column:
         return (F.col(name) if name in locations.columns else F.lit(None)).try_cast(kind).alias(name)
 
     def cell(word: str) -> Column:
-        name = columns.find(locations.columns, word)
+        name = columns.find([name for name in locations.columns if name not in kept], word)
         return F.lit(None).cast("string") if name is None else columns.named(name)
 
     return locations.select(
@@ -65,6 +66,7 @@ def as_loads(locations: DataFrame) -> DataFrame:
         postcodes.pc6(location_postcode(locations)).alias("pc6"),
         *(cell(word).alias(name) for name, word in formats.LOCATION_WORDS.items()),
         cell(formats.KVK_WORD).alias("kvk_nummer"),
+        *kept,
     )
 
 
@@ -86,7 +88,7 @@ def read_directory(spark: SparkSession, path: str) -> DataFrame:
         raise InputError(f"No *{formats.DIRECTORY_SUFFIX} file in {path}")
     rows = read_csv_columns(spark, files, formats.DIRECTORY_SEPARATOR, formats.DIRECTORY_HEADER, "entry_id")
     file_name = F.regexp_extract("file_path", rf".*/([^/]*{re.escape(formats.DIRECTORY_SUFFIX)})(?:/[^/]*)?\z", 1)
-    return _with_pc6(rows.withColumn("file_name", _url_decoded(file_name)).drop("file_path"))
+    return _with_pc6(rows.withColumn("file_name", decoded_path(file_name)).drop("file_path"))
 
 
 def read_exported_entries(spark: SparkSession, path: str) -> DataFrame:
@@ -157,7 +159,3 @@ def _with_pc6(rows: DataFrame) -> DataFrame:
 
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
-
-
-def _url_decoded(path: Column) -> Column:
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

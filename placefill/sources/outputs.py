@@ -1,61 +1,82 @@
 """Write results as folders of CSV or Parquet part files, replacing the same job's earlier output."""
 
+import csv
+import io
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from placefill import settings
 from placefill.errors import OutputError
+from placefill.functions import columns, csv_text
 from placefill.sources import formats
 from placefill.sources.filesystem import Location
+from placefill.sources.scratch import materialize_measured
 
+LINES_PER_PART = 1_000_000
+
+_CSV_EXTENSIONS = "(csv|txt)"
+_IDS_PER_TASK = 1 << 33
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SPARK_BOOKKEEPING = r"\.?(_SUCCESS|_temporary|_started|_committed|spark-staging)"
 _SAVED_BY_MLLIB = "(metadata|stages)$"
 
 
-def write_csv(
-    rows: DataFrame,
-    path: str,
-    separator: str = ",",
-    *,
-    bom: bool = False,
-    line_end: str = "\n",
-    folder_by: Sequence[str] = (),
-) -> int:
+def write_csv(rows: DataFrame, path: str, separator: str = ",", *, bom: bool = False, line_end: str = "\n") -> int:
     """Write UTF-8 CSV by RFC 4180 and return the number of rows.
 
     Every part file is a whole CSV file, with the header and, if asked for, the byte order mark that
-    spreadsheets need. Cells keep their white space, and both null and '' become an empty cell. A line
-    break inside a cell is written as ``line_end``. ``folder_by`` gives each value a subfolder of its own.
+    spreadsheets need. Cells keep every character, times their microseconds, and both null and '' become an
+    empty cell. Records are written as text, since Spark's CSV writer changes the line breaks in cells.
     """
-    if bom:
-        first = next(name for name in rows.columns if name not in folder_by)
-        rows = rows.withColumnRenamed(first, _BYTE_ORDER_MARK + first)
-    written = Observation()
-    _replacing(rows.observe(written, F.count("*").alias("rows")), path, "csv", folder_by).csv(
-        path,
-        sep=separator,
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        lineSep=line_end,
-    )
+    header = (_BYTE_ORDER_MARK if bom else "") + _header(rows.columns, separator) + line_end
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    line, written = F.concat_ws("", F.when(opens_file, header), _record(rows, rows.columns, separator)), Observation()
+    lines = rows.observe(written, F.count("*").alias("rows")).select(line.alias("value"))
+    _replacing(lines, path, _CSV_EXTENSIONS).option("maxRecordsPerFile", 0).text(path, lineSep=line_end)
+    # The first task leaves a file even if it has no rows.
+    for part in Location(rows.sparkSession, path).entries("part-00000-*"):
+        if part.size == 0:
+            Location(rows.sparkSession, part.path).write_text(header)
     return written.get["rows"]
 
 
-def write_directory_csv(rows: DataFrame, path: str, *, folder_by: Sequence[str] = (), **options: str | bool) -> int:
+def write_directory_csv(rows: DataFrame, path: str, **options: str | bool) -> int:
     """Write ``postcode, name, street, town, contact`` under the header of the directory files."""
     titled = (F.col(name).alias(title) for name, title in formats.DIRECTORY_HEADER.items())
-    return write_csv(
-        rows.select(*folder_by, *titled), path, formats.DIRECTORY_SEPARATOR, folder_by=folder_by, **options
+    return write_csv(rows.select(*titled), path, formats.DIRECTORY_SEPARATOR, **options)
+
+
+def write_directory_files(
+    lines: DataFrame, files: DataFrame, path: str, line_end: str, lines_per_part: int = LINES_PER_PART
+) -> int:
+    """Write a directory file, as a subfolder, for each value in the one column of ``files``. Returns the lines.
+
+    ``lines`` has that column too, and a ``line_no`` from 1 without gaps. A file without lines is just the header.
+    """
+    [file] = files.columns
+    header = _header(formats.DIRECTORY_HEADER.values(), formats.DIRECTORY_SEPARATOR)
+    record = _record(lines, formats.DIRECTORY_HEADER, formats.DIRECTORY_SEPARATOR).alias("record")
+    empty = files.join(lines.where("line_no = 1").select(file), file, "left_anti").withColumn("line_no", F.lit(1))
+    records, measured = materialize_measured(
+        lines.select(file, "line_no", record).unionByName(empty, allowMissingColumns=True), lines=F.count("record")
+    )
+    part, opens_part = F.expr(f"(line_no - 1) div {lines_per_part}"), (F.col("line_no") - 1) % lines_per_part == 0
+    text = (
+        records.repartitionByRange(settings.shuffle_partitions(lines.sparkSession), file, part)
+        .sortWithinPartitions(file, "line_no")
+        .select(file, F.concat_ws(line_end, F.when(opens_part, header), "record").alias("value"))
     )
+    writer = _replacing(text, path, _CSV_EXTENSIONS, [file])
+    writer.option("maxRecordsPerFile", lines_per_part).text(path, lineSep=line_end)
+    return measured["lines"]
 
 
 def write_table(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -72,6 +93,26 @@ def write_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def _header(titles: Iterable[str], separator: str) -> str:
+    line = io.StringIO()
+    csv.writer(line, delimiter=separator).writerow(titles)
+    return line.getvalue().removesuffix("\r\n")
+
+
+def _record(rows: DataFrame, names: Iterable[str], separator: str) -> Column:
+    def cell(name: str) -> Column:
+        value, kind = columns.named(name), rows.schema[name].dataType
+        if isinstance(kind, TimestampType):
+            return F.date_format(value, _TIME_FORMAT)
+        return csv_text.quoted(value.cast("string"), separator)
+
+    cells = [cell(name) for name in names]
+    if len(cells) == 1:
+        # Readers would skip an empty line.
+        return F.when(cells[0] != "", cells[0]).otherwise('""')
+    return F.concat_ws(separator, *(F.coalesce(each, F.lit("")) for each in cells))
+
+
 def _replacing(rows: DataFrame, path: str, extension: str, folder_by: Sequence[str] = ()) -> DataFrameWriter:
     own_names = [_SPARK_BOOKKEEPING, rf"\.?part-.*\.{extension}", *(f"{name}=" for name in folder_by)]
     target = Location(rows.sparkSession, path)

@@ -5,10 +5,11 @@ Each table has one writer at a time.
 
 import json
 import uuid
-from functools import reduce
+from bisect import bisect_left
+from collections.abc import Collection, Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,9 +29,12 @@ class _CommittedTable:
 
     @property
     def version(self) -> int:
-        """The number of commits so far."""
-        while self._commit_file(self._known_version + 1).exists():
-            self._known_version += 1
+        """The number of commits so far, found in doubling and then halving steps."""
+        step = 1
+        while self._commit_file(self._known_version + step).exists():
+            self._known_version, step = self._known_version + step, 2 * step
+        doubtful = range(self._known_version + 1, self._known_version + step)
+        self._known_version += bisect_left(doubtful, True, key=lambda version: not self._commit_file(version).exists())
         return self._known_version
 
     @property
@@ -46,68 +50,96 @@ class _CommittedTable:
             raise InputError(f"Nothing has been stored in {self._path} yet")
         return json.loads(self._commit_file(version).read_text())
 
-    def _write(self, rows: DataFrame, kept_folders: list[str], note: dict[str, Any]) -> DataFrame:
-        version = self.version + 1
-        folder = f"{version:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/data/{folder}")
-        commit = {"folders": [*kept_folders, folder], "schema": rows.schema.jsonValue(), "note": note}
-        self._commit_file(version).publish_text(json.dumps(commit))
-        return self._scan(commit, folder)
+    def _new_folder(self) -> str:
+        return f"{self.version + 1:010d}-{uuid.uuid4().hex}"
 
-    def _scan(self, commit: dict[str, Any], *folders: str) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*(f"{self._path}/data/{folder}" for folder in folders))
+    def _publish(self, folders: list | dict, schema: StructType, note: dict[str, Any]) -> dict[str, Any]:
+        commit = {"folders": folders, "schema": schema.jsonValue(), "note": note}
+        self._commit_file(self.version + 1).publish_text(json.dumps(commit))
+        return commit
+
+    def _scan(self, commit: dict[str, Any], folders: Iterable[str]) -> DataFrame:
+        schema, paths = StructType.fromJson(commit["schema"]), [f"{self._path}/data/{folder}" for folder in folders]
+        return self._spark.read.schema(schema).parquet(*paths)
 
 
 class AppendTable(_CommittedTable):
-    """A table that grows by numbered batches, each at most once."""
+    """A table that grows by numbered batches, each at most once.
+
+    A commit whose number 2**k divides names the last 2**k folders, so a few commits name them all.
+    """
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless this or a later one is in already."""
-        if self.version == 0 or batch_id > self.note["batch_id"]:
-            self._write(rows, [], {"batch_id": batch_id})
+        version, folder = self.version, self._new_folder()
+        if version == 0 or batch_id > self.note["batch_id"]:
+            rows.write.parquet(f"{self._path}/data/{folder}")
+            earlier = self._folders(version, after=version & (version + 1))
+            self._publish([*earlier, folder], rows.schema, {"batch_id": batch_id})
 
     def read(self) -> DataFrame:
         """All rows of the complete batches."""
-        last = self.version
-        folders = [self._commit(version)["folders"][0] for version in range(1, last + 1)]
-        return self._scan(self._commit(last), *folders)
+        version = self.version
+        return self._scan(self._commit(version), self._folders(version, after=0))
+
+    def _folders(self, version: int, after: int) -> list[str]:
+        folders = []
+        while version - len(folders) > after:
+            folders = self._commit(version - len(folders))["folders"] + folders
+        return folders
 
 
 class KeyedTable(_CommittedTable):
-    """A table with one row per non-null key, where a batch costs only as much as the rows it changes.
+    """A table with one row per non-null key, where a batch reads and rewrites only the partitions it touches.
 
-    Changed rows are stored beside the last full copy and laid over it on reading. After ``compact_after``
-    such batches a new full copy is written, which keeps reads cheap.
+    ``partition`` is a whole number that follows from the key. A partition's changed rows are stored beside its
+    last full copy and laid over it on reading. After ``compact_after`` such batches it gets a new full copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *key: str, compact_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, *key: str, partition: Column | None = None, compact_after: int = 16
+    ):
         super().__init__(spark, path)
         self._key = list(key)
+        self._partition = F.lit(0) if partition is None else partition.cast("bigint")
         self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, note: dict[str, Any] | None = None) -> DataFrame:
         """Insert or replace rows with distinct keys, and return them as stored. Doing it again changes nothing."""
-        folders = self._commit(self.version)["folders"] if self.version else []
-        if len(folders) > self._compact_after:
-            self._write(self.read(), [], self.note)
-            folders = self._commit(self.version)["folders"]
-        return self._write(rows, folders, note or {})
+        layers = self._commit(self.version)["folders"] if self.version else {}
+        if due := [part for part, folders in layers.items() if len(folders) > self._compact_after]:
+            self._store(self._read(due), {part: layers[part] for part in layers if part not in due}, self.note)
+            layers = self._commit(self.version)["folders"]
+        return self._store(rows, layers, note or {})
 
     def read(self) -> DataFrame:
         """The table as of the last commit; later commits do not change what this returns."""
-        commit = self._commit(self.version)
-        base, *batches = (self._scan(commit, folder) for folder in commit["folders"])
-        if not batches:
-            return base
-        numbered = (batch.withColumn("_batch", F.lit(number)) for number, batch in enumerate(batches))
-        changes = reduce(DataFrame.unionByName, numbered)
-        newest = last_per_key(changes, self._key, ["_batch"]) if len(batches) > 1 else changes
-        unchanged = base.join(changes, self._key, "left_anti").select(*map(columns.named, base.columns))
-        return unchanged.unionByName(newest.drop("_batch"))
+        return self._read(None)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """Like :meth:`read`, but only the partitions in which these keys belong."""
+        return self._read(keys.agg(F.collect_set(self._partition.cast("string"))).first()[0])
 
     def unused_folders(self) -> list[str]:
-        """Data folders from before the last full copy, for housekeeping to remove once no reader needs them."""
-        oldest_in_use = self._commit(self.version)["folders"][0]
-        entries = Location(self._spark, f"{self._path}/data").entries()
-        return [entry.path for entry in entries if entry.name < oldest_in_use]
+        """Data folders that newer full copies have replaced, for housekeeping to remove once no reader needs them."""
+        in_use = {folder.split("/")[0] for part in self._commit(self.version)["folders"].values() for folder in part}
+        entries, newest = Location(self._spark, f"{self._path}/data").entries(), max(in_use, default="")
+        return [entry.path for entry in entries if entry.name < newest and entry.name not in in_use]
+
+    def _read(self, parts: Collection[str] | None) -> DataFrame:
+        commit = self._commit(self.version)
+        layers = [folders for part, folders in commit["folders"].items() if parts is None or part in parts]
+        rows = self._scan(commit, (folders[0] for folders in layers))
+        if later := [folder for folders in layers for folder in folders[1:]]:
+            changes = self._scan(commit, later)
+            unchanged = rows.join(changes, self._key, "left_anti").select(*map(columns.named, rows.columns))
+            rows = unchanged.unionByName(last_per_key(changes, self._key, ["_version"]))
+        return rows.drop("_version")
+
+    def _store(self, rows: DataFrame, kept: dict[str, list[str]], note: dict[str, Any]) -> DataFrame:
+        folder, stamped = self._new_folder(), rows.withColumn("_version", F.lit(self.version + 1).cast("bigint"))
+        stamped.withColumn("_part", self._partition).write.partitionBy("_part").parquet(f"{self._path}/data/{folder}")
+        entries = Location(self._spark, f"{self._path}/data/{folder}").entries("_part=*")
+        written = {entry.name.removeprefix("_part="): f"{folder}/{entry.name}" for entry in entries}
+        layers = kept | {part: [*kept.get(part, []), subfolder] for part, subfolder in written.items()}
+        return self._scan(self._publish(layers, stamped.schema, note), written.values()).drop("_version")

@@ -14,6 +14,9 @@ from placefill.streaming.runner import Pace, read_arriving, run_batches
 
 OUTCOMES = ("good", "gone", "throttled", "failed")
 
+# Fetches come up to a few weeks late, so a batch touches only the last few partitions.
+_PARTITION_SECONDS = 14 * 24 * 3600
+
 
 def track_company_records(
     spark: SparkSession, arriving: str, locations: str, store: str, pace: Pace = Pace()
@@ -51,14 +54,16 @@ def track_fetch_health(spark: SparkSession, arriving: str, store: str, pace: Pac
     seen = fetches.groupBy("hour_start", "word").agg(
         *(F.bit_or(F.when(F.col("outcome") == name, F.col("bit")).otherwise(0)).alias(name) for name in OUTCOMES)
     )
-    words = KeyedTable(spark, f"{store}/words", "hour_start", "word")
+    period = F.floor(F.unix_seconds("hour_start") / _PARTITION_SECONDS)
+    words = KeyedTable(spark, f"{store}/words", "hour_start", "word", partition=period)
     hours = KeyedTable(spark, f"{store}/hours", "hour_start")
 
     def recount(changed_words: DataFrame, _batch_id: int) -> None:
-        touched = Lookup.build(words.upsert(changed_words).select("hour_start").distinct(), "hour_start")
+        stored = words.upsert(changed_words.withColumn("period", period).hint("rebalance", "period").drop("period"))
+        touched = Lookup.build(stored.select("hour_start").distinct(), "hour_start")
         counts = {name: F.sum(F.bit_count(name)) for name in OUTCOMES}
         hours.upsert(
-            touched.attach(words.read(), "left_semi")
+            touched.attach(words.read_around(touched.rows), "left_semi")
             .groupBy("hour_start")
             .agg(sum(counts.values()).alias("fetches"), *(count.alias(name) for name, count in counts.items()))
         )

@@ -228,6 +228,13 @@ class _Crawl(_Pages):
             for number, _, *cells in self._lines(links) if province else []:
                 yield province.replace("-", "_") + "_manege.csv", number, *cells
 
+    def key_list_crawl_export(self):
+        everything = self._lines(self.place_links(), keeps_unknown=True)
+        for file_id, listed in grouped(self.inbox_key_lists(), lambda line: line[0]).items():
+            keys = {line[3] for line in listed}
+            for number, (_, *cells) in enumerate((line for line in everything if line[2] in keys), 1):
+                yield file_id, number, *cells
+
     def company_dataset_tag(self):
         for url in set(self._visited(self.place_links())):
             if postcode := self._records[url]["postcode"]:

@@ -33,12 +33,17 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +61,9 @@ def as_if_large(spark) -> Iterator[None]:
     """Make small inputs take the paths of large ones: nothing is broadcast and no partitions are merged."""
     with configured(spark, AS_IF_LARGE):
         yield
+
+
+def _data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -1,6 +1,9 @@
 """Reading and writing CSV files. All content, the broken files included, is made up for the tests."""
 
 import codecs
+import csv
+import io
+import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -41,6 +44,28 @@ def test_a_large_file_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_pat
         assert_rows(read_csv(spark, path, ";", "row_id").drop("postcode"), [(str(i), i) for i in range(1, 5001)])
 
 
+def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks_too(spark, tmp_path, as_if_large):
+    rng, body = random.Random(0), io.StringIO()
+    cells = ["".join(rng.choices(["a", ";", '"', "\n", "\r\n"], k=rng.randrange(1, 9))) for _ in range(3000)]
+    records = [(first, second) for first, second in zip(cells, ["plain\n" * 3000, *cells])]
+    csv.writer(body, delimiter=";").writerows([("a", "b"), *records])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}):
+        rows = read_csv(spark, write_file(tmp_path / "a.csv", body.getvalue()), ";", "row_id")
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 3
+        assert_rows(rows, [(*record, number) for number, record in enumerate(records, 1)])
+
+
+def test_a_file_keeps_its_own_row_ids(spark, tmp_path):
+    path = write_file(tmp_path / "a.csv", "row_id;postcode\n500;1000AA\n77;2000BB\n")
+    assert_rows(inputs.read_locations(spark, path, numbered=True), [(500, "1000AA"), (77, "2000BB")])
+
+
+def test_a_table_without_a_postcode_column_is_refused(spark, tmp_path):
+    spark.range(1).selectExpr("id AS row_id", "'1000AA' AS zip").write.parquet(str(tmp_path / "a.parquet"))
+    with pytest.raises(InputError, match="postcode"):
+        inputs.read_loads(spark, str(tmp_path / "a.parquet"))
+
+
 @pytest.mark.parametrize("record", ["1;2;3", "1;2;;4", '"1\n";2;;4'])
 def test_a_record_with_values_beyond_the_header_stops_the_job(spark, tmp_path, record):
     with pytest.raises((InputError, SparkRuntimeException), match=r"more cells than the header.*a\.csv"):
@@ -98,6 +123,23 @@ def test_written_cells_read_back_the_same(spark, tmp_path, line_end):
     rows = [(cell, str(i)) for i, cell in enumerate(cells)]
     outputs.write_csv(spark.createDataFrame(rows, "cell string, nr string"), str(tmp_path), bom=True, line_end=line_end)
     assert_rows(read_csv(spark, str(tmp_path), ","), rows)
+    assert csv_content(tmp_path)[1] == [[cell or "", number] for cell, number in rows]
+
+
+def test_the_mark_comes_before_a_quoted_title_and_times_keep_their_microseconds(spark, tmp_path):
+    rows = spark.range(4, numPartitions=2).selectExpr("id AS `nr; volg`", "timestamp_micros(123456) AS at")
+    outputs.write_csv(rows.where("`nr; volg` = 3"), str(tmp_path), ";", bom=True)
+    assert all(part.read_bytes().startswith(codecs.BOM_UTF8 + b'"nr; volg";at\n') for part in part_files(tmp_path))
+    assert csv_content(tmp_path, ";")[1] == [["3", "1970-01-01T00:00:00.123456Z"]]
+
+
+def test_long_directory_files_are_cut_into_whole_parts_and_empty_ones_keep_their_header(spark, tmp_path):
+    cells = ("string(id) AS postcode", "'a\nb' AS name", "'c\r\nd' AS street", "'' AS town", "'007' AS contact")
+    lines = spark.range(1, 26).selectExpr("1L AS id", "id AS line_no", *cells)
+    assert outputs.write_directory_files(lines, spark.range(1, 3), str(tmp_path), "\r\n", lines_per_part=2) == 25
+    assert len(part_files(tmp_path / "id=1")) == 13
+    assert csv_content(tmp_path / "id=1")[1] == [[str(i), "a\nb", "c\r\nd", "", "007"] for i in range(1, 26)]
+    assert csv_content(tmp_path / "id=2") == (DIRECTORY_HEADER, [])
 
 
 def test_a_new_output_replaces_the_earlier_one(spark, tmp_path):

@@ -10,7 +10,8 @@ from placefill import cli
 from placefill.errors import InputError, OutputError
 from placefill.jobs import crawl, end_to_end, enrich, inbox, members
 from placefill.plans import enrichment
-from placefill.sources import outputs
+from placefill.sources import inputs, outputs
+from placefill.sources.scratch import materialize
 from tests import odd_tables
 from tests.helpers import DIRECTORY_HEADER, assert_rows, csv_content, part_files, write_file
 from tests.odd_tables import GIDS, LEDEN, START
@@ -80,6 +81,24 @@ class TestCrawl:
         assert csv_content(folder) == (DIRECTORY_HEADER, [ROK, ZILT])
         assert part_files(folder)[0].read_bytes().startswith(f"{HEADER}\r\n{','.join(ROK)}\r\n".encode())
 
+    def test_a_root_that_finds_nothing_gets_just_the_header(self, spark, site, tmp_path):
+        crawl.crawl_roots(spark, site.pages, site.runs, write_file(tmp_path / "none.csv", "postcode"), str(site.out))
+        assert [csv_content(folder) for folder in site.out.glob("records/root=*")] == [(DIRECTORY_HEADER, [])]
+
+    def test_each_postcode_list_drives_its_own_crawl(self, spark, site, tmp_path):
+        lists = {"a": "2000BB\n\nPostcodes\n9000 zz\n1000AA\n1000aa\n?", "b": "postcodes\n5000XX", "c": "1000AA"}
+        for name, body in lists.items():
+            write_file(tmp_path / "lists" / f"{name}_postcodes.csv", body)
+        result = crawl.crawl_key_lists(spark, site.pages, site.runs, str(tmp_path / "lists"), str(site.out))
+        assert result.report == {"lists": 3, "records_written": 2, "lists_without_header": 1, "failed_roots": 1}
+        assert "1 lists have no header" in result.error
+        listed = sorted(csv_content(site.out / "lists")[1], key=lambda line: line[1])
+        assert [line[2:] for line in listed] == [["true", "2", "2"], ["true", "1", "0"], ["false", "0", "0"]]
+        found, unmatched, unread = (site.out / "records" / f"file_id={line[0]}" for line in listed)
+        assert csv_content(found) == (DIRECTORY_HEADER, [ROK, ELDERS])
+        assert csv_content(unmatched) == (DIRECTORY_HEADER, [])
+        assert not unread.exists()
+
     def test_a_run_without_a_root_fails_and_the_others_finish(self, spark, site):
         result = crawl.crawl_runs(spark, site.pages, site.runs, site.locations, site.spellings, str(site.out))
         assert result.report["failed_runs"] == 1
@@ -183,6 +202,15 @@ class TestEnrichment:
         with pytest.raises(InputError, match="3000CC"):
             enrich.fill_from_lookups(spark, site.locations, lookups, str(site.out), strict=True)
 
+    def test_the_audit_lists_the_loads_whose_number_is_another_business(self, spark, site, tmp_path):
+        entries = "1000AA,A,,,01234567\n1000AA,B,,,010-1234567\n"
+        write_file(tmp_path / "provinces" / "a_manege.csv", f"{HEADER}\n{entries}")
+        loads = "postcode;tel;kvk\n1000AA;;1234567.0\n1000AA;+31101234567;\n?;;01234567\n1000AA;0101234567;999999\n;;"
+        locations = write_file(tmp_path / "loads.csv", loads)
+        report = enrich.audit_enrichment(spark, locations, str(tmp_path / "provinces"), str(site.out)).report
+        assert report == {"rows_to_correct": 2, "confirmed": 1, "contradicted": 1, "missed": 1, "unknown": 1}
+        assert {line[0]: line[-1] for line in csv_content(site.out, ";")[1]} == {"2": "contradicted", "3": "missed"}
+
     def test_the_fill_needs_all_its_columns(self, spark, site, tmp_path):
         locations = write_file(tmp_path / "other.csv", "postcode;naam;straat;plaats\n")
         with pytest.raises(InputError, match="'tel'"):
@@ -223,6 +251,15 @@ class TestEndToEnd:
         assert starts_with_bom(site.out)
         assert run()["reused_stages"] == ["provinces", "enriched", "lookups"]
 
+    def test_the_enriched_stage_is_a_file_for_the_fill_and_the_last_stage_reads_it(self, spark, run, site, tmp_path):
+        enriched, lookups = (f"{folder}/csv" for name, folder in run()["stage_folders"].items() if name != "provinces")
+        assert csv_content(enriched, ";")[0][:7] == LOCATION_HEADER
+        assert enrich.fill_from_lookups(spark, enriched, lookups, str(tmp_path / "filled")).report["rows_written"] == 5
+        corrected = materialize(inputs.read_locations(spark, enriched).replace("Stal Rok", "Verbeterd"))
+        outputs.write_csv(corrected, enriched, ";")
+        run()
+        assert sorted(csv_content(site.out, ";")[1])[0][2] == "Verbeterd"
+
     def test_a_changed_input_repeats_the_stages_that_read_it(self, run, site, tmp_path):
         run()
         odd_tables.write_table(tmp_path / "search_pages.parquet", "search_pages", [])

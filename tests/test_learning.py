@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from placefill.jobs import learning
-from placefill.learning import classifier
+from placefill.learning import address_extraction, classifier
 from placefill.queries import learning as queries
 from placefill.queries.tables import DIRECTORY, LOCATIONS, LOOKUPS, PAGES, VERDICTS, Tables
 from tests import odd_tables
@@ -31,12 +31,18 @@ def test_no_subject_is_scored_by_a_model_that_saw_its_label(spark):
         rows = [(i, [f"only{i}", f"kind{i % 2}"], label_of_seven if i == 7 else i % 3 == 0) for i in range(40)]
         rows += [(7, ["only7", "kind1"], None)]
         examples = spark.createDataFrame(rows, "subject int, traits array<string>, label boolean")
-        scored, _ = classifier.cross_fit(examples, "subject", penalty=0.001)
+        scored, _ = classifier.cross_fit(examples, "subject")
         return [row.score for row in scored.where("subject = 7").collect()]
 
     assert scores(True) == pytest.approx(scores(False), abs=1e-6)
 
 
+def test_thousands_of_traits_all_count(spark):
+    examples = spark.range(24_000).selectExpr("id", "array(string(id % 2000)) AS traits", "id % 2 = 0 AS label")
+    scored = classifier.score(classifier.fit(examples, "id"), examples)
+    assert scored.where("label = (score > 0.5)").count() > 0.97 * 24_000
+
+
 def test_business_match(spark, sample_dir, tmp_path):
     paths = [Tables(spark, sample_dir).path(table) for table in (VERDICTS, DIRECTORY, LOOKUPS)]
     result = learning.train_business_match(spark, *paths, str(tmp_path / "trained"))
@@ -66,6 +72,12 @@ def test_lookup_priority(spark, sample_dir, tmp_path):
     assert ranked.report["postcodes_to_search"] == len(rows)
 
 
+def test_lookup_priority_does_better_with_many_answers(spark, large_dir):
+    rows = queries.learned_lookup_priority(spark, large_dir).collect()
+    assert min(sum(row.hit is answer for row in rows) for answer in (True, False)) >= 500
+    assert roc_area(rows, "hit") >= 0.7
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_every_row_gets_a_score_however_odd(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -105,6 +117,9 @@ def test_addresses_are_found_in_layouts_and_towns_never_trained_on(spark, sample
         pages[f"u{number}"] = f"<h1>Stal {stem}</h1>{body}<footer>Gids, Postbus 7, 1000 QY Gidsdam</footer>"
         truth[f"u{number}"] = (street, code.replace(" ", ""), town)
     pages["footer only"] = "<h1>Stal</h1><footer>Gids, Postbus 7, 1000 QY Gidsdam</footer>"
+    long_street = "Burgemeester Jonkheer van der Rok tot Zilthoeklaan 12"
+    pages["long street"] = f"<h1>Stal</h1><p>{long_street}<br>2000 AA Rokdam</p>"
+    pages["one card"] = "<div><strong>Rokhoeve</strong> Quaxostraat 28-2, 2000 AA Rokdam <a href=/r>Meer</a></div>"
     pages["listing"] = "<div>Rokweg 1<br>2000 AA Rokdam</div><div>Rokpad 2<br>3000 BB Zilthoek</div>"
 
     trained = learning.train_address_extraction(spark, Tables(spark, sample_dir).path(PAGES), str(tmp_path / "trained"))
@@ -115,9 +130,25 @@ def test_addresses_are_found_in_layouts_and_towns_never_trained_on(spark, sample
     ).rows.collect()
     addresses = {row.url: (row.street, row.postcode, row.town) for row in found}
     assert sum(addresses[url] == address for url, address in truth.items()) >= 0.9 * len(truth)
+    assert addresses["long street"] == (long_street, "2000AA", "Rokdam")
+    assert addresses["one card"] == ("Quaxostraat 28-2", "2000AA", "Rokdam")
     assert addresses["footer only"] == addresses["listing"] == (None, None, None)
 
 
+def test_the_model_is_measured_on_pages_whose_block_is_hidden(spark, tmp_path):
+    block = "<div><h3>Hoofdvestiging</h3><p>Rokweg 1<br>1000 AA Rokdam</p></div>"
+    pages = {f"u{i}": "<p>Kom naar Rokweg 1 1000AA te Rokdam.</p>" * (i % 2) + block for i in range(80)}
+    read = address_extraction.read_pages(Tables(spark, fetch_log(tmp_path, pages)).current_pages(), hold_out=True)
+    assert_rows(read.where("held_out").select("mentions.written").distinct(), [(["1000AA"],)])
+
+
+def test_a_template_on_nearly_all_pages_stays_one_group(spark, tmp_path):
+    shared = "<body><nav><ul><li></ul></nav><h1></h1><div class=a><h3></h3><p><br></p></div><footer></footer>"
+    extras = ["", "<aside>", "<form>", "<hr>", "<h4>"]
+    pages = {f"usual{i}": shared + extras[i % 5] for i in range(100)} | {f"new{i}": "<main><dl><dt>" for i in range(2)}
+    assert_rows(queries.page_layout_clusters(spark, fetch_log(tmp_path, pages)).select("pages"), [(100,), (2,)])
+
+
 def test_a_rare_new_template_is_a_layout_group_of_its_own(spark, tmp_path):
     known = "<h1>Stal</h1><div class=a><h3>Hoofdvestiging</h3><p>Rokweg {}<br>1000 AA Rokdam</p></div><ul>{}</ul>"
     pages = {f"old{i}": known.format(i, "<li>x</li>" * (1 + i % 4)) + "<aside>" * (i % 5 == 0) for i in range(60)}

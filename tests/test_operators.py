@@ -80,6 +80,13 @@ class TestLookup:
             assert "Exchange hashpartitioning" not in physical_plan(Lookup.build(values, "key").attach(facts))
             assert "SortMergeJoin" in physical_plan(Lookup.build(wide, "key").attach(facts))
 
+    def test_a_table_that_packs_well_is_not_broadcast_for_its_small_files(self, spark, facts, values, tmp_path):
+        values.withColumn("value", F.repeat(F.lit("x"), 10_000)).coalesce(1).write.parquet(str(tmp_path / "packed"))
+        assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+        with configured(spark, {settings.BROADCAST_LIMIT: "1000000"}):
+            packed = Lookup.build(spark.read.parquet(str(tmp_path / "packed")), "key")
+            assert "SortMergeJoin" in physical_plan(packed.attach(facts))
+
     def test_only_the_columns_in_use_count_towards_the_size(self, spark, values):
         with configured(spark, {settings.BROADCAST_LIMIT: "100000"}):
             wide = Lookup.build(values.withColumn("page", F.repeat("value", 1000)), "key").renamed(page="html")
@@ -183,8 +190,8 @@ class TestGraph:
         )
         assert len(passes) <= 10
 
-    @pytest.mark.parametrize("limits", [(0, 0), (2, 0), (100, 0), (0, 1000), (2, 1000)])
-    def test_nearest_origins_on_a_random_graph(self, spark, limits):
+    @pytest.mark.parametrize("shortcuts_after", [0, 2, 100])
+    def test_nearest_origins_on_a_random_graph(self, spark, shortcuts_after):
         rng = random.Random(4)
         edges = [(node, (node + rng.randint(-9, 14)) % 150) for node in rng.choices(range(150), k=330)]
         best = {origin: (0, origin) for origin in (0, 3, 70)}
@@ -193,13 +200,13 @@ class TestGraph:
                 offer = (best[source][0] + 1, best[source][1])
                 best[target] = min(best.get(target, offer), offer)
         origins = spark.createDataFrame([(0,), (3,), (3,), (70,)], "origin int")
-        found = graph.nearest_origins(origins, spark.createDataFrame(edges, "source int, target int"), *limits)
+        found = graph.nearest_origins(origins, spark.createDataFrame(edges, "source int, target int"), shortcuts_after)
         assert_rows(found, [(node, *label) for node, label in best.items()])
 
     def test_a_long_chain_linked_both_ways_takes_few_passes(self, spark, passes):
         edges = [(node, node + step) for node in range(1000) for step in (1, -1)]
         origins = spark.createDataFrame([(0,)], "origin int")
-        found = graph.nearest_origins(origins, spark.createDataFrame(edges, "source int, target int"), task_edges=0)
+        found = graph.nearest_origins(origins, spark.createDataFrame(edges, "source int, target int"))
         assert_rows(found, [(node, abs(node), 0) for node in range(-1, 1001)])
         assert len(passes) < 25
 
@@ -226,8 +233,8 @@ def test_closest_text_is_exact_whether_or_not_a_key_is_crowded(spark, crowded_ab
     assert_rows(found, [(key, name, *closest(name, known[key])) for key, name in typed])
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
-def test_trigram_join_finds_exactly_the_similar_pairs(spark, threshold):
+@pytest.mark.parametrize(("threshold", "pairs_per_task"), [(0.3, 10**6), (0.7, 10**6), (0.7, 3), (1.0, 10**6)])
+def test_trigram_join_finds_exactly_the_similar_pairs(spark, threshold, pairs_per_task):
     rng = random.Random(6)
     long_names = ["".join(rng.choices("abcdefgh ", k=length)) for length in (60, 75, 85, 95, 110, 2000)]
     left = {*made_up_names(rng, 250), *long_names, "aaa", "aaaa", "ab", "abc"}
@@ -241,7 +248,7 @@ def test_trigram_join_finds_exactly_the_similar_pairs(spark, threshold):
     sides = (
         spark.createDataFrame([(name,) for name in [*names, *names, None]], "name string") for names in (left, right)
     )
-    assert_rows(trigram_join(*sides, threshold), expected)
+    assert_rows(trigram_join(*sides, threshold, pairs_per_task), expected)
 
 
 def test_bloom_filter_misses_no_member_and_passes_few_strangers(spark):

@@ -1,6 +1,7 @@
 """The reading of single pages, with answers worked out by hand. All markup is made up for the tests."""
 
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -184,3 +185,16 @@ def soup_dir(tmp_path_factory):
 )
 def test_any_tag_soup_is_read_as_a_document_tree_would(spark, soup_dir, name):
     assert_rows(all_queries()[name](spark, soup_dir), getattr(BruteForce(soup_dir), name)())
+
+
+def test_unclosed_headings_cost_about_as_much_as_closed_ones(spark, tmp_path_factory):
+    def seconds_and_links(heading):
+        html = "".join(f"<div>{heading * 100}<h2>Zilt</h2><a href=/in/{number}></a>" for number in range(40))
+        tables = {"crawl_pages": [(1, "root", START, 200, html)], "crawl_runs": [(1, "root", None, None, None)]}
+        folder, began = odd_tables.write(tmp_path_factory.mktemp("root"), tables), time.perf_counter()
+        links = all_queries()["place_links"](spark, folder).collect()
+        return time.perf_counter() - began, links
+
+    (closed_time, closed), (unclosed_time, unclosed) = map(seconds_and_links, ("<b>some text</b>", "<b>some text"))
+    assert closed == unclosed and len(closed) == 40
+    assert unclosed_time < 3 * closed_time + 3

@@ -3,8 +3,10 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from placefill.errors import InputError
 from placefill.queries import sql
@@ -12,6 +14,7 @@ from placefill.queries.catalog import all_queries
 from placefill.session import configured
 from tests.brute_force.results import BruteForce
 from tests.helpers import AS_IF_LARGE, assert_rows, database, physical_plan
+from tests.result_shapes import SHAPES, assert_shape
 
 QUERIES = all_queries()
 EXACT = sorted(name for name in QUERIES if name in sql.names() or hasattr(BruteForce, name))
@@ -24,6 +27,10 @@ CASES.remove(("empty_dir", "inbox_enrich_export"))
 brute_force = cache(BruteForce)
 
 
+def assert_scalable(rows):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
+
+
 def check(spark, name, folder):
     """Compare a query with what is expected on a folder of tables, and return the number of rows."""
     actual = QUERIES[name](spark, folder)
@@ -34,7 +41,8 @@ def check(spark, name, folder):
     else:
         expected = list(getattr(brute_force(folder), name)())
     assert_rows(actual, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(actual))
+    assert_scalable(actual)
+    assert_shape(name, actual, expected)
     return len(expected)
 
 
@@ -47,13 +55,19 @@ def checks(request, spark):
         with configured(session, SETTINGS[tables]):
             return check(session, name, folder)
 
+    def checked_writer(writer, rows, make_writer=DataFrameWriter.__init__):
+        """Every step that a query stores or writes out must scale too."""
+        assert_scalable(rows)
+        make_writer(writer, rows)
+
     selected = (item.callspec.params for item in request.session.items if "checks" in item.fixturenames)
     pool = ThreadPoolExecutor(5)
-    yield {
-        (case["tables"], case["name"]): pool.submit(run, **case, folder=request.getfixturevalue(case["tables"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with patch.object(DataFrameWriter, "__init__", checked_writer):
+        yield {
+            (case["tables"], case["name"]): pool.submit(run, **case, folder=request.getfixturevalue(case["tables"]))
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
@@ -62,6 +76,12 @@ def test_result(checks, tables, name):
     assert rows > 0 or tables == "empty_dir"
 
 
+@pytest.mark.parametrize("name", sorted(set(SHAPES) - set(EXACT)))
+def test_shape_of_a_result_that_is_not_exact(spark, tiny_dir, name):
+    result = QUERIES[name](spark, tiny_dir)
+    assert_shape(name, result, result.collect())
+
+
 def test_an_empty_inbox_cannot_be_enriched(spark, empty_dir):
     with pytest.raises(InputError, match="No directory file"):
         QUERIES["inbox_enrich_export"](spark, empty_dir)

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -14,6 +15,7 @@ from placefill.queries import sql
 from placefill.queries.tables import DIRECTORY, LOCATIONS, Tables
 from placefill.session import configured
 from placefill.sources import scratch
+from placefill.sources.filesystem import Location
 from placefill.sources.stored_tables import AppendTable, KeyedTable
 from tests.helpers import assert_rows, database, stop_at_commit
 
@@ -30,7 +32,29 @@ def test_later_rows_replace_earlier_ones_before_and_after_compaction(spark, tmp_
         assert_rows(KeyedTable(spark, str(tmp_path), "id").read(), expected.items())
     unused = {Path(folder).name for folder in table.unused_folders()}
     assert unused
-    assert not unused & {Path(file).parent.name for file in table.read().inputFiles()}
+    assert not unused & {Path(file).parents[1].name for file in table.read().inputFiles()}
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_partition(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", partition=F.expr("id div 10"), compact_after=1)
+    table.upsert(spark.range(40).withColumn("batch", F.lit(0)))
+    first_files = set(tmp_path.rglob("*.parquet"))
+    for batch in range(1, 5):
+        table.upsert(spark.range(20, 20 + batch).withColumn("batch", F.lit(batch)))
+    assert {file.parent.name for file in set(tmp_path.rglob("*.parquet")) - first_files} == {"_part=2"}
+    assert {Path(file).parent.name for file in table.read_around(spark.range(25, 26)).inputFiles()} == {"_part=2"}
+    assert table.read_around(spark.range(99, 100)).isEmpty()
+    assert_rows(table.read(), [(key, 4 if 20 <= key < 24 else 0) for key in range(40)])
+
+
+def test_opening_a_table_looks_at_few_of_its_commits(spark, tmp_path):
+    writer = AppendTable(spark, str(tmp_path))
+    for batch_id in range(37):
+        writer.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    with patch.object(Location, "__init__", autospec=True, side_effect=Location.__init__) as looks:
+        rows = AppendTable(spark, str(tmp_path)).read()
+    assert looks.call_count < 20
+    assert_rows(rows, [(batch_id,) for batch_id in range(37)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
