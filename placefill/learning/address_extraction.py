@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from placefill.functions import addresses, arrays, columns, company_fields, markup, postcodes, streets, text
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import last_per_key
-from placefill.operators.sizing import spread_if_few
 from placefill.plans import pages as page_plans
 
 PENALTIES = (1e-4, 1e-3)
@@ -94,8 +93,7 @@ def candidates(read: DataFrame, known_names: DataFrame) -> DataFrame:
     """``url, mention, field, value, traits, label``; only the training pages have labels."""
     truth = F.when(~F.col("held_out"), F.col("truth"))
     mentions = (
-        spread_if_few(read, "url")
-        .select("url", truth.alias("truth"), F.posexplode("mentions").alias("mention", "found"))
+        read.select("url", truth.alias("truth"), F.posexplode("mentions").alias("mention", "found"))
         .withColumn("postcode", postcodes.compact_form("found.written"))
     )
     # A page must not vouch for its own names. Every other training page is denied the gazetteer altogether,

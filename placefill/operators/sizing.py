@@ -1,25 +1,9 @@
-"""Fit the number of tasks to the size of a table."""
-
-import math
+"""Give a costly step enough tasks."""
 
 from pyspark.sql import Column, DataFrame
 
 from placefill import settings
 
-# Spark starts a task for every so many bytes of a small file; a costly step deserves one far sooner.
-_BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
-_BYTES_PER_COSTLY_TASK = 128 * 1024
-
-
-def planned_bytes(rows: DataFrame) -> int:
-    """The size of all files below the rows, or the planner's estimate if that is higher, as after a join.
-
-    Runs no job.
-    """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    scans = plan.collectLeaves()
-    return max(plan.stats().sizeInBytes(), sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size())))
-
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Hash the rows over all shuffle partitions, ahead of a step whose cost their size does not show.
@@ -27,11 +11,3 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     The explicit count keeps adaptive execution from merging the partitions again for being small.
     """
     return rows.repartition(settings.shuffle_partitions(rows.sparkSession), *by)
-
-
-def spread_if_few(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Like :func:`spread`, but only for rows that would leave cores idle; large tables are not shuffled."""
-    size, cores = planned_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    if not _BYTES_PER_COSTLY_TASK < size < cores * _BYTES_PER_SCAN_TASK:
-        return rows
-    return rows.repartition(min(cores, math.ceil(size / _BYTES_PER_COSTLY_TASK)), *by)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from placefill.functions import arrays, company_fields, listing_fields, markup
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import first_per_key, with_previous
-from placefill.operators.sizing import spread_if_few
 from placefill.plans.pages import good_fetches, numbered_items, parsed
 from placefill.sources.scratch import materialize
 
@@ -63,7 +62,7 @@ def changes(fetches: DataFrame) -> DataFrame:
     answered = fetches.where(F.col("http_status") == 200).groupBy("url")
     refetched = answered.agg((F.min("fetch_id") < F.max("fetch_id")).alias("again")).where("again").select("url")
     candidates = Lookup.build(refetched, "url").attach(good_fetches(fetches), "left_semi")
-    distinct = spread_if_few(first_per_key(candidates, ["fetch_id"], ["fetched_at"]), "url", "fetch_id")
+    distinct = first_per_key(candidates, ["fetch_id"], ["fetched_at"])
     versions = materialize(records(distinct).drop("postcode_source"))
     compared = with_previous(versions, ["url"], ["fetched_at", "fetch_id"], FIELDS)
     per_field = (

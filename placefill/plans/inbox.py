@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from placefill.functions import arrays, csv_text, postcodes, text
 from placefill.operators.lookup import Lookup
-from placefill.operators.sizing import spread_if_few
+from placefill.operators.sizing import spread
 from placefill.plans import directory, enrichment
 from placefill.sources import formats
 from placefill.sources.scratch import materialize
 
+# A file is one row until it is cut into records. A long one then goes on in many tasks.
+_RECORDS_KEPT_TOGETHER = 1000
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -116,16 +119,16 @@ def _checked(inbox: DataFrame, kind: str, suffix: str, separator: str, missing:
 
 
 def _delivery(files: DataFrame, separator: str, positions: Mapping[str, Column]) -> Delivery:
-    layouts = spread_if_few(files.where("accepted"), "file_id").select(
+    layouts = files.where("accepted").select(
         "file_id",
         "file_name",
         "body",
         F.size("header").alias("header_cells"),
         F.struct(*(position.alias(name) for name, position in positions.items())).alias("position"),
     )
+    written = layouts.select("*", F.posexplode(csv_text.records("body", separator)).alias("record_no", "record"))
     records = materialize(
-        layouts.select("*", F.posexplode(csv_text.records("body", separator)).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
+        spread(written.where(F.col("record_no") > 0), "file_id", F.expr(f"record_no div {_RECORDS_KEPT_TOGETHER}"))
         .withColumn("cells", csv_text.cells(F.col("record"), separator))
         .select(
             "file_id",

@@ -7,7 +7,6 @@ from placefill.errors import InputError
 from placefill.functions import columns, lookup_status, member_fields, postcodes, text
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import first_per_key, last_per_key
-from placefill.operators.sizing import spread_if_few
 from placefill.plans import pages
 from placefill.session import concurrently
 from placefill.settings import MEMBER_SITE, Site
@@ -136,5 +135,4 @@ def overlooked_members(searches: DataFrame, member_fetches: DataFrame, site: Sit
 def _deciding(searches: DataFrame) -> DataFrame:
     has_page = F.col("html").isNotNull()
     newest = last_per_key(searches, ["search_text"], [has_page, "searched_at", "search_id"])
-    deciding = newest.select("search_text", F.when(has_page, F.col("search_id")).alias("search_id"), "html")
-    return spread_if_few(deciding, "search_text", "search_id")
+    return newest.select("search_text", F.when(has_page, F.col("search_id")).alias("search_id"), "html")

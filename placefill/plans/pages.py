@@ -7,7 +7,6 @@ from placefill.functions import markup, text, urls
 from placefill.functions.provinces import Provinces
 from placefill.functions.tidy import tidy
 from placefill.operators.ordered import last_per_key
-from placefill.operators.sizing import spread_if_few
 from placefill.settings import DIRECTORY_SITE, Site
 
 GONE_STATUSES = (404, 410)
@@ -38,7 +37,7 @@ def current(fetches: DataFrame) -> DataFrame:
     Every task keeps only its own newest fetch of a url, so a url fetched a million times is shuffled as a
     few rows and parsed once.
     """
-    return spread_if_few(newest_per_url(good_fetches(fetches)), "fetch_id")
+    return newest_per_url(good_fetches(fetches))
 
 
 def attempts(fetches: DataFrame) -> DataFrame:

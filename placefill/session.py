@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages shrink tenfold in a shuffle and are costly to parse, so a little of one is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Noting the Python line of every column operation doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Graph passes and stream batches run the same stages again and again; keep their compiled code.

@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from placefill import settings
-from placefill.operators import graph, ordered, sizing
+from placefill.operators import graph, ordered
 from placefill.operators.as_of import as_of_join
 from placefill.operators.bloom import BloomFilter
 from placefill.operators.closest_text import closest_text
 from placefill.operators.filters import where_present
 from placefill.operators.lookup import Lookup
 from placefill.operators.similarity_join import trigram_join
+from placefill.plans import inbox
 from placefill.queries.tables import Tables
 from placefill.session import configured
+from placefill.sources import inputs
 from tests.brute_force.results import closest, grouped
 from tests.helpers import assert_rows, physical_plan
 
@@ -99,10 +101,14 @@ class TestLookup:
 
 
 class TestSizing:
-    def test_a_small_table_is_spread_for_parsing_and_a_large_one_is_left_where_it_is(self, spark, sample_dir):
-        assert largest_partition_share(Tables(spark, sample_dir).current_pages()) < 0.7
-        large = spark.range(10**12)
-        assert sizing.spread_if_few(large, "id") is large
+    def test_pages_are_shuffled_once_and_parsed_by_many_tasks(self, spark, large_dir):
+        current = Tables(spark, large_dir).current_pages()
+        assert physical_plan(current).count("Exchange") == 1
+        assert largest_partition_share(current.where("length(html) >= 0")) < 0.7
+
+    def test_the_records_of_one_long_file_go_to_many_tasks(self, spark):
+        files = spark.createDataFrame([(1, "a_locaties.csv", "postcode" + "\n1000AA" * 30_000)], inputs.INBOX)
+        assert largest_partition_share(inbox.location_delivery(files).rows) < 0.7
 
     def test_a_computed_column_is_not_copied_into_its_filter(self, spark):
         rows = spark.range(20).select(F.when(F.col("id").cast("string").rlike("^1"), F.col("id")).alias("key"))
