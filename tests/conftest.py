@@ -1,4 +1,5 @@
 import os
+import threading
 from collections.abc import Iterator
 
 import pytest
@@ -11,6 +12,9 @@ from tests.helpers import AS_IF_LARGE
 # The tests run thousands of tiny jobs, which are over before the optimising compiler pays off.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
 
+LOSSES = 25
+SECONDS_BETWEEN_LOSSES = 0.3
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -63,6 +67,24 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def losing_shuffles(spark, as_if_large):
+    """Make Spark forget all shuffle output, again and again."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        for _ in range(LOSSES):
+            if done.wait(SECONDS_BETWEEN_LOSSES):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    yield
+    done.set()
+    saboteur.join()
+
+
 def _data_dir(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)

@@ -1,7 +1,5 @@
 """Jobs give the same rows and figures when shuffle output keeps vanishing, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from placefill.jobs import enrich
@@ -9,27 +7,6 @@ from placefill.queries.tables import DIRECTORY, LOCATIONS, Tables
 from tests.helpers import table_rows
 from tests.test_query_results import check
 
-LOSSES = 25
-SECONDS_BETWEEN_LOSSES = 0.3
-
-
-@pytest.fixture
-def losing_shuffles(spark, as_if_large):
-    """Make Spark forget all shuffle output, again and again."""
-    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if done.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose)
-    saboteur.start()
-    yield
-    done.set()
-    saboteur.join()
-
 
 @pytest.mark.parametrize(
     "name",
