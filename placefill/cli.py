@@ -30,8 +30,8 @@ OPTION_HELP = {
     "directory": "folder of *_manege.csv province files, or a .parquet table of their entries",
     "entries": "Parquet table of directory entries with their export times",
     "lookups": "lookup file as comma CSV, or a .parquet table",
-    "pages": "Parquet fetch log of the business directory",
-    "member_pages": "Parquet fetch log of the member directory",
+    "pages": "Parquet fetch log of the business directory, or the output of compact-pages",
+    "member_pages": "Parquet fetch log of the member directory, or the output of compact-pages",
     "searches": "Parquet table of stored search results",
     "roots": "Parquet table with a root_url column",
     "runs": "Parquet table of requested crawls with their options",

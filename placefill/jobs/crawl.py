@@ -32,7 +32,7 @@ def crawl_roots(
     and ``output/status`` tells which. A root without a page is reported as an error; the others finish.
     """
     known = _known_postcodes(spark, locations)
-    crawl = Crawl.read(inputs.read_fetches(spark, pages), inputs.read_runs(spark, roots), site, known)
+    crawl = Crawl.read(inputs.read_pages(spark, pages), inputs.read_runs(spark, roots), site, known)
     lines = crawl_exports.per_root(crawl)
 
     folder = _folder_name(F.col("root_url"))
@@ -52,7 +52,7 @@ def crawl_runs(
     """
     known = _known_postcodes(spark, locations)
     requested = inputs.read_runs(spark, runs)
-    crawl = Crawl.read(inputs.read_fetches(spark, pages), requested, site, known)
+    crawl = Crawl.read(inputs.read_pages(spark, pages), requested, site, known)
     lines = crawl_exports.per_run(crawl, requested, inputs.read_provinces(spark, spellings))
 
     status = Lookup.build(crawl.roots, "root_url").attach(requested.select("run_id", "root_url"))
@@ -81,7 +81,7 @@ def crawl_one(
     """
     known = _known_postcodes(spark, locations)
     run = materialize(spark.createDataFrame([(1, root_url, provinces, max_places, no_dataset_filter)], inputs.RUNS))
-    crawl = Crawl.read(within_two_hops(inputs.read_fetches(spark, pages), run, site), run, site, known)
+    crawl = Crawl.read(within_two_hops(inputs.read_pages(spark, pages), run, site), run, site, known)
     if crawl.roots.where("root_found").isEmpty():
         raise InputError(f"No stored page for the root {root_url}")
     lines = materialize(crawl_exports.per_run(crawl, run, inputs.read_provinces(spark, spellings)).drop("run_id"))
@@ -107,7 +107,7 @@ def crawl_provinces(
     known = _known_postcodes(spark, locations)
     dictionary = inputs.read_provinces(spark, spellings)
     chosen = _chosen_provinces(dictionary, provinces)
-    crawl = Crawl.read(inputs.read_fetches(spark, pages), inputs.read_runs(spark, roots), site, known)
+    crawl = Crawl.read(inputs.read_pages(spark, pages), inputs.read_runs(spark, roots), site, known)
     # Stored in file order, so that each write below skips the other provinces' row groups.
     lines = materialize(crawl_exports.per_province(crawl, dictionary, chosen).sortWithinPartitions("file_name"))
 
@@ -132,7 +132,7 @@ def crawl_key_lists(
     files = inputs.read_inbox(spark, inbox)
     keys = materialize(inbox_plans.list_lines(files).select("file_id", "pc6").distinct().dropna())
     wanted = Lookup.build(keys.select("pc6").distinct(), "pc6")
-    crawl = Crawl.read(inputs.read_fetches(spark, pages), inputs.read_runs(spark, roots), site, wanted)
+    crawl = Crawl.read(inputs.read_pages(spark, pages), inputs.read_runs(spark, roots), site, wanted)
     lines = materialize(crawl_exports.per_key_list(crawl, keys))
 
     lists = inbox_plans.key_lists(files).select("file_id", "file_name", (F.col("header_line") > 0).alias("has_header"))
@@ -157,7 +157,9 @@ def plan_next_fetches(
     spark: SparkSession, pages: str, roots: str, output: str, site: Site = DIRECTORY_SITE
 ) -> JobResult:
     """Write the urls that a stopped crawl should fetch or retry. The result also lists those that are gone."""
-    fetches = inputs.read_fetches(spark, pages)
+    fetches = inputs.read_pages(spark, pages)
+    if "http_status" not in fetches.columns:
+        raise InputError(f"{pages} holds compacted pages; what to fetch next can only be told from the fetch log")
     missing = materialize(crawl_audit.frontier(Crawl.read(fetches, inputs.read_runs(spark, roots), site), fetches))
     to_fetch = missing.where(F.col("state") != "gone").select("url", "kind", "state", "attempts")
     return finished("plan_next_fetches", missing, urls_to_fetch=outputs.write_csv(to_fetch, output))

@@ -99,7 +99,7 @@ def _write_quality(scores: DataFrame, label: str, output: str) -> dict[str, floa
 
 
 def _read_pages(spark: SparkSession, pages: str, hold_out: bool) -> DataFrame:
-    return materialize(address_extraction.read_pages(page_plans.current(inputs.read_fetches(spark, pages)), hold_out))
+    return materialize(address_extraction.read_pages(page_plans.current(inputs.read_pages(spark, pages)), hold_out))
 
 
 def _write_addresses(job: str, read: DataFrame, scored: DataFrame, path: str) -> JobResult:

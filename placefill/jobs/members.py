@@ -51,5 +51,5 @@ def _wanted_and_answers(
     spark: SparkSession, locations: str, searches: str, member_pages: str, site: Site
 ) -> tuple[DataFrame, Lookup]:
     wanted = members.wanted_postcodes(inputs.read_locations(spark, locations, numbered=True))
-    fetches = inputs.read_fetches(spark, member_pages)
+    fetches = inputs.read_pages(spark, member_pages, inputs.MEMBER_LOG)
     return wanted, members.answers(inputs.read_searches(spark, searches), fetches, site)

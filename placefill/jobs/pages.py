@@ -10,10 +10,13 @@ from placefill.sources import inputs, outputs
 
 
 def compact_pages(spark: SparkSession, pages: str, member_pages: str, output: str) -> JobResult:
-    """Write one row per site and url: its current page with the html, and its numbers of fetches and failures."""
+    """Write one row per site and url: its current page with the html, and its numbers of fetches and failures.
+
+    The crawl, lookup and extraction jobs take this table in place of either log, and then shuffle no html.
+    """
     crawl, member = (
         page_plans.compacted(inputs.read_fetches(spark, path)).select(F.lit(site).alias("site"), "*")
-        for site, path in (("crawl", pages), ("member", member_pages))
+        for site, path in ((inputs.CRAWL_LOG, pages), (inputs.MEMBER_LOG, member_pages))
     )
     both = (
         crawl.union(member)
@@ -26,6 +29,6 @@ def compact_pages(spark: SparkSession, pages: str, member_pages: str, output: st
 
 def extract_records(spark: SparkSession, pages: str, output: str) -> JobResult:
     """Write one business record per current page. A page that cannot be read gives nulls and stops nothing."""
-    records = companies.records(page_plans.current(inputs.read_fetches(spark, pages)).drop("fetched_at"))
+    records = companies.records(page_plans.current(inputs.read_pages(spark, pages)).drop("fetched_at"))
     table, report = outputs.write_table(records, output, pages=F.count("*"), with_postcode=F.count("postcode"))
     return finished("extract_records", table, **report)

@@ -35,9 +35,9 @@ def current(fetches: DataFrame) -> DataFrame:
     """Each url's current page, which is its newest good fetch; a later failure does not displace it.
 
     Every task keeps only its own newest fetch of a url, so a url fetched a million times is shuffled as a
-    few rows and parsed once.
+    few rows and parsed once. Rows without an ``http_status`` are current pages already, and are not shuffled.
     """
-    return newest_per_url(good_fetches(fetches))
+    return newest_per_url(good_fetches(fetches)) if "http_status" in fetches.columns else fetches
 
 
 def attempts(fetches: DataFrame) -> DataFrame:

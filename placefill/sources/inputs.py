@@ -30,6 +30,9 @@ INBOX = "file_id bigint, file_name string, body string"
 VERDICTS = "review_id bigint, entry_id bigint, line_id bigint, same_business boolean"
 PROVINCES = "spelling string, province string, priority int"
 
+# The values of ``site`` in a table of compacted pages.
+CRAWL_LOG, MEMBER_LOG = "crawl", "member"
+
 _BUSINESS_NAMES = {"naam_manege": "name", "straat_en_huisnummer": "street", "plaats": "town"}
 
 
@@ -131,6 +134,14 @@ def read_fetches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FETCHES).parquet(path)
 
 
+def read_pages(spark: SparkSession, path: str, site: str = CRAWL_LOG) -> DataFrame:
+    """A fetch log, or one site's current pages from the table that the logs were compacted to."""
+    stored = spark.read.parquet(path)
+    if "http_status" in stored.columns:
+        return read_fetches(spark, path)
+    return stored.where((F.col("site") == site) & F.isnotnull("html")).select("url", "fetch_id", "fetched_at", "html")
+
+
 def read_searches(spark: SparkSession, path: str) -> DataFrame:
     """Stored result pages of postcode searches in the member directory."""
     return spark.read.schema(SEARCHES).parquet(path)

@@ -8,7 +8,7 @@ import pytest
 
 from placefill import cli
 from placefill.errors import InputError, OutputError
-from placefill.jobs import crawl, end_to_end, enrich, inbox, members
+from placefill.jobs import crawl, end_to_end, enrich, inbox, members, pages
 from placefill.plans import enrichment
 from placefill.sources import inputs, outputs
 from placefill.sources.scratch import materialize
@@ -81,6 +81,16 @@ class TestCrawl:
         assert csv_content(folder) == (DIRECTORY_HEADER, [ROK, ZILT])
         assert part_files(folder)[0].read_bytes().startswith(f"{HEADER}\r\n{','.join(ROK)}\r\n".encode())
 
+    def test_compacted_pages_serve_in_place_of_both_logs(self, spark, site, tmp_path):
+        compacted, lookups = str(tmp_path / "compacted"), str(tmp_path / "lookups")
+        pages.compact_pages(spark, site.pages, site.member_pages, compacted)
+        crawl.crawl_one(spark, compacted, f"{GIDS}/paarden", site.locations, site.spellings, str(site.out))
+        assert csv_content(site.out) == (DIRECTORY_HEADER, [ROK, ZILT])
+        members.look_up_members(spark, site.locations, site.searches, compacted, lookups)
+        assert csv_content(lookups)[1][2][:2] == ["3000CC", "Lid"]
+        with pytest.raises(InputError, match="fetch log"):
+            crawl.plan_next_fetches(spark, compacted, site.runs, str(tmp_path / "next"))
+
     def test_a_root_that_finds_nothing_gets_just_the_header(self, spark, site, tmp_path):
         crawl.crawl_roots(spark, site.pages, site.runs, write_file(tmp_path / "none.csv", "postcode"), str(site.out))
         assert [csv_content(folder) for folder in site.out.glob("records/root=*")] == [(DIRECTORY_HEADER, [])]
