@@ -8,7 +8,7 @@ import pyarrow as pa
 # 2**64 divided by the golden ratio; multiplying by it spreads a number's low bits over the high ones.
 SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
-_BLOCK_BYTES = 8 * 1024 * 1024
+_BLOCK_BYTES = 2 * 1024 * 1024
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

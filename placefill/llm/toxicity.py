@@ -6,7 +6,8 @@ turns that into a probability; vectors and softmax are trained together. A missp
 shares most n-grams, and so most vectors, with the word it stands for.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from string import punctuation
 
 import numpy as np
@@ -25,6 +26,10 @@ GRAM_LENGTHS = range(3, 7)
 
 _STEPS, _RATE, _PENALTY = 80, 0.1, 1e-5
 _PSEUDO_COUNT, _STANDARD_ERRORS = 2, 2
+_WORDS_AT_ONCE = 4096
+
+# The word and the bucket of each of some n-grams.
+_Grams = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -41,8 +46,8 @@ class ToxicityModel:
         # The softmax is linear, so it is applied to each vector once instead of to each average.
         margins = np.zeros(1 << BUCKET_BITS, np.float32)
         margins[self.buckets] = self.vectors @ (self.weights[:, 1] - self.weights[:, 0])
-        averages = np.concatenate([_Bags.of(block).average(margins) for block in numerics.text_blocks(texts)])
-        return _sigmoid(averages + self.bias[1] - self.bias[0])
+        averages = [bags.average(bags.grams(), margins) for bags in map(_Bags.of, numerics.text_blocks(texts))]
+        return _sigmoid(np.concatenate(averages) + self.bias[1] - self.bias[0])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The documents with a ``score`` from 0 to 1 that rests on their whole ``text`` and nothing else.
@@ -92,17 +97,17 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
         return ToxicityModel(np.empty(0, int), np.empty((0, DIMENSIONS)), weights, bias)
 
     bags = _Bags.of(texts.fill_null(""))
-    widths = _prior_widths(bags, toxic)
-    buckets = np.flatnonzero(widths)
-    bags, widths = bags.only(buckets), widths[buckets]
-    widths /= bags.average(widths)[toxic].mean() or 1
+    buckets, widths = _prior_widths(bags, toxic)
+    bags, grams = bags.only(buckets)
+    widths /= bags.average([grams], widths)[toxic].mean() or 1
     share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     unit_vectors = np.zeros((len(buckets), DIMENSIONS))
 
     def gradients() -> tuple[np.ndarray, ...]:
         contrast = weights[:, 1] - weights[:, 0]
-        errors = share * (_sigmoid(bags.average(widths * (unit_vectors @ contrast)) + bias[1] - bias[0]) - toxic)
-        blame = widths * bags.spread(errors / bags.sizes, len(buckets))
+        margins = bags.average([grams], widths * (unit_vectors @ contrast)) + bias[1] - bias[0]
+        errors = share * (_sigmoid(margins) - toxic)
+        blame = widths * bags.spread([grams], errors / bags.sizes, len(buckets))
         return (
             np.outer(blame, contrast) + _PENALTY * unit_vectors,
             np.outer(blame @ unit_vectors, [-1, 1]) + _PENALTY * weights,
@@ -115,44 +120,57 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
 
 @dataclass(frozen=True)
 class _Bags:
-    """The n-grams of some texts in two sparse steps, so that each distinct word is cut into n-grams once."""
+    """Some texts as their distinct ``words``, each of which is cut into n-grams once. ``sizes`` counts n-grams."""
 
+    words: pa.Array
     token_text: np.ndarray
     token_word: np.ndarray
-    gram_word: np.ndarray
-    gram_bucket: np.ndarray
-    n_words: int
     sizes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Bags":
         split = pc.utf8_split_whitespace(texts)
-        tokens = pc.utf8_lower(pc.ascii_trim(split.flatten(), punctuation)).dictionary_encode()
-        token_text, token_word = pc.list_parent_indices(split).to_numpy(), tokens.indices.to_numpy()
-        gram_word, gram_bucket = subwords(tokens.dictionary)
-        grams_in_word = np.bincount(gram_word, minlength=len(tokens.dictionary))
+        spellings = split.flatten().dictionary_encode()
+        words = pc.utf8_lower(pc.ascii_trim(spellings.dictionary, punctuation)).dictionary_encode()
+        token_text = pc.list_parent_indices(split).to_numpy()
+        token_word = words.indices.take(spellings.indices).to_numpy()
+        marked_lengths = pc.utf8_length(words.dictionary).to_numpy() + 2
+        grams_in_word = sum(np.maximum(marked_lengths - length + 1, 0) for length in GRAM_LENGTHS)
         sizes = np.bincount(token_text, grams_in_word[token_word], len(texts))
-        return cls(token_text, token_word, gram_word, gram_bucket, len(tokens.dictionary), np.maximum(sizes, 1))
-
-    def only(self, buckets: np.ndarray) -> "_Bags":
-        """The same bags for vectors that are zero but in these sorted buckets, which are numbered anew."""
-        grams = np.isin(self.gram_bucket, buckets, kind="table")
-        tokens = np.isin(self.token_word, self.gram_word[grams], kind="table")
-        parts = self.token_text[tokens], self.token_word[tokens], self.gram_word[grams]
-        return _Bags(*parts, np.searchsorted(buckets, self.gram_bucket[grams]), self.n_words, self.sizes)
-
-    def average(self, of_bucket: np.ndarray) -> np.ndarray:
+        return cls(words.dictionary, token_text, token_word, np.maximum(sizes, 1))
+
+    def grams(self) -> Iterator[_Grams]:
+        """All n-grams, for a few thousand words at a time."""
+        for first in range(0, len(self.words), _WORDS_AT_ONCE):
+            word, bucket = subwords(self.words.slice(first, _WORDS_AT_ONCE))
+            yield first + word, bucket
+
+    def only(self, buckets: np.ndarray) -> tuple["_Bags", _Grams]:
+        """The tokens and n-grams that matter if all but these buckets are zero. The buckets are numbered anew."""
+        new_number, kept = np.full(1 << BUCKET_BITS, -1, np.int32), [np.empty((2, 0), int)]
+        new_number[buckets] = np.arange(len(buckets))
+        for word, bucket in self.grams():
+            kept.append(np.stack([word, new_number[bucket]])[:, new_number[bucket] >= 0])
+        word, bucket = np.hstack(kept)
+        tokens = np.isin(self.token_word, word, kind="table")
+        return replace(self, token_text=self.token_text[tokens], token_word=self.token_word[tokens]), (word, bucket)
+
+    def average(self, grams: Iterable[_Grams], of_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean over its n-grams."""
-        of_word = np.bincount(self.gram_word, of_bucket[self.gram_bucket], self.n_words)
+        of_word = np.zeros(len(self.words))
+        for word, bucket in grams:
+            np.add.at(of_word, word, of_bucket[bucket].astype(float))
         return np.bincount(self.token_text, of_word[self.token_word], len(self.sizes)) / self.sizes
 
-    def spread(self, of_text: np.ndarray, buckets: int) -> np.ndarray:
+    def spread(self, grams: Iterable[_Grams], of_text: np.ndarray, buckets: int) -> np.ndarray:
         """For each bucket, the sum over its occurrences of their texts' values."""
-        of_word = np.bincount(self.token_word, of_text[self.token_text], self.n_words)
-        return np.bincount(self.gram_bucket, of_word[self.gram_word], buckets)
+        of_word, of_bucket = np.bincount(self.token_word, of_text[self.token_text], len(self.words)), np.zeros(buckets)
+        for word, bucket in grams:
+            np.add.at(of_bucket, bucket, of_word[word])
+        return of_bucket
 
 
-def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def subwords(words: pa.Array) -> _Grams:
     """The word and the bucket of each character n-gram of the words, which have a mark at either end."""
     marked = "".join(f"<{word}>" for word in words.to_pylist())
     signs = np.frombuffer(marked.encode("utf-32-le"), "<u4")
@@ -167,12 +185,15 @@ def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(buckets)
 
 
-def _prior_widths(bags: _Bags, toxic: np.ndarray) -> np.ndarray:
-    """For each bucket, by how much it is more frequent in toxic texts than chance explains, as a log ratio."""
-    in_toxic, in_clean = (bags.spread(side.astype(float), 1 << BUCKET_BITS) for side in (toxic, ~toxic))
+def _prior_widths(bags: _Bags, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that are more frequent in toxic texts than chance explains, and by how much, as a log ratio."""
+    in_toxic, in_clean = (bags.spread(bags.grams(), side.astype(float), 1 << BUCKET_BITS) for side in (toxic, ~toxic))
     toxic_share = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
+    seen = np.flatnonzero(in_toxic)
+    in_toxic, in_clean = in_toxic[seen], in_clean[seen]
     ratio = np.log((in_toxic / toxic_share + _PSEUDO_COUNT) / (in_clean / (1 - toxic_share) + _PSEUDO_COUNT))
-    return np.maximum(ratio - _STANDARD_ERRORS / np.sqrt(in_toxic + 1), 0)
+    excess = ratio - _STANDARD_ERRORS / np.sqrt(in_toxic + 1)
+    return seen[excess > 0], excess[excess > 0]
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
