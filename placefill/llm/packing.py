@@ -1,13 +1,14 @@
 """Pack tokenised documents into sequences of a fixed length, by best-fit decreasing.
 
 A document is cut only where it is longer than a sequence, into full windows and a rest (Ding et al., "Fewer
-truncations improve language modeling", 2024)::
+truncations improve language modeling", 2024). Shards of pieces are packed side by side::
 
-    sequences(place(cut(docs, tokenizer_file)))
+    sequences(place(cut(docs, tokenizer_file)))       # documents in any order
+    sequences(pack_in_order(docs, tokenizer_file))    # documents that are shuffled or mixed already
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,10 @@ END_ID = 1
 SHARD_PIECES = 16_384
 
 _ID = np.dtype("<u4")
-_PACKING_ORDER = [("row.length", "descending"), ("row.doc_id", "ascending"), ("row.start", "ascending")]
+_PACKING_ORDER = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+_PIECE = "start bigint, length bigint, doc_tokens bigint, ids binary"
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def cut(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
@@ -36,31 +40,16 @@ def cut(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int
     or empty text is the end id alone. Each row is cut by itself, also if it repeats another or has a null id.
     Columns other than ``doc_id`` and ``text`` are ignored. Only the submitting machine needs the file.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
-        for batch in batches:
-            done = 0
-            for texts in numerics.text_blocks(batch["text"]):
-                ids, counts = encoder.encode(texts)
-                ended = np.insert(ids, np.cumsum(counts), end_id).astype(_ID, copy=False)
-                yield _windows(batch["doc_id"].slice(done, len(texts)), ended, counts + 1, window)
-                done += len(texts)
-
-    id_type = docs.select("doc_id").schema[0].dataType.simpleString()
-    schema = f"doc_id {id_type}, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return docs.select("doc_id", "text").mapInArrow(pieces, schema)
+    return _map_texts(docs, _cutter(tokenizer_file, window, end_id), _PIECE)
 
 
 def place(pieces: DataFrame, window: int = WINDOW, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """The pieces of :func:`cut` with a ``sequence_id`` and their ``offset`` there, gapless from 0.
 
-    Pieces are hashed into shards of about ``shard_pieces``, which all have the corpus's spread of lengths and
-    are packed side by side. Equal lengths go by id and start, so reruns agree. Only the copies of a piece that
-    would crowd a shard are dealt out by where they lie. Columns other than ``doc_id, start, length`` just ride
-    along, and the two new ones replace their namesakes. No pieces give no rows.
+    Pieces are hashed into shards of about ``shard_pieces``, which all have the corpus's spread of lengths. Equal
+    lengths go by id and start, so reruns agree. Only the copies of a piece that would crowd a shard are dealt out
+    by where they lie. Columns other than ``doc_id, start, length`` just ride along, and the two new ones replace
+    their namesakes. No pieces give no rows.
     """
     keyed = rows.boxed(pieces, key=F.xxhash64("doc_id", "start"), position=F.monotonically_increasing_id())
     stored, measured = materialize_measured(keyed, pieces=F.count("*"), longest=F.max("row.length"))
@@ -72,15 +61,37 @@ def place(pieces: DataFrame, window: int = WINDOW, shard_pieces: int = SHARD_PIE
     dealt = crowding.flag(stored, "crowding").select("row", F.pmod(F.xxhash64("key", salt), shards).alias("shard"))
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.take(pc.sort_indices(shard.flatten(), _PACKING_ORDER))
-        numbers, offsets = best_fit(shard.flatten()["row.length"].to_pylist(), window)
-        sequence_ids = np.array(numbers) * shards + shard["shard"][0].as_py()
+        numbers, offsets = _places(pa.Table.from_struct_array(shard["row"]), window)
+        sequence_ids = numbers * shards + shard["shard"][0].as_py()
         return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = StructType([dealt.schema["row"], *(StructField(name, LongType()) for name in ("sequence_id", "offset"))])
     return rows.unboxed(dealt.groupBy("shard").applyInArrow(pack, schema), F.struct("sequence_id", "offset"))
 
 
+def pack_in_order(
+    docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID, shard_pieces: int = SHARD_PIECES
+) -> DataFrame:
+    """Like :func:`cut` and then :func:`place`, but in one pass that neither stores nor shuffles a token.
+
+    A shard is a run of consecutive documents in a partition, so it keeps whatever mix of sources their order has.
+    Documents that are sorted by length would pack badly. Odd rows fare as in :func:`cut`.
+    """
+    pieces = _cutter(tokenizer_file, window, end_id)
+
+    def packed(batches: _Batches) -> _Batches:
+        opened = 0
+        for shard in _runs(pieces(batches), shard_pieces):
+            numbers, offsets = _places(shard, window)
+            placed = shard.append_column("sequence_id", [opened + numbers]).append_column("offset", [offsets])
+            yield from placed.to_batches()
+            opened += numbers.max() + 1
+
+    placed = _map_texts(docs, packed, f"{_PIECE}, sequence_id bigint, offset bigint")
+    first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 32)
+    return placed.withColumn("sequence_id", first_id + F.col("sequence_id"))
+
+
 def sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
     """``sequence_id, n_tokens, offsets, ids``: what a trainer reads, with the offsets for its attention mask.
 
@@ -148,6 +159,46 @@ class _OpenWindows:
             node, largest = node // 2, max(largest, self._largest[node ^ 1])
 
 
+def _places(shard: pa.Table, window: int) -> np.ndarray:
+    """The window and the offset of each piece, when the longest are placed first."""
+    order = pc.sort_indices(shard, _PACKING_ORDER)
+    return np.array(best_fit(shard["length"].take(order).to_pylist(), window))[:, np.argsort(order)]
+
+
+def _runs(batches: _Batches, size: int) -> Iterator[pa.Table]:
+    """The rows in consecutive tables of this size, and the rest."""
+    waiting = None
+    for table in map(pa.table, batches):
+        waiting = pa.concat_tables([waiting, table]) if waiting else table
+        while len(waiting) >= size:
+            yield waiting[:size]
+            waiting = waiting[size:]
+    if waiting:
+        yield waiting
+
+
+def _map_texts(docs: DataFrame, function: Callable[[_Batches], _Batches], fields: str) -> DataFrame:
+    texts = docs.select("doc_id", "text")
+    return texts.mapInArrow(function, f"doc_id {texts.schema[0].dataType.simpleString()}, {fields}")
+
+
+def _cutter(tokenizer_file: str, window: int, end_id: int) -> Callable[[_Batches], _Batches]:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+
+    def pieces(batches: _Batches) -> _Batches:
+        encoder = Encoder(definition)
+        for batch in batches:
+            done = 0
+            for texts in numerics.text_blocks(batch["text"]):
+                ids, counts = encoder.encode(texts)
+                ended = np.insert(ids, np.cumsum(counts), end_id).astype(_ID, copy=False)
+                yield _windows(batch["doc_id"].slice(done, len(texts)), ended, counts + 1, window)
+                done += len(texts)
+
+    return pieces
+
+
 def _windows(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, window: int) -> pa.RecordBatch:
     """The pieces of documents whose ``ids`` lie end to end."""
     pieces = -(-counts // window)

@@ -10,11 +10,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from placefill.llm import packing, queries
 from placefill.llm.tokenizing import Encoder
-from tests.helpers import assert_rows, table_rows
+from tests.helpers import assert_rows, physical_plan, table_rows
 from tests.llm import corpus
 
 
@@ -45,6 +46,7 @@ def test_the_encoder_gives_the_ids_of_whole_texts(file):
     parts = [*spaces, *[" "] * 30, "a", "Word", "é", "à", "ß", "漢", "'s", "'", "12", "!?", "<|endoftext|>", "\N{HORSE}"]
     rng = random.Random(0)
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
+    texts += [" ".join(f"a{chr(code)}1" for code in range(0xE000, 0x32000, 7)), f"a{' ' * 1_100_000}b"]
     ids, counts = Encoder(definition).encode(pa.array(["skipped", *texts])[1:])
     whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [each.ids for each in whole]
@@ -86,6 +88,20 @@ def test_odd_rows_come_back_from_the_sequences(spark, as_if_large):
     assert not contents
 
 
+def test_packing_in_order_keeps_neighbours_together_and_shuffles_nothing(spark):
+    texts = [corpus.prose(seed, seed % 23) for seed in range(900)]
+    docs = [*enumerate([*texts, *corpus.ODD_TEXTS]), *[(None, "the same row")] * 2]
+    rows = corpus.with_clashing(spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(2), "sequence_id")
+    placed = packing.pack_in_order(rows, queries.tokenizer_file(), window=30, shard_pieces=200)
+    assert_rows(placed.select("doc_id", "start", "length", "doc_tokens", "ids"), expected_pieces(docs, 30))
+    assert "Exchange" not in physical_plan(placed)
+
+    pieces = placed.collect()
+    assert 30 * len(assert_gapless(pieces, 30)) < 1.05 * sum(piece.length for piece in pieces)
+    reach = placed.groupBy("sequence_id").agg((F.max("doc_id") - F.min("doc_id")).alias("reach"))
+    assert reach.where("reach >= 200").isEmpty()
+
+
 def test_the_partitioning_does_not_decide_ties(spark):
     docs = corpus.documents(spark, ["same length"] * 40 + [corpus.prose(seed, 4) for seed in range(40)])
     once, again = (packing.place(packing.cut(docs.repartition(n), queries.tokenizer_file(), 16), 16) for n in (1, 5))
