@@ -1,40 +1,52 @@
 """From raw documents to packed training sequences.
 
 Each stage is written as Parquet to the shared folder and read again by the next, so a lost executor costs part of
-one stage. All but the last stage return the columns of ``documents``.
+one stage. All but the last stage return the columns of ``documents``, and any further ones whatever their names.
+Texts are read whole, and an empty table stays empty.
 """
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placefill.llm import mixing, near_duplicates, packing, quality, queries, rows, surrogates
-from placefill.sources.scratch import materialize
+from placefill.llm import mixing, near_duplicates, packing, quality, queries, surrogates
+from placefill.session import build_session
+from placefill.sources import outputs
+from placefill.sources.scratch import materialize, temporary_tables
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass all quality rules; null and empty texts do not."""
+    """The documents that pass all quality rules, each judged by itself; null and empty texts do not."""
     return quality.Cascade.plan(docs).keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of copies and near copies: the one with the smallest id."""
+    """One row of each group of copies, near copies and repeated rows: the smallest id, with null last."""
     return near_duplicates.deduplicate(docs, shingle_words=3, max_distance=3)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates for personal data and secrets."""
+    """All rows, with surrogates for personal data and secrets. Null and empty texts stay as they are."""
     return _with_new_text(surrogates.replace(_set_aside(docs, "text"), queries.surrogate_key(spark)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, up to three times; a source's last one ends at the target."""
-    return _with_new_text(mixing.mix(_set_aside(docs, "doc_id", "source", "text"), queries.source_weights).documents())
+    """The documents in the order of the mix, each up to three times; a source's last one ends at the target.
+
+    A null source is a source of its own, and a text without words is never taken.
+    """
+    mix = mixing.mix(_set_aside(docs, "doc_id", "source", "text"), queries.source_weights)
+    return _with_new_text(mix.documents().orderBy("slot", "offset"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's pieces with their token ids and places, from which ``packing.sequences`` makes the batches."""
-    pieces = packing.cut(docs, queries.tokenizer_file())
-    return packing.place(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    """Every row's pieces with their token ids and places, packed among their neighbours in the mix.
+
+    A null or empty text is the end id alone, and a repeated row is packed as often as it occurs.
+    """
+    return packing.pack_in_order(docs, queries.tokenizer_file()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -54,6 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Write the training sequences of a folder's ``documents`` as Parquet, and print how many there are."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, pseudonymise, mix and pack documents.")
+    parser.add_argument("--data-dir", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="folder to write to; earlier output in it is replaced")
+    options, spark = parser.parse_args(), build_session("placefill corpus")
+    with temporary_tables(spark):
+        sequences = packing.sequences(run(spark, options.data_dir))
+        _, report = outputs.write_table(sequences, options.output, sequences=F.count("*"), tokens=F.sum("n_tokens"))
+    print(json.dumps(report))
+
+
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the row without its text where the operator cannot touch it."""
     return docs.select(F.struct("*").withField("text", F.lit("")).alias("aside"), *needed)
@@ -65,3 +89,7 @@ def _with_new_text(result: DataFrame) -> DataFrame:
     if "n_chars" in result.schema["aside"].dataType.names:
         row = row.withField("n_chars", F.length("text").cast("bigint"))
     return result.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
