@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, each on what the one before kept. The address is made up for the test."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -40,6 +41,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     assert not any(ADDRESS in row.text for row in private)
     assert all(row.n_chars == len(row.text) for row in private + mixed)
     assert words_by_source(mixed) == pytest.approx(brute_targets(words_by_source(private)), abs=0.5)
+    assert sum(one.source != other.source for one, other in pairwise(mixed)) >= 6
     pieces = expected_pieces([(row.doc_id, row.text) for row in mixed], 2048)
     assert_rows(docs.select("doc_id", "start", "length", "doc_tokens", "ids"), pieces)
     assert_gapless(packed, 2048)
@@ -58,5 +60,11 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, s
         corpus.assert_clashing_kept(result)
 
 
+def test_lost_shuffle_output_changes_no_piece(spark, tiny_dir, request):
+    undisturbed = corpus_pipeline.run(spark, tiny_dir).drop("sequence_id", "offset").collect()
+    request.getfixturevalue("losing_shuffles")
+    assert_rows(corpus_pipeline.run(spark, tiny_dir).drop("sequence_id", "offset"), undisturbed)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus.write(tmp_path)).isEmpty()
