@@ -1,24 +1,37 @@
 """Token ids from a ``tokenizers`` file, for blocks of texts."""
 
+import json
 import os
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 import tokenizers
 
 from placefill.llm import numerics
 
+# How byte-level tokenizers split a text before they merge.
+_SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+
+# The bytes that their vocabularies spell as themselves. The others are spelt, in order, from U+0100 on.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
 # The last byte but one of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-_STRINGS_AT_ONCE = 2048
+
+# Far longer runs of white space overflow the stack of tiktoken's matcher.
+_LONGEST_WORD_BYTES = 10_000
+_STRINGS_AT_ONCE = 512
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives to whole texts, without added special tokens, padding or truncation.
 
-    A byte-level tokenizer never merges across the space that follows a word. For such a one a block is cut
-    there, and each distinct stretch is encoded once, which is several times faster. Others get whole texts.
+    A plain byte-level tokenizer never merges across the space that follows a word. For such a one a block is cut
+    there, and each distinct stretch is encoded once: ordinary words all together by ``tiktoken``, under the
+    tokenizer's own merges, and the rest by the tokenizer itself. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -27,44 +40,83 @@ class Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or " " in token.content for token in added)
-        )
+        described = json.loads(definition)
+        self._words = _WordEncoder(described) if _is_plain_byte_level(described) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and how many each text has."""
+        encoded = self._word_by_word(texts) if self._words else self._one_by_one(texts)
+        return encoded.values.to_numpy(), encoded.value_lengths().to_numpy()
+
+    def _word_by_word(self, texts: pa.Array) -> pa.LargeListArray:
         data, text_offsets = numerics.utf8_bytes(texts)
+        spaces = np.flatnonzero(data == ord(" "))
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[spaces] = _follows_word(data, spaces)
         is_cut[text_offsets] = True
-        if self._by_word:
-            is_cut[_spaces_after_words(data)] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         stretches = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
 
-        known_ids, known_counts = self._encode_each(stretches.dictionary)
-        which = stretches.indices.to_numpy()
-        counts = known_counts[which]
-        ids = known_ids[numerics.ranges(numerics.offsets_of(known_counts)[which], counts)]
-        return ids, np.diff(numerics.offsets_of(counts)[np.searchsorted(cuts, text_offsets)])
+        distinct, is_word = stretches.dictionary, self._words.accepts(stretches.dictionary)
+        parts = self._words.encode(distinct.filter(is_word)), self._one_by_one(distinct.filter(~is_word))
+        place = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
+        encoded = pa.concat_arrays(parts).take(place[stretches.indices.to_numpy()])
+        return pa.LargeListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, text_offsets)), encoded.values)
 
-    def _encode_each(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _one_by_one(self, strings: pa.Array) -> pa.LargeListArray:
         ids, counts = [np.empty(0, np.uint32)], []
         for start in range(0, len(strings), _STRINGS_AT_ONCE):
             some = strings.slice(start, _STRINGS_AT_ONCE).to_pylist()
             encoded = [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
             counts.extend(map(len, encoded))
-        return np.concatenate(ids), np.array(counts, np.int64)
+        return pa.LargeListArray.from_arrays(numerics.offsets_of(np.array(counts, np.int64)), np.concatenate(ids))
+
+
+class _WordEncoder:
+    """Encodes strings that run from a space to the end of a word, and so do not affect each other when joined."""
+
+    def __init__(self, described: dict):
+        byte_of = dict(enumerate((byte for byte in range(0x100) if byte not in _VISIBLE_BYTES), 0x100))
+        self._added = {token["content"] for token in described["added_tokens"]}
+        merged = ((token, rank) for token, rank in described["model"]["vocab"].items() if token not in self._added)
+        ranks = {token.translate(byte_of).encode("latin-1"): rank for token, rank in merged}
+        self._encoding = tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int32)
+
+    def accepts(self, strings: pa.Array) -> np.ndarray:
+        """Which of the non-empty strings :meth:`encode` can take."""
+        data, offsets = numerics.utf8_bytes(strings)
+        accepted = (data[offsets[:-1]] == ord(" ")) & _follows_word(data, offsets[1:])
+        for token in self._added:
+            accepted &= ~pc.match_substring(strings, token).to_numpy(zero_copy_only=False)
+        return accepted & (np.diff(offsets) <= _LONGEST_WORD_BYTES)
+
+    def encode(self, words: pa.Array) -> pa.LargeListArray:
+        data, offsets = numerics.utf8_bytes(words)
+        ids = self._encoding.encode_to_numpy(str(data, "utf-8"))
+        return pa.LargeListArray.from_arrays(np.searchsorted(numerics.offsets_of(self._token_bytes[ids]), offsets), ids)
+
+
+def _is_plain_byte_level(described: dict) -> bool:
+    """Whether the tokenizer only splits in the usual way, and merges bytes in the order of the resulting ids."""
+    model, splitter = described["model"], described["pre_tokenizer"] or {}
+    if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
+        return False
+    extras = [
+        described["normalizer"],
+        splitter["add_prefix_space"],
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(token["rstrip"] or " " in token["content"] for token in described["added_tokens"]),
+    ]
+    if any(extras):
+        return False
+    merged_ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return merged_ids == sorted(set(merged_ids))
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The positions of the spaces that follow a character which is certainly no white space."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last = data[spaces - 1]
-    return spaces[(last > ord(" ")) & ~((last >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))]
+def _follows_word(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Whether the character before each position is certainly no white space."""
+    last, last_but_one = (data.take(positions - back, mode="clip") for back in (1, 2))
+    return (last > ord(" ")) & ~((last >= 0x80) & np.isin(last_but_one, _WIDE_SPACE_BYTES, kind="sort"))
