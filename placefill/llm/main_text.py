@@ -18,9 +18,6 @@ from placefill.llm import numerics, page_features, page_tree, rows, tree_model
 
 SAMPLE_PAGES = 1000
 
-# A page on which no block reaches this probability has no article.
-_LEAST_PROBABILITY = 0.005
-
 
 @dataclass(frozen=True)
 class Extractor:
@@ -28,24 +25,25 @@ class Extractor:
 
     weights: np.ndarray
 
-    def blocks(self, pages: Sequence[str | None]) -> list[list[tuple[str, float]]]:
-        """Each page's runs of text in order, with the marginal probability that they are content."""
-        forest, features, nodes = page_features.describe([page_tree.parse(page) for page in pages])
-        content = tree_model.marginals(forest, features, self.weights)[:, tree_model.CONTENT].sum(axis=0)
-        found = [[] for _ in pages]
-        for page, node, probability in zip(forest.tree.tolist(), nodes, content.tolist()):
-            if node.text:
-                found[page].append((node.text, probability))
-        return found
-
-    def texts(self, pages: Sequence[str | None]) -> list[str]:
-        """Each page's blocks that are likelier content than not, given that its likeliest one is, one to a line."""
+    def blocks(self, markups: Sequence[str | None]) -> list[list[tuple[str, float]]]:
+        """Each page's runs of text in order, with the marginal probability that they are content.
 
-        def kept(blocks: list[tuple[str, float]]) -> str:
-            least = max((probability / 2 for _, probability in blocks), default=0)
-            return "\n".join(text for text, probability in blocks if probability >= max(least, _LEAST_PROBABILITY))
+        A page with any prose is taken to have an article, so its marginals are scaled to make the highest 1.
+        """
+        pages = page_features.Pages([page_tree.parse(markup) for markup in markups])
+        content = tree_model.marginals(pages.forest, pages.features(), self.weights)[:, tree_model.CONTENT].sum(axis=0)
+        content *= [bool(text) for text in pages.texts]
+        highest = pages.forest.per_tree(np.maximum, content)
+        np.divide(content, highest, out=content, where=pages.has_prose() & (highest > 0))
+        found = [[] for _ in markups]
+        for page, text, probability in zip(pages.forest.tree.tolist(), pages.texts, content.tolist()):
+            if text:
+                found[page].append((text, probability))
+        return found
 
-        return [kept(blocks) for blocks in self.blocks(pages)]
+    def texts(self, markups: Sequence[str | None]) -> list[str]:
+        """Each page's blocks that are likelier content than not, one to a line."""
+        return ["\n".join(text for text, chance in blocks if chance >= 0.5) for blocks in self.blocks(markups)]
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """The pages with ``text``: the blocks of their whole ``html`` that are likely content, one to a line.
@@ -77,9 +75,9 @@ def train(labelled: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Extractor:
 def fit(labelled: Sequence[tuple[str, str]]) -> Extractor:
     """Fit an extractor on ``(html, main_text)`` pairs in memory."""
     trees = [page_tree.parse(markup) for markup, _ in labelled]
-    forest, features, _ = page_features.describe(trees)
+    pages = page_features.Pages(trees)
     is_content = np.concatenate([_content_leaves(tree, text) for tree, (_, text) in zip(trees, labelled)])
-    return Extractor(tree_model.fit(forest, features, tree_model.states_of(forest, is_content)))
+    return Extractor(tree_model.fit(pages.forest, pages.features(), tree_model.states_of(pages.forest, is_content)))
 
 
 def _content_leaves(tree: page_tree.PageTree, main_text: str) -> np.ndarray:

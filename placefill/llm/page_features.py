@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from placefill.llm.page_tree import Node, PageTree
+from placefill.llm.page_tree import PageTree
 from placefill.llm.tree_model import Forest
 
 _TAG_GROUPS = {
@@ -28,103 +28,186 @@ _CLUTTER_CUES = re.compile(
     re.X | re.I,
 )
 _SHORT_CHARS = 200
+_SITE_NAME_CHARS = 20
+_MENU_SHARE = 0.6
 _LEAST_CLAIM = 0.4
 _HEADING_RANKS = {"h1": 1.0, "h2": 0.3}
 
 
-def describe(trees: Sequence[PageTree]) -> tuple[Forest, np.ndarray, list[Node]]:
-    """The pages as one forest, a row of features for each of its nodes, and those nodes."""
-    nodes = [node for tree in trees for node in tree.nodes]
-    forest = Forest.of([[node.parent for node in tree.nodes] for tree in trees])
-    parent, page, position = forest.parent, forest.tree, np.arange(len(nodes))
-
-    def each(name: str) -> np.ndarray:
-        return np.array([getattr(node, name) for node in nodes])
-
-    group = np.array([_GROUP_OF.get(node.tag, -1) for node in nodes])
-    is_a = {name: group == number for number, name in enumerate(_TAG_GROUPS)}
-    own_chars = np.array([len(node.text) for node in nodes])
-    own_plain = np.rint(own_chars * (1 - each("link_share")))
-    chars, plain, runs = forest.below(own_chars), forest.below(own_plain), forest.below(is_a["text"])
-    link_share = 1 - (plain + 1e-6) / (chars + 1e-6)
-    marked = is_a["clutter"] | each("named_clutter")
-
-    # The headline is the heading that the page's title repeats, or else an h1; the site's name in a masthead is not.
-    in_title = np.array([_share_of_title(node.text, tree.title) for tree in trees for node in tree.nodes])
-    rank = np.array([_HEADING_RANKS.get(node.tag, 0) for node in nodes])[parent]
-    body_text = own_plain * ~is_a["heading"][parent]
-    in_article = forest.above((each("named_content") | is_a["article"]) & ~marked) > 0
-    in_masthead = (forest.above(marked & (forest.below(body_text) < _SHORT_CHARS)) > 0) & ~in_article
-    claim = is_a["text"] * ~in_masthead * (in_title * (1 + 2 * is_a["heading"][parent]) + rank) / (1 + 2 * link_share)
-    unmarked_text = forest.below(body_text * ~in_masthead * (claim < _LEAST_CLAIM))
-    headed_text = np.minimum(unmarked_text[forest.nearest_above(unmarked_text > 0)], _SHORT_CHARS)
-    headline = forest.best(claim * (claim >= _LEAST_CLAIM) * (1 + 2 * headed_text / _SHORT_CHARS))
-    has_headline = forest.below(headline) > 0
-    after_headline = position >= forest.per_tree(np.maximum, headline * position)
-
-    # A marked element around the headline or nearly all text is a wrapper, or was never closed.
-    holds_all = (runs > 0.9 * runs[forest.roots][page]) & (link_share < 0.5) & (runs > 3)
-    cordoned = marked & ~has_headline & ~holds_all & (forest.below(each("tag") == "main") == 0)
-    in_cordon = forest.above(cordoned) > 0
-    prose = body_text * ~in_cordon * ~headline * (link_share < 0.5)
-
-    # The article opens with prose soon after the headline. A run's container is the nearest element with more runs.
-    container = forest.nearest_above(runs > 1)
-    before = np.cumsum(prose * after_headline) - prose * after_headline
-    before -= before[forest.roots][page]
-    gathered = np.bincount(container, prose, len(nodes))
-    richest = forest.best(gathered)
-    kinship = forest.above(has_headline) * after_headline
-    opening = forest.best((prose > 0) * np.where(has_headline[forest.roots][page], kinship, gathered[container]))
-    lead = np.bincount(container, opening, len(nodes)) > 0
-    has_richest, has_opening = forest.below(richest) > 0, forest.below(opening) > 0
-    story = forest.best((has_opening & (has_headline | ~has_headline[forest.roots][page] & (runs > 1))) * position)
-
-    kinds = [(above, node.style or node.tag) for above, node in zip(parent.tolist(), nodes)]
-    twins, opening_kinds = Counter(kinds), {kinds[number] for number in np.flatnonzero(has_opening)}
-    repeated = np.array([twins[kind] > 1 for kind in kinds])
-    like_opening = np.array([kind in opening_kinds for kind in kinds])
-    cued = np.array([0 < len(node.text) <= _SHORT_CHARS and bool(_CLUTTER_CUES.search(node.text)) for node in nodes])
-    is_box, is_compound = (group < 0) | is_a["article"] | is_a.pop("clutter"), runs > 1
-    has_heading = forest.below(is_a["heading"]) > 0
-    entry = repeated & is_compound & ~has_heading & (is_box | is_a["item"]) & ~like_opening
-    in_story, in_lead = forest.above(story) > 0, forest.above(lead) > 0
-    link_runs = forest.below(is_a["text"] & (link_share > 0.5)) / np.maximum(runs, 1)
-
-    features = [
-        np.ones(len(nodes)),
-        *is_a.values(),
-        is_box & ~has_opening & ~has_headline,
-        each("named_content") & ~cordoned,
-        in_article & ~in_cordon,
-        forest.below(is_a["article"] & ~in_cordon) > is_a["article"],
-        cordoned,
-        in_cordon,
-        (forest.below(cued) > 0) & is_box & ~has_opening & ~has_headline,
-        (each("controls") > 0) & ~has_opening,
-        np.log1p(np.minimum(plain / np.maximum(runs, 1), 1000)) / 5,
-        link_share * ~has_opening,
-        link_runs * ~has_opening,
-        forest.below(prose) / (forest.per_tree(np.add, prose) + 1),
-        entry,
-        forest.above(entry) > 0,
-        (forest.below(entry) > 0) & ~has_opening,
-        like_opening & in_story,
-        like_opening & in_story & (each("style") != ""),
-        has_headline,
-        has_headline & ~has_opening,
-        has_opening,
-        has_opening & ~in_story,
-        has_richest,
-        ~after_headline & ~has_headline,
-        story,
-        in_story & ~in_cordon,
-        lead,
-        in_lead & ~in_cordon,
-        (forest.above(richest) > 0) & ~in_cordon,
-        np.log1p(before) / 5 * ~in_story,
-    ]
-    return forest, np.stack(features, axis=1, dtype=np.float32), nodes
+class Pages:
+    """Some pages as one ``forest`` of ``nodes``. Every other attribute has a value for each node.
+
+    Simple rules guess at a few landmarks, such as the headline. They decide nothing: the model learns how far each
+    can be trusted.
+    """
+
+    def __init__(self, trees: Sequence[PageTree]):
+        self.nodes = [node for tree in trees for node in tree.nodes]
+        self.texts = [node.text for node in self.nodes]
+        self.forest = Forest.of([[node.parent for node in tree.nodes] for tree in trees])
+        self._position = np.arange(len(self.nodes))
+        self._in_title = np.array([_share_of_title(node.text, tree.title) for tree in trees for node in tree.nodes])
+        self._read_markup()
+        self._find_headline()
+        self._find_prose()
+        self._find_story()
+
+    def has_prose(self) -> np.ndarray:
+        """Whether the node's page has any text beside headings, links and what its markup calls clutter."""
+        return self._on_page(self._prose > 0)
+
+    def features(self) -> np.ndarray:
+        """A row for each node.
+
+        Where the markup says clutter only the markup is seen, or a long list of comments could outvote its section.
+        """
+        hints = [hint * ~self._in_cordon for hint in (*self._of_text(), *self._of_siblings(), *self._of_place())]
+        return np.stack([np.ones(len(self.nodes)), *self._of_markup(), *hints], axis=1, dtype=np.float32)
+
+    def _read_markup(self) -> None:
+        group = np.array([_GROUP_OF.get(node.tag, -1) for node in self.nodes])
+        self._is = {name: group == number for number, name in enumerate(_TAG_GROUPS)}
+        self._is_box = (group < 0) | self._is["article"] | self._is["clutter"]
+        self._marked = self._is.pop("clutter") | self._each("named_clutter")
+        self._in_article = self._within((self._each("named_content") | self._is["article"]) & ~self._marked)
+
+        own_chars = np.array([len(node.text) for node in self.nodes])
+        own_plain = np.rint(own_chars * (1 - self._each("link_share")))
+        self._plain, self._runs = self.forest.below(own_plain), self.forest.below(self._is["text"])
+        self._link_share = 1 - (self._plain + 1e-6) / (self.forest.below(own_chars) + 1e-6)
+        self._body_text = own_plain * ~self._is["heading"][self.forest.parent]
+
+    def _find_headline(self) -> None:
+        """The heading that the page's title repeats, or else an h1; the site's name in a masthead is not."""
+        forest = self.forest
+        rank = np.array([_HEADING_RANKS.get(node.tag, 0) for node in self.nodes])[forest.parent]
+        is_slight = forest.below(self._body_text) < _SHORT_CHARS
+        self._in_masthead = self._within(self._marked & is_slight) & ~self._in_article
+        claim = (self._in_title * (1 + 2 * self._is["heading"][forest.parent]) + rank) / (1 + 2 * self._link_share)
+        claim *= self._is["text"] & ~self._in_masthead & (claim >= _LEAST_CLAIM)
+        other_text = forest.below(self._body_text * ~self._in_masthead * (claim == 0))
+        headed_text = np.minimum(other_text[forest.nearest_above(other_text > 0)], _SHORT_CHARS)
+        self._headline = forest.best(claim * (1 + 2 * headed_text / _SHORT_CHARS))
+        self._has_headline = self._holding(self._headline)
+        self._after_headline = ~self._before_last(self._headline)
+
+    def _find_prose(self) -> None:
+        """A marked element around the headline or nearly all text is a wrapper, or was never closed."""
+        runs, is_wordy = self._runs, self._link_share < 0.5
+        holds_all = (runs > 0.9 * self._on_page(runs)) & is_wordy & (runs > 3)
+        self._cordoned = self._marked & ~self._has_headline & ~holds_all & ~self._holding(self._each("tag") == "main")
+        self._in_cordon = self._within(self._cordoned)
+        self._prose = self._body_text * (~self._in_cordon & ~self._headline & is_wordy)
+
+    def _find_story(self) -> None:
+        """The article opens with prose near the headline. A run's container is the nearest element with more runs."""
+        forest, is_headed = self.forest, self._on_page(self._headline)
+        container = forest.nearest_above(self._runs > 1)
+        gathered = np.bincount(container, self._prose, len(self.nodes))
+        self._prose_runs = np.bincount(container, self._prose > 0, len(self.nodes))
+        kinship = forest.above(self._has_headline) * self._after_headline
+        opening = forest.best((self._prose > 0) * np.where(is_headed, kinship, gathered[container]))
+        self._richest, self._lead = forest.best(gathered), np.bincount(container, opening, len(self.nodes)) > 0
+        self._has_richest, self._has_opening = self._holding(self._richest), self._holding(opening)
+        could_be_story = self._has_opening & np.where(is_headed, self._has_headline, self._runs > 1)
+        self._story = forest.best(could_be_story * self._position)
+        self._in_story, self._in_lead = self._within(self._story), self._within(self._lead)
+        self._aside = ~self._has_opening & ~self._has_headline
+
+    def _of_markup(self) -> list[np.ndarray]:
+        return [
+            *self._is.values(),
+            self._is_box & self._aside,
+            self._each("named_content") & ~self._cordoned,
+            self._in_article & ~self._in_cordon,
+            self.forest.below(self._is["article"] & ~self._in_cordon) > self._is["article"],
+            self._cordoned,
+            self._in_cordon,
+            self._in_masthead,
+            (self._each("controls") > 0) & ~self._has_opening,
+        ]
+
+    def _of_text(self) -> list[np.ndarray]:
+        cued = np.array([len(each) <= _SHORT_CHARS and bool(_CLUTTER_CUES.search(each)) for each in self.texts])
+        runs = np.maximum(self._runs, 1)
+        return [
+            self._holding(cued) & self._is_box & self._aside,
+            np.log1p(np.minimum(self._plain / runs, 1000)) / 5,
+            self._link_share * ~self._has_opening,
+            self.forest.below(self._is["text"] & (self._link_share > 0.5)) / runs * ~self._has_opening,
+            self._is_box & (self._link_share > _MENU_SHARE),
+            self.forest.below(self._prose) / (self.forest.per_tree(np.add, self._prose) + 1),
+        ]
+
+    def _of_siblings(self) -> list[np.ndarray]:
+        """Comments and teasers look like each other, and further parts of the article like its opening."""
+        looks = (node.style or node.outer_tag or node.tag for node in self.nodes)
+        kinds = list(zip(self.forest.parent.tolist(), looks))
+        twins, opening_kinds = Counter(kinds), {kinds[number] for number in np.flatnonzero(self._has_opening)}
+        like_opening = np.array([kind in opening_kinds for kind in kinds])
+        is_styled = np.array([bool(node.style) for node in self.nodes])
+        repeated = np.array([twins[kind] > 1 for kind in kinds]) & (self._is_box | self._is["item"]) & ~like_opening
+        entry = repeated & (self._runs > 1) & ~self._holding(self._is["heading"])
+        sequel = like_opening & self._in_story & self._aside & (self._prose_runs >= np.maximum(2, self._runs - 1))
+        unlike = self._is_box & ~like_opening & ~self._has_headline
+        return [
+            entry,
+            self._within(entry),
+            self._holding(entry) & ~self._has_opening,
+            like_opening & self._in_story,
+            like_opening & self._in_story & is_styled,
+            like_opening & ~self._in_story & self._aside & is_styled,
+            sequel,
+            self._within(sequel),
+            unlike & ~self._has_richest & is_styled,
+            unlike & self._in_lead & (self._runs == 1),
+        ]
+
+    def _of_place(self) -> list[np.ndarray]:
+        """Above the last menu before the richest text stand the masthead and notices, unless the title vouches."""
+        later_prose = self._prose * self._after_headline
+        prose_before = np.cumsum(later_prose) - later_prose
+        prose_before -= prose_before[self.forest.roots][self.forest.tree]
+        menus = self._is["text"] & (self._link_share > _MENU_SHARE) & self._before_last(self._richest)
+        top_matter = self._before_last(menus) & ~self._has_richest & ~self._in_article
+        is_long = np.array([len(text) > _SITE_NAME_CHARS for text in self.texts])
+        vouched = self._on_page(self._headline & (self._in_title > 0) & is_long)
+        off_story = self._aside & ~self._in_story
+        return [
+            self._has_headline,
+            self._has_headline & vouched,
+            self._has_headline & ~vouched & top_matter,
+            self._has_headline & ~self._has_opening,
+            ~self._has_headline & ~self._after_headline,
+            top_matter,
+            self._has_opening,
+            self._has_opening & ~self._in_story,
+            self._has_richest,
+            self._story,
+            self._lead,
+            self._in_story,
+            self._in_lead,
+            self._within(self._richest),
+            off_story & vouched,
+            off_story & self._on_page(self._headline & ~top_matter),
+            off_story & ~self._in_article & self._on_page(self._has_opening & self._in_article),
+            np.log1p(prose_before) / 5 * ~self._in_story,
+        ]
+
+    def _each(self, name: str) -> np.ndarray:
+        return np.array([getattr(node, name) for node in self.nodes])
+
+    def _holding(self, chosen: np.ndarray) -> np.ndarray:
+        return self.forest.below(chosen) > 0
+
+    def _within(self, chosen: np.ndarray) -> np.ndarray:
+        return self.forest.above(chosen) > 0
+
+    def _on_page(self, values: np.ndarray) -> np.ndarray:
+        return self.forest.per_tree(np.maximum, values)
+
+    def _before_last(self, chosen: np.ndarray) -> np.ndarray:
+        return self._position < self._on_page(chosen * self._position)
 
 
 def _share_of_title(text: str, title: str) -> float:

@@ -66,6 +66,7 @@ class Node:
     text: str = ""
     link_share: float = 0.0
     controls: int = 0
+    outer_tag: str = ""
 
 
 @dataclass
@@ -98,7 +99,7 @@ def parse(markup: str | None) -> PageTree:
 def _pruned(nodes: list[Node]) -> list[Node]:
     """The nodes without elements that hold no text, and without nameless boxes around a single element.
 
-    That element takes over the class of its box.
+    That element takes over the class of its box, and its tag as ``outer_tag``.
     """
     runs, elements = [0] * len(nodes), [0] * len(nodes)
     for number in range(len(nodes) - 1, 0, -1):
@@ -108,8 +109,8 @@ def _pruned(nodes: list[Node]) -> list[Node]:
         nodes[node.parent].controls += node.controls
     kept, new_number = [Node(-1, "html"), Node(0, "body")], [1] * len(nodes)
     for number, node in enumerate(nodes[1:], 1):
-        if kept[new_number[node.parent]] is not nodes[node.parent]:
-            node.style = nodes[node.parent].style or node.style
+        if node.parent and kept[new_number[node.parent]] is not nodes[node.parent]:
+            node.style, node.outer_tag = nodes[node.parent].style or node.style, nodes[node.parent].tag
         node.parent = new_number[number] = new_number[node.parent]
         is_nameless_box = node.tag == "div" and not node.named_content and not node.named_clutter
         if node.text or runs[number] or elements[number] > is_nameless_box:

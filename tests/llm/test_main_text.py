@@ -93,6 +93,7 @@ def test_odd_pages(spark, extractor):
         None: "",
         "": "",
         "<script>only()</script><div></div>": "",
+        "<nav><a href=/>Home</a></nav><footer>&copy; Somebody</footer>": "",
         "<" * 50_000 + "<a " * 50_000: None,
         "<div>" * 5000 + markup: text,
         markup.replace("</article>", f"<p>{'<p>'.join(more)}</article>"): "\n".join([text, *more]),
