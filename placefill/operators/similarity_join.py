@@ -1,12 +1,14 @@
 """Find all pairs of texts whose trigram sets are alike, without comparing every text with every other."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placefill.functions import arrays, similarity
 from placefill.operators.lookup import Lookup
 from placefill.operators.sizing import spread
-from placefill.sources.scratch import materialize
+from placefill.sources.scratch import materialize, materialize_measured
 
 # Texts with more trigrams than this are indexed by single trigrams, as they would have too many pairs.
 _PAIRED_TRIGRAMS = 80
@@ -17,6 +19,8 @@ _BAND_WIDTH = 1.25
 # Keeps floating-point error from making a filter stricter than the threshold.
 _SLACK = 1e-9
 
+_log = logging.getLogger("placefill")
+
 
 def trigram_join(left: DataFrame, right: DataFrame, threshold: float, pairs_per_task: int = 10**6) -> DataFrame:
     """``left, right, similarity`` for exactly the pairs with a Jaccard similarity of at least ``threshold``.
@@ -53,7 +57,8 @@ def trigram_join(left: DataFrame, right: DataFrame, threshold: float, pairs_per_
         .select(F.col("in_left.id").alias("left_id"), F.col("in_right.id").alias("right_id"), sizes.alias("sizes"))
         .distinct()
     )
-    pairs = materialize(candidates)
+    pairs, measured = materialize_measured(candidates, candidates=F.count("*"))
+    _log.info("Trigram join: %s", measured)
     for side in ("left", "right"):
         pairs = texts.only("text").renamed(id=f"{side}_id", text=side).attach(pairs, "inner")
     shared = F.size(F.array_intersect(similarity.grams("left", 3), similarity.grams("right", 3)))
