@@ -61,6 +61,8 @@ FORMATS = (
 )
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# What most of a text is, and no format starts with. Ruling it out first spares trying each format on each word.
+_PROSE = r"\s|(?!Bearer )\p{L}\p{Ll}*+[,.]?+\s++\p{L}"
 _NAME = rf"(?:\p{{Lu}}')?\p{{Lu}}\p{{Ll}}{{1,40}}(?:-?\p{{Lu}}\p{{Ll}}{{1,40}})?{_END}"
 _KNOWN = [name for names in GIVEN_NAMES.values() for name in names]
 _PERSON = (
@@ -75,7 +77,7 @@ def pattern(text: Column) -> Column:
     persons = F.regexp_extract_all(text, F.lit(_PERSON), 1)
     name_words = F.array_distinct(F.flatten(F.transform(persons, lambda person: F.split(person, " "))))
     # In descending order a double-barrelled name comes before its first half.
-    choices = F.concat_ws("|", F.lit(formats), F.sort_array(name_words, asc=False))
+    choices = F.concat_ws("|", F.lit(f"(?!{_PROSE})(?:{formats})"), F.sort_array(name_words, asc=False))
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
 
