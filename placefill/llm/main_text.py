@@ -60,13 +60,14 @@ class Extractor:
         return pages.withColumn("text", F.arrow_udf(of_batch, "string")("html"))
 
 
-def train(labelled: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Extractor:
-    """Fit an extractor on at most ``sample_pages`` rows of ``html, main_text``, the latter with a block to a line.
+def train(labelled: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_bytes: int = rows.SAMPLE_BYTES) -> Extractor:
+    """Fit an extractor on at most ``sample_pages`` rows of ``html, main_text``, with ``sample_bytes`` of html in all.
 
-    Rows with a null in either are ignored, and at least one must remain. An empty ``main_text`` teaches what a
-    page without an article looks like.
+    ``main_text`` has a block to a line; an empty one teaches what a page without an article looks like. Rows with
+    a null in either are ignored, and at least one must remain.
     """
-    sample = rows.bounded_sample(labelled.select("html", "main_text").dropna(), sample_pages, "html").collect()
+    sample = rows.bounded_sample(labelled.select("html", "main_text").dropna(), sample_pages, "html")
+    sample = sorted(rows.within_bytes(sample, "html", sample_bytes).collect())
     if not sample:
         raise InputError("There are no labelled pages to train on")
     return fit(sample)

@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placefill.sources.scratch import materialize
+
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+SAMPLE_BYTES = 48 * 1024 * 1024
+
 _DRAWS = 1 << 62
 
 
@@ -45,3 +49,15 @@ def bounded_sample(rows: DataFrame, most: int, *key: str) -> DataFrame:
     draw = F.pmod(F.xxhash64(*key), F.lit(_DRAWS))
     ceiling = min(_DRAWS, _DRAWS * (2 * most + 50) // max(rows.count(), 1))
     return rows.where(draw < ceiling).orderBy(draw, *key).limit(most)
+
+
+def within_bytes(sample: DataFrame, text: str, most_bytes: int) -> DataFrame:
+    """Those rows of a bounded sample whose whole texts, taken in the order of their hashes, fit in ``most_bytes``."""
+    stored, draw = materialize(sample), F.xxhash64(text)
+    room, left_out = most_bytes, []
+    for number, size in sorted(stored.select(draw, F.octet_length(text)).collect()):
+        if size > room:
+            left_out.append(number)
+        else:
+            room -= size
+    return stored.where(~draw.isin(left_out))

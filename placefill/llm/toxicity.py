@@ -62,8 +62,10 @@ class ToxicityModel:
         return docs.withColumn("score", F.arrow_udf(of_batch, "double")("text"))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fit a model on at most ``sample_per_class`` toxic and as many clean documents.
+def train(
+    docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS, sample_bytes: int = rows.SAMPLE_BYTES
+) -> ToxicityModel:
+    """Fit a model on at most ``sample_per_class`` toxic and as many clean documents, of ``sample_bytes`` in all.
 
     ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, toxic``; other columns are ignored. So are null
     ids, null labels and labels without a document. Copies of a text count once, and what is labelled both ways
@@ -78,8 +80,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER
         .join(F.broadcast(toxic.unionByName(clean)), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
-        .toArrow()
     )
+    sample = rows.within_bytes(sample, "text", sample_bytes).toArrow()
     sample = sample.group_by("text").aggregate([("toxic", "max")]).sort_by("text")
     return fit(sample["text"].combine_chunks(), sample["toxic_max"].to_numpy())
 

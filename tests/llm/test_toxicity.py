@@ -90,3 +90,8 @@ def test_an_empty_table_has_no_scores(spark, tmp_path):
 def test_the_training_sample_is_bounded_and_does_not_depend_on_the_partitioning(spark):
     few, many = (rows.bounded_sample(spark.range(0, 50_000, 1, parts), 100, "id").collect() for parts in (1, 9))
     assert few == many and len(few) == 100
+
+
+def test_the_training_sample_is_bounded_in_bytes_too_and_cuts_no_text(spark):
+    docs = corpus.documents(spark, ["x" * 2000, *(f"{number:0100d}" for number in range(50))])
+    assert_rows(rows.within_bytes(docs, "text", 1050).selectExpr("length(text)"), [(100,)] * 10)
