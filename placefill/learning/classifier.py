@@ -5,13 +5,14 @@ where the answer is unknown.
 """
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ PENALTIES = (1e-3, 1e-2, 1e-1)
 
 _MAX_STEPS = 500
 _TOLERANCE = 1e-3
+_EXAMPLES_PER_TASK = 200_000
 
 _log = logging.getLogger("placefill")
 
@@ -51,8 +53,9 @@ def graded(name: str, value: Column, steps: Sequence[float]) -> Column:
 
 def fit(examples: DataFrame, subject: str, penalties: Sequence[float] = PENALTIES) -> PipelineModel:
     """Learn from the labelled examples, under the penalty that does best on a fold of their ``subject``."""
-    counted = _counted(_with_folds(examples, subject))
-    return _fitted(counted, _best(penalties, _fold_losses(counted, penalties, [(0,)]).values()))
+    encoding, counted = _encoded(_with_folds(examples, subject))
+    penalty = _best(penalties, _fold_losses(counted, penalties, [(0,)]).values())
+    return PipelineModel([*encoding.stages, _fitted(counted, penalty)])
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -71,12 +74,12 @@ def cross_fit(
     than those that new examples will get.
     """
     stored = materialize(_with_folds(examples, subject))
-    counted = _counted(stored)
+    encoding, counted = _encoded(stored)
     losses = _fold_losses(counted, penalties, [(fold, fold + 1) for fold in range(0, FOLDS, 2)])
     fits = [partial(_fitted, counted, _best(penalties, losses.values()))]
     for fold in range(FOLDS):
         fits.append(partial(_fitted, counted.where(F.col("_fold") != fold), _best(penalties, [losses[fold ^ 1]])))
-    final, *by_fold = concurrently(examples.sparkSession, fits)
+    final, *by_fold = (PipelineModel([*encoding.stages, model]) for model in concurrently(counted.sparkSession, fits))
     scored = (score(model, stored.where(F.col("_fold") == fold)) for fold, model in enumerate(by_fold))
     return reduce(DataFrame.union, scored).drop("_fold"), final
 
@@ -95,9 +98,21 @@ def _with_folds(examples: DataFrame, subject: str) -> DataFrame:
     return examples.withColumn("_fold", F.pmod(F.xxhash64(subject), F.lit(FOLDS)))
 
 
-def _counted(examples: DataFrame) -> DataFrame:
-    """Equal labelled examples as one row with their ``count``."""
-    return materialize(examples.dropna(subset="label").groupBy("traits", "label", "_fold").count())
+def _encoded(examples: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """How traits become ``features``, and the labelled examples in that form, equal ones as one row with a ``count``.
+
+    Every step of a fit ships all weights to and fro, so those that no example has a trait for are left out.
+    """
+    spark = examples.sparkSession
+    # Half an example of each kind, in no fold, keeps training defined without labels or with one kind only.
+    prior = spark.range(4, numPartitions=1).selectExpr("array(string(id div 2))", "id % 2 = 0", "-1", "0.25D")
+    counted = materialize(examples.dropna(subset="label").groupBy("traits", "label", "_fold").count().union(prior))
+    hashing = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=WEIGHTS, binary=True)
+    in_use = VarianceThresholdSelector(featuresCol="hashed", outputCol="features")
+    encoding, folder = Pipeline(stages=[hashing, in_use]).fit(counted), new_folder(spark, "examples")
+    encoding.transform(counted).selectExpr("features", "double(label)", "_fold", "count").write.parquet(folder)
+    # A model takes the session of its training rows to the executors, which fails if that has made an observation.
+    return encoding, spark.newSession().read.parquet(folder).coalesce(math.ceil(counted.count() / _EXAMPLES_PER_TASK))
 
 
 def _fold_losses(
@@ -107,8 +122,8 @@ def _fold_losses(
 
     def trial(folds: tuple[int, ...], penalty: float) -> dict[int, float]:
         is_left_out = F.col("_fold").isin(*folds)
-        scored = score(_fitted(counted.where(~is_left_out), penalty), counted.where(is_left_out))
-        chance = F.when(F.col("label"), F.col("score")).otherwise(1 - F.col("score"))
+        scored = _fitted(counted.where(~is_left_out), penalty).transform(counted.where(is_left_out))
+        chance = vector_to_array("probability")[F.col("label").cast("int")]
         return dict(scored.groupBy("_fold").agg(F.sum(-F.col("count") * F.log(chance + 1e-12))).collect())
 
     trials = [(folds, penalty) for folds in left_out for penalty in penalties]
@@ -120,19 +135,11 @@ def _best(penalties: Sequence[float], fold_losses: Iterable[Sequence[float]]) ->
     return min(zip(map(sum, zip(*fold_losses)), penalties))[1]
 
 
-def _fitted(counted: DataFrame, penalty: float) -> PipelineModel:
-    # Half an example of each kind keeps training defined when there are no labels, or labels of one kind only.
-    prior = counted.sparkSession.range(2, numPartitions=1).select(F.array(), "id", F.lit(0.5))
-    weighted = counted.select("traits", F.col("label").cast("double"), "count").union(prior)
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=WEIGHTS, binary=True)
+def _fitted(counted: DataFrame, penalty: float) -> LogisticRegressionModel:
     logistic = LogisticRegression(
         weightCol="count", regParam=penalty, standardization=False, maxIter=_MAX_STEPS, tol=_TOLERANCE
     )
-    model = logistic.fit(hashing.transform(weighted))
+    model = logistic.fit(counted)
     if model.summary.totalIterations >= _MAX_STEPS:
         _log.warning("A model with the penalty %s has not converged in %d steps", penalty, _MAX_STEPS)
-    # Saving sheds the training summary. That holds the session, which cannot be sent to executors once it has
-    # been used for observations.
-    folder = new_folder(counted.sparkSession, "model")
-    model.save(folder)
-    return PipelineModel([hashing, LogisticRegressionModel.load(folder)])
+    return model
