@@ -3,17 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placefill.functions import arrays, columns, company_fields, markup, similarity, text
+from placefill.functions import arrays, columns, company_fields, markup, text
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import last_per_key
+from placefill.operators.similarity_join import similar_sets
 from placefill.plans import pages as page_plans
 from placefill.sources.scratch import materialize
 
 SIMILARITY = 0.8
 
-# MinHash bands of two hashes each: layouts at the threshold meet in one of them over 999 times out of 1000.
-_BANDS = 8
-
 _SUCCESSES = ("with_name", "with_postcode", "with_block", "with_address", "with_contact")
 
 
@@ -21,9 +19,9 @@ def layout_clusters(pages: DataFrame, threshold: float = SIMILARITY) -> DataFram
     """One row per group of similar layouts: its size, its age, an example, and how often each rule succeeds.
 
     A layout is a page's set of 'parent>child.class' steps, so texts and numbers of repeats play no role.
-    Equal layouts are counted together first. Each then joins the most used layout that it meets in a
-    MinHash bucket and resembles by at least ``threshold``. It is compared with one leader per bucket, never
-    with all, and groups do not chain, so a new template stays a group of its own however few pages it has.
+    Equal layouts are counted together first. From the most used down, each then joins the most used exemplar
+    that it resembles by at least ``threshold``, or else becomes an exemplar. No similar pair is missed, so no two
+    exemplars are alike. Groups do not chain, so a new template stays a group of its own however few pages it has.
     """
     layouts = materialize(_distinct_layouts(pages).withColumnRenamed("steps", "markup"))
     is_exemplar = F.col("layout") == F.col("layout_id")
@@ -81,20 +79,30 @@ def _distinct_layouts(pages: DataFrame) -> DataFrame:
 
 
 def _exemplars(layouts: DataFrame, threshold: float) -> DataFrame:
-    """``layout, layout_id``: the exemplar that each layout joins, which is itself if another joins it."""
-
-    def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform("markup", lambda step: F.xxhash64(step, F.lit(seed))))
-
-    buckets = F.array(*(F.xxhash64(F.lit(band), min_hash(2 * band), min_hash(2 * band + 1)) for band in range(_BANDS)))
-    itself = F.struct("pages", "layout", "markup")
-    members = layouts.select(itself.alias("own"), F.explode(buckets).alias("bucket"))
-    leaders = Lookup.build(members.groupBy("bucket").agg(F.max("own").alias("leader")), "bucket")
-
-    resembles = similarity.jaccard("own.markup", "leader.markup") >= threshold
-    offer = F.when(resembles, F.col("leader")).otherwise(F.col("own"))
-    offers = leaders.attach(members).select("own.layout", offer.alias("offer"))
-    best_offers = last_per_key(offers, ["layout"], ["offer"])
-    wishes = materialize(best_offers.select("layout", F.col("offer.layout").alias("wish")))
-    followed = wishes.select(F.col("wish").alias("layout"), F.col("wish").alias("followed")).distinct()
-    return wishes.join(followed, "layout", "left").select("layout", F.coalesce("followed", "wish").alias("layout_id"))
+    """``layout, layout_id``: the exemplar that each layout joins, which is itself if it resembles none.
+
+    In each pass the layouts that have no undecided leader become exemplars, and those that they lead drop out.
+    That always settles the most used of the rest, so the passes end.
+    """
+    pairs = materialize(_leaders(layouts, threshold))
+    undecided, followers = pairs.drop("pages"), pairs.select("layout").limit(0)
+    while not undecided.isEmpty():
+        waiting = undecided.select(F.col("layout").alias("leader")).distinct()
+        led = materialize(undecided.join(waiting, "leader", "left_anti").select("layout").distinct())
+        others = undecided.join(led, "layout", "left_anti")
+        undecided = materialize(others.join(led.toDF("leader"), "leader", "left_anti"))
+        followers = followers.union(led)
+    offers = pairs.join(followers.toDF("leader"), "leader", "left_anti")
+    joined = layouts.select("layout").join(last_per_key(offers, ["layout"], ["pages", "leader"]), "layout", "left")
+    return joined.select("layout", F.coalesce("leader", "layout").alias("layout_id"))
+
+
+def _leaders(layouts: DataFrame, threshold: float) -> DataFrame:
+    """``layout, leader, pages``: every more used layout that each resembles; on a tie the higher hash leads."""
+    pairs = similar_sets(layouts.select("layout", "markup").toDF("id", "items"), threshold)
+    ranks = Lookup.build(layouts.select("layout", F.struct("pages", "layout").alias("rank")), "layout")
+    pairs = ranks.read_once(pairs)
+    for side in ("left", "right"):
+        pairs = ranks.renamed(layout=f"{side}_id", rank=side).attach(pairs, "inner")
+    lower, higher = F.least("left", "right"), F.greatest("left", "right")
+    return pairs.select(lower["layout"], higher["layout"], higher["pages"]).toDF("layout", "leader", "pages")

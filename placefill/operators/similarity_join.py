@@ -1,4 +1,4 @@
-"""Find all pairs of texts whose trigram sets are alike, without comparing every text with every other."""
+"""Find all pairs of sets that are alike, such as the trigrams of texts, without comparing each with every other."""
 
 import logging
 
@@ -66,6 +66,40 @@ def trigram_join(left: DataFrame, right: DataFrame, threshold: float, pairs_per_
     return pairs.select("left", "right", exact.alias("similarity")).where(F.col("similarity") >= threshold)
 
 
+def similar_sets(sets: DataFrame, threshold: float, pairs_per_task: int = 10**6) -> DataFrame:
+    """``left_id, right_id``, the smaller first, for exactly the pairs with a Jaccard similarity from ``threshold`` up.
+
+    ``sets`` has a unique ``id`` and an array of distinct ``items``; an empty one resembles none. The candidates
+    are found as in :func:`trigram_join`.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
+    items = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
+    prefixes = materialize(
+        Lookup.build(items.groupBy("item").count(), "item")
+        .attach(items, "inner")
+        .groupBy("id", "size")
+        .agg(F.slice(rarest_first, 1, F.col("size") - _least_shared(threshold) + 2).alias("prefix"))
+    )
+    signatures = _signatures(prefixes, threshold)
+    ours, theirs = _salted(*_banded(signatures, signatures, threshold), pairs_per_task)
+
+    needed = (F.col("in_left.size") + F.col("in_right.size")) * threshold / (1 + threshold) - _SLACK
+    pairs = materialize(
+        ours.alias("in_left")
+        .join(theirs.alias("in_right").hint("merge"), ["signature", "our_salt", "their_salt"])
+        .where(F.least("in_left.most_shared", "in_right.most_shared") >= needed)
+        .select(F.col("in_left.id").alias("left_id"), F.col("in_right.id").alias("right_id"))
+        .where("left_id < right_id")
+        .distinct()
+    )
+    by_id = Lookup.build(sets.select("id", "items"), "id")
+    for side in ("left", "right"):
+        pairs = by_id.renamed(id=f"{side}_id", items=side).attach(pairs, "inner")
+    return pairs.where(similarity.jaccard("left", "right") >= threshold).select("left_id", "right_id")
+
+
 def _banded(ours: DataFrame, theirs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """The signatures with a band of sizes hashed in: their own for theirs, each one that could match for ours."""
 

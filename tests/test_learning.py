@@ -161,3 +161,33 @@ def test_a_rare_new_template_is_a_layout_group_of_its_own(spark, tmp_path):
         groups.select("example_url", "pages", "variants", "address_share"),
         [("old1", 60, 2, 1.0), ("list0", 30, 1, 0.0), ("new0", 2, 1, 0.0)],
     )
+
+
+def page_of(parts):
+    return "".join(f"<div class={chr(97 + part // 26)}{chr(97 + part % 26)}></div>" for part in parts)
+
+
+def test_variants_of_a_rare_template_stay_together_beside_dominant_ones_with_their_frame(spark, tmp_path):
+    frame, content = list(range(20)), list(range(20, 28))
+    pages = {f"rare{i}": page_of([*frame, *content, 30 + i]) for i in range(4)}
+    pages |= {f"usual{part}-{i}": page_of([*frame, part]) for part in content for i in range(part)}
+    groups = queries.page_layout_clusters(spark, fetch_log(tmp_path, pages))
+    assert_rows(groups.select("pages", "variants"), [(sum(content), 8), (4, 4)])
+
+
+@pytest.mark.parametrize(("frame", "optional"), [(0, 6), (8, 9), (60, 44)])
+def test_layout_groups_equal_those_from_comparing_all_pairs(spark, tmp_path, as_if_large, frame, optional):
+    rng, parts = random.Random(frame), range(frame + optional)
+    drawn = (frozenset(part for part in parts if part < frame or rng.random() < 0.5) for _ in range(40))
+    layouts = list(enumerate(filter(None, dict.fromkeys(drawn)), start=1))
+    expected = {}
+    for uses, layout in reversed(layouts):
+        alike = (other for other in expected if len(layout & other) / len(layout | other) >= 0.8)
+        expected.setdefault(next(alike, layout), []).append(uses)
+
+    pages = {f"u{uses}-{i}": page_of(layout) for uses, layout in layouts for i in range(uses)}
+    groups = queries.page_layout_clusters(spark, fetch_log(tmp_path, pages))
+    assert_rows(
+        groups.select("example_url", "pages", "variants"),
+        [(f"u{uses[0]}-0", sum(uses), len(uses)) for uses in expected.values()],
+    )
