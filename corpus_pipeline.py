@@ -33,7 +33,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in the order of the mix, each up to three times; a source's last one ends at the target.
+    """Whole documents in the order of the mix, each up to three times, until their source has reached its target.
 
     A null source is a source of its own, and a text without words is never taken.
     """

@@ -52,16 +52,14 @@ class Mix:
     def documents(self) -> DataFrame:
         """The input rows once for each ``epoch`` that takes them; ``slot, offset`` is their order in the run.
 
-        The one document in which a source reaches its target ends with its last taken word.
+        Every text is whole, also that of the document in which a source reaches its target. A source thus
+        exceeds its target by the rest of that one document, which :meth:`spans` and :meth:`usage` do not count.
         """
         takes = self._spans.groupBy("row_no", "epoch").agg(
-            F.sum("length").alias("taken"), F.min("slot").alias("slot"), F.min_by("offset", "slot").alias("offset")
+            F.min("slot").alias("slot"), F.min_by("offset", "slot").alias("offset")
         )
         joined = Lookup.build(takes, "row_no").attach(self._rows, "inner", skewed=False)
-        spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G{rows.SPACE}*{rows.WORD}"), 0)
-        head = F.array_join(F.slice(spaced_words, 1, F.col("taken").cast("int")), "")
-        text = F.when(F.col("taken") < F.col("size"), head).otherwise(F.col("row.text"))
-        return rows.unboxed(joined, F.struct(text.alias("text"), "epoch", "slot", "offset"))
+        return rows.unboxed(joined, F.struct("epoch", "slot", "offset"))
 
 
 def mix(

@@ -40,6 +40,13 @@ def assert_meets_targets(spark, folder):
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
 
+def assert_last_documents_reach(in_order, targets):
+    assert {row.source for row in in_order} == set(targets)
+    for source, target in targets.items():
+        sizes = [len(corpus.words(row.text)) for row in in_order if row.source == source]
+        assert sum(sizes[:-1]) < round(target) <= sum(sizes)
+
+
 @pytest.fixture
 def docs(spark):
     texts = [corpus.prose(number, 1 + number * 7 % 40) for number in range(90)]
@@ -88,17 +95,22 @@ def test_the_seed_decides_and_the_partitioning_does_not(docs):
     assert spans(docs.repartition(7), 1) == spans(docs, 1) != spans(docs, 2)
 
 
-def test_documents_hold_exactly_the_taken_words_also_with_repeated_rows(spark, docs):
+def test_documents_are_whole_and_stop_at_the_target_also_with_repeated_rows(spark, docs):
     odd = docs.union(docs).union(corpus.frame(spark, doc_id=[None, 0], source=["books"] * 2, text=["\n no  id ", None]))
     mixed = mixing.mix(corpus.with_clashing(odd, "EPOCH"), {"web": 1, "books": 9}, total_words=1000).documents()
     corpus.assert_clashing_kept(mixed)
-    taken, originals = Counter(), {row.doc_id: row.text for row in odd.dropna(subset="text").collect()}
-    for row in mixed.collect():
-        taken[row.source] += len(corpus.words(row.text))
-        taken["cut"] += row.text != originals[row.doc_id]
-        assert originals[row.doc_id].startswith(row.text)
-    assert taken.pop("cut") <= 2
-    assert taken == {"web": 100, "books": 900}
+    originals = {row.doc_id: row.text for row in odd.dropna(subset="text").collect()}
+    in_order = mixed.orderBy("slot", "offset").collect()
+    assert all(row.text == originals[row.doc_id] for row in in_order)
+    assert_last_documents_reach(in_order, {"web": 100, "books": 900})
+
+
+@pytest.mark.parametrize(("total_words", "epochs"), [(1, 1), (50, 1), (51, 2)])
+def test_the_document_on_the_boundary_keeps_its_tail(spark, total_words, epochs):
+    text = " ".join(f"w{number}" for number in range(50))
+    mix = mixing.mix(corpus.frame(spark, doc_id=[1], source=["web"], text=[text]), {"web": 1}, total_words)
+    assert_rows(mix.documents().select("epoch", "text"), [(epoch, text) for epoch in range(epochs)])
+    assert mix.usage().first().taken == total_words
 
 
 def test_negative_weights_and_too_many_sources_are_refused(docs, monkeypatch):

@@ -10,7 +10,7 @@ from placefill.llm import queries
 from placefill.sources.scratch import materialize
 from tests.helpers import assert_rows
 from tests.llm import corpus
-from tests.llm.test_mixing import brute_targets
+from tests.llm.test_mixing import assert_last_documents_reach, brute_targets
 from tests.llm.test_packing import assert_gapless, expected_pieces
 
 ADDRESS = "jo.berg@mail.example.org"
@@ -40,7 +40,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     assert [row.doc_id for row in set(private) - set(distinct)] == [30]
     assert not any(ADDRESS in row.text for row in private)
     assert all(row.n_chars == len(row.text) for row in private + mixed)
-    assert words_by_source(mixed) == pytest.approx(brute_targets(words_by_source(private)), abs=0.5)
+    assert set(mixed) <= set(private)
+    assert_last_documents_reach(mixed, brute_targets(words_by_source(private)))
     assert sum(one.source != other.source for one, other in pairwise(mixed)) >= 6
     pieces = expected_pieces([(row.doc_id, row.text) for row in mixed], 2048)
     assert_rows(docs.select("doc_id", "start", "length", "doc_tokens", "ids"), pieces)
