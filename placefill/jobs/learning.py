@@ -65,15 +65,15 @@ def train_address_extraction(spark: SparkSession, pages: str, output: str) -> Jo
     examples = address_extraction.candidates(read.where(is_for_training), gazetteer)
     model = classifier.fit(examples, "url", address_extraction.PENALTIES)
     outputs.write_model(spark, model, f"{output}/model")
-    scored = classifier.score(model, address_extraction.candidates(read.where(~is_for_training), gazetteer))
+    scored = classifier.score(model, address_extraction.candidates(read.where(~is_for_training), gazetteer, model))
     return _write_addresses("train_address_extraction", read, scored, f"{output}/addresses")
 
 
 def extract_addresses(spark: SparkSession, pages: str, trained: str, output: str) -> JobResult:
     """Find the address on each page, by the rules or else by the model in the output folder of an earlier training."""
     read = _read_pages(spark, pages, hold_out=False)
-    candidates = address_extraction.candidates(read.where("truth IS NULL"), spark.read.parquet(f"{trained}/gazetteer"))
-    scored = classifier.score(PipelineModel.load(f"{trained}/model"), candidates)
+    gazetteer, model = spark.read.parquet(f"{trained}/gazetteer"), PipelineModel.load(f"{trained}/model")
+    scored = classifier.score(model, address_extraction.candidates(read.where("truth IS NULL"), gazetteer, model))
     return _write_addresses("extract_addresses", read, scored, output)
 
 

@@ -8,12 +8,15 @@ learns what streets and towns look like, what surrounds them, and which postcode
 post box's.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placefill.functions import addresses, arrays, columns, company_fields, markup, postcodes, streets, text
+from placefill.learning import classifier
 from placefill.operators.lookup import Lookup
 from placefill.operators.ordered import last_per_key
+from placefill.operators.sizing import spread
 from placefill.plans import pages as page_plans
 
 PENALTIES = (1e-4, 1e-3)
@@ -25,13 +28,13 @@ HOLD_OUT_EVERY = 5
 # The least score at which a candidate is taken. Once its postcode is, a street or town need only be plausible.
 _ACCEPTED = {"street": 0.1, "postcode": 0.5, "town": 0.1}
 
-# Looser than the rules' pattern: any case and any spacing.
-_POSTCODE = r"(?U)\b[0-9]{4} ?[A-Za-z]{2}\b"
+# Looser than the rules' pattern: any case and any spacing. A digit is much faster to seek than the start of a word.
+_POSTCODE = r"(?U)[0-9](?<=\b[0-9])[0-9]{3} ?[A-Za-z]{2}\b"
 _LINE_BREAK = "¶"
 _EDGE = "edge"
 _SEPARATORS = [_LINE_BREAK, *",:;|().-"]
 # A full stop ends a sentence at the end of a line or after a word too long to be an abbreviation like "St.".
-_PUNCTUATION = rf"[,:;|()]|\.(?= {_LINE_BREAK})|(?<=\p{{L}}{{3}})\.(?!\S)"
+_PUNCTUATION = rf"[,:;|().](?:(?<!\.)|(?= {_LINE_BREAK})|(?<=\p{{L}}{{3}}\.)(?!\S))"
 
 # So many words on either side are traits of a postcode itself.
 _NEIGHBOURS = 3
@@ -89,8 +92,11 @@ def gazetteer(read: DataFrame) -> DataFrame:
     return named.groupBy("field", "name").agg(F.count("*").alias("pages"))
 
 
-def candidates(read: DataFrame, known_names: DataFrame) -> DataFrame:
-    """``url, mention, field, value, traits, label``; only the training pages have labels."""
+def candidates(read: DataFrame, known_names: DataFrame, model: PipelineModel | None = None) -> DataFrame:
+    """``url, mention, field, value, traits, label``; only the training pages have labels.
+
+    Given the ``model`` that will score them, it spares the streets and towns that no page could get at any score.
+    """
     truth = F.when(~F.col("held_out"), F.col("truth"))
     mentions = (
         read.select("url", truth.alias("truth"), F.posexplode("mentions").alias("mention", "found"))
@@ -103,6 +109,8 @@ def candidates(read: DataFrame, known_names: DataFrame) -> DataFrame:
     familiar = F.when(denied, "unasked").when(F.col("pages") > own_votes, "known").otherwise("unknown")
     # Beside another postcode stands another address, whose street and town are no examples of wrong ones.
     comparable = mentions.where(F.col("truth").isNull() | (F.col("postcode") == F.col("truth.postcode")))
+    if model is not None:
+        comparable = _eligible(comparable, model)
     is_right = F.lower("value") == F.lower("true_value")
     word_spans = (
         Lookup.build(known_names, "field", "name")
@@ -181,6 +189,15 @@ def _postcode_spans(mentions: DataFrame) -> DataFrame:
     return spans.withColumns({"traits": described, "label": F.col("postcode") == F.col("truth.postcode")})
 
 
+def _eligible(mentions: DataFrame, model: PipelineModel) -> DataFrame:
+    """The mentions that can give a page its address: the model accepts their postcode, and no other on that page."""
+    scored = classifier.score(model, _postcode_spans(mentions))
+    accepted = scored.where(F.col("score") >= _ACCEPTED["postcode"]).select(*mentions.columns)
+    page = Window.partitionBy("url")
+    is_alone = F.min("postcode").over(page) == F.max("postcode").over(page)
+    return spread(accepted, "url").withColumn("is_alone", is_alone).where("is_alone").drop("is_alone")
+
+
 def _sides(mentions: DataFrame) -> DataFrame:
     """The words before each postcode as a 'street' ``side`` and those after it as a 'town' one, nearest first."""
 
@@ -202,6 +219,12 @@ def _sides(mentions: DataFrame) -> DataFrame:
     )
 
 
+def _reaches(ends_run: Column) -> Column:
+    """For each word, the number of words from it up to the next that ends a run, both included; in one pass."""
+    marks = F.array_join(F.transform(ends_run, lambda ends: F.when(ends, "|").otherwise("-")), "")
+    return F.flatten(F.transform(F.split(marks, r"\|"), lambda run: F.sequence(F.length(run) + 1, F.lit(1))))
+
+
 def _word_spans(mentions: DataFrame) -> DataFrame:
     """Every run of words on either side of a postcode that could be its street or town, as ``value, traits``."""
     is_street, shapes, roles = F.col("field") == "street", F.col("shapes"), F.col("roles")
@@ -209,7 +232,7 @@ def _word_spans(mentions: DataFrame) -> DataFrame:
     def role(at: Column) -> Column:
         return F.coalesce(F.get(roles, at), F.lit(_EDGE))
 
-    def runs_from(gap: Column) -> Column:
+    def runs_from(gap: Column, reaches: Column) -> Column:
         def run(length: Column) -> Column:
             outwards = F.slice("side", gap + 1, length)
             value = F.array_join(F.when(is_street, F.reverse(outwards)).otherwise(outwards), " ")
@@ -218,12 +241,13 @@ def _word_spans(mentions: DataFrame) -> DataFrame:
         is_number, is_suffix = role(gap).startswith("9"), role(gap + 1).startswith("9") & role(gap).rlike("^.{1,3}$")
         opens_name = (role(gap - 1) == _EDGE) | (shapes[gap].contains("A") & ~role(gap - 1).contains("A"))
         shortest = F.when(~is_street, F.when(opens_name, 1)).when(is_number, 2).when(is_suffix, 3)
-        reach = F.array_position(F.slice("ends_run", gap + shortest, F.size(roles)), True).cast("int")
+        reach = F.get(reaches, gap + shortest - 1)
         is_whole = (role(gap) != _EDGE) & (role(gap + shortest - 1) != _EDGE)
         return F.when(is_whole, F.transform(arrays.span(shortest, shortest + reach), run)).otherwise(F.array())
 
     # A name does not go on beyond a separator, another number, or a long word in lower case.
     ends_run = F.transform("side", lambda word, at: (role(at + 1) == _EDGE) | word.rlike(r"\A(?:[0-9]|\p{Ll}{4,}\z)"))
+    runs = arrays.bind(_reaches(ends_run), lambda reaches: F.transform(roles, lambda _, gap: runs_from(gap, reaches)))
     first_word, last_word = (F.substring_index("value", " ", end) for end in (1, -1))
     described = _traits(
         has_prose=F.col("value").rlike(r"(?<!\S)\p{Ll}{4}"),
@@ -238,8 +262,7 @@ def _word_spans(mentions: DataFrame) -> DataFrame:
     )
     return (
         _sides(mentions)
-        .withColumn("ends_run", ends_run)
-        .select("*", F.inline(F.flatten(F.transform(roles, lambda _, gap: runs_from(gap)))))
+        .select("*", F.inline(F.flatten(runs)))
         .withColumn("name", F.when(is_street, streets.street_name("value")).otherwise(F.lower("value")))
         .withColumn("traits", described)
     )

@@ -9,10 +9,11 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,8 +61,14 @@ def fit(examples: DataFrame, subject: str, penalties: Sequence[float] = PENALTIE
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """The examples with ``score``, the estimated chance of a true label, in place of their traits."""
-    chance = vector_to_array("probability")[1].alias("score")
-    return model.transform(examples).select(*examples.columns, chance).drop("traits")
+    hashing, in_use, logistic = model.stages
+    # Selecting the weights in use walks all of them for every row. Put back in their places, they are looked up.
+    weights = np.zeros(hashing.getNumFeatures())
+    weights[in_use.selectedFeatures] = logistic.coefficients.toArray()
+    weighing = ElementwiseProduct(scalingVec=weights, inputCol="hashed", outputCol="weighed")
+    margin = F.aggregate(F.unwrap_udt("weighed")["values"], F.lit(0.0), lambda total, weight: total + weight)
+    chance = (1 - 1 / (1 + F.exp(margin + logistic.intercept))).alias("score")
+    return weighing.transform(hashing.transform(examples)).select(*examples.columns, chance).drop("traits")
 
 
 def cross_fit(

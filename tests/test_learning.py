@@ -1,6 +1,7 @@
 """The learned models, measured on rows that they were not trained on. All pages are made up for the tests."""
 
 import random
+import time
 
 import pandas as pd
 import pytest
@@ -142,6 +143,48 @@ def test_the_model_is_measured_on_pages_whose_block_is_hidden(spark, tmp_path):
     assert_rows(read.where("held_out").select("mentions.written").distinct(), [(["1000AA"],)])
 
 
+def test_one_long_page_costs_about_as_much_as_its_lines_on_many(spark, tmp_path_factory):
+    def seconds_and_towns(count):
+        pages = {f"u{i}": "<p>1000 AA" + "<br>Rokdam" * (40_000 // count) for i in range(count)}
+        current = Tables(spark, fetch_log(tmp_path_factory.mktemp("lines"), pages)).current_pages()
+        read = address_extraction.read_pages(current, hold_out=False)
+        found, began = address_extraction.candidates(read, address_extraction.gazetteer(read)), time.perf_counter()
+        towns = found.where("field = 'town'").count()
+        return time.perf_counter() - began, towns
+
+    (short_time, short), (long_time, long) = map(seconds_and_towns, (400, 1))
+    assert short == long == 40_000
+    assert long_time < 3 * short_time + 3
+
+
+def test_a_score_is_the_probability_that_the_stored_pipeline_gives(spark):
+    rows = [(i, [f"a{i % 7}", f"b{i % 3}", f"a{i % 7}"], i % 7 < 3) for i in range(200)]
+    rows += [(200, [], None), (201, ["never seen", "a1"], None)]
+    examples = spark.createDataFrame(rows, "id long, traits array<string>, label boolean")
+    model = classifier.fit(examples, "id")
+    expected = {row.id: row.probability[1] for row in model.transform(examples).collect()}
+    scores = dict(classifier.score(model, examples).select("id", "score").collect())
+    assert scores == pytest.approx(expected, abs=1e-12)
+
+
+def test_sparing_the_candidates_of_footers_and_listings_changes_no_address(spark, tmp_path):
+    pages = {f"u{i}": f"<div><h3>Hoofdvestiging</h3><p>Rokweg {i}<br>{2000 + i} AA Rokdam</p></div>" for i in range(40)}
+    pages["single"] = "<p>Rokweg 1<br>3000 AA Rokdam</p>"
+    pages["listing"] = "<p>Rokweg 1<br>3000 AA Rokdam</p><p>Rokweg 2<br>4000 BB Rokdam</p>"
+    folder = fetch_log(tmp_path, {url: f"{html}<footer>Postbus 7, 1000 QY Gidsdam" for url, html in pages.items()})
+    read = address_extraction.read_pages(Tables(spark, folder).current_pages(), hold_out=False).localCheckpoint()
+    names, unread = address_extraction.gazetteer(read), read.where("truth IS NULL")
+    model = classifier.fit(address_extraction.candidates(read, names), "url", address_extraction.PENALTIES)
+
+    def addresses(candidates):
+        best = address_extraction.best_addresses(classifier.score(model, candidates))
+        return address_extraction.page_addresses(unread, best)
+
+    spared = address_extraction.candidates(unread, names, model)
+    assert {(row.url, row.mention) for row in spared.collect() if row.field != "postcode"} == {("single", 0)}
+    assert_rows(addresses(spared), addresses(address_extraction.candidates(unread, names)).collect())
+
+
 def test_a_template_on_nearly_all_pages_stays_one_group(spark, tmp_path):
     shared = "<body><nav><ul><li></ul></nav><h1></h1><div class=a><h3></h3><p><br></p></div><footer></footer>"
     extras = ["", "<aside>", "<form>", "<hr>", "<h4>"]
