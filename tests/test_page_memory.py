@@ -25,3 +25,8 @@ def test_memory_does_not_grow_with_the_number_of_different_links():
     pages = [f"<div><a href=/{'rokdam' * 50}/{number}>Stal</a></div>" for number in range(30_000)]
     batches = [pa.array(pages[start : start + 3000]) for start in range(0, len(pages), 3000)]
     assert peak_bytes(batches) < 1.5 * peak_bytes(batches[:1])
+
+
+def test_memory_does_not_grow_with_the_size_of_a_batch():
+    page = "<p>" + "Kom naar Rokweg 1 1000 AA te Rokdam. " * 1000
+    assert peak_bytes([pa.array([page] * 500)]) < 1.5 * peak_bytes([pa.array([page] * 50)])
