@@ -4,8 +4,12 @@ import gc
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
 from placefill.functions import tidy
+from placefill.queries.catalog import all_queries
+from tests.brute_force.results import BruteForce
+from tests.helpers import assert_rows
 
 
 def peak_bytes(batches):
@@ -30,3 +34,9 @@ def test_memory_does_not_grow_with_the_number_of_different_links():
 def test_memory_does_not_grow_with_the_size_of_a_batch():
     page = "<p>" + "Kom naar Rokweg 1 1000 AA te Rokdam. " * 1000
     assert peak_bytes([pa.array([page] * 500)]) < 1.5 * peak_bytes([pa.array([page] * 50)])
+
+
+@pytest.mark.parametrize("name", ["crawl_runs_export"])
+def test_a_portion_may_end_after_any_page(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(tidy, "_PORTION", 1)
+    assert_rows(all_queries()[name](spark, odd_dir), getattr(BruteForce(odd_dir), name)())
