@@ -36,7 +36,7 @@ def test_memory_does_not_grow_with_the_size_of_a_batch():
     assert peak_bytes([pa.array([page] * 500)]) < 1.5 * peak_bytes([pa.array([page] * 50)])
 
 
-@pytest.mark.parametrize("name", ["crawl_runs_export"])
+@pytest.mark.parametrize("name", ["crawl_runs_export", "paged_listing_walk"])
 def test_a_portion_may_end_after_any_page(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(tidy, "_PORTION", 1)
     assert_rows(all_queries()[name](spark, odd_dir), getattr(BruteForce(odd_dir), name)())
